@@ -1,0 +1,241 @@
+"""Leading eigenvectors of a group's genotype matrix K without ever forming K.
+
+The method is a restarted block Krylov iteration. Each step multiplies K with a few search
+directions in one scan of the variants, adds them to a basis, and takes the best approximations
+that the basis allows (Rayleigh-Ritz); their residuals are the next directions. The basis is a table
+with a row per problem and block of samples, stored in the shared folder after each step. Only
+matrices of basis size by basis size, which do not depend on the data's size, are collected.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortloom.functions.batches import Batches, Columns, map_groups, map_partitions, rows_of
+from cohortloom.functions.calls import standardise
+from cohortloom.operators.genotypes import Block, Genotypes
+from cohortloom.operators.samples import Samples, read_in_task
+from cohortloom.session import checkpoint, compute_partitions, scratch_folder
+
+SCORE_SCHEMA = "group string, problem int, iid bigint, pc int, eigenvalue double, score double"
+MIN_EIGENVALUE = 1e-6
+BLOCK_SAMPLES = 4096
+
+_TOLERANCE = 0.005
+_SPARE_DIRECTIONS = 12
+_MAX_STEPS = 100
+_TASK_BYTES = 256 << 20
+_VARIANTS_PER_TASK = 1024
+_STATE_SCHEMA = "problem int, block int, basis binary, image binary, directions binary"
+_PRODUCT_SCHEMA = "problem int, block int, n_variants bigint, part binary"
+_GROWN_SCHEMA = "problem int, block int, basis binary, image binary, moments array<double>"
+
+
+class _Ritz(NamedTuple):
+    """Approximate eigenvalues, the basis combinations that give their vectors, and the verdict."""
+
+    values: np.ndarray
+    combinations: np.ndarray
+    converged: bool
+
+
+def score_rows(
+    group: str, problem: int, ids: np.ndarray, values: np.ndarray, vectors: np.ndarray
+) -> Columns:
+    """Eigenvectors in long form, without those whose eigenvalue is numerically zero."""
+    n_kept = np.count_nonzero(values >= MIN_EIGENVALUE)
+    return {
+        "group": group,
+        "problem": problem,
+        "iid": np.repeat(ids, n_kept),
+        "pc": np.tile(np.arange(1, n_kept + 1), len(ids)),
+        "eigenvalue": np.tile(values[:n_kept], len(ids)),
+        "score": vectors[:, :n_kept].ravel(),
+    }
+
+
+def iterate_components(
+    genotypes: Genotypes, groups: Sequence[str], n_problems: int, n_components: int
+) -> DataFrame:
+    """Solve the problems of ``groups``; variants tell in ``absent_from`` which leaves them out.
+
+    A group's problems share their scans, as many at a time as a task has room for their directions.
+    """
+    variants = genotypes.variants
+    # A task sends on as much as it holds, so it should first multiply a good many variants.
+    n_tasks = min(
+        variants.count() // _VARIANTS_PER_TASK + 1, compute_partitions(variants.sparkSession)
+    )
+    stored = genotypes.transform(lambda rows: checkpoint(rows.repartition(n_tasks, "variant_no")))
+    parts = []
+    for group in groups:
+        solver = _Solver(stored, group, n_components)
+        at_once = max(_TASK_BYTES // (8 * solver.layout.n_samples * solver.n_directions), 1)
+        for first in range(0, n_problems, at_once):
+            parts += solver.solve(range(first, min(first + at_once, n_problems)))
+    return reduce(DataFrame.union, parts)
+
+
+class _Solver:
+    def __init__(self, genotypes: Genotypes, group: str, n_components: int) -> None:
+        self.genotypes, self.group, self.n_components = genotypes, group, n_components
+        self.spark = genotypes.variants.sparkSession
+        self.n_directions = n_components + _SPARE_DIRECTIONS
+        self.layout = _Layout(genotypes.axis.group_sizes[group], BLOCK_SAMPLES)
+
+    def solve(self, problems: Sequence[int]) -> Iterator[DataFrame]:
+        """Yield score rows as problems converge."""
+        state = self._random_start(problems)
+        for step in range(_MAX_STEPS):
+            grown = checkpoint(self._grow(state))
+            estimates = self._estimate(grown)
+            # The first basis is random, and says nothing yet even where its values are tiny.
+            done = {no: ritz for no, ritz in estimates.items() if ritz.converged and step > 0}
+            if done:
+                yield self._scores(grown, done)
+            if len(done) == len(estimates):
+                return
+            state = self._restart(grown, {no: estimates[no] for no in estimates.keys() - done})
+        raise RuntimeError(f"the components of group {self.group!r} did not converge")
+
+    def _random_start(self, problems: Sequence[int]) -> DataFrame:
+        layout, n_directions = self.layout, self.n_directions
+
+        def draw(batches: Batches) -> Iterator[Columns]:
+            for row in rows_of(batches):
+                shape = (layout.height(row["id"]), n_directions)
+                yield {
+                    "problem": list(problems),
+                    "block": row["id"],
+                    "basis": b"",
+                    "image": b"",
+                    "directions": np.random.default_rng(row["id"]).standard_normal(shape).tobytes(),
+                }
+
+        return map_partitions(self.spark.range(layout.n_blocks), draw, _STATE_SCHEMA)
+
+    def _grow(self, state: DataFrame) -> DataFrame:
+        """Append the directions to the basis, and their products with K to its ``image``."""
+        path, layout, group = scratch_folder(self.spark, "subspace"), self.layout, self.group
+        state.write.parquet(path)
+
+        def multiply(blocks: Iterator[Block], samples: Samples) -> Iterator[Columns]:
+            directions = layout.read_directions(path)
+            products = {no: np.zeros_like(matrix) for no, matrix in directions.items()}
+            n_variants = dict.fromkeys(directions, 0)
+            for block in blocks:
+                values, varies = standardise(block.calls[:, samples.groups[group]])
+                for no, matrix in directions.items():
+                    used = varies & (block.values("absent_from") != no)
+                    products[no] += values.T @ ((values @ matrix) * used[:, None])
+                    n_variants[no] += int(used.sum())
+            for no, matrix in products.items():
+                numbers = list(range(layout.n_blocks))
+                parts = [matrix[layout.rows(number)].tobytes() for number in numbers]
+                yield {"problem": no, "block": numbers, "n_variants": n_variants[no], "part": parts}
+
+        def append(key: tuple, batches: Batches) -> Iterator[Columns]:
+            product, n_variants = 0, 0
+            for row in rows_of(batches):
+                if row["part"] is None:
+                    basis, image, directions = layout.unpack(row, "basis", "image", "directions")
+                else:
+                    product += layout.unpack(row, "part")[0]
+                    n_variants += row["n_variants"]
+            product = np.broadcast_to(product / max(n_variants, 1), directions.shape)
+            basis, image = np.hstack([basis, directions]), np.hstack([image, product])
+            moments = np.stack([basis.T @ basis, basis.T @ image, image.T @ image])
+            matrices = {"basis": basis.tobytes(), "image": image.tobytes()}
+            yield {"problem": key[0], "block": key[1], "moments": [moments.ravel()], **matrices}
+
+        products = self.genotypes.scan(multiply, _PRODUCT_SCHEMA, using=["absent_from"])
+        stored = self.spark.read.schema(_STATE_SCHEMA).parquet(path)
+        rows = stored.unionByName(products, allowMissingColumns=True)
+        return map_groups(rows, ["problem", "block"], append, _GROWN_SCHEMA)
+
+    def _estimate(self, grown: DataFrame) -> dict[int, _Ritz]:
+        cells = grown.select("problem", F.posexplode("moments")).groupBy("problem", "pos")
+        sums = cells.agg(F.sum("col").alias("value")).toArrow().to_pandas().sort_values("pos")
+        n_kept = 3 * self.n_directions
+        return {
+            int(no): _rayleigh_ritz(rows["value"].to_numpy(), self.n_components, n_kept)
+            for no, rows in sums.groupby("problem")
+        }
+
+    def _restart(self, grown: DataFrame, estimates: dict[int, _Ritz]) -> DataFrame:
+        layout, n_directions = self.layout, self.n_directions
+
+        def shrink(batches: Batches) -> Iterator[Columns]:
+            for row in rows_of(batches):
+                ritz = estimates[row["problem"]]
+                basis, image = (m @ ritz.combinations for m in layout.unpack(row, "basis", "image"))
+                residuals = (image - basis * ritz.values)[:, :n_directions]
+                matrices = {"basis": basis, "image": image, "directions": residuals}
+                yield row | {name: matrix.tobytes() for name, matrix in matrices.items()}
+
+        return map_partitions(_only(grown, estimates), shrink, _STATE_SCHEMA)
+
+    def _scores(self, grown: DataFrame, estimates: dict[int, _Ritz]) -> DataFrame:
+        layout, group, load = self.layout, self.group, self.genotypes.axis.load
+        leading = slice(self.n_components)
+
+        def emit(batches: Batches) -> Iterator[Columns]:
+            samples = load()
+            ids = samples["iid"][samples.groups[group]]
+            for row in rows_of(batches):
+                ritz, own_ids = estimates[row["problem"]], ids[layout.rows(row["block"])]
+                vectors = layout.unpack(row, "basis")[0] @ ritz.combinations[:, leading]
+                yield score_rows(group, row["problem"], own_ids, ritz.values[leading], vectors)
+
+        return map_partitions(_only(grown, estimates), emit, SCORE_SCHEMA)
+
+
+class _Layout(NamedTuple):
+    """How matrices with a row per sample are cut into blocks and stored as bytes."""
+
+    n_samples: int
+    block_samples: int
+
+    @property
+    def n_blocks(self) -> int:
+        return math.ceil(self.n_samples / self.block_samples)
+
+    def rows(self, block: int) -> slice:
+        return slice(block * self.block_samples, (block + 1) * self.block_samples)
+
+    def height(self, block: int) -> int:
+        return len(range(self.n_samples)[self.rows(block)])
+
+    def unpack(self, row: dict, *names: str) -> list[np.ndarray]:
+        return [np.frombuffer(row[name]).reshape(self.height(row["block"]), -1) for name in names]
+
+    def read_directions(self, path: str) -> dict[int, np.ndarray]:
+        stored = read_in_task(path, ["problem", "block", "directions"]).sort_by("block")
+        blocks: dict[int, list[np.ndarray]] = {}
+        for row in rows_of(stored.to_batches()):
+            blocks.setdefault(row["problem"], []).extend(self.unpack(row, "directions"))
+        return {no: np.vstack(parts) for no, parts in blocks.items()}
+
+
+def _only(grown: DataFrame, estimates: dict[int, _Ritz]) -> DataFrame:
+    return grown.where(F.col("problem").isin(*estimates)).drop("moments")
+
+
+def _rayleigh_ritz(moments: np.ndarray, n_wanted: int, n_kept: int) -> _Ritz:
+    """From Q'Q, Q'KQ and (KQ)'KQ of a basis Q, which need not be orthogonal or of full rank."""
+    size = math.isqrt(len(moments) // 3)
+    gram, projected, squared = moments.reshape(3, size, size)
+    lengths = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1))
+    spread, axes = np.linalg.eigh(gram / np.outer(lengths, lengths))
+    independent = spread > 1e-6
+    orthonormal = axes[:, independent] / np.sqrt(spread[independent]) / lengths[:, None]
+    values, vectors = np.linalg.eigh(orthonormal.T @ projected @ orthonormal)
+    values, combinations = values[::-1][:n_kept], (orthonormal @ vectors)[:, ::-1][:, :n_kept]
+    squared_residuals = np.einsum("ik,ij,jk->k", combinations, squared, combinations) - values**2
+    settled = (squared_residuals <= (_TOLERANCE * values) ** 2) | (values < MIN_EIGENVALUE)
+    return _Ritz(values, combinations, bool(settled[:n_wanted].all()))
