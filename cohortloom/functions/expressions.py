@@ -46,8 +46,8 @@ def plus_days(time: str, days: int | str) -> str:
 
 def whole_days(time: str, since: str) -> str:
     """``time`` minus ``since`` in days, rounded down: one second earlier gives -1."""
-    borders = f"({day_number(time)} - {day_number(since)})"
-    return f"({borders} - IF({time} < {plus_days(since, borders)}, 1, 0))"
+    downwards = f"IF({time} < {since}, INTERVAL '86399.999999' SECOND, INTERVAL '0' SECOND)"
+    return f"int(({time} - {since} - {downwards}) DIV INTERVAL '1' DAY)"
 
 
 IS_AUTOSOME = f"chr IN ({text_list(AUTOSOMES)})"

@@ -2,7 +2,9 @@
 
 A model has no unique finite maximum if its terms are dependent or its outcomes separable. Both
 show in the same way: the steps do not shrink while the information in some direction vanishes.
-Fitted probabilities near 0 or 1 are no such sign, since one absurd age produces them too.
+Fitted probabilities near 0 or 1 are no such sign, since one absurd age produces them too. A
+maximum so flat that its standard error runs into millions is beyond double precision, and is also
+reported as none.
 """
 
 from typing import NamedTuple

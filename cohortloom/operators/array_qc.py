@@ -72,7 +72,7 @@ def threshold_sweep(
     min_maf: Sequence[float] = (0.005, 0.01, 0.05),
     hwe_exponents: Sequence[int] = (-6, -15, -30),
 ) -> DataFrame:
-    """For each combination of thresholds, the ``variant_stats`` rows lost to each and those kept."""
+    """Per combination of thresholds, the ``variant_stats`` rows lost to each and those kept."""
     settings = ", ".join(
         f"{missing}D, {maf}D, {exponent}, 1e{exponent}"
         for missing, maf, exponent in product(max_missing, min_maf, hwe_exponents)
@@ -132,7 +132,7 @@ def differential_missingness(genotypes: Genotypes) -> DataFrame:
 
 
 def non_autosomal_qc(genotypes: Genotypes, limits: QcThresholds) -> DataFrame:
-    """Judge the variants that ``filter_array`` sets aside, by the copies that each sample carries.
+    """Test the variants that ``filter_array`` sets aside, by the copies that each sample carries.
 
     Samples need the attribute ``sex``. Males carry one X and one Y, everyone else two X and no Y,
     and all carry one mitochondrial genome. A single copy counts once towards the frequency, and a

@@ -109,12 +109,12 @@ def with_components(samples: DataFrame, components: DataFrame) -> DataFrame:
 
     Samples without components, such as those that are not on the array, are dropped.
     """
-    scores = {
-        f"pcs_{name}": f"""sort_array(collect_list(struct(pc, score))
-                           FILTER (WHERE left_out_chr IN ('{name}', '{NOTHING_LEFT_OUT}'))).score"""
-        for name in AUTOSOMES
-    }
-    return samples.join(components.groupBy("iid", "group").agg(*named(**scores)), ["iid", "group"])
+    by_sample = components.groupBy("iid", "group").agg(
+        *named(scores="map_from_entries(collect_list(struct(left_out_chr, scores)))")
+    )
+    overall = f"scores['{NOTHING_LEFT_OUT}']"
+    arrays = (f"coalesce(scores['{name}'], {overall}) AS pcs_{name}" for name in AUTOSOMES)
+    return samples.join(by_sample, ["iid", "group"]).selectExpr(*samples.columns, *arrays)
 
 
 def logistic_scan(

@@ -4,8 +4,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.session import checkpoint
+
 BROADCAST_BYTES = 128 << 20
 
+# Up to this many measured rows are put into the plan; more are cheaper to compute again.
+_INLINE_ROWS = 50_000
+
 
 def collect_if_small(frame: DataFrame, row_bytes: int = 64) -> pa.Table | None:
     """All rows of ``frame``, or None if they are too large to broadcast.
@@ -18,12 +23,19 @@ def collect_if_small(frame: DataFrame, row_bytes: int = 64) -> pa.Table | None:
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """``frame`` marked for broadcast if it is small, otherwise as it is, for a shuffle join.
+    """``frame`` marked for broadcast if it is small, otherwise stored for a shuffle join.
 
     Spark cannot estimate the size of a join or an aggregate. Left alone it would shuffle the large
-    side of the next join before learning that this side is tiny.
+    side of the next join before learning that this side is tiny. A stored frame enters the join
+    through a shuffle of its own, which Spark needs in order to split the other side's hot keys.
     """
-    rows = collect_if_small(frame)
+    return for_join(frame, collect_if_small(frame))
+
+
+def for_join(frame: DataFrame, rows: pa.Table | None) -> DataFrame:
+    """``broadcast_if_small`` for a caller who already has the result of ``collect_if_small``."""
     if rows is None:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+        return checkpoint(frame)
+    if rows.num_rows <= _INLINE_ROWS:
+        frame = frame.sparkSession.createDataFrame(rows, frame.schema)
+    return F.broadcast(frame)

@@ -1,9 +1,12 @@
 """Why and since when persons are cases: evidence, supporting events and status history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from cohortloom.functions.expressions import day_number, named, plus_days, text_list, whole_days
 from cohortloom.operators.cases import daily_extremes, flag_qualifying, window_block
+from cohortloom.operators.cohort import STATUS_NAME, by_phenotype
 from cohortloom.operators.records import IS_SEVERE, phenotypes_only, severe_only
 from cohortloom.session import checkpoint
 from cohortloom.settings import CaseRule
@@ -61,33 +64,30 @@ def case_evidence(labelled: DataFrame, days: int) -> DataFrame:
 
 
 def _look_up_events(probes: DataFrame) -> DataFrame:
-    """Add the person's last ``event`` up to ``at``, the first from ``at`` on, and their count so far.
+    """Add the person's last ``event`` up to ``at``, the next after that, and the count so far.
 
     Probes are sorted within a day only. What lies beyond the day is carried over from a window
     that has one row per person and day.
     """
     daily = probes.selectExpr("*", f"{day_number('at')} AS day")
-    other_days = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier = f"OVER (PARTITION BY person_id ORDER BY day {other_days})"
-    later = f"OVER (PARTITION BY person_id ORDER BY day DESC {other_days})"
+    over_days = "OVER (PARTITION BY person_id ORDER BY day)"
     carried = (
         daily.groupBy("person_id", "day")
         .agg(*named(n="count(event)", earliest="min(event)", latest="max(event)"))
         .selectExpr(
             "person_id",
             "day",
-            f"coalesce(sum(n) {earlier}, 0) AS n_earlier",
-            f"max(latest) {earlier} AS day_before",
-            f"min(earliest) {later} AS day_after",
+            f"sum(n) {over_days} - n AS n_earlier",
+            f"lag(latest) IGNORE NULLS {over_days} AS day_before",
+            f"lead(earliest) IGNORE NULLS {over_days} AS day_after",
         )
     )
-    rising = "OVER (PARTITION BY person_id, day ORDER BY at)"
-    falling = "OVER (PARTITION BY person_id, day ORDER BY at DESC)"
+    within_day = "OVER (PARTITION BY person_id, day ORDER BY at)"
     return daily.join(carried, ["person_id", "day"]).selectExpr(
         *probes.columns,
-        f"n_earlier + count(event) {rising} AS n_so_far",
-        f"coalesce(max(event) {rising}, day_before) AS before",
-        f"coalesce(min(event) {falling}, day_after) AS after",
+        f"n_earlier + count(event) {within_day} AS n_so_far",
+        f"coalesce(max(event) {within_day}, day_before) AS before",
+        f"coalesce(lead(event) IGNORE NULLS {within_day}, day_after) AS after",
     )
 
 
@@ -104,7 +104,7 @@ def source_overlap(labelled: DataFrame, days: int) -> DataFrame:
 def concept_contribution(
     labelled_by_master: DataFrame, concept_sets: DataFrame, rule: CaseRule
 ) -> DataFrame:
-    """Per severe master concept and phenotype, the cases it supports and those it alone supports."""
+    """Per severe master concept and phenotype, the cases it supports and those that need it."""
     master = "struct(source AS concept_domain, master_concept_id)"
     supported = (
         _case_support(labelled_by_master, rule.days, master)
@@ -184,8 +184,9 @@ def _first_loads(labelled: DataFrame, rule: CaseRule) -> DataFrame:
             f"IF({IS_SEVERE}, loaded_at, NULL) AS event_load",
         )
     )
-    in_block = "min(event_load) OVER (PARTITION BY person_id, block ORDER BY at"
-    paired = probes.selectExpr("*", f"IF(is_end = 1, {in_block}), {in_block} DESC)) AS partner_load")
+    up_to_here = "min(event_load) OVER (PARTITION BY person_id, block ORDER BY at)"
+    from_here = "min(event_load) OVER (PARTITION BY person_id, block ORDER BY at DESC)"
+    paired = probes.selectExpr("*", f"IF(is_end = 1, {up_to_here}, {from_here}) AS partner_load")
     qualifies = f"{rule.days} > 0 AND time IS NOT NULL AND partner_load IS NOT NULL"
     case_loads = {
         name: f"""min(greatest(loaded_at, partner_load))
@@ -193,3 +194,39 @@ def _first_loads(labelled: DataFrame, rule: CaseRule) -> DataFrame:
         for name in rule.phenotypes
     }
     return paired.groupBy("person_id").agg(*named(severe_from="min(event_load)", **case_loads))
+
+
+def age_check(cases: DataFrame, persons: DataFrame) -> DataFrame:
+    """Each ``severe_cases`` row's recorded age beside the one that the birth date implies.
+
+    The recorded age becomes the AGE covariate unchecked. It is ``doubtful`` if it is missing
+    although it could be derived, or more than a year off.
+    """
+    born = persons.selectExpr("id AS person_id", "CAST(date_of_birth AS date) AS born")
+
+    def sortable(day: str) -> str:
+        return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+
+    implied = f"int(floor(({sortable('first_time')} - {sortable('born')}) / 10000))"
+    return cases.join(born, "person_id", "left").selectExpr(
+        "person_id",
+        "phenotype",
+        "min_age AS recorded_age",
+        f"{implied} AS implied_age",
+        f"coalesce(abs(bigint(min_age) - {implied}) > 1, born IS NOT NULL) AS doubtful",
+    )
+
+
+def status_changes(before: DataFrame, after: DataFrame, phenotypes: Sequence[str]) -> DataFrame:
+    """Persons counted by their status under two definitions; each frame has every person once."""
+
+    def statuses(persons: DataFrame, name: str) -> DataFrame:
+        values = by_phenotype(persons, ["person_id"], phenotypes)
+        return values.selectExpr("person_id", "phenotype", f"{STATUS_NAME} AS {name}")
+
+    return (
+        statuses(before, "status_before")
+        .join(statuses(after, "status_after"), ["person_id", "phenotype"])
+        .groupBy("phenotype", "status_before", "status_after")
+        .agg(*named(n_persons="count(*)"))
+    )

@@ -39,17 +39,17 @@ def timeline(labelled: DataFrame) -> DataFrame:
     Its size per person is bounded by the calendar and not by the number of records. The timelines
     of separate loads can simply be concatenated.
     """
-    rows = labelled.selectExpr("person_id", "set_name", f"IF({IS_SEVERE}, NULL, age) AS age", "time")
+    rows = labelled.withColumn("age", F.expr(f"IF({IS_SEVERE}, NULL, age)"))
     return daily_extremes(rows, ["set_name", "age"])
 
 
 def with_severe_gap(points: DataFrame) -> DataFrame:
     """Add ``gap`` to a timeline: a phenotype record qualifies at every threshold above its gap."""
-    severe_time = f"IF({IS_SEVERE}, time, NULL)"
+    event, in_order = f"IF({IS_SEVERE}, time, NULL)", "OVER (PARTITION BY person_id ORDER BY time)"
     neighbours = points.selectExpr(
         "*",
-        f"max({severe_time}) OVER (PARTITION BY person_id ORDER BY time) AS before",
-        f"min({severe_time}) OVER (PARTITION BY person_id ORDER BY time DESC) AS after",
+        f"lag({event}) IGNORE NULLS {in_order} AS before",
+        f"lead({event}) IGNORE NULLS {in_order} AS after",
     )
     gap = f"least({whole_days('time', 'before')}, -{whole_days('time', 'after')})"
     return neighbours.selectExpr(*points.columns, f"IF({IS_SEVERE}, NULL, {gap}) AS gap")

@@ -10,6 +10,7 @@ from cohortloom.functions.expressions import named, upper_case
 IS_CONCORDANT = """((t_disp_sex_at_birth = 'Male' AND t_disp_gender = 'Man')
                  OR (t_disp_sex_at_birth = 'Female' AND t_disp_gender = 'Woman'))"""
 IS_ELIGIBLE = f"(has_ehr_data AND {IS_CONCORDANT})"
+STATUS_NAME = "CASE value WHEN 1 THEN 'case' WHEN 0 THEN 'control' ELSE 'excluded' END"
 
 
 def eligible_persons(persons: DataFrame, as_of: date) -> DataFrame:
@@ -31,9 +32,9 @@ def ancestry_lines(predictions: DataFrame) -> DataFrame:
     )
 
 
-def lines_per_id(ancestry: DataFrame) -> DataFrame:
-    """(person_id, id_lines); an id on several lines repeats its person in the covariate table."""
-    return ancestry.groupBy("person_id").agg(*named(id_lines="count(*)"))
+def repeated_ids(ancestry: DataFrame) -> DataFrame:
+    """(person_id, id_lines) of the ids on several lines, which repeat in the covariate table."""
+    return ancestry.groupBy("person_id").agg(*named(id_lines="count(*)")).where("id_lines > 1")
 
 
 def cohort_persons(eligible: DataFrame, ancestry: DataFrame) -> DataFrame:
@@ -42,12 +43,13 @@ def cohort_persons(eligible: DataFrame, ancestry: DataFrame) -> DataFrame:
 
 
 def cohort_groups(eligible: DataFrame, ancestry: DataFrame) -> DataFrame:
-    """Distinct (person_id, superpopulation) of eligible persons; a person may be in several."""
-    known = ancestry.where("superpopulation IS NOT NULL").distinct()
-    return known.join(eligible, "person_id", "left_semi")
+    """Distinct (person_id, superpopulation) of eligible persons; a person may have several."""
+    return ancestry.distinct().join(eligible.select("person_id"), "person_id")
 
 
-def with_phenotypes(persons: DataFrame, outcomes: DataFrame, phenotypes: Sequence[str]) -> DataFrame:
+def with_phenotypes(
+    persons: DataFrame, outcomes: DataFrame, phenotypes: Sequence[str]
+) -> DataFrame:
     """Add a column per phenotype to ``persons``: 1 for a case, 0 for a control, otherwise null.
 
     Anyone who was ever severely ill is kept out of the controls. A case's ``age`` becomes the age
@@ -65,17 +67,13 @@ def covariate_table(
     eligible: DataFrame, ancestry: DataFrame, outcomes: DataFrame, phenotypes: Sequence[str]
 ) -> DataFrame:
     """One row per eligible person and ancestry line, in the layout that association tools read."""
-    return (
-        with_phenotypes(eligible, outcomes, phenotypes)
-        .join(ancestry, "person_id")
-        .selectExpr(
-            "person_id AS FID",
-            "person_id AS IID",
-            "age AS AGE",
-            "sex_at_birth AS SEX_AT_BIRTH",
-            *phenotypes,
-            "superpopulation AS SUPERPOPULATION",
-        )
+    return with_phenotypes(eligible.join(ancestry, "person_id"), outcomes, phenotypes).selectExpr(
+        "person_id AS FID",
+        "person_id AS IID",
+        "age AS AGE",
+        "sex_at_birth AS SEX_AT_BIRTH",
+        *phenotypes,
+        "superpopulation AS SUPERPOPULATION",
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from cohortloom.functions.expressions import named, stack_frames
 from cohortloom.operators.cases import with_severe_gap
-from cohortloom.operators.cohort import IS_CONCORDANT, IS_ELIGIBLE, by_phenotype
+from cohortloom.operators.cohort import IS_CONCORDANT, IS_ELIGIBLE, STATUS_NAME, by_phenotype
 from cohortloom.operators.records import IS_SEVERE
 
 DAY_THRESHOLDS = (1, 3, 7, 14, 30)
@@ -84,10 +84,9 @@ def characteristics(persons: DataFrame, phenotypes: Sequence[str]) -> DataFrame:
 
     The exact median is safe here: Spark keeps one counter per distinct age, not the ages.
     """
-    status = "CASE value WHEN 1 THEN 'case' WHEN 0 THEN 'control' ELSE 'excluded' END"
     return (
         by_phenotype(persons, ["age", "sex_at_birth"], phenotypes)
-        .groupBy("phenotype", *named(status=status))
+        .groupBy("phenotype", *named(status=STATUS_NAME))
         .agg(
             *named(
                 n_persons="count(*)",
@@ -157,5 +156,5 @@ def window_sensitivity(
 
 
 def _as_rows(totals: DataFrame, rows: Sequence[str], columns: str) -> DataFrame:
-    """Lay a single row of totals out as several rows, which are there even if nothing was counted."""
+    """Lay one row of totals out as several rows, which are there even if nothing was counted."""
     return totals.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})")

@@ -11,6 +11,7 @@ not fit anywhere, so ``subspace`` finds its eigenvectors from products with K al
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -39,7 +40,7 @@ def principal_components(
     left_out: Sequence[str] = (NOTHING_LEFT_OUT,),
     exact_cells: int = EXACT_CELLS,
 ) -> DataFrame:
-    """(group, left_out_chr, iid, pc, eigenvalue, score); each component's scores have length 1."""
+    """(group, left_out_chr, iid, eigenvalues, scores); over a group, a component has length 1."""
     names = f"array({text_list(left_out)})"
     # The number of the problem that leaves a variant out, or -1.
     absent_from = f"int(array_position({names}, chr)) - 1 AS absent_from"
@@ -53,7 +54,14 @@ def principal_components(
     if small or not large:
         parts.append(_exact_components(numbered, small, len(left_out), n_components))
     return reduce(DataFrame.union, parts).selectExpr(
-        "group", f"{names}[problem] AS left_out_chr", "iid", "pc", "eigenvalue", "score"
+        "group", f"{names}[problem] AS left_out_chr", "iid", "eigenvalues", "scores"
+    )
+
+
+def by_component(components: DataFrame, *keep: str) -> DataFrame:
+    """``principal_components`` in long form: ``keep``, iid, pc (from 1), eigenvalue and score."""
+    return components.selectExpr("*", "posexplode(scores) AS (no, score)").selectExpr(
+        *keep, "iid", "no + 1 AS pc", "eigenvalues[no] AS eigenvalue", "score"
     )
 
 
@@ -100,7 +108,7 @@ def _exact_components(
     def decompose(key: tuple, batches: Batches) -> Iterator[Columns]:
         (group, problem), samples = key, load()
         ids = samples["iid"][samples.groups[group]]
-        _, stripes = zip(*sorted((row["start"], row["cells"]) for row in rows_of(batches)))
+        stripes = [row["cells"] for row in sorted(rows_of(batches), key=itemgetter("start"))]
         matrix = np.zeros((len(ids), len(ids)))
         matrix[np.tri(len(ids), dtype=bool)] = np.frombuffer(b"".join(stripes))
         values, vectors = np.linalg.eigh(matrix, UPLO="L")

@@ -55,7 +55,7 @@ def ancestor_links(hierarchy: DataFrame) -> DataFrame:
 
 
 def roll_up(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Repeat each row under every ancestor of its ``source`` and ``concept_id``, itself included."""
+    """Repeat each row under its own ``concept_id`` and under every ancestor in its ``source``."""
     others = [name for name in rows.columns if name != "concept_id"]
     return rows.join(links, ["source", "concept_id"], "left").selectExpr(
         *others, "coalesce(ancestor, concept_id) AS concept_id"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.errors import SettingsError
 from cohortloom.functions.expressions import named
+from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.cohort import by_phenotype
 from cohortloom.operators.numbering import number_by_bucket
 from cohortloom.session import checkpoint
@@ -15,7 +16,7 @@ from cohortloom.settings import AnalysisSettings
 PRODUCT = "_x_"
 
 _STRATUM = ["superpopulation", "sex_at_birth", "birth_decade"]
-_MATCHING_BUCKETS = 1024
+_MATCHING_BUCKETS = 256
 
 
 def design_table(covariates: DataFrame, analysis: AnalysisSettings) -> DataFrame:
@@ -70,7 +71,7 @@ def pooled_samples(
 def matching_strata(
     persons: DataFrame, ancestry: DataFrame, enrolled: DataFrame, phenotype: str
 ) -> DataFrame:
-    """Cases and controls with their stratum; birth dates come from the ``enrolled`` persons table."""
+    """Cases and controls with their stratum; ``enrolled`` is the persons table, for birth dates."""
     decades = enrolled.where("date_of_birth IS NOT NULL").selectExpr(
         "id AS person_id", "int(floor(year(date_of_birth) / 10) * 10) AS birth_decade"
     )
@@ -97,7 +98,7 @@ def match_controls(strata: DataFrame, per_case: int = 4) -> DataFrame:
     turn = f"IF(place < {per_case} * stratum_cases, place % stratum_cases, place)"
     return (
         lined_up.where("NOT is_case")
-        .join(sizes, _STRATUM)
+        .join(broadcast_if_small(sizes), _STRATUM)
         .selectExpr("person_id AS control_id", *_STRATUM, "stratum_cases", f"{turn} AS turn")
         .join(cases, [*_STRATUM, "turn"], "left")
         .select("control_id", *_STRATUM, "stratum_cases", "case_id")

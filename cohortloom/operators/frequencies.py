@@ -36,7 +36,7 @@ def group_frequencies(genotypes: Genotypes, min_maf: float) -> DataFrame:
 
 
 def rare_carriers(genotypes: Genotypes, below: float) -> DataFrame:
-    """One row per carrier of each variant whose alternate allele has a frequency under ``below``."""
+    """One row per carrier of each variant whose alternate allele's frequency is under ``below``."""
 
     def task(blocks: Iterator[Block], samples: Samples) -> Iterator[Columns]:
         ids = samples["iid"]

@@ -28,18 +28,18 @@ def degrees(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     """(node, root) for each end of the links ``a``-``b``; connected nodes share an arbitrary root.
 
-    Each task contracts its links to stars around randomly chosen roots. Roots that claim the same
+    Each task reduces its links to stars around randomly chosen roots. Roots that claim the same
     node are linked in turn, which gives a much smaller graph to solve in the same way.
     """
 
-    def contract(batches: Batches) -> Iterator[Columns]:
+    def to_stars(batches: Batches) -> Iterator[Columns]:
         nodes = roots = np.empty(0, np.int64)
         for batch in batches:
             a, b = batch["a"].to_numpy(), batch["b"].to_numpy()
             nodes, roots = _stars(np.append(nodes, a), np.append(roots, b), seed=depth)
         yield {"node": nodes, "root": roots}
 
-    claims = checkpoint(map_partitions(links, contract, "node bigint, root bigint"))
+    claims = checkpoint(map_partitions(links, to_stars, "node bigint, root bigint"))
     chosen = claims.groupBy("node").agg(*named(root="min(root)"))
     rivals = checkpoint(
         claims.toDF("node", "a").join(chosen.toDF("node", "b"), "node")
@@ -70,7 +70,7 @@ def _stars(a: np.ndarray, b: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndar
 def greedily_dropped(links: DataFrame) -> DataFrame:
     """The ``node`` values that a greedy walk drops to leave no two linked nodes.
 
-    ``links`` has the ends ``a`` and ``b`` with their ``rank_a`` and ``rank_b``; it is read more than
+    ``links`` has the ends ``a`` and ``b`` with ``rank_a`` and ``rank_b``, and is read more than
     once. The result is that of visiting all nodes by ascending rank, ties by node, and keeping each
     unless a kept one is linked to it. Nodes are partitioned by ranges of their value, so that
     neighbouring variants mostly meet in one task and few passes are needed.

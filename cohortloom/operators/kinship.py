@@ -8,10 +8,11 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortloom.functions.batches import Batches, Columns, map_partitions
-from cohortloom.functions.calls import BED, MISSING, binary_matrix, record_size
+from cohortloom.functions.calls import BED, binary_matrix, record_size
 from cohortloom.functions.expressions import named
 from cohortloom.operators.genotypes import Genotypes
 from cohortloom.operators.graphs import (
@@ -27,6 +28,8 @@ SECOND_DEGREE = 0.0884
 
 _MIN_BLOCK, _MAX_BLOCK = 256, 4096
 _VARIANTS_AT_ONCE = 1024
+# For the calls 0, 1, 2 and missing: called, heterozygous, homozygous, and for which allele.
+_INDICATORS = np.array([[1, 1, 1, 0], [0, 1, 0, 0], [1, 0, 1, 0], [-1, 0, 1, 0]], np.float32)
 
 
 def related_pairs(
@@ -40,7 +43,7 @@ def related_pairs(
     """
     n_samples = len(genotypes.axis)
     if block_samples is None:
-        per_side = max((math.isqrt(8 * task_slots(genotypes.variants.sparkSession) + 1) - 1) // 2, 1)
+        per_side = math.isqrt(2 * task_slots(genotypes.variants.sparkSession))
         block_samples = min(max(math.ceil(n_samples / per_side), _MIN_BLOCK), _MAX_BLOCK)
     width = record_size(block_samples)
     n_blocks = max(math.ceil(record_size(n_samples) / width), 1)
@@ -60,41 +63,42 @@ def related_pairs(
     load = genotypes.axis.load
 
     def one_tile(batches: Batches) -> Iterator[Columns]:
-        ids, counts = load()["iid"], None
+        ids, products = load()["iid"], None
         for batch in batches:
             low, high = batch["low"][0].as_py(), batch["high"][0].as_py()
             low_ids, high_ids = (ids[4 * width * no : 4 * width * (no + 1)] for no in (low, high))
-            if counts is None:
-                counts = np.zeros((3, len(low_ids), len(high_ids)))
+            if products is None:
+                products = np.zeros((len(_INDICATORS), len(low_ids), len(high_ids)))
             for start in range(0, batch.num_rows, _VARIANTS_AT_ONCE):
                 rows = batch.slice(start, _VARIANTS_AT_ONCE)
-                _add_pair_counts(
-                    counts,
-                    BED.unpack(binary_matrix(rows["low_calls"]), len(low_ids)),
-                    BED.unpack(binary_matrix(rows["high_calls"]), len(high_ids)),
-                )
-        if counts is not None:
-            yield _related(counts, low_ids, high_ids, min_kinship, same_block=low == high)
+                left = _indicators(rows["low_calls"], len(low_ids))
+                right = left if low == high else _indicators(rows["high_calls"], len(high_ids))
+                for total, a, b in zip(products, left, right, strict=True):
+                    total += a.T @ b
+        if products is not None:
+            yield _related(products, low_ids, high_ids, min_kinship, same_block=low == high)
 
     schema = """iid_a bigint, iid_b bigint, both_het bigint, opposite bigint, het_sum bigint,
                 kinship double"""
     return map_partitions(slices, one_tile, schema)
 
 
-def _add_pair_counts(counts: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    def together(in_left: np.ndarray, in_right: np.ndarray) -> np.ndarray:
-        return in_left.astype(np.float32).T @ in_right.astype(np.float32)
-
-    both_het, opposite, het_sum = counts
-    both_het += together(left == 1, right == 1)
-    opposite += together(left == 0, right == 2) + together(left == 2, right == 0)
-    het_sum += together(left == 1, right != MISSING) + together(left != MISSING, right == 1)
+def _indicators(records: pa.Array, n_samples: int) -> list[np.ndarray]:
+    """Packed calls as one variant-by-sample matrix for each of the ``_INDICATORS``."""
+    packed = binary_matrix(records).astype(np.intp)
+    calls_of_byte = BED.unpack(np.arange(256)[:, None], 4)
+    return [
+        np.take(values[calls_of_byte], packed, axis=0).reshape(len(packed), -1)[:, :n_samples]
+        for values in _INDICATORS
+    ]
 
 
 def _related(
-    counts: np.ndarray, left: np.ndarray, right: np.ndarray, min_kinship: float, same_block: bool
+    products: np.ndarray, left: np.ndarray, right: np.ndarray, min_kinship: float, same_block: bool
 ) -> Columns:
-    both_het, opposite, het_sum = counts
+    both_called, both_het, both_hom, alike_less_opposite = products
+    opposite = (both_hom - alike_less_opposite) / 2
+    het_sum = both_called - both_hom + both_het
     kinship = (both_het - 2 * opposite) / np.where(het_sum > 0, het_sum, np.nan)
     related = kinship >= min_kinship
     i, j = np.nonzero(np.triu(related, 1) if same_block else related)
@@ -109,7 +113,7 @@ def _related(
 
 
 def families(genotypes: Genotypes, min_kinship: float = FIRST_DEGREE) -> DataFrame:
-    """(iid, family_id, family_size): samples joined by chains of close pairs, named by lowest id."""
+    """(iid, family_id, family_size): chains of close pairs, named after their lowest id."""
     roots = connected_components(_links(genotypes, min_kinship))
     sizes = roots.groupBy("root").agg(*named(family_id="min(node)", family_size="count(*)"))
     members = roots.join(sizes, "root").withColumnRenamed("node", "iid")

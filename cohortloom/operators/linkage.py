@@ -29,7 +29,7 @@ def correlated_pairs(
     min_r2: float = MIN_R2,
     slice_variants: int = SLICE_VARIANTS,
 ) -> DataFrame:
-    """(variant_a, variant_b, n_both, r2) for variants within ``window`` bases that reach ``min_r2``.
+    """(variant_a, variant_b, n_both, r2) for pairs within ``window`` bases that reach ``min_r2``.
 
     Chromosomes are cut into zones, each of which also borrows the first window of the next, so a
     variant is shuffled about 1.25 times. A crowded zone is dealt into slices of about
@@ -39,7 +39,7 @@ def correlated_pairs(
 
 
 def prune(genotypes: Genotypes, window: int = WINDOW, min_r2: float = MIN_R2) -> DataFrame:
-    """(variant_no, n_linked, kept): no two kept are linked, and all others are linked to a kept one.
+    """(variant_no, n_linked, kept): no two kept are linked, all others are linked to a kept one.
 
     Variants are visited in the order of a hash, which keeps chains of dependent choices short.
     """
@@ -109,10 +109,11 @@ def _pairs(
 def _squared_correlations(
     left: np.ndarray, right: np.ndarray, n_samples: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Shared calls and r2 of each packed ``left`` with each ``right``; NaN if either is constant."""
+    """Shared calls and r2 of each packed ``left`` with each ``right``; NaN if one is constant."""
 
     def powers(records: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
-        calls = BED.unpack(records[:, start // 4 : (start + _SAMPLES_AT_ONCE) // 4], n_samples - start)
+        stretch = records[:, start // 4 : (start + _SAMPLES_AT_ONCE) // 4]
+        calls = BED.unpack(stretch, n_samples - start)
         called = (calls != MISSING).astype(np.float32)
         dose = calls * called
         return called, dose, dose * dose
@@ -121,7 +122,8 @@ def _squared_correlations(
     sums = np.zeros((6, len(left), len(right)))
     for start in range(0, n_samples, _SAMPLES_AT_ONCE):
         x, y = powers(left, start), powers(right, start)
-        for total, (i, j) in zip(sums, [(0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1)], strict=True):
+        exponents = [(0, 0), (1, 0), (0, 1), (2, 0), (0, 2), (1, 1)]
+        for total, (i, j) in zip(sums, exponents, strict=True):
             total += x[i] @ y[j].T
     n, sx, sy, sxx, syy, sxy = sums
     spread = (n * sxx - sx * sx) * (n * syy - sy * sy)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ _ROW_BITS = 33
 
 
 def number_by_bucket(
-    frame: DataFrame, name: str, bucket: str, order: Sequence[str], within: Sequence[str] = ()
+    frame: DataFrame, name: str, bucket: str, order: Sequence[str], within: Sequence[str]
 ) -> DataFrame:
     """Add ``name``, which counts the rows of each ``within`` group from 0 by bucket and ``order``.
 
@@ -21,7 +22,9 @@ def number_by_bucket(
     """
     keys = [*within, "_bucket"]
     bucketed = frame.withColumn("_bucket", F.expr(bucket))
-    starts = _starts(bucketed.groupBy(*keys).count(), within)
+    so_far = F.sum("count").over(Window.partitionBy(*within).orderBy("_bucket"))
+    sizes = bucketed.groupBy(*keys).count()
+    starts = sizes.select(*keys, (so_far - F.col("count")).alias("_start"))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (
         bucketed.withColumn("_place", place)
@@ -43,11 +46,7 @@ def sort_and_number(frame: DataFrame, name: str, order: Sequence[str]) -> DataFr
             f"monotonically_increasing_id() % {1 << _ROW_BITS} AS _place",
         )
     )
-    # One row per partition; broadcasting it also leaves the rows in their sorted order.
-    starts = F.broadcast(_starts(placed.groupBy("_bucket").count(), ()))
-    return placed.join(starts, "_bucket").select(*frame.columns, F.expr(f"_start + _place AS {name}"))
-
-
-def _starts(sizes: DataFrame, within: Sequence[str]) -> DataFrame:
-    running = F.sum("count").over(Window.partitionBy(*within).orderBy("_bucket"))
-    return sizes.select(*within, "_bucket", (running - F.col("count")).alias("_start"))
+    sizes = dict(placed.groupBy("_bucket").count().collect())
+    starts = np.cumsum([0, *(sizes.get(no, 0) for no in range(max(sizes, default=0)))])
+    number = F.lit(starts)[F.col("_bucket")] + F.col("_place")
+    return placed.select(*frame.columns, number.alias(name))

@@ -9,9 +9,9 @@ from cohortloom.functions.expressions import named
 from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.cases import daily_extremes, flag_qualifying
 from cohortloom.operators.concepts import ancestor_links, roll_up
-from cohortloom.operators.records import IS_SEVERE
+from cohortloom.operators.records import IS_COVERED, IS_SEVERE, ConceptLookup
 from cohortloom.session import checkpoint
-from cohortloom.sources.schemas import require_columns
+from cohortloom.sources.schemas import Domain, require_columns
 
 ACCEPTED = "ok"
 
@@ -24,17 +24,18 @@ def phenome_wide_counts(
 ) -> DataFrame:
     """Affected persons, cases and excluded persons if each concept were a phenotype.
 
-    Records are judged under their own concept and folded to one row per person and concept before
-    the hierarchy multiplies them.
+    Records are thinned and judged under their own concept, and folded to one row per person and
+    concept before the hierarchy multiplies them.
     """
+    # Inner joins, because Spark would move a semi join below the folding, onto the skewed records.
     members = cohort.select("person_id")
-    events = checkpoint(daily_extremes(events, []).join(members, "person_id", "left_semi"))
+    events = checkpoint(daily_extremes(events, []).join(members, "person_id"))
     records = conditions.where("person_id IS NOT NULL AND concept_id IS NOT NULL")
     own = (
-        flag_qualifying(records.select("person_id", "source", "concept_id", "time"), events, days)
-        .groupBy("person_id", "source", "concept_id")
-        .agg(*named(is_case="bool_or(qualifies)"))
-        .join(members, "person_id", "left_semi")
+        flag_qualifying(daily_extremes(records, ["concept_id"]), events, days)
+        .groupBy("person_id", "concept_id")
+        .agg(*named(is_case="bool_or(qualifies)", source="'condition'"))
+        .join(members, "person_id")
     )
     n_severe = events.agg(F.count_distinct("person_id")).scalar()
     return (
@@ -128,29 +129,32 @@ def heavy_persons(records: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def with_verdicts(records: DataFrame, persons: DataFrame) -> DataFrame:
-    """Add ``verdict``: the first doubt that applies to a record, or ``ACCEPTED``."""
-    require_columns(records, ["loaded_at"], "a record table")
+def birth_dates(persons: DataFrame) -> DataFrame:
+    """The persons table as ``with_verdicts`` looks it up."""
     births = persons.selectExpr("id AS known_id", "CAST(date_of_birth AS date) AS birth_date")
+    return broadcast_if_small(births)
+
+
+def with_verdicts(table: DataFrame, domain: Domain, births: DataFrame) -> DataFrame:
+    """Add ``verdict`` to a record table: the first doubt that applies, or ``ACCEPTED``."""
+    require_columns(table, ["loaded_at"], domain.table)
     verdict = f"""CASE WHEN person_id IS NULL THEN 'no_person'
                        WHEN known_id IS NULL THEN 'unknown_person'
-                       WHEN coalesce(concept_id, 0) = 0 THEN 'no_concept'
-                       WHEN time IS NULL THEN 'no_time'
-                       WHEN CAST(time AS date) < birth_date THEN 'before_birth'
-                       WHEN time > loaded_at THEN 'after_load'
+                       WHEN coalesce({domain.concept}, 0) = 0 THEN 'no_concept'
+                       WHEN {domain.time} IS NULL THEN 'no_time'
+                       WHEN {domain.time} < CAST(birth_date AS timestamp_ntz) THEN 'before_birth'
+                       WHEN {domain.time} > loaded_at THEN 'after_load'
                        ELSE '{ACCEPTED}' END"""
-    return records.join(
-        broadcast_if_small(births), F.expr("person_id = known_id"), "left"
-    ).selectExpr(*records.columns, f"{verdict} AS verdict")
+    looked_up = table.join(births, F.expr("person_id = known_id"), "left")
+    return looked_up.selectExpr(*table.columns, f"{verdict} AS verdict")
 
 
-def verdict_counts(judged: DataFrame, lookup: DataFrame) -> DataFrame:
+def verdict_counts(judged: DataFrame, lookup: ConceptLookup) -> DataFrame:
     """Rows, distinct records and severe events per source and verdict."""
     distinct = judged.groupBy("source", "verdict", "person_id", "concept_id", "time").count()
-    is_severe = f"""concept_id = member_id AND {IS_SEVERE}
-                    AND array_contains(domains, source) AND person_id IS NOT NULL"""
+    is_severe = F.expr(f"{IS_COVERED} AND {IS_SEVERE} AND person_id IS NOT NULL")
     return (
-        distinct.join(lookup, F.expr(is_severe), "left")
+        distinct.join(lookup.labels, is_severe, "left")
         .groupBy("source", "verdict")
         .agg(
             *named(

@@ -6,24 +6,33 @@ tables carry it, loaded_at. *Labelled* records also have the set_name of a set t
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.expressions import named
-from cohortloom.operators.broadcasting import broadcast_if_small
+from cohortloom.operators.broadcasting import collect_if_small, for_join
 from cohortloom.settings import SEVERE
 from cohortloom.sources.schemas import DOMAINS
 
 IS_SEVERE = f"set_name = '{SEVERE}'"
+IS_COVERED = "concept_id = member_id AND array_contains(domains, source)"
+
+_PUSHED_CONCEPTS = 2000
 
 
 def stack_records(
-    open_table: Callable[[str], DataFrame], sources: Sequence[str] = tuple(DOMAINS)
+    open_table: Callable[[str], DataFrame],
+    sources: Sequence[str] = tuple(DOMAINS),
+    further: Sequence[str] = ("loaded_at",),
 ) -> DataFrame:
-    """The record tables of ``sources`` as one frame; ``open_table`` may give batches or streams."""
+    """The record tables of ``sources`` as one frame; ``open_table`` may give batches or streams.
+
+    The ``further`` columns are carried along if all of the tables have them.
+    """
     tables = {source: open_table(DOMAINS[source].table) for source in sources}
-    load_time = ["loaded_at"] if all("loaded_at" in t.columns for t in tables.values()) else []
+    shared = [name for name in further if all(name in table.columns for table in tables.values())]
 
     def reshape(source: str) -> DataFrame:
         domain, described = DOMAINS[source], "age_at_occurrence" in tables[source].columns
@@ -34,30 +43,40 @@ def stack_records(
             f"{domain.time} AS time",
             f"{'age_at_occurrence' if described else 'int(NULL)'} AS age",
             f"{'t_disp_standard_concept_name' if described else 'string(NULL)'} AS concept_name",
-            *load_time,
+            *shared,
         )
 
     return reduce(DataFrame.union, map(reshape, sources))
 
 
-def concept_lookup(members: DataFrame, by_master: bool = False) -> DataFrame:
+class ConceptLookup(NamedTuple):
+    """The labels of each concept, and a condition that holds for every record they can match."""
+
+    labels: DataFrame
+    may_match: str
+
+
+def concept_lookup(members: DataFrame, by_master: bool = False) -> ConceptLookup:
     """Prepare expanded concept sets for ``label_records``.
 
     A record gets one label per set that covers it or, with ``by_master``, one per master concept.
+    A short list of concepts also becomes a filter, which Spark pushes into the record scans.
     """
-    labels = ["set_name", "master_concept_id"] if by_master else ["set_name"]
+    names = ["set_name", "master_concept_id"] if by_master else ["set_name"]
     # Domains are folded into a list so that each record is looked up by a single integer key.
-    lookup = members.groupBy(F.expr("concept_id AS member_id"), *labels).agg(
+    labels = members.groupBy(*named(member_id="concept_id"), *names).agg(
         *named(domains="collect_set(concept_domain)")
     )
-    return broadcast_if_small(lookup)
+    rows, may_match = collect_if_small(labels), "person_id IS NOT NULL"
+    if rows is not None and 0 < rows.num_rows <= _PUSHED_CONCEPTS:
+        ids = sorted(set(rows["member_id"].to_pylist()))
+        may_match += f" AND concept_id IN ({', '.join(f'{concept}L' for concept in ids)})"
+    return ConceptLookup(for_join(labels, rows), may_match)
 
 
-def label_records(records: DataFrame, lookup: DataFrame) -> DataFrame:
+def label_records(records: DataFrame, lookup: ConceptLookup) -> DataFrame:
     """The records with a person that ``lookup`` covers, once per label."""
-    covered = records.where("person_id IS NOT NULL").join(
-        lookup, F.expr("concept_id = member_id AND array_contains(domains, source)")
-    )
+    covered = records.where(lookup.may_match).join(lookup.labels, F.expr(IS_COVERED))
     return covered.drop("member_id", "domains")
 
 

@@ -48,7 +48,8 @@ def predict_risk(at_risk: DataFrame, records: DataFrame, cutoff: date) -> DataFr
         .agg(*named(scores=f"array({totals})"))
     )
     curves = ", ".join(f"{base}D + {slope}D * scores[fold]" for base, slope in _curves(scored))
-    return scored.selectExpr("person_id", "outcome", f"1 / (1 + exp(-array({curves})[fold])) AS risk")
+    risk = f"1 / (1 + exp(-array({curves})[fold])) AS risk"
+    return scored.selectExpr("person_id", "outcome", risk)
 
 
 def _features(persons: DataFrame, records: DataFrame) -> DataFrame:
@@ -84,7 +85,9 @@ def _weights(features: DataFrame, persons: DataFrame) -> DataFrame:
         .withColumn("everyone", persons.agg(*tally).scalar())
         .selectExpr("*", f"explode({folds}) AS fold")
         .selectExpr(
-            *_FEATURE, "fold", f"transform({folds}, k -> bigint({_WEIGHT_UNITS} * {lift})) AS weights"
+            *_FEATURE,
+            "fold",
+            f"transform({folds}, k -> bigint({_WEIGHT_UNITS} * {lift})) AS weights",
         )
     )
 

@@ -71,7 +71,7 @@ def sequencing_summary(snvs: Genotypes) -> DataFrame:
             "n_het": count_true(het, axis=0),
             "n_hom_alt": count_true(hom, axis=0),
             "n_singletons": count_true(het[count_true(carries, axis=1) == 1], axis=0),
-            "n_transitions": count_true(carries[np.flatnonzero(block.values("transition"))], axis=0),
+            "n_transitions": count_true(carries[block.values("transition")], axis=0),
         }
 
     names = ["n_missing", "n_het", "n_hom_alt", "n_singletons", "n_transitions"]

@@ -148,14 +148,15 @@ def concordance(array: Genotypes, snvs: Genotypes) -> DataFrame:
 
 
 def _tallies(genotypes: Genotypes) -> DataFrame:
-    """One tally per task and ``site``, samples by id; ``mirrored`` variants count the other allele."""
+    """A tally per task and ``site``, samples by id; ``mirrored`` rows count the other allele."""
 
     def singles(blocks: Iterator[Block], samples: Samples) -> Iterator[tuple[str, _Tally]]:
         by_id = np.argsort(samples["iid"])
         for block in blocks:
             calls = np.take(block.calls, by_id, axis=1)
             n_missing = count_true(calls == MISSING, axis=1).tolist()
-            for variant, row, gaps in zip(block.variants.to_pylist(), calls, n_missing, strict=True):
+            variants = block.variants.to_pylist()
+            for variant, row, gaps in zip(variants, calls, n_missing, strict=True):
                 seen = row == (_PRESENT_CALLS[::-1] if variant["mirrored"] else _PRESENT_CALLS)
                 yield variant["site"], _Tally(1, (gaps, variant["variant_no"]), seen)
 
@@ -185,7 +186,8 @@ def _merged(batches: Batches, key: itemgetter, n_samples: int) -> Iterator[tuple
             counts = bits.view(bool)
         else:
             counts = np.frombuffer(row["counts"], np.int64)
-        return _Tally(row["n_copies"], (row["n_missing"], row["best"]), counts.reshape(3, n_samples))
+        best = row["n_missing"], row["best"]
+        return _Tally(row["n_copies"], best, counts.reshape(3, n_samples))
 
     return _add_up((key(row), decoded(row)) for row in rows_of(batches))
 

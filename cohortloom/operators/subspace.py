@@ -13,6 +13,7 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,9 @@ from cohortloom.operators.genotypes import Block, Genotypes
 from cohortloom.operators.samples import Samples, read_in_task
 from cohortloom.session import checkpoint, compute_partitions, scratch_folder
 
-SCORE_SCHEMA = "group string, problem int, iid bigint, pc int, eigenvalue double, score double"
+SCORE_SCHEMA = (
+    "group string, problem int, iid bigint, eigenvalues array<double>, scores array<double>"
+)
 MIN_EIGENVALUE = 1e-6
 BLOCK_SAMPLES = 4096
 
@@ -47,15 +50,15 @@ class _Ritz(NamedTuple):
 def score_rows(
     group: str, problem: int, ids: np.ndarray, values: np.ndarray, vectors: np.ndarray
 ) -> Columns:
-    """Eigenvectors in long form, without those whose eigenvalue is numerically zero."""
+    """A row per sample, without the eigenvectors whose eigenvalue is numerically zero."""
     n_kept = np.count_nonzero(values >= MIN_EIGENVALUE)
+    offsets = np.arange(len(ids) + 1, dtype=np.int32) * n_kept
     return {
         "group": group,
         "problem": problem,
-        "iid": np.repeat(ids, n_kept),
-        "pc": np.tile(np.arange(1, n_kept + 1), len(ids)),
-        "eigenvalue": np.tile(values[:n_kept], len(ids)),
-        "score": vectors[:, :n_kept].ravel(),
+        "iid": ids,
+        "eigenvalues": pa.ListArray.from_arrays(offsets, np.tile(values[:n_kept], len(ids))),
+        "scores": pa.ListArray.from_arrays(offsets, vectors[:, :n_kept].ravel()),
     }
 
 

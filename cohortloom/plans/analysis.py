@@ -1,16 +1,30 @@
 """The association analysis of a study, from its design tables to combined summary statistics."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortloom.operators import association, loci
+from cohortloom.operators import association, genetic_models, loci
+from cohortloom.operators.array_qc import filter_array
 from cohortloom.operators.components import NOTHING_LEFT_OUT, principal_components
 from cohortloom.operators.design import in_pooled_groups
 from cohortloom.operators.wgs_qc import filter_wgs
-from cohortloom.session import concurrently
+from cohortloom.session import compute_partitions, concurrently
 from cohortloom.settings import AUTOSOMES
 from cohortloom.sources.parquet import write_table
 from cohortloom.study import Study
 
+_BASES_PER_FILE = 25_000_000
+
+
+def write_analysis(study: Study, folder: str) -> None:
+    """Run the analysis that the settings declare, and write each step's result below ``folder``."""
+    write_design_tables(study, f"{folder}/design")
+    effects = write_group_effects(study, f"{folder}/effects", use_components=True)
+    write_combined_effects(study, effects, f"{folder}/combined_effects")
+    found = write_table(clumps(study), f"{folder}/clumps")
+    if study.analysis.fine_mapping:
+        write_table(loci.credible_sets(found), f"{folder}/credible_sets")
+
 
 def write_design_tables(study: Study, folder: str) -> DataFrame:
     """Write the phenotype, covariates and interaction terms as one table per group."""
@@ -19,8 +33,8 @@ def write_design_tables(study: Study, folder: str) -> DataFrame:
 
 def trend_tests(study: Study) -> DataFrame:
     """Screen the filtered sequenced variants against every phenotype, over the pooled groups."""
-    phenotypes = study.rule.phenotypes
-    members = study.with_phenotypes(in_pooled_groups(study.groups, study.analysis))
+    phenotypes, sequenced = study.rule.phenotypes, study.sequenced
+    members = sequenced.with_phenotypes(in_pooled_groups(sequenced.groups, study.analysis))
     selection = members.selectExpr("person_id AS iid", "superpopulation AS group", *phenotypes)
     genotypes = filter_wgs(study.wgs(selection))
     return association.trend_tests(genotypes, phenotypes, study.analysis.min_maf)
@@ -40,7 +54,7 @@ def group_components(study: Study) -> DataFrame:
     Variants are filtered over the whole cohort, as in the published array, and not per group.
     """
     cohort, by_group = concurrently(
-        study.spark, lambda: study.filtered_array, lambda: study.array(study.group_ids)
+        study.spark, lambda: study.filtered_array, lambda: study.array(study.on_array.group_ids)
     )
     left_out = AUTOSOMES if study.analysis.loco_pca else (NOTHING_LEFT_OUT,)
     return principal_components(cohort.at(by_group.axis), study.analysis.n_components, left_out)
@@ -49,7 +63,7 @@ def group_components(study: Study) -> DataFrame:
 def group_effects(study: Study, use_components: bool = False) -> DataFrame:
     """Each filtered sequenced variant's adjusted effect on the chosen phenotype, per group."""
     analysis = study.analysis
-    samples, row_bytes = association.regression_samples(study.design, analysis), 128
+    samples, row_bytes = association.regression_samples(study.sequenced.design, analysis), 128
     if use_components:
         samples = association.with_components(samples, group_components(study))
         row_bytes += 8 * len(AUTOSOMES) * analysis.n_components
@@ -60,9 +74,11 @@ def group_effects(study: Study, use_components: bool = False) -> DataFrame:
 def write_group_effects(study: Study, folder: str, use_components: bool = False) -> DataFrame:
     """Write ``group_effects`` as summary statistics per group and chromosome.
 
-    The rows are rebalanced first, or every task would leave a small file in every folder.
+    Rows are gathered by region first, or every task would leave a small file in every folder.
     """
-    effects = group_effects(study, use_components).hint("rebalance", "superpopulation", "chr")
+    region = ["superpopulation", "chr", F.expr(f"pos DIV {_BASES_PER_FILE}")]
+    n_tasks = compute_partitions(study.spark)
+    effects = group_effects(study, use_components).repartition(n_tasks, *region)
     return write_table(effects, folder, group=_folder_name("superpopulation"), shard="chr")
 
 
@@ -71,6 +87,16 @@ def write_combined_effects(study: Study, by_group: DataFrame, folder: str) -> Da
     return write_table(association.meta_analyse(by_group, study.analysis), folder)
 
 
+def score_cohort(study: Study, folder: str) -> DataFrame:
+    """Write polygenic weights learned from the filtered array, and return each sample's score."""
+    outcomes = study.on_array.participants.selectExpr(
+        "person_id AS iid", f"{study.analysis.phenotype} AS outcome"
+    )
+    genotypes = filter_array(study.array(genetic_models.with_folds(outcomes)), study.limits)
+    weights = write_table(genetic_models.learn_weights(genotypes), folder)
+    return genetic_models.apply_weights(genotypes, weights)
+
+
 def _folder_name(group: str) -> str:
     """Group names come from delivered data and may hold any character."""
     return f"url_encode(string({group}))"

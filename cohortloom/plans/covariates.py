@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators.cases import severe_outcomes, timeline
-from cohortloom.operators.cohort import covariate_table, drop_unobserved, lines_per_id
+from cohortloom.operators.cohort import covariate_table, drop_unobserved, repeated_ids
 from cohortloom.operators.records import label_records
 from cohortloom.session import checkpoint, concurrently
 from cohortloom.sources.assembly import write_files
@@ -48,8 +48,7 @@ def publish_covariates(
         header = "\t".join(stored.columns) + "\n"
         return write_files({text: header.encode(), ids: b""}, lines)[0]
 
-    repeated = lines_per_id(study.ancestry).where("id_lines > 1")
-    n_rows, n_repeated = concurrently(study.spark, write, repeated.count)
+    n_rows, n_repeated = concurrently(study.spark, write, repeated_ids(study.ancestry).count)
     log.info("wrote %d covariate rows; %d ancestry ids repeat", n_rows, n_repeated)
     facts = {"n_rows": n_rows, "n_repeated_ancestry_ids": n_repeated}
     output.finish(contents, fingerprint, schema=covariates.schema.toDDL(), **facts)
@@ -67,7 +66,7 @@ class CovariateStore:
 
     The store keeps the thinned timeline of all records so far, so a load never needs the old record
     tables again. It recomputes only the persons that the load mentions and writes only those who
-    changed. Merging a load twice changes nothing, so after a stop the load is simply merged again.
+    changed. Merging a load twice changes no row, so after a stop the load is simply merged again.
     Persons, ancestry and concept sets are taken to stay as they were at the first load.
     """
 
@@ -79,15 +78,16 @@ class CovariateStore:
     def merge(self, records: DataFrame) -> None:
         """Take in newly loaded records, given in the shape of ``Study.records``."""
         seen, eligible = self._timeline, self.study.eligible
+        # The table lags behind the timeline before the first load, and after a stop in a merge.
+        in_step = self.table.last_batch == f"timeline-{seen.version}"
         seen.commit(timeline(label_records(records, self.study.lookup)))
-        if self.table.version == 0:
-            self.table.commit(self._covariates(eligible, seen.read()))
-            return
-        mentioned = eligible.join(seen.latest_keys(["person_id"]), "person_id", "left_semi")
-        rows = self._covariates(mentioned, seen.touched_rows(["person_id"]))
-        changes = checkpoint(self._compare(rows, self.table.read()).where("changed"))
-        if not changes.isEmpty():
-            self.table.commit(changes.drop("changed"))
+        if in_step:
+            mentioned = eligible.join(seen.latest_keys(["person_id"]), "person_id", "left_semi")
+            current = self._covariates(mentioned, seen.touched_rows(["person_id"]))
+            rows = self._compare(current, self.table.read()).where("changed").drop("changed")
+        else:
+            rows = self._covariates(eligible, seen.read())
+        self.table.commit(rows, f"timeline-{seen.version}", replace_all=not in_step)
 
     def changes_since(self, version: int) -> DataFrame:
         """The current table, with ``changed`` telling whose age or phenotypes differ from then."""

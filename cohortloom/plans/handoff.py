@@ -21,7 +21,7 @@ def write_handoff(
     """Write ``<root>/handoff.json`` and return its path; every set in it must be published."""
     # The input names of the association workflow, which takes flags and numbers as text.
     document = {
-        "gwas.covariates_file": f"{covariates_output(root).folder}/{COVARIATES_FILE}",
+        "gwas.covariates_file": _location(covariates_output(root), COVARIATES_FILE),
         "gwas.loco_pca": json.dumps(analysis.loco_pca),
         "gwas.gwas_software": analysis.software,
         "gwas.split_categorical_covariates": json.dumps(analysis.split_categorical),
@@ -46,13 +46,19 @@ def _describe(output: Output, chromosome: str) -> dict[str, Any]:
     record = output.record()
     return {
         "chr": chromosome,
-        **{role: f"{output.folder}/{name}" for role, name in record["contents"].items()},
+        **{role: _location(output, name) for role, name in record["contents"].items()},
         "path": f"{posixpath.basename(output.folder)}/{output.name}",
         "n_variants": record["n_variants"],
         "n_samples": record["n_samples"],
     }
 
 
+def _location(output: Output, name: str) -> str:
+    """Other tools take a plain path for a mounted file, and a URI for any other."""
+    uri = f"{output.folder}/{name}"
+    return files.mounted_path(uri) or uri
+
+
 def read_handoff(spark: SparkSession, path: str) -> DataFrame:
     """The genotype sets that a hand-off document lists, with paths relative to the output root."""
     document = files.read_json(path)

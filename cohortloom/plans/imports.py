@@ -1,14 +1,19 @@
 """Turning delivered files into checked input tables. Each job writes to a folder of its own."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.operators.cohort import ancestry_lines, lines_per_id
-from cohortloom.operators.record_reports import ACCEPTED, verdict_counts, with_verdicts
+from cohortloom.operators.broadcasting import broadcast_if_small
+from cohortloom.operators.cohort import ancestry_lines, repeated_ids
+from cohortloom.operators.record_reports import ACCEPTED, birth_dates, verdict_counts, with_verdicts
+from cohortloom.operators.records import stack_records
 from cohortloom.session import concurrently
 from cohortloom.sources import bed
 from cohortloom.sources.ancestry import read_ancestry_file
 from cohortloom.sources.parquet import write_table
 from cohortloom.sources.records_by_line import GenotypeTables
+from cohortloom.sources.schemas import DOMAINS
 from cohortloom.sources.shards import read_manifest, read_shards
 from cohortloom.study import Study
 
@@ -25,7 +30,8 @@ def import_ancestry(spark: SparkSession, path: str, folder: str) -> DataFrame:
         lambda: rejected.write.parquet(f"{folder}/quarantine/ancestry_lines.parquet"),
     )
     lines = ancestry_lines(stored)
-    return lines.join(lines_per_id(lines), "person_id")
+    repeated = broadcast_if_small(repeated_ids(lines))
+    return lines.join(repeated, "person_id", "left").fillna({"id_lines": 1})
 
 
 def import_array(spark: SparkSession, prefix: str, folder: str) -> GenotypeTables:
@@ -48,16 +54,19 @@ def _store(tables: GenotypeTables, prefix: str, **folders: str) -> GenotypeTable
 
 
 def validate_records(study: Study, folder: str) -> DataFrame:
-    """Sort all records into ``status=accepted`` and ``status=quarantined``, each split by domain.
+    """Sort each record table into ``<table>/accepted=true`` and the quarantine ``accepted=false``.
 
-    Quarantined records carry their verdict. Returns the counts per source and verdict, with the
-    severe events among them, which tells what dropping those records would cost the study.
+    Records keep their columns and gain their verdict, so an accepted folder can serve as a run's
+    input. Returns the counts per source and verdict, with the severe events among them, which
+    tells what dropping those records would cost the study.
     """
-    judged = with_verdicts(study.records, study.tables["persons"])
-    status = f"IF(verdict = '{ACCEPTED}', 'accepted', 'quarantined')"
-    stored, lookup = concurrently(
-        study.spark,
-        lambda: write_table(judged, folder, status=status, domain="source"),
-        lambda: study.lookup,
+    tables = {domain: study.tables[domain.table] for domain in DOMAINS.values()}
+    births = birth_dates(study.tables["persons"])
+    judged = {domain.table: with_verdicts(rows, domain, births) for domain, rows in tables.items()}
+    writes = (
+        partial(write_table, rows, f"{folder}/{name}", accepted=f"verdict = '{ACCEPTED}'")
+        for name, rows in judged.items()
     )
-    return verdict_counts(stored, lookup)
+    lookup, *written = concurrently(study.spark, lambda: study.lookup, *writes)
+    stored = dict(zip(judged, written, strict=True))
+    return verdict_counts(stack_records(stored.get, further=["verdict"]), lookup)

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.operators import association, genetic_models, loci
-from cohortloom.operators.array_qc import filter_array
+from cohortloom.operators import association, loci
 from cohortloom.plans import analysis
 from cohortloom.queries import standard_study
 from cohortloom.session import scratch_folder
-from cohortloom.sources.parquet import write_table
 
 _EFFECT_COLUMNS = ("variant_no", "superpopulation", "n_samples", "n_cases", "beta", "se", "p")
 
@@ -47,7 +45,7 @@ def logistic_association(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pc_adjusted_association(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the effects adjusted also for the components that leave the variant's chromosome out."""
+    """Write the effects adjusted also for the principal components of the other chromosomes."""
     study, target = standard_study(spark, folder), scratch_folder(spark, "adjusted-effects")
     return analysis.write_group_effects(study, target, use_components=True).select(*_EFFECT_COLUMNS)
 
@@ -63,9 +61,4 @@ def meta_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 def polygenic_score(spark: SparkSession, folder: str) -> DataFrame:
     """Write cross-validated variant weights for the chosen phenotype, and score the cohort."""
-    study = standard_study(spark, folder)
-    outcome = f"{study.analysis.phenotype} AS outcome"
-    folds = genetic_models.with_folds(study.participants.selectExpr("person_id AS iid", outcome))
-    genotypes = filter_array(study.array(folds), study.limits)
-    weights = write_table(genetic_models.learn_weights(genotypes), scratch_folder(spark, "weights"))
-    return genetic_models.apply_weights(genotypes, weights)
+    return analysis.score_cohort(standard_study(spark, folder), scratch_folder(spark, "weights"))

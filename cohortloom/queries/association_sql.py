@@ -8,7 +8,8 @@ _TAIL = """
          THEN 1 - exp(-chi2 / 2)
               * list_sum([pow(chi2 / 2, k + 0.5) / gamma(k + 1.5) FOR k IN range(60)])
          ELSE sqrt(2 / pi()) * exp(-chi2 / 2)
-              / list_reduce(range(200, 0, -1)::double[], lambda rest, k: sqrt(chi2) + k / rest) END"""
+              / list_reduce(range(200, 0, -1)::double[], lambda rest, k: sqrt(chi2) + k / rest)
+    END"""
 
 TREND_ASSOCIATION = statement(
     f"""

@@ -1,11 +1,14 @@
 """The cohort, its covariate table and the reports that describe it."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators import case_audit, cohort_reports, design, record_reports
 from cohortloom.operators.cases import timeline
+from cohortloom.operators.cohort import cohort_groups
+from cohortloom.operators.concepts import close_hierarchy
 from cohortloom.plans.analysis import write_design_tables
 from cohortloom.plans.covariates import CovariateStore, publish_covariates, read_covariates
 from cohortloom.queries import standard_study
@@ -64,7 +67,7 @@ def cohort_characteristics(spark: SparkSession, folder: str) -> DataFrame:
 def group_case_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Cases, controls and excluded persons per ancestry group; unknown ancestry is a group too."""
     study = standard_study(spark, folder)
-    members = study.ancestry.distinct().join(study.eligible, "person_id", "left_semi")
+    members = cohort_groups(study.eligible, study.ancestry)
     return cohort_reports.status_counts(study.with_phenotypes(members), study.rule.phenotypes)
 
 
@@ -75,6 +78,15 @@ def window_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return cohort_reports.window_sensitivity(points, study.cohort, study.rule.phenotypes)
 
 
+def hierarchy_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """How statuses would change if concept sets took in the descendants that one lookup misses."""
+    study = standard_study(spark, folder)
+    closed = close_hierarchy(study.tables["concept_hierarchy"])
+    widened = replace(study, tables=study.tables.replacing(concept_hierarchy=closed))
+    before, after = study.participants, widened.participants
+    return case_audit.status_changes(before, after, study.rule.phenotypes)
+
+
 def phenotype_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The cases that every two phenotypes have in common."""
     study = standard_study(spark, folder)

@@ -99,6 +99,24 @@ WINDOW_SENSITIVITY = statement(
         GROUP BY phenotype, person_id""",
 )
 
+_STATUS_NAMES = """
+    SELECT DISTINCT iid, phenotype, coalesce(['control', 'case'][y + 1], 'excluded') AS status
+    FROM statuses"""
+
+_MEMBERS_AT_ANY_DEPTH = """
+    WITH RECURSIVE below(set_name, source, master_concept_id, concept_id) AS (
+        SELECT set_name, concept_domain, concept_id, concept_id FROM concept_sets
+        UNION SELECT set_name, source, master_concept_id, descendant
+        FROM below JOIN concept_hierarchy ON ancestor = concept_id AND concept_domain = source
+        WHERE source IN ('condition', 'procedure'))
+    FROM below"""
+
+HIERARCHY_SENSITIVITY = f"""
+    SELECT phenotype, a.status AS status_before, b.status AS status_after, count(*) AS n_persons
+    FROM ({statement(_STATUS_NAMES)}) a
+    JOIN ({statement(_STATUS_NAMES, members=_MEMBERS_AT_ANY_DEPTH)}) b USING (iid, phenotype)
+    GROUP BY ALL"""
+
 PHENOTYPE_OVERLAP = statement(
     """
     SELECT a.phenotype AS phenotype_a, b.phenotype AS phenotype_b, len(a.ids) AS n_a,

@@ -40,7 +40,8 @@ def exact_test(counts: str) -> str:
 
 def _phenotype(name: str) -> str:
     return f"""CASE WHEN person_id IN (SELECT person_id FROM qualifying WHERE phenotype = '{name}')
-                    THEN 1 WHEN person_id NOT IN (SELECT person_id FROM severe) THEN 0 END AS {name}"""
+                    THEN 1 WHEN person_id NOT IN (SELECT person_id FROM severe) THEN 0
+               END AS {name}"""
 
 
 # Each definition may use those above it.

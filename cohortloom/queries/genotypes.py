@@ -22,7 +22,7 @@ def kept_sample_sheets(spark: SparkSession, folder: str) -> DataFrame:
 def array_variant_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The figures that array quality control goes by, for each autosomal variant in the cohort."""
     study = standard_study(spark, folder)
-    return array_qc.variant_stats(study.array(study.cohort_ids).autosomes())
+    return array_qc.variant_stats(study.array(study.on_array.cohort_ids).autosomes())
 
 
 def array_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,21 +33,21 @@ def array_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def array_sex_chromosome_qc(spark: SparkSession, folder: str) -> DataFrame:
     """The array thresholds applied to X, Y, mitochondrial and unplaced variants, by ploidy."""
     study = standard_study(spark, folder)
-    sexes = study.tables["array_samples"].select("iid", "sex").join(study.cohort_ids, "iid")
-    return array_qc.non_autosomal_qc(study.array(sexes), study.limits)
+    kept = study.tables["array_samples"].join(study.on_array.cohort_ids, "iid")
+    return array_qc.non_autosomal_qc(study.array(kept.select("iid", "sex")), study.limits)
 
 
 def group_hardy_weinberg(spark: SparkSession, folder: str) -> DataFrame:
     """Equilibrium within each ancestry group, where mixing groups cannot be the cause."""
     study = standard_study(spark, folder)
-    return array_qc.group_equilibrium(study.array(study.group_ids).autosomes())
+    return array_qc.group_equilibrium(study.array(study.on_array.group_ids).autosomes())
 
 
 def differential_missingness(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each array variant's calls fail at different rates in cases and controls."""
     study = standard_study(spark, folder)
     phenotype = study.analysis.phenotype
-    compared = study.participants.where(f"{phenotype} IS NOT NULL").selectExpr(
+    compared = study.on_array.participants.where(f"{phenotype} IS NOT NULL").selectExpr(
         "person_id AS iid", f"{phenotype} = 1 AS is_case"
     )
     return array_qc.differential_missingness(study.array(compared).autosomes())
@@ -82,7 +82,7 @@ def wgs_sample_stats(spark: SparkSession, folder: str) -> DataFrame:
 def group_allele_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """The sequenced variants that are common enough to analyse in each ancestry group."""
     study = standard_study(spark, folder)
-    genotypes = filter_wgs(study.wgs(study.group_ids))
+    genotypes = filter_wgs(study.wgs(study.sequenced.group_ids))
     return frequencies.group_frequencies(genotypes, study.analysis.min_maf)
 
 
@@ -95,8 +95,8 @@ def rare_variant_carriers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_variant_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Percentiles of missing rate and allele frequency in both genotype sets."""
     study = standard_study(spark, folder)
-    ids = study.cohort_ids
-    array, wgs = concurrently(spark, lambda: study.array(ids), lambda: study.wgs(ids))
+    on_array, sequenced = study.on_array.cohort_ids, study.sequenced.cohort_ids
+    array, wgs = concurrently(spark, lambda: study.array(on_array), lambda: study.wgs(sequenced))
     return frequencies.variant_quantiles({"array": array.autosomes(), "wgs": wgs.autosomes()})
 
 

@@ -44,7 +44,8 @@ ARRAY_SEX_CHROMOSOME_QC = statement(
            failed_on IS NULL AS passes
     FROM counts LEFT JOIN tests USING (n0, n1, n2)""",
     carried="""
-        SELECT variant_no, x, CASE chr WHEN 'X' THEN if(sex = 1, 1, 2) WHEN 'Y' THEN if(sex = 1, 1, 0)
+        SELECT variant_no, x, CASE chr WHEN 'X' THEN if(sex = 1, 1, 2)
+                                       WHEN 'Y' THEN if(sex = 1, 1, 0)
                                        WHEN 'MT' THEN 1 ELSE 2 END AS copies
         FROM array_calls JOIN array_samples USING (iid) WHERE iid IN (FROM cohort)""",
     counts=f"""

@@ -20,15 +20,16 @@ from cohortloom.study import Study
 def array_qc(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the array at the cohort's samples, without the variants that fail a threshold."""
     study = standard_study(spark, folder)
-    output = publish_array(study.tables, study.cohort_ids, scratch_folder(spark, "array"))
+    output = publish_array(study.tables, study.on_array.cohort_ids, scratch_folder(spark, "array"))
     variants, n_samples = read_sets(spark, [output])
-    return variants.withColumn("calls", calls_text("bed_record", n_samples)).drop("cm", "bed_record")
+    calls = calls_text("bed_record", n_samples)
+    return variants.withColumn("calls", calls).drop("cm", "bed_record")
 
 
 def wgs_qc(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the biallelic single-base sequenced variants at the cohort's samples."""
     study = standard_study(spark, folder)
-    outputs = publish_wgs(study.tables, study.cohort_ids, scratch_folder(spark, "wgs"))
+    outputs = publish_wgs(study.tables, study.sequenced.cohort_ids, scratch_folder(spark, "wgs"))
     variants, n_samples = read_sets(spark, outputs)
     return variants.select(*SNV_COLUMNS, calls_text("bed_record", n_samples).alias("calls"))
 
@@ -63,9 +64,10 @@ def publish_study_inputs(spark: SparkSession, folder: str) -> DataFrame:
 def handoff_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Publish both genotype sets and the JSON document that hands them to an association tool."""
     study, root = standard_study(spark, folder), scratch_folder(spark, "handoff")
-    tables, ids = study.tables, study.cohort_ids
     concurrently(
-        spark, lambda: publish_array(tables, ids, root), lambda: publish_wgs(tables, ids, root)
+        spark,
+        lambda: publish_array(study.tables, study.on_array.cohort_ids, root),
+        lambda: publish_wgs(study.tables, study.sequenced.cohort_ids, root),
     )
     return read_handoff(spark, write_handoff(root, study.analysis))
 

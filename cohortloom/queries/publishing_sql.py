@@ -49,7 +49,8 @@ PUBLISH_STUDY_INPUTS = statement(f"""
     {_GENOTYPE_SETS}
     UNION ALL
     SELECT 'covariates', 'all', count(*), count(DISTINCT IID),
-           coalesce(sum(4 - list_count(cells)), 0)::bigint, coalesce(sum(list_sum(cells)), 0)::bigint
+           coalesce(sum(4 - list_count(cells)), 0)::bigint,
+           coalesce(sum(list_sum(cells)), 0)::bigint
     FROM (SELECT IID, [INFLUENZA, GROUP_A_STREPTOCOCCAL_INFECTION, PANCREATITIS, PNEUMONIA] AS cells
           FROM covariates)""")
 

@@ -52,11 +52,18 @@ def severe_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def case_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    """Each phenotype record with its nearest severe event, to check why it does or does not count."""
+    """Each phenotype record with its nearest severe event, to show why it counts or does not."""
     study = standard_study(spark, folder)
     return case_audit.case_evidence(study.labelled, study.rule.days)
 
 
+def case_age_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the age recorded for each case, which becomes a covariate, fits the birth date."""
+    study = standard_study(spark, folder)
+    found = cases.severe_cases(study.labelled, study.rule.days)
+    return case_audit.age_check(found, study.tables["persons"])
+
+
 def severity_source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many cases rest on each combination of record sources."""
     study = standard_study(spark, folder)

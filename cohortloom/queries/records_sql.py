@@ -12,7 +12,8 @@ HIERARCHY_CLOSURE = """
         UNION ALL
         SELECT DISTINCT c.concept_domain, c.ancestor, h.descendant, c.hops + 1
         FROM chains c
-        JOIN concept_hierarchy h ON h.concept_domain = c.concept_domain AND h.ancestor = c.descendant
+        JOIN concept_hierarchy h
+          ON h.concept_domain = c.concept_domain AND h.ancestor = c.descendant
         ANTI JOIN recurring.chains known ON known.concept_domain = c.concept_domain
          AND known.ancestor = c.ancestor AND known.descendant = h.descendant)
     SELECT *, hops = 1 AS listed FROM chains WHERE ancestor != descendant"""
@@ -68,6 +69,15 @@ CASE_EVIDENCE = statement(
         GROUP BY person_id, phenotype, r.ts""",
 )
 
+CASE_AGE_CHECK = f"""
+    SELECT person_id, phenotype, min_age AS recorded_age,
+           (year(first_time) - year(date_of_birth)
+            - (strftime(first_time, '%m%d') < strftime(date_of_birth, '%m%d'))::int)::int
+           AS implied_age,
+           implied_age IS NOT NULL AND (min_age IS NULL OR abs(min_age - implied_age) > 1)
+           AS doubtful
+    FROM ({SEVERE_CASES}) LEFT JOIN persons ON id = person_id"""
+
 SEVERITY_SOURCE_OVERLAP = statement("""
     SELECT * EXCLUDE (person_id), count(*) AS n_cases
     FROM (SELECT person_id, phenotype, bool_or(source = 'condition') AS by_condition,

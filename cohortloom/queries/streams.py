@@ -22,8 +22,7 @@ def stream_severe_cases(spark: SparkSession, folder: str) -> DataFrame:
 def stream_cohort_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the cases, excluded persons and controls per ancestry group while records arrive."""
     state = scratch_folder(spark, "cohort-counts")
-    counts = records.follow_cohort_counts(standard_study(spark, folder), state)
-    return counts.select("phenotype", "superpopulation", "n_cases", "n_excluded", "n_controls")
+    return records.follow_cohort_counts(standard_study(spark, folder), state)
 
 
 def stream_weekly_phenotype_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators import kinship, linkage
-from cohortloom.operators.components import principal_components
+from cohortloom.operators.components import by_component, principal_components
 from cohortloom.operators.genetic_models import agreed_labels, classify_ancestry
 from cohortloom.plans.analysis import group_components
 from cohortloom.queries import standard_study
@@ -37,14 +37,13 @@ def unrelated_samples(spark: SparkSession, folder: str) -> DataFrame:
 def genotype_pca(spark: SparkSession, folder: str) -> DataFrame:
     """The leading principal components of the filtered array over the whole cohort."""
     study = standard_study(spark, folder)
-    components = principal_components(study.filtered_array, study.analysis.n_components)
-    return components.drop("group", "left_out_chr")
+    return by_component(principal_components(study.filtered_array, study.analysis.n_components))
 
 
 def loco_pca(spark: SparkSession, folder: str) -> DataFrame:
     """Principal components per ancestry group, with each chromosome left out in turn."""
     components = group_components(standard_study(spark, folder))
-    return components.withColumnRenamed("group", "superpopulation")
+    return by_component(components, "group AS superpopulation", "left_out_chr")
 
 
 def ancestry_classifier(spark: SparkSession, folder: str) -> DataFrame:

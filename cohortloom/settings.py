@@ -73,6 +73,7 @@ class AnalysisSettings:
     software: str = "plink2"
 
     def __post_init__(self) -> None:
+        _check_names("covariates", self.covariates)
         _check_names("analysis columns", (self.phenotype, self.group_by, *self.covariates))
         _check_range("min_maf", self.min_maf, 0.5)
         if type(self.n_components) is not int or self.n_components < 1:
@@ -86,6 +87,8 @@ def _check_range(name: str, value: float, most: float) -> None:
 
 def _check_names(what: str, names: tuple[str, ...]) -> None:
     """Names become columns and parts of expressions, so they must be distinct identifiers."""
+    if isinstance(names, str):
+        raise SettingsError(f"{what} must be a list of names, not {names!r}")
     for name in names:
         if not isinstance(name, str) or not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
             raise SettingsError(f"{what}: {name!r} is not a plain column name")

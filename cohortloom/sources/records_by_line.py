@@ -16,6 +16,9 @@ from cohortloom.sources.schemas import ddl
 READ_BYTES = 8 << 20
 TASK_BYTES = 256 << 20
 
+# Runs are dealt to tasks by a hash, which comes out even only if there are enough of them.
+_RUNS_PER_TASK = 16
+
 
 class GenotypeTables(NamedTuple):
     """A variant table with packed calls, and the sample sheet that its records follow."""
@@ -36,8 +39,8 @@ def attach_records(
     shuffled, into runs of neighbours; calls go straight from the file to the task that needs them.
     """
     size = max(record_size(n_samples), 1)
-    run_lines = max(READ_BYTES // size, 1)
     n_tasks = max(math.ceil(n_variants * size / TASK_BYTES), task_slots(lines.sparkSession))
+    run_lines = max(min(READ_BYTES // size, n_variants // (_RUNS_PER_TASK * n_tasks)), 1)
     kept = {name: kind for name, kind in lines.dtypes if name not in ("file_no", "line_no")}
 
     def fetch(batches: Batches) -> Iterator[Columns]:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortloom.errors import InputError
@@ -17,7 +18,9 @@ class Domain(NamedTuple):
 
 
 DOMAINS = {
-    "condition": Domain("condition_occurrences", "condition_concept_id", "condition_start_datetime"),
+    "condition": Domain(
+        "condition_occurrences", "condition_concept_id", "condition_start_datetime"
+    ),
     "procedure": Domain("procedure_occurrences", "procedure_concept_id", "procedure_datetime"),
     "observation": Domain(
         "observation_occurrences", "observation_concept_id", "observation_datetime"
@@ -93,6 +96,17 @@ SCHEMAS: dict[str, dict[str, str]] = {
 # Columns that most jobs do without; a job that needs one calls ``require_columns``.
 OPTIONAL_COLUMNS = {"loaded_at", "probabilities", "lab"}
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
+    "array<tinyint>": pa.list_(pa.int8()),
+}
 _WHOLE_NUMBERS = {"tinyint", "smallint", "int", "bigint"}
 _CONVERTIBLE = {
     "bigint": _WHOLE_NUMBERS,
@@ -108,6 +122,10 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
+def arrow_schema(table: str) -> pa.Schema:
+    return pa.schema({name: _ARROW_TYPES[kind] for name, kind in SCHEMAS[table].items()})
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
     """Raise an ``InputError`` that lists every one of ``names`` that ``frame`` lacks."""
     present = {name.lower() for name in frame.columns}

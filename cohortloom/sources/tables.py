@@ -4,7 +4,6 @@ import posixpath
 from collections.abc import Mapping
 from functools import reduce
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +12,11 @@ from cohortloom.errors import InputError
 from cohortloom.sources import files
 from cohortloom.sources.ancestry import read_ancestry_file
 from cohortloom.sources.concept_sets import default_concept_sets
-from cohortloom.sources.schemas import SCHEMAS, conform, ddl
+from cohortloom.sources.schemas import SCHEMAS, arrow_schema, conform, ddl
 
 CATALOG_PREFIX = "table:"
 
 _TEXT_ENDINGS = (".tsv", ".tsv.gz", ".txt")
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "boolean": pa.bool_(),
-    "string": pa.string(),
-    "binary": pa.binary(),
-    "timestamp_ntz": pa.timestamp("us"),
-    "array<string>": pa.list_(pa.string()),
-    "array<tinyint>": pa.list_(pa.int8()),
-}
 
 
 class Tables:
@@ -79,16 +67,17 @@ class Tables:
         path = self.path(name)
         if path is None or not files.exists(path):
             raise InputError(f"{name} needs an existing Parquet location to be read as a stream")
-        if files.data_files(path):
-            self._open(name)
-        reader = self.spark.readStream.schema(ddl(SCHEMAS[name]))
+        schema = ddl(SCHEMAS[name])
+        if files.data_files(path) and not _footer_matches(path, name):
+            schema = self.spark.read.parquet(path).schema
+        # A delivery may keep its old modification time, and must be read all the same.
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if batch_files:
             reader = reader.option("maxFilesPerTrigger", batch_files)
-        # A delivery may keep its old modification time, and must be read all the same.
-        reader = reader.option("maxFileAge", "36500d")
         # The file source watches a folder or a pattern, so a lone file is given as a pattern.
         folder, file_name = posixpath.split(path)
-        return reader.parquet(f"{folder}/{{{file_name}}}" if files.is_file(path) else path)
+        watched = f"{folder}/{{{file_name}}}" if files.is_file(path) else path
+        return conform(reader.parquet(watched), name)
 
     def _open(self, name: str) -> DataFrame:
         location = self.locations.get(name)
@@ -102,7 +91,7 @@ class Tables:
             raise InputError(f"{name}: {location} does not exist")
         if name == "ancestry_predictions" and location.endswith(_TEXT_ENDINGS):
             return read_ancestry_file(self.spark, location).predictions
-        if _footer_matches(location, SCHEMAS[name]):
+        if _footer_matches(location, name):
             return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(location)
         return conform(self.spark.read.parquet(location), name)
 
@@ -118,10 +107,10 @@ class Tables:
         raise InputError(f"the input table {name} is missing")
 
 
-def _footer_matches(path: str, declared: Mapping[str, str]) -> bool:
+def _footer_matches(path: str, table: str) -> bool:
     """Whether a file's footer shows the declared types, which saves Spark a job to infer them."""
     parts = files.data_files(path) if files.mounted_path(path) else []
     if not parts:
         return False
     stored = {field.name: field.type for field in pq.read_schema(parts[0].path)}
-    return all(stored.get(name) == _ARROW_TYPES[kind] for name, kind in declared.items())
+    return all(stored.get(field.name) == field.type for field in arrow_schema(table))

@@ -35,6 +35,11 @@ class VersionedTable:
         names = [info.base_name for info in files.data_files(f"{self.folder}/versions")]
         return int(posixpath.splitext(names[-1])[0]) if names else 0
 
+    @property
+    def last_batch(self) -> str | None:
+        """The name under which the last commit was made."""
+        return self._state()["batch"] if self.version else None
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after commit number ``version``."""
         state = self._state(version)
@@ -53,11 +58,10 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, batch: str | None = None, replace_all: bool = False) -> None:
         """Add ``rows``. Repeating the last commit's ``batch``, as after a restart, does nothing."""
-        version = self.version
-        state = self._state() if version else {"parts": [], "batch": None}
-        if batch is not None and batch == state["batch"]:
+        if batch is not None and batch == self.last_batch:
             return
-        parts = [] if replace_all else state["parts"]
+        version = self.version
+        parts = [] if replace_all or version == 0 else self._state()["parts"]
         if len(parts) >= MAX_PARTS:
             parts = [self._write(self.read())]
         parts.append(self._write(rows))

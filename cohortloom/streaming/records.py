@@ -59,7 +59,10 @@ def follow_cohort_counts(study: Study, folder: str, batch_files: int | None = No
             members = members.join(seen.latest_keys(["person_id"]), "person_id", "left_semi")
         outcomes = cases.severe_outcomes(seen.touched_rows(["person_id"]), study.rule)
         statuses.commit(with_phenotypes(members, outcomes, phenotypes), batch)
-        counts.commit(status_counts(statuses.read(), phenotypes), batch, replace_all=True)
+        totals = status_counts(statuses.read(), phenotypes).select(
+            "phenotype", "superpopulation", "n_cases", "n_excluded", "n_controls"
+        )
+        counts.commit(totals, batch, replace_all=True)
 
     stream = _arriving(study, batch_files).select("person_id", "set_name", "time", "age")
     return maintain(counts, stream, update, f"{folder}/checkpoint")

@@ -1,6 +1,6 @@
 """A study: its input tables, its parameters and the frames that most jobs start from."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from cohortloom.operators import cases, cohort, concepts, records
 from cohortloom.operators.array_qc import filter_array
 from cohortloom.operators.design import design_table
 from cohortloom.operators.genotypes import Genotypes
+from cohortloom.operators.records import ConceptLookup
 from cohortloom.operators.samples import SampleAxis
 from cohortloom.operators.wgs_qc import filter_wgs
 from cohortloom.settings import AnalysisSettings, CaseRule, QcThresholds
@@ -17,12 +18,16 @@ from cohortloom.sources.tables import Tables
 
 @dataclass
 class Study:
-    """Wires the input tables to the operators. A frame is built when it is first asked for."""
+    """Wires the input tables to the operators. A frame is built when it is first asked for.
+
+    With ``among``, a sample sheet, the frames about persons cover only the persons on that sheet.
+    """
 
     tables: Tables
     rule: CaseRule = field(default_factory=CaseRule)
     limits: QcThresholds = field(default_factory=QcThresholds)
     analysis: AnalysisSettings = field(default_factory=AnalysisSettings)
+    among: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -45,17 +50,17 @@ class Study:
         return concepts.expand_concepts(sets, self.tables["concept_hierarchy"])
 
     @cached_property
-    def lookup(self) -> DataFrame:
+    def lookup(self) -> ConceptLookup:
         return records.concept_lookup(self.members)
 
     @cached_property
-    def master_lookup(self) -> DataFrame:
+    def master_lookup(self) -> ConceptLookup:
         return records.concept_lookup(self.members, by_master=True)
 
     @cached_property
     def labelled(self) -> DataFrame:
         """Severe events and phenotype records."""
-        return records.label_records(self.records, self.lookup)
+        return self._restrict(records.label_records(self.records, self.lookup))
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -64,11 +69,11 @@ class Study:
 
     @cached_property
     def eligible(self) -> DataFrame:
-        return cohort.eligible_persons(self.tables["persons"], self.rule.as_of)
+        return self._restrict(cohort.eligible_persons(self.tables["persons"], self.rule.as_of))
 
     @cached_property
     def ancestry(self) -> DataFrame:
-        return cohort.ancestry_lines(self.tables["ancestry_predictions"])
+        return self._restrict(cohort.ancestry_lines(self.tables["ancestry_predictions"]))
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -82,8 +87,9 @@ class Study:
 
     @cached_property
     def groups(self) -> DataFrame:
-        """Distinct (person_id, superpopulation) of the cohort."""
-        return cohort.cohort_groups(self.eligible, self.ancestry)
+        """Distinct (person_id, superpopulation) of the cohort, where the group is known."""
+        known = self.ancestry.where("superpopulation IS NOT NULL")
+        return cohort.cohort_groups(self.eligible, known)
 
     @cached_property
     def group_ids(self) -> DataFrame:
@@ -109,6 +115,16 @@ class Study:
     def design(self) -> DataFrame:
         return design_table(self.covariates, self.analysis)
 
+    @cached_property
+    def on_array(self) -> "Study":
+        """The study among the array's samples, which spares the work for everyone else."""
+        return replace(self, among=self.tables["array_samples"])
+
+    @cached_property
+    def sequenced(self) -> "Study":
+        """The study among the sequenced samples."""
+        return replace(self, among=self.tables["wgs_samples"])
+
     def array(self, selection: DataFrame | None = None) -> Genotypes:
         """All array variants, at the selected samples or at all of them."""
         axis = SampleAxis(self.tables["array_samples"], selection)
@@ -121,8 +137,13 @@ class Study:
 
     @cached_property
     def filtered_array(self) -> Genotypes:
-        return filter_array(self.array(self.cohort_ids), self.limits)
+        return filter_array(self.array(self.on_array.cohort_ids), self.limits)
 
     @cached_property
     def filtered_wgs(self) -> Genotypes:
-        return filter_wgs(self.wgs(self.cohort_ids))
+        return filter_wgs(self.wgs(self.sequenced.cohort_ids))
+
+    def _restrict(self, rows: DataFrame) -> DataFrame:
+        if self.among is None:
+            return rows
+        return rows.join(self.among.selectExpr("iid AS person_id"), "person_id")
