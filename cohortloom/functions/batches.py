@@ -1,7 +1,7 @@
 """Arrow batches from numpy columns, and the Spark steps that exchange them with tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import islice
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -62,7 +62,7 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
 
 def in_batches(rows: Iterator[dict[str, Any]], size: int) -> Iterator[Columns]:
     """The reverse of ``rows_of``: gather rows into columns, ``size`` at a time."""
-    while chunk := list(islice(rows, size)):
+    for chunk in batched(rows, size):
         yield {name: [row[name] for row in chunk] for name in chunk[0]}
 
 

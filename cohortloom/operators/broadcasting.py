@@ -1,15 +1,17 @@
 """Broadcasts that are guarded by the measured size of what they send."""
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.session import checkpoint
+from cohortloom.session import checkpoint, scratch_folder
+from cohortloom.sources import files
 
 BROADCAST_BYTES = 128 << 20
 
-# Up to this many measured rows are put into the plan; more are cheaper to compute again.
-_INLINE_ROWS = 50_000
+# Up to this many rows are put into the plan itself; more would slow down the planning.
+INLINE_ROWS = 10_000
 
 
 def collect_if_small(frame: DataFrame, row_bytes: int = 64) -> pa.Table | None:
@@ -36,6 +38,15 @@ def for_join(frame: DataFrame, rows: pa.Table | None) -> DataFrame:
     """``broadcast_if_small`` for a caller who already has the result of ``collect_if_small``."""
     if rows is None:
         return checkpoint(frame)
-    if rows.num_rows <= _INLINE_ROWS:
-        frame = frame.sparkSession.createDataFrame(rows, frame.schema)
-    return F.broadcast(frame)
+    return F.broadcast(as_frame(rows, like=frame))
+
+
+def as_frame(rows: pa.Table, like: DataFrame) -> DataFrame:
+    """Rows collected from ``like`` as a frame again, which spares computing them twice."""
+    spark = like.sparkSession
+    if rows.num_rows <= INLINE_ROWS:
+        return spark.createDataFrame(rows, like.schema)
+    path = f"{scratch_folder(spark, 'measured')}/rows.parquet"
+    with files.publishing(path) as stream:
+        pq.write_table(rows, stream)
+    return spark.read.schema(like.schema).parquet(path)

@@ -1,6 +1,5 @@
 """Per-sample summaries that expose failed, contaminated and mixed-up samples."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortloom.functions.batches import Columns

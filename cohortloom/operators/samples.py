@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from cohortloom.errors import InputError
 from cohortloom.functions.expressions import named, stack_frames
-from cohortloom.operators.broadcasting import collect_if_small
+from cohortloom.operators.broadcasting import as_frame, collect_if_small
 from cohortloom.operators.numbering import number_by_bucket
 from cohortloom.session import fit_scans_to_genotypes, scratch_folder
 from cohortloom.sources import files
@@ -100,10 +100,9 @@ class SampleAxis:
         return self._entries().where("group IS NOT NULL")
 
     def _broadcast(self, entries: DataFrame, table: pa.Table) -> tuple:
-        spark = entries.sparkSession
-        shipped = spark.sparkContext.broadcast(table)
+        shipped = entries.sparkSession.sparkContext.broadcast(table)
         self.load = lambda: Samples(shipped.value.select)
-        self._entries = lambda: spark.createDataFrame(table, entries.schema)
+        self._entries = lambda: as_frame(table, like=entries)
         self.group_sizes = dict(Counter(table["group"].drop_null().to_pylist()))
         places = table["sample_idx"]
         figures = pc.count_distinct(table["iid"]), pc.count_distinct(places)

@@ -9,7 +9,8 @@ matrices of basis size by basis size, which do not depend on the data's size, ar
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -75,13 +76,12 @@ def iterate_components(
         variants.count() // _VARIANTS_PER_TASK + 1, compute_partitions(variants.sparkSession)
     )
     stored = genotypes.transform(lambda rows: checkpoint(rows.repartition(n_tasks, "variant_no")))
-    parts = []
+    runs = []
     for group in groups:
         solver = _Solver(stored, group, n_components)
         at_once = max(_TASK_BYTES // (8 * solver.layout.n_samples * solver.n_directions), 1)
-        for first in range(0, n_problems, at_once):
-            parts += solver.solve(range(first, min(first + at_once, n_problems)))
-    return reduce(DataFrame.union, parts)
+        runs += [partial(solver.solve, batch) for batch in batched(range(n_problems), at_once)]
+    return reduce(DataFrame.union, concurrently(variants.sparkSession, *runs))
 
 
 class _Solver:
@@ -91,18 +91,18 @@ class _Solver:
         self.n_directions = n_components + _SPARE_DIRECTIONS
         self.layout = _Layout(genotypes.axis.group_sizes[group], BLOCK_SAMPLES)
 
-    def solve(self, problems: Sequence[int]) -> Iterator[DataFrame]:
-        """Yield score rows as problems converge."""
-        state = self._random_start(problems)
+    def solve(self, problems: Sequence[int]) -> DataFrame:
+        """Iterate until all ``problems`` have converged; each drops out as soon as it has."""
+        state, finished = self._random_start(problems), []
         for step in range(_MAX_STEPS):
             grown = checkpoint(self._grow(state))
             estimates = self._estimate(grown)
             # The first basis is random, and says nothing yet even where its values are tiny.
             done = {no: ritz for no, ritz in estimates.items() if ritz.converged and step > 0}
             if done:
-                yield self._scores(grown, done)
+                finished.append(self._scores(grown, done))
             if len(done) == len(estimates):
-                return
+                return reduce(DataFrame.union, finished)
             state = self._restart(grown, {no: estimates[no] for no in estimates.keys() - done})
         raise RuntimeError(f"the components of group {self.group!r} did not converge")
 
@@ -125,7 +125,7 @@ class _Solver:
     def _grow(self, state: DataFrame) -> DataFrame:
         """Append the directions to the basis, and their products with K to its ``image``."""
         path, layout, group = scratch_folder(self.spark, "subspace"), self.layout, self.group
-        state.write.parquet(path)
+        state.drop("basis", "image").write.parquet(path)
 
         def multiply(blocks: Iterator[Block], samples: Samples) -> Iterator[Columns]:
             directions = layout.read_directions(path)
@@ -157,14 +157,13 @@ class _Solver:
             yield {"problem": key[0], "block": key[1], "moments": [moments.ravel()], **matrices}
 
         products = self.genotypes.scan(multiply, _PRODUCT_SCHEMA, using=["absent_from"])
-        stored = self.spark.read.schema(_STATE_SCHEMA).parquet(path)
-        rows = stored.unionByName(products, allowMissingColumns=True)
+        rows = state.unionByName(products, allowMissingColumns=True)
         return map_groups(rows, ["problem", "block"], append, _GROWN_SCHEMA)
 
     def _estimate(self, grown: DataFrame) -> dict[int, _Ritz]:
         cells = grown.select("problem", F.posexplode("moments")).groupBy("problem", "pos")
         sums = cells.agg(F.sum("col").alias("value")).toArrow().to_pandas().sort_values("pos")
-        n_kept = 3 * self.n_directions
+        n_kept = 2 * self.n_directions
         return {
             int(no): _rayleigh_ritz(rows["value"].to_numpy(), self.n_components, n_kept)
             for no, rows in sums.groupby("problem")

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _CALLS_PER_READER_BATCH = 16 << 20
+_MAX_CONCURRENT_ACTIONS = 16
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -91,6 +92,6 @@ def compute_partitions(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
         return [future.result() for future in futures]

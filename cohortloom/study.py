@@ -12,6 +12,7 @@ from cohortloom.operators.genotypes import Genotypes
 from cohortloom.operators.records import ConceptLookup
 from cohortloom.operators.samples import SampleAxis
 from cohortloom.operators.wgs_qc import filter_wgs
+from cohortloom.session import concurrently
 from cohortloom.settings import AnalysisSettings, CaseRule, QcThresholds
 from cohortloom.sources.tables import Tables
 
@@ -60,7 +61,8 @@ class Study:
     @cached_property
     def labelled(self) -> DataFrame:
         """Severe events and phenotype records."""
-        return self._restrict(records.label_records(self.records, self.lookup))
+        rows, lookup = concurrently(self.spark, lambda: self.records, lambda: self.lookup)
+        return self._restrict(records.label_records(rows, lookup))
 
     @cached_property
     def outcomes(self) -> DataFrame:

@@ -84,6 +84,17 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
     assert_same_table(query(spark, awkward_folder), run_sql(awkward_folder, sql))
 
 
+def test_results_are_the_same_when_measured_rows_go_through_a_file(
+    spark, awkward_folder, monkeypatch
+):
+    monkeypatch.setattr(broadcasting, "INLINE_ROWS", 0)
+    for query, sql in [
+        (records.severe_cases, records_sql.SEVERE_CASES),
+        (genotypes.array_wgs_concordance, genotypes_sql.ARRAY_WGS_CONCORDANCE),
+    ]:
+        assert_same_table(query(spark, awkward_folder), run_sql(awkward_folder, sql))
+
+
 def test_a_key_that_is_hot_on_both_sides_is_joined_by_several_tasks(spark):
     left = spark.range(90).selectExpr("IF(id < 60, 0, id) AS key", "id AS a")
     right = spark.range(80).selectExpr("IF(id < 40, 0, id) AS key", "id AS b")
