@@ -93,7 +93,7 @@ def learn_weights(genotypes: Genotypes) -> DataFrame:
     """Each variant's ``mean_call`` and ``weights``, one per fold, learned from the other folds.
 
     A weight is the variant's expected log odds ratio under a spike-and-slab prior, given its score
-    test. Variants whose weights all round to zero are left out.
+    test. Variants whose weights are all negligible are left out.
     """
 
     def task(blocks: Iterator[Block], samples: Samples) -> Iterator[Columns]:

@@ -6,17 +6,16 @@ what crosses partitions is left for the next. Results do not depend on the parti
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortloom.functions.batches import Batches, Columns, in_batches, map_partitions, rows_of
+from cohortloom.functions.batches import Batches, Columns, map_partitions
 from cohortloom.functions.expressions import named
 from cohortloom.session import checkpoint
 
-_KEPT, _DROPPED, _OPEN = range(3)
+_DROPPED, _OPEN, _KEPT = range(3)
 
 
 def degrees(links: DataFrame) -> DataFrame:
@@ -41,12 +40,8 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
 
     claims = checkpoint(map_partitions(links, to_stars, "node bigint, root bigint"))
     chosen = claims.groupBy("node").agg(*named(root="min(root)"))
-    rivals = checkpoint(
-        claims.toDF("node", "a").join(chosen.toDF("node", "b"), "node")
-        .where("a != b")
-        .select("a", "b")
-        .distinct()
-    )
+    contested = claims.toDF("node", "a").join(chosen.toDF("node", "b"), "node").where("a != b")
+    rivals = checkpoint(contested.select("a", "b").distinct())
     if rivals.isEmpty():
         return chosen
     merged = connected_components(rivals, depth + 1).toDF("root", "merged")
@@ -75,59 +70,48 @@ def greedily_dropped(links: DataFrame) -> DataFrame:
     unless a kept one is linked to it. Nodes are partitioned by ranges of their value, so that
     neighbouring variants mostly meet in one task and few passes are needed.
     """
-    node_type = dict(links.dtypes)["a"]
-    a_first = "struct(rank_a AS rank, a AS node) < struct(rank_b AS rank, b AS node)"
+    a_first = "rank_a < rank_b OR (rank_a = rank_b AND a < b)"
     pending = links.selectExpr(
-        f"IF({a_first}, a, b) AS winner",
-        f"IF({a_first}, b, a) AS loser",
-        "least(rank_a, rank_b) AS winner_rank",
-        "greatest(rank_a, rank_b) AS loser_rank",
+        f"IF({a_first}, b, a) AS node",
+        "greatest(rank_a, rank_b) AS rank",
+        f"IF({a_first}, a, b) AS earlier",
+        "least(rank_a, rank_b) AS earlier_rank",
     )
     dropped = []
     while True:
-        # Each node's partition gets all of its earlier neighbours, or a row that says it exists.
+        # A link to itself brings a node to its partition even if it has no earlier neighbour.
+        loops = pending.select("earlier", "earlier_rank").distinct().selectExpr("*", "earlier")
         agenda = (
-            pending.selectExpr(
-                """stack(2, loser, loser_rank, string(winner), winner, winner_rank, NULL)
-                   AS (node, rank, earlier)"""
-            )
+            pending.select("node", "rank", "earlier")
+            .union(loops)
             .repartitionByRange("node")
             .sortWithinPartitions("rank", "node")
-            .selectExpr("node", "string(node) AS name", "earlier")
+            .drop("rank")
         )
-        verdicts = checkpoint(map_partitions(agenda, _walk, f"node {node_type}, verdict int"))
+        verdicts = checkpoint(map_partitions(agenda, _walk, "node bigint, verdict int"))
         if verdicts.where(f"verdict = {_OPEN}").isEmpty():
             last = verdicts.where(f"verdict = {_DROPPED}").select("node")
             return reduce(DataFrame.union, dropped, last)
-        kept = verdicts.where(f"verdict = {_KEPT}").selectExpr("node AS winner")
-        beaten = checkpoint(pending.join(kept, "winner", "left_semi").select("loser").distinct())
+        kept = verdicts.where(f"verdict = {_KEPT}").selectExpr("node AS earlier")
+        beaten = checkpoint(pending.join(kept, "earlier", "left_semi").select("node").distinct())
         dropped.append(beaten)
-        pending = checkpoint(
-            pending.join(beaten, "loser", "left_anti").join(
-                beaten.toDF("winner"), "winner", "left_anti"
-            )
-        )
+        unbeaten = pending.join(beaten, "node", "left_anti")
+        pending = checkpoint(unbeaten.join(beaten.toDF("earlier"), "earlier", "left_anti"))
 
 
 def _walk(batches: Batches) -> Iterator[Columns]:
-    """Visit a partition's nodes in order; one that hangs on another partition stays open."""
-    verdicts: dict[str | None, int] = {None: _DROPPED}
-
-    def visits() -> Iterator[dict]:
-        for (name, node), rows in groupby(rows_of(batches), itemgetter("name", "node")):
-            seen = {verdicts.get(row["earlier"], _OPEN) for row in rows}
-            verdicts[name] = _DROPPED if _KEPT in seen else _OPEN if _OPEN in seen else _KEPT
-            yield {"node": node, "verdict": verdicts[name]}
-
-    return in_batches(visits(), 10_000)
-
-
-def selection_table(nodes: DataFrame, links: DataFrame, dropped: DataFrame) -> DataFrame:
-    """(node, degree, kept) for all ``nodes``, linked or not."""
-    marks = [
-        nodes.selectExpr("node", "0 AS links", "true AS kept"),
-        links.selectExpr("explode(array(a, b))", "1", "true"),
-        dropped.selectExpr("node", "0", "false"),
-    ]
-    stacked = reduce(DataFrame.union, marks)
-    return stacked.groupBy("node").agg(*named(degree="sum(links)", kept="bool_and(kept)"))
+    """Visit a partition's nodes in order; one that hangs on another partition stays open.
+
+    A node's verdict is the opposite of the highest among its earlier neighbours.
+    """
+    verdicts: dict[int, int] = {}
+    for batch in batches:
+        ends = np.stack([batch["node"].to_numpy(), batch["earlier"].to_numpy()])
+        names, (node, earlier) = np.unique(ends, return_inverse=True)
+        known = np.array([verdicts.get(name, _OPEN) for name in names.tolist()])
+        for start, stop in pairwise([*np.flatnonzero(np.diff(node, prepend=-1)), len(node)]):
+            own, name = node[start], int(names[node[start]])
+            known[own] = _DROPPED
+            opposite = _KEPT - int(known[earlier[start:stop]].max())
+            known[own] = verdicts[name] = min(opposite, verdicts.get(name, _KEPT))
+    yield {"node": list(verdicts), "verdict": list(verdicts.values())}

@@ -14,13 +14,9 @@ from pyspark.sql import DataFrame
 from cohortloom.functions.batches import Batches, Columns, map_partitions
 from cohortloom.functions.calls import BED, binary_matrix, record_size
 from cohortloom.functions.expressions import named
+from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.genotypes import Genotypes
-from cohortloom.operators.graphs import (
-    connected_components,
-    degrees,
-    greedily_dropped,
-    selection_table,
-)
+from cohortloom.operators.graphs import connected_components, degrees, greedily_dropped
 from cohortloom.session import checkpoint, task_slots
 
 FIRST_DEGREE = 0.177
@@ -128,11 +124,14 @@ def unrelated(genotypes: Genotypes, min_kinship: float = SECOND_DEGREE) -> DataF
     Samples with fewer relatives go first, which keeps both parents of a child, not the child.
     """
     links = checkpoint(_links(genotypes, min_kinship))
-    relatives = degrees(links)
+    relatives = broadcast_if_small(degrees(links))
     ranked = links.join(relatives.toDF("a", "rank_a"), "a").join(relatives.toDF("b", "rank_b"), "b")
-    nodes = genotypes.axis.selected.selectExpr("iid AS node")
-    return selection_table(nodes, links, greedily_dropped(ranked)).toDF(
-        "iid", "n_relatives", "chosen"
+    dropped = greedily_dropped(ranked).selectExpr("node AS iid", "false AS chosen")
+    return (
+        genotypes.axis.selected.select("iid")
+        .join(relatives.toDF("iid", "n_relatives"), "iid", "left")
+        .join(dropped, "iid", "left")
+        .fillna({"n_relatives": 0, "chosen": True})
     )
 
 

@@ -1,17 +1,18 @@
 """Linkage disequilibrium: correlation between the calls of nearby variants."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortloom.functions.batches import Batches, Columns, map_groups
-from cohortloom.functions.calls import BED, MISSING, binary_matrix
+from cohortloom.functions.calls import BED, MISSING, binary_column, binary_matrix, count_calls
 from cohortloom.functions.expressions import named
 from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.genotypes import Genotypes
-from cohortloom.operators.graphs import greedily_dropped, selection_table
+from cohortloom.operators.graphs import greedily_dropped
 from cohortloom.session import checkpoint, compute_partitions
 
 WINDOW = 50_000
@@ -24,18 +25,43 @@ _PLACE = ("variant_no", "chr", "pos")
 
 
 def correlated_pairs(
-    genotypes: Genotypes,
-    window: int = WINDOW,
-    min_r2: float = MIN_R2,
-    slice_variants: int = SLICE_VARIANTS,
+    genotypes: Genotypes, window: int = WINDOW, min_r2: float = MIN_R2
 ) -> DataFrame:
-    """(variant_a, variant_b, n_both, r2) for pairs within ``window`` bases that reach ``min_r2``.
+    """(variant_a, variant_b, n_both, r2) for pairs within ``window`` bases reaching ``min_r2``."""
+    varying = _packed(genotypes).where("varies")
+    return _pairs(varying, genotypes.variants, len(genotypes.axis), window, min_r2)
 
-    Chromosomes are cut into zones, each of which also borrows the first window of the next, so a
-    variant is shuffled about 1.25 times. A crowded zone is dealt into slices of about
-    ``slice_variants``, and every two slices make a task of their own.
+
+class LinkageGraph(NamedTuple):
+    """Correlated variants, with exact copies of a variant folded into one node.
+
+    ``variants`` gives each ``variant_no`` its ``node``, the lowest number among the ``n_copies``
+    that share its position and calls. ``links`` joins the nodes ``a`` and ``b``. Copies are linked
+    to each other and to the same variants, so their pairs need never be listed.
     """
-    return _pairs(genotypes.packed(_PLACE), genotypes, window, min_r2, slice_variants)
+
+    variants: DataFrame
+    links: DataFrame
+
+
+def linkage_graph(genotypes: Genotypes, window: int, min_r2: float) -> LinkageGraph:
+    content = ["chr", "pos", "digest"]
+    packed = checkpoint(_packed(genotypes).selectExpr("*", "sha2(bed_record, 256) AS digest"))
+    copied = (
+        packed.where("varies")
+        .groupBy(*content)
+        .agg(*named(original="min(variant_no)", n_copies="count(*)"))
+        .where("n_copies > 1")
+    )
+    variants = packed.join(broadcast_if_small(copied), content, "left").selectExpr(
+        *packed.columns,
+        "coalesce(original, variant_no) AS node",
+        "coalesce(n_copies, 1) AS n_copies",
+    )
+    nodes = variants.where("varies AND variant_no = node").select(*_PLACE, "bed_record")
+    pairs = _pairs(nodes, nodes, len(genotypes.axis), window, min_r2)
+    links = checkpoint(pairs.selectExpr("variant_a AS a", "variant_b AS b"))
+    return LinkageGraph(variants.select("variant_no", "node", "n_copies"), links)
 
 
 def prune(genotypes: Genotypes, window: int = WINDOW, min_r2: float = MIN_R2) -> DataFrame:
@@ -43,27 +69,50 @@ def prune(genotypes: Genotypes, window: int = WINDOW, min_r2: float = MIN_R2) ->
 
     Variants are visited in the order of a hash, which keeps chains of dependent choices short.
     """
-    packed = checkpoint(genotypes.packed(_PLACE))
-    pairs = _pairs(packed, genotypes, window, min_r2, SLICE_VARIANTS)
-    links = checkpoint(pairs.selectExpr("variant_a AS a", "variant_b AS b"))
+    variants, links = linkage_graph(genotypes, window, min_r2)
     ranked = links.selectExpr("*", "xxhash64(a) AS rank_a", "xxhash64(b) AS rank_b")
-    nodes = packed.selectExpr("variant_no AS node")
-    return selection_table(nodes, links, greedily_dropped(ranked)).toDF(
-        "variant_no", "n_linked", "kept"
+    dropped = greedily_dropped(ranked).selectExpr("node", "true AS dropped")
+    neighbours = (
+        links.selectExpr("stack(2, a, b, b, a) AS (node, variant_no)")
+        .join(variants.where("n_copies > 1").drop("node"), "variant_no", "left")
+        .groupBy("node")
+        .agg(*named(n_neighbours="sum(coalesce(n_copies, 1))"))
+    )
+    return variants.join(neighbours.join(dropped, "node", "left"), "node", "left").selectExpr(
+        "variant_no",
+        "coalesce(n_neighbours, 0) + n_copies - 1 AS n_linked",
+        "variant_no = node AND dropped IS NULL AS kept",
     )
 
 
+def _packed(genotypes: Genotypes) -> DataFrame:
+    """Place and packed calls of each variant, and whether they vary, as a correlation needs."""
+
+    def measure(calls: np.ndarray) -> Columns:
+        *present, _ = count_calls(calls)
+        varies = np.count_nonzero(present, axis=0) > 1
+        return {"bed_record": binary_column(BED.pack(calls)), "varies": varies}
+
+    return genotypes.per_variant(measure, "bed_record binary, varies boolean", _PLACE)
+
+
 def _pairs(
-    packed: DataFrame, genotypes: Genotypes, window: int, min_r2: float, slice_variants: int
+    packed: DataFrame, places: DataFrame, n_samples: int, window: int, min_r2: float
 ) -> DataFrame:
+    """Correlate ``packed`` variants; ``places`` is a cheap frame with at least their positions.
+
+    Chromosomes are cut into zones, each of which also borrows the first window of the next, so a
+    variant is shuffled about 1.25 times. A crowded zone is dealt into slices of about
+    ``SLICE_VARIANTS``, and every two slices make a group of their own.
+    """
     zone_size = _WINDOWS_PER_ZONE * max(window, 1)
     offset = f"pmod(pos, {zone_size})"
     home = f"(pos - {offset}) DIV {zone_size}"
     zones = f"posexplode(IF({offset} < {window}, array({home}, {home} - 1), array({home})))"
     crowded = (
-        genotypes.variants.selectExpr("chr", f"{zones} AS (borrowed, zone)")
+        places.selectExpr("chr", f"{zones} AS (borrowed, zone)")
         .groupBy("chr", "zone")
-        .agg(*named(n_slices=f"ceil(count(*) / {slice_variants})"))
+        .agg(*named(n_slices=f"ceil(count(*) / {SLICE_VARIANTS})"))
         .where("n_slices > 1")
     )
     tile = ["chr", "zone", "low", "high"]
@@ -78,7 +127,6 @@ def _pairs(
         .selectExpr("*", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
         .repartition(compute_partitions(packed.sparkSession), *tile)
     )
-    n_samples = len(genotypes.axis)
 
     def correlate(key: tuple, batches: Batches) -> Iterator[Columns]:
         *_, low, high = key

@@ -8,7 +8,7 @@ from cohortloom.functions.expressions import named
 from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.genotypes import Genotypes
 from cohortloom.operators.graphs import greedily_dropped
-from cohortloom.operators.linkage import correlated_pairs
+from cohortloom.operators.linkage import linkage_graph
 from cohortloom.session import checkpoint
 
 
@@ -29,43 +29,33 @@ def clump(tests: DataFrame, genotypes: Genotypes, rule: ClumpRule = ClumpRule())
     it. That is a greedy selection on the graph of correlated candidates, which is solved in
     parallel; every variant then belongs to the strongest lead that it is correlated with.
     """
-    hits = checkpoint(
-        tests.where(f"p <= {rule.member_p}D").selectExpr(
-            "*",
-            "struct(phenotype, variant_no) AS node",
-            "-round(chi2, 6) AS rank",
-            f"p <= {rule.lead_p}D AS may_lead",
-        )
-    )
+    associated = tests.where(f"p <= {rule.member_p}D")
+    hits = checkpoint(associated.selectExpr("*", "monotonically_increasing_id() AS hit"))
     wanted = broadcast_if_small(hits.select("variant_no"))
-    pairs = correlated_pairs(
+    graph = linkage_graph(
         genotypes.transform(lambda variants: variants.join(wanted, "variant_no", "left_semi")),
         rule.window,
         rule.min_r2,
     )
-
-    def end(side: str) -> DataFrame:
-        return hits.selectExpr(
-            "phenotype",
-            f"variant_no AS variant_{side}",
-            f"node AS {side}",
-            f"rank AS rank_{side}",
-            f"may_lead AS may_lead_{side}",
-        )
-
-    links = checkpoint(pairs.join(end("a"), "variant_a").join(end("b"), ["phenotype", "variant_b"]))
-    outranked = greedily_dropped(links.where("may_lead_a AND may_lead_b"))
-    leads = hits.where("may_lead").join(outranked, "node", "left_anti").select("node", "rank")
-    reach = links.selectExpr("stack(2, a, b, b, a) AS (node, member)").union(
-        hits.select("node", "node")
+    # Copies of a variant share its statistics, and so the fate of the node that stands for them.
+    hits = checkpoint(hits.join(graph.variants, "variant_no"))
+    candidates = hits.where(f"variant_no = node AND p <= {rule.lead_p}D").selectExpr(
+        "phenotype", "node", "hit", "struct(-round(chi2, 6) AS weakness, variant_no) AS rank"
+    )
+    rivals = (
+        graph.links.toDF("node_a", "node_b")
+        .join(candidates.toDF("phenotype", "node_a", "a", "rank_a"), "node_a")
+        .join(candidates.toDF("phenotype", "node_b", "b", "rank_b"), ["phenotype", "node_b"])
     )
+    leads = candidates.join(greedily_dropped(rivals).toDF("hit"), "hit", "left_anti")
+    reach = graph.links.selectExpr("stack(2, a, b, b, a) AS (node, member)")
     claims = (
-        leads.join(reach, "node")
-        .groupBy("member")
-        .agg(*named(lead_variant_no="min(struct(rank, node.variant_no)).variant_no"))
-        .withColumnRenamed("member", "node")
+        leads.join(reach, "node", "left")
+        .selectExpr("phenotype", "explode(array(node, member)) AS node", "rank")
+        .groupBy("phenotype", "node")
+        .agg(*named(lead_variant_no="min(rank).variant_no"))
     )
-    return hits.join(claims, "node", "left").selectExpr(
+    return hits.join(claims, ["phenotype", "node"], "left").selectExpr(
         *tests.columns, "lead_variant_no", "lead_variant_no <=> variant_no AS is_lead"
     )
 

@@ -47,9 +47,11 @@ def predict_risk(at_risk: DataFrame, records: DataFrame, cutoff: date) -> DataFr
         .groupBy("person_id", "fold", "outcome")
         .agg(*named(scores=f"array({totals})"))
     )
-    curves = ", ".join(f"{base}D + {slope}D * scores[fold]" for base, slope in _curves(scored))
+    # The mean over the other folds' versions is on the scale that the curves were fitted to.
+    score = f"(aggregate(scores, 0D, (a, b) -> a + b) - scores[fold]) / {len(FOLDS) - 1} AS score"
+    curves = ", ".join(f"{base}D + {slope}D * score" for base, slope in _curves(scored))
     risk = f"1 / (1 + exp(-array({curves})[fold])) AS risk"
-    return scored.selectExpr("person_id", "outcome", risk)
+    return scored.selectExpr("*", score).selectExpr("person_id", "outcome", risk)
 
 
 def _features(persons: DataFrame, records: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from cohortloom.functions.batches import Batches, Columns, map_groups, map_parti
 from cohortloom.functions.calls import standardise
 from cohortloom.operators.genotypes import Block, Genotypes
 from cohortloom.operators.samples import Samples, read_in_task
-from cohortloom.session import checkpoint, compute_partitions, scratch_folder
+from cohortloom.session import checkpoint, compute_partitions, concurrently, scratch_folder
 
 SCORE_SCHEMA = (
     "group string, problem int, iid bigint, eigenvalues array<double>, scores array<double>"

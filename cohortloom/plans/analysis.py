@@ -98,5 +98,5 @@ def score_cohort(study: Study, folder: str) -> DataFrame:
 
 
 def _folder_name(group: str) -> str:
-    """Group names come from delivered data and may hold any character."""
-    return f"url_encode(string({group}))"
+    """Group names come from delivered data and may have any characters and any length."""
+    return f"left(url_encode(string({group})), 80)"

@@ -189,6 +189,9 @@ def _genotypes(random: Random, ids: list[int], seed: int) -> dict[str, list[tupl
         listed = [None if call == NO_CALL else call for call in read]
         change = changes[0] if no < 12 else random.choice(changes)
         wgs_variants.append((2**41 + 3 * no, chromosome, pos, name, *change, listed))
+    for variants in (array_variants, wgs_variants):
+        exact_copies = variants[5:9] * 3 + variants[18:30]
+        variants += [(2**61 + no, *copy[1:]) for no, copy in enumerate(exact_copies)]
     return {
         "array_samples": [(no, at, "F", "0", "7", at % 3, "-9") for at, no in enumerate(on_array)],
         "wgs_samples": [

@@ -20,8 +20,9 @@ def stated_queries():
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
 def test_query_returns_what_its_sql_states(spark, folder, with_setting, query, sql):
-    # The made-up records span a change of clocks in this zone, which must not matter.
+    # Neither a change of clocks among the made-up records nor the borders of batches may matter.
     with_setting("spark.sql.session.timeZone", "Europe/Berlin")
+    with_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     expected = run_sql(folder, sql)
     assert expected.num_rows > 0
     assert_same_table(query(spark, folder), expected)

@@ -57,8 +57,9 @@ def test_unrelated_samples_are_a_maximal_set_without_relatives(spark, folder):
     assert_maximal_independent(chosen, links, calls.columns)
 
 
-def test_slicing_crowded_zones_changes_no_pair(study, awkward_folder):
-    sliced = linkage.correlated_pairs(study.filtered_array, slice_variants=3)
+def test_slicing_crowded_zones_changes_no_pair(study, awkward_folder, monkeypatch):
+    monkeypatch.setattr(linkage, "SLICE_VARIANTS", 3)
+    sliced = linkage.correlated_pairs(study.filtered_array)
     assert_same_table(sliced, run_sql(awkward_folder, LD_PAIRS))
 
 
@@ -75,7 +76,8 @@ def test_tiling_the_samples_changes_no_relative(study, awkward_folder):
     assert_same_table(tiled, run_sql(awkward_folder, KINSHIP_PAIRS))
 
 
-def test_components_are_found_across_partitions(spark, many_partitions):
+def test_components_are_found_across_partitions(spark, many_partitions, with_setting):
+    with_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     nodes = Random(0).sample(range(-(2**40), 2**40), 300)
     chains = [nodes[:200], nodes[200:298], nodes[298:]]
     links = [link for chain in chains for link in zip(chain, chain[1:])]
@@ -84,7 +86,10 @@ def test_components_are_found_across_partitions(spark, many_partitions):
     assert sorted(found.groupby("root").node.apply(sorted)) == sorted(map(sorted, chains))
 
 
-def test_greedy_selection_across_partitions_equals_a_single_walk(spark, many_partitions):
+def test_greedy_selection_across_partitions_equals_a_single_walk(
+    spark, many_partitions, with_setting
+):
+    with_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     random = Random(0)
     ranks = [random.randrange(20) for _ in range(150)]
     links = {tuple(random.sample(range(150), 2)) for _ in range(250)}
