@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import InputError, NotPublishedError, SettingsError
@@ -53,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("cohortloom").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (InputError, NotPublishedError, SettingsError) as error:
+    except (AnalysisException, InputError, NotPublishedError, SettingsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -94,8 +95,13 @@ def _covariates(options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     """Merge newly loaded records into a stored covariate table."""
     study = _study(options)
-    is_new = f"loaded_at >= TIMESTAMP_NTZ '{options.since}'" if options.since else "true"
-    CovariateStore(study, options.output).merge(study.records.where(is_new))
+    store, loaded = CovariateStore(study, options.output), study.records
+    if options.since:
+        if store.table.version == 0:
+            raise SettingsError("a new store needs all records; leave out --since the first time")
+        loaded = loaded.where(f"loaded_at >= TIMESTAMP_NTZ '{options.since}'")
+    store.merge(loaded)
+    print(f"{store.table.folder} is at version {store.table.version}")
 
 
 def _validate(options: argparse.Namespace) -> None:
@@ -182,10 +188,11 @@ def _read_config(path: str) -> RunConfig:
 
 
 def _study(options: argparse.Namespace) -> Study:
+    rule = CaseRule(options.days, options.as_of)
     tables = Tables.in_folder(build_session(), options.tables)
     if options.ancestry:
         tables = tables.replacing(ancestry_predictions=options.ancestry)
-    return Study(tables, CaseRule(options.days, options.as_of))
+    return Study(tables, rule)
 
 
 def _show(frame: DataFrame) -> None:

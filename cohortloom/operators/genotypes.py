@@ -109,25 +109,12 @@ class Genotypes:
         types = dict(self.variants.dtypes)
         column = genotype_column(self.variants.columns)
         load, width, screen = self.axis.load, self.axis.width, self.screen
-        block_size = block_variants(width)
-
-        def blocks(batches: Batches, samples: Samples) -> Iterator[Block]:
-            if screen:
-                judges = samples if screen.load is load else screen.load()
-                passes = screen.prepare(judges)
-            for batch in batches:
-                for start in range(0, batch.num_rows, block_size):
-                    rows = batch.slice(start, block_size)
-                    calls = call_matrix(rows[column], width)
-                    block = Block(rows.drop_columns([column]), samples.select(calls))
-                    if screen:
-                        judged = block.calls if judges is samples else judges.select(calls)
-                        block = block.take(np.flatnonzero(passes(judged)))
-                    yield block
 
         def run(batches: Batches) -> Iterable[Columns]:
-            samples = load()
-            return task(blocks(batches, samples), samples)
+            samples, blocks = load(), _decoded(batches, column, width)
+            if screen:
+                return task(_screened(blocks, samples, screen, screen.load is load), samples)
+            return task((Block(rows, samples.select(calls)) for rows, calls in blocks), samples)
 
         fields = ", ".join([*(f"{name} {types[name]}" for name in keep), schema])
         return map_partitions(self.variants.select(*keep, *using, column), run, fields)
@@ -182,3 +169,24 @@ class Genotypes:
         return self.per_variant(
             lambda calls: {"bed_record": binary_column(BED.pack(calls))}, "bed_record binary", keep
         )
+
+
+def _decoded(batches: Batches, column: str, width: int) -> Iterator[Block]:
+    """Blocks with the calls of all ``width`` samples."""
+    size = block_variants(width)
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            rows = batch.slice(start, size)
+            yield Block(rows.drop_columns([column]), call_matrix(rows[column], width))
+
+
+def _screened(
+    blocks: Iterator[Block], samples: Samples, screen: Screen, same_samples: bool
+) -> Iterator[Block]:
+    """Whole blocks cut down to the variants that pass ``screen``, and to ``samples``."""
+    tested = samples if same_samples else screen.load()
+    passes = screen.prepare(tested)
+    for rows, calls in blocks:
+        selected = samples.select(calls)
+        passing = passes(selected if same_samples else tested.select(calls))
+        yield Block(rows, selected).take(np.flatnonzero(passing))

@@ -64,15 +64,15 @@ def related_pairs(
             low, high = batch["low"][0].as_py(), batch["high"][0].as_py()
             low_ids, high_ids = (ids[4 * width * no : 4 * width * (no + 1)] for no in (low, high))
             if products is None:
-                products = np.zeros((len(_INDICATORS), len(low_ids), len(high_ids)))
+                products = np.zeros((len(_INDICATORS), len(low_ids), len(high_ids)), np.int32)
             for start in range(0, batch.num_rows, _VARIANTS_AT_ONCE):
                 rows = batch.slice(start, _VARIANTS_AT_ONCE)
                 left = _indicators(rows["low_calls"], len(low_ids))
                 right = left if low == high else _indicators(rows["high_calls"], len(high_ids))
                 for total, a, b in zip(products, left, right, strict=True):
-                    total += a.T @ b
+                    total += (a.T @ b).astype(np.int32)
         if products is not None:
-            yield _related(products, low_ids, high_ids, min_kinship, same_block=low == high)
+            yield from _related(products, low_ids, high_ids, min_kinship, same_block=low == high)
 
     schema = """iid_a bigint, iid_b bigint, both_het bigint, opposite bigint, het_sum bigint,
                 kinship double"""
@@ -91,21 +91,24 @@ def _indicators(records: pa.Array, n_samples: int) -> list[np.ndarray]:
 
 def _related(
     products: np.ndarray, left: np.ndarray, right: np.ndarray, min_kinship: float, same_block: bool
-) -> Columns:
-    both_called, both_het, both_hom, alike_less_opposite = products
-    opposite = (both_hom - alike_less_opposite) / 2
-    het_sum = both_called - both_hom + both_het
-    kinship = (both_het - 2 * opposite) / np.where(het_sum > 0, het_sum, np.nan)
-    related = kinship >= min_kinship
-    i, j = np.nonzero(np.triu(related, 1) if same_block else related)
-    return {
-        "iid_a": np.minimum(left[i], right[j]),
-        "iid_b": np.maximum(left[i], right[j]),
-        "both_het": both_het[i, j].astype(np.int64),
-        "opposite": opposite[i, j].astype(np.int64),
-        "het_sum": het_sum[i, j].astype(np.int64),
-        "kinship": kinship[i, j],
-    }
+) -> Iterator[Columns]:
+    """The related pairs of a tile, a few rows at a time so that no second tile is held."""
+    for start in range(0, len(left), _MIN_BLOCK):
+        rows = slice(start, start + _MIN_BLOCK)
+        both_called, both_het, both_hom, alike_less_opposite = products[:, rows].astype(np.int64)
+        opposite = (both_hom - alike_less_opposite) // 2
+        het_sum = both_called - both_hom + both_het
+        kinship = (both_het - 2 * opposite) / np.where(het_sum > 0, het_sum, np.nan)
+        related = kinship >= min_kinship
+        i, j = np.nonzero(np.triu(related, start + 1) if same_block else related)
+        yield {
+            "iid_a": np.minimum(left[rows][i], right[j]),
+            "iid_b": np.maximum(left[rows][i], right[j]),
+            "both_het": both_het[i, j],
+            "opposite": opposite[i, j],
+            "het_sum": het_sum[i, j],
+            "kinship": kinship[i, j],
+        }
 
 
 def families(genotypes: Genotypes, min_kinship: float = FIRST_DEGREE) -> DataFrame:

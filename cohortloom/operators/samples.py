@@ -2,7 +2,8 @@
 
 from collections import Counter
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from cohortloom.errors import InputError
-from cohortloom.functions.expressions import named, stack_frames
+from cohortloom.functions.expressions import stack_frames
 from cohortloom.operators.broadcasting import as_frame, collect_if_small
 from cohortloom.operators.numbering import number_by_bucket
 from cohortloom.session import fit_scans_to_genotypes, scratch_folder
 from cohortloom.sources import files
+from cohortloom.sources.parquet import write_table
 
 WHOLE_SET = "all"
 
@@ -63,7 +65,8 @@ class SampleAxis:
     """A sample sheet joined with a selection, and made available to every task.
 
     ``selection`` has ``iid``, any attributes that tasks need and optionally ``group``; a sample may
-    be in several groups. Without a selection every sample is kept.
+    be in several groups. Without a selection every sample is kept. ``width`` counts the samples in
+    a record, selected or not, and tasks call ``load`` to get their ``Samples``.
 
     The axis has as many entries as a single variant row has calls, so it does not grow with the
     variants. It is broadcast if a measurement shows it to be small. Otherwise it is written to the
@@ -83,12 +86,11 @@ class SampleAxis:
             entries = entries.join(selection, "iid", "left")
 
         table = collect_if_small(entries, row_bytes)
-        n_ids, n_places, lowest, highest = (
-            self._store(entries) if table is None else self._broadcast(entries, table)
-        )
-        if n_ids and (n_places, lowest, highest) != (n_ids, 0, n_ids - 1):
-            raise InputError(f"sample_idx must number the {n_ids} distinct samples from 0")
-        self.width = n_ids
+        shipped = _stored(entries) if table is None else _broadcast(entries, table)
+        self.load, self._entries = shipped.load, shipped.frame
+        self.width, self.group_sizes = shipped.n_ids, shipped.group_sizes
+        if self.width and shipped.places != (self.width, 0, self.width - 1):
+            raise InputError(f"sample_idx must number the {self.width} distinct samples from 0")
         fit_scans_to_genotypes(sheet.sparkSession, self.width)
 
     def __len__(self) -> int:
@@ -99,30 +101,43 @@ class SampleAxis:
         """The selected samples: iid, sample_idx, group and the selection's attributes."""
         return self._entries().where("group IS NOT NULL")
 
-    def _broadcast(self, entries: DataFrame, table: pa.Table) -> tuple:
-        shipped = entries.sparkSession.sparkContext.broadcast(table)
-        self.load = lambda: Samples(shipped.value.select)
-        self._entries = lambda: as_frame(table, like=entries)
-        self.group_sizes = dict(Counter(table["group"].drop_null().to_pylist()))
-        places = table["sample_idx"]
-        figures = pc.count_distinct(table["iid"]), pc.count_distinct(places)
-        return tuple(figure.as_py() for figure in (*figures, pc.min(places), pc.max(places)))
-
-    def _store(self, entries: DataFrame) -> tuple:
-        spark = entries.sparkSession
-        path = scratch_folder(spark, "samples")
-        entries.write.parquet(path)
-        stored = spark.read.schema(entries.schema).parquet(path)
-        self.load = lambda: Samples(lambda columns: read_in_task(path, columns))
-        self._entries = lambda: stored
-        self.group_sizes = dict(self.selected.groupBy("group").count().collect())
-        figures = named(
-            n_ids="count(DISTINCT iid)",
-            n_places="count(DISTINCT sample_idx)",
-            lowest="min(sample_idx)",
-            highest="max(sample_idx)",
-        )
-        return tuple(stored.agg(*figures).first())
+    def kept_sheet(self) -> DataFrame:
+        """The sheet's rows for the selected samples, with the person id as family id."""
+        return _kept_rows(self.sheet, self.selected)
+
+
+class _Shipped(NamedTuple):
+    """How tasks and plans reach an axis. ``places`` are the count, least and most of sample_idx."""
+
+    load: Callable[[], Samples]
+    frame: Callable[[], DataFrame]
+    group_sizes: dict[str, int]
+    n_ids: int
+    places: tuple
+
+
+def _broadcast(entries: DataFrame, table: pa.Table) -> _Shipped:
+    variable, places = entries.sparkSession.sparkContext.broadcast(table), table["sample_idx"]
+    return _Shipped(
+        load=lambda: Samples(variable.value.select),
+        frame=lambda: as_frame(table, like=entries),
+        group_sizes=dict(Counter(table["group"].drop_null().to_pylist())),
+        n_ids=len(table["iid"].unique()),
+        places=(len(places.unique()), pc.min(places).as_py(), pc.max(places).as_py()),
+    )
+
+
+def _stored(entries: DataFrame) -> _Shipped:
+    path = scratch_folder(entries.sparkSession, "samples")
+    stored = write_table(entries, path)
+    places = stored.selectExpr("count(DISTINCT sample_idx)", "min(sample_idx)", "max(sample_idx)")
+    return _Shipped(
+        load=lambda: Samples(partial(read_in_task, path)),
+        frame=lambda: stored,
+        group_sizes=dict(stored.where("group IS NOT NULL").groupBy("group").count().collect()),
+        n_ids=stored.select("iid").distinct().count(),
+        places=tuple(places.first()),
+    )
 
 
 def read_in_task(path: str, columns: list[str]) -> pa.Table:
@@ -131,15 +146,14 @@ def read_in_task(path: str, columns: list[str]) -> pa.Table:
     return pq.read_table(name, columns=columns, filesystem=store, use_threads=False)
 
 
-def kept_sheet(sheet: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of a sample sheet whose ``iid`` is in ``ids``, with the person id as family id."""
-    kept = sheet.drop("fid").join(ids.select("iid"), "iid", "left_semi")
-    return kept.selectExpr("*", "iid AS fid")
-
-
 def renumbered_sheets(sheets: dict[str, DataFrame], ids: DataFrame) -> DataFrame:
     """The kept rows of several sheets, each with its place ``new_idx`` among the filtered calls."""
     labelled = (sheet.selectExpr(f"'{name}' AS dataset", "*") for name, sheet in sheets.items())
-    kept = kept_sheet(stack_frames(*labelled), ids)
+    kept = _kept_rows(stack_frames(*labelled), ids)
     bucket = f"sample_idx DIV {_SAMPLES_PER_BUCKET}"
     return number_by_bucket(kept, "new_idx", bucket, ["sample_idx"], ["dataset"])
+
+
+def _kept_rows(sheet: DataFrame, ids: DataFrame) -> DataFrame:
+    kept = sheet.drop("fid").join(ids.select("iid"), "iid", "left_semi")
+    return kept.selectExpr("*", "iid AS fid")

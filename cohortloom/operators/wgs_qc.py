@@ -6,6 +6,7 @@ from cohortloom.functions.expressions import IS_AUTOSOME, named
 from cohortloom.operators.genotypes import Genotypes
 
 SNV_COLUMNS = ("variant_no", "chr", "pos", "variant_id", "ref_allele", "alt_allele")
+SHEET_COLUMNS = ("fid", "iid", "sex")
 
 _ALT = "get(alt_alleles, 0)"
 _IS_SINGLE_BASE = f"(length(ref_allele) = 1 AND length({_ALT}) = 1)"

@@ -14,8 +14,8 @@ from cohortloom.errors import NotPublishedError
 from cohortloom.functions.expressions import IS_AUTOSOME, named, text_list
 from cohortloom.operators.array_qc import filter_array
 from cohortloom.operators.genotypes import Genotypes
-from cohortloom.operators.samples import SampleAxis, kept_sheet
-from cohortloom.operators.wgs_qc import SNV_COLUMNS, filter_wgs
+from cohortloom.operators.samples import SampleAxis
+from cohortloom.operators.wgs_qc import SHEET_COLUMNS, SNV_COLUMNS, filter_wgs
 from cohortloom.session import concurrently
 from cohortloom.settings import AUTOSOMES, QcThresholds
 from cohortloom.sources import bed, pgen, shards
@@ -62,7 +62,7 @@ def publish_array(
     stored, _, n_set_aside = concurrently(
         spark,
         lambda: write_table(passing.observe(written, *named(n="count(*)")), table),
-        lambda: bed.write_samples(kept_sheet(axis.sheet, axis.selected), output.prefix),
+        lambda: bed.write_samples(axis.kept_sheet(), output.prefix),
         tables["array_variants"].where(f"NOT {IS_AUTOSOME}").count,
     )
     if plink_files:
@@ -99,11 +99,10 @@ def publish_wgs(
 
     for output in outputs.values():
         output.withdraw()
-    sheet = kept_sheet(axis.sheet, axis.selected)
     stored, _ = concurrently(
         spark,
         lambda: write_table(counted, f"{root}/{WGS_FOLDER}/{table}", set=WGS_SET_NAME),
-        lambda: pgen.write_samples(sheet, ["fid", "iid", "sex"], list(prefixes.values())),
+        lambda: pgen.write_samples(axis.kept_sheet(), SHEET_COLUMNS, list(prefixes.values())),
     )
     if plink_files:
         described = stored.selectExpr("*", "array(alt_allele) AS alt_alleles")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.functions.call_columns import calls_text
-from cohortloom.operators.samples import kept_sheet
 from cohortloom.operators.wgs_qc import SNV_COLUMNS
 from cohortloom.plans.genotype_sets import ARRAY_COLUMNS, publish_array, publish_wgs, read_sets
 from cohortloom.plans.handoff import read_handoff, write_handoff
@@ -37,9 +36,8 @@ def wgs_qc(spark: SparkSession, folder: str) -> DataFrame:
 def array_fileset_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the filtered array as .bed, .bim and .fam, and show each variant's line and record."""
     genotypes = standard_study(spark, folder).filtered_array
-    sheet = kept_sheet(genotypes.axis.sheet, genotypes.axis.selected)
-    prefix = f"{scratch_folder(spark, 'array-files')}/arrays.qced"
-    written = bed.write_fileset(GenotypeTables(genotypes.packed(ARRAY_COLUMNS), sheet), prefix)
+    filtered = GenotypeTables(genotypes.packed(ARRAY_COLUMNS), genotypes.axis.kept_sheet())
+    written = bed.write_fileset(filtered, f"{scratch_folder(spark, 'array-files')}/arrays.qced")
     return written.selectExpr("variant_no", "line_no", "hex(bed_record) AS bed_hex")
 
 

@@ -11,31 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CALLS_PER_READER_BATCH = 16 << 20
 _MAX_CONCURRENT_ACTIONS = 16
-_DEFAULTS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep their state for good, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording the Python call site of every column makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's preferred settings, overridden by ``settings``."""
+    """Start a session. SQL options from ``settings`` or spark-submit win over the library's."""
     builder = SparkSession.builder.appName("cohortloom")
-    builder = builder.config(map=_DEFAULTS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = builder.config(map=_START_SETTINGS | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_unless_chosen(spark, _PREFERRED_SETTINGS)
+    _set_unless_chosen(spark, {"spark.sql.shuffle.partitions": compute_partitions(spark)})
+    return spark
 
 
 def fit_scans_to_genotypes(spark: SparkSession, n_samples: int) -> None:
@@ -47,6 +50,10 @@ def fit_scans_to_genotypes(spark: SparkSession, n_samples: int) -> None:
     settings = {"spark.sql.files.openCostInBytes": 512 << 10}
     if (batch_rows := _CALLS_PER_READER_BATCH // max(n_samples, 1)) < 4096:
         settings["spark.sql.parquet.columnarReaderBatchSize"] = max(batch_rows, 8)
+    _set_unless_chosen(spark, settings)
+
+
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

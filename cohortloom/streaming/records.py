@@ -28,7 +28,7 @@ LATE_AFTER_DAYS = 7
 def follow_severe_events(study: Study, folder: str, batch_files: int | None = None) -> DataFrame:
     """Append each severe event once, however often and however late its record is sent."""
     events = severe_events(_arriving(study, batch_files))
-    return append_to(events, f"{folder}/events", f"{folder}/checkpoint")
+    return append_to(events, f"{folder}/events")
 
 
 def follow_severe_cases(study: Study, folder: str, batch_files: int | None = None) -> DataFrame:
@@ -42,12 +42,12 @@ def follow_severe_cases(study: Study, folder: str, batch_files: int | None = Non
         found.commit(cases.severe_cases(seen.touched_rows(["person_id"]), study.rule.days), batch)
 
     stream = _arriving(study, batch_files).where("time IS NOT NULL").select(*moment, "age")
-    return maintain(found, stream, update, f"{folder}/checkpoint")
+    return maintain(found, stream, update)
 
 
 def follow_cohort_counts(study: Study, folder: str, batch_files: int | None = None) -> DataFrame:
     """Keep every cohort person's status, and publish the counts per group after each batch."""
-    seen = VersionedTable(study.spark, f"{folder}/timeline")
+    seen = VersionedTable(study.spark, f"{folder}/status_timeline")
     statuses = VersionedTable(study.spark, f"{folder}/statuses", key=["person_id"])
     counts = VersionedTable(study.spark, f"{folder}/counts")
     phenotypes = study.rule.phenotypes
@@ -65,7 +65,7 @@ def follow_cohort_counts(study: Study, folder: str, batch_files: int | None = No
         counts.commit(totals, batch, replace_all=True)
 
     stream = _arriving(study, batch_files).select("person_id", "set_name", "time", "age")
-    return maintain(counts, stream, update, f"{folder}/checkpoint")
+    return maintain(counts, stream, update)
 
 
 def follow_weekly_counts(study: Study, folder: str, batch_files: int | None = None) -> DataFrame:
@@ -92,7 +92,7 @@ def follow_weekly_counts(study: Study, folder: str, batch_files: int | None = No
             f"loaded_at > {plus_days('time', LATE_AFTER_DAYS)} AS is_late",
         )
     )
-    return maintain(weeks, stream, update, f"{folder}/checkpoint")
+    return maintain(weeks, stream, update)
 
 
 def _arriving(

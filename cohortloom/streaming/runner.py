@@ -5,6 +5,7 @@ again with the same folder, after a nightly load or after a stop, carries on fro
 Records may be years late, so no job sets a watermark or drops a record for its time.
 """
 
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,16 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortloom.sources.versioned import VersionedTable
 
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all available input, in as many batches as the sources' limits make it."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
-def append_to(stream: DataFrame, table: str, checkpoint: str, *folders: str) -> DataFrame:
+def append_to(stream: DataFrame, table: str, *folders: str) -> DataFrame:
     """Append a stream to a Parquet table exactly once, and return the table."""
     writer = stream.writeStream.format("parquet").partitionBy(*folders).option("path", table)
-    catch_up(writer, checkpoint)
+    _catch_up(writer, table)
     return stream.sparkSession.read.schema(stream.schema).parquet(table).select(*stream.columns)
 
 
@@ -30,15 +25,21 @@ def maintain(
     result: VersionedTable,
     stream: DataFrame,
     update: Callable[[DataFrame, str], None],
-    checkpoint: str,
     output_mode: str = "append",
 ) -> DataFrame:
     """Give each batch and its name to ``update``, which commits to ``result``; return that table.
 
     After a stop Spark repeats the unfinished batch under the same name, which commits then skip.
     """
-    writer = stream.writeStream.outputMode(output_mode)
-    catch_up(writer.foreachBatch(lambda rows, number: update(rows, f"batch-{number}")), checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda rows, number: update(rows, f"batch-{number}"))
+    _catch_up(writer.outputMode(output_mode), result.folder)
     if result.version == 0:
         update(stream.sparkSession.createDataFrame([], stream.schema), "no-input")
     return result.read()
+
+
+def _catch_up(writer: DataStreamWriter, table: str) -> None:
+    """Process all available input. A checkpoint per table lets jobs share a folder."""
+    folder, name = posixpath.split(table)
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -7,8 +7,8 @@ from cohortloom.functions.batches import Columns
 from cohortloom.functions.calls import BED, binary_column, count_calls
 from cohortloom.functions.expressions import named
 from cohortloom.operators.genotypes import Genotypes
-from cohortloom.operators.samples import SampleAxis, kept_sheet
-from cohortloom.operators.wgs_qc import SNV_COLUMNS, filter_wgs
+from cohortloom.operators.samples import SampleAxis
+from cohortloom.operators.wgs_qc import SHEET_COLUMNS, SNV_COLUMNS, filter_wgs
 from cohortloom.sources import files, pgen
 from cohortloom.sources.versioned import VersionedTable
 from cohortloom.streaming.runner import append_to, maintain
@@ -26,7 +26,7 @@ def follow_wgs(study: Study, folder: str, batch_files: int | None = None) -> Dat
     snvs = filter_wgs(Genotypes(arriving, _fixed_samples(study, f"{folder}/samples")))
     schema = "bed_record binary, n_missing bigint, alt_copies bigint"
     filtered = snvs.per_variant(_pack_and_count, schema, SNV_COLUMNS)
-    append_to(filtered, f"{folder}/variants", f"{folder}/checkpoints/variants", "chr")
+    append_to(filtered, f"{folder}/variants", "chr")
 
     published = study.spark.readStream.schema(filtered.schema).parquet(f"{folder}/variants")
     totals = (
@@ -42,7 +42,7 @@ def follow_wgs(study: Study, folder: str, batch_files: int | None = None) -> Dat
         # A repeated batch is committed again: Spark's own state advances only if its rows are read.
         tally.commit(rows, replace_all=True)
 
-    return maintain(tally, totals, update, f"{folder}/checkpoints/tally", output_mode="complete")
+    return maintain(tally, totals, update, output_mode="complete")
 
 
 def _fixed_samples(study: Study, prefix: str) -> SampleAxis:
@@ -53,7 +53,7 @@ def _fixed_samples(study: Study, prefix: str) -> SampleAxis:
         written = study.spark.read.csv(f"{prefix}.psam", columns, sep="\t", comment="#")
         return SampleAxis(sheet, written.select("iid"))
     axis = SampleAxis(sheet, study.cohort_ids)
-    pgen.write_samples(kept_sheet(sheet, axis.selected), ["fid", "iid", "sex"], [prefix])
+    pgen.write_samples(axis.kept_sheet(), SHEET_COLUMNS, [prefix])
     return axis
 
 

@@ -120,7 +120,8 @@ def test_shards_read_back_the_same_in_the_same_order(study, tmp_path, small_spli
         return [row[1:] for row in rows(variants.withColumn(column, calls_text(column, n_samples)))]
 
     listed = tables.variants.where("chr IN ('1', '2', '22')")
-    assert readable(imported["wgs_variants"], "bed_record") == readable(listed, "calls")
+    shard_by_shard = sorted(readable(listed, "calls"), key=lambda variant: int(variant[0]))
+    assert readable(imported["wgs_variants"], "bed_record") == shard_by_shard
     assert_same_table(imported["wgs_samples"], tables.samples)
     assert (tmp_path / "wgs_variants.parquet" / "shard=22").is_dir()
 

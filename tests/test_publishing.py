@@ -198,6 +198,10 @@ def test_the_command_line_runs_queries_and_reports_errors(spark, awkward_folder,
     assert_same_table(spark.read.parquet(output), run_sql(awkward_folder, ELIGIBLE_PERSONS))
     assert cli.main(["covariates", str(tmp_path), str(tmp_path)]) == 1
     assert "persons is missing" in capsys.readouterr().err
+    assert cli.main(["query", "eligible_persons", awkward_folder, "--output", output]) == 1
+    assert "already exists" in capsys.readouterr().err
+    assert cli.main(["refresh", awkward_folder, f"{tmp_path}/store", "--since", "2023-01-01"]) == 1
+    assert "needs all records" in capsys.readouterr().err
     assert all(query.__doc__ for query in cli.named_queries().values())
 
 

@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cohortloom.operators import broadcasting
@@ -28,6 +29,7 @@ from cohortloom.queries import (
     structure_sql,
 )
 from cohortloom.session import shared_folder
+from cohortloom.sources import assembly
 from tests.comparing import assert_same_table, rows, run_sql
 
 
@@ -111,6 +113,22 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, many_partitions
     assert [row[-1] for row in rows(by_side)] == [number // 2 for number in range(200)]
 
 
+def test_a_task_that_fails_after_writing_leaves_no_trace_in_the_file(spark, tmp_path, monkeypatch):
+    write_parts = assembly._write_parts
+
+    def fail_once(staging, batches):
+        parts = list(write_parts(staging, batches))
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost for the test")
+        return parts
+
+    monkeypatch.setattr(assembly, "_write_parts", fail_once)
+    lines = spark.range(0, 100, 1, 4).selectExpr("0 AS file_no", "concat(id, ' ') AS data")
+    assert assembly.write_files({str(tmp_path / "numbers"): b""}, lines) == [100]
+    assert (tmp_path / "numbers").read_text().split() == [str(number) for number in range(100)]
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

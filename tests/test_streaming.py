@@ -52,7 +52,7 @@ def test_events_are_appended_once_even_if_a_batch_is_repeated(
     deliver(0)
     records.follow_severe_events(live_study, state)
     # Without its commit entry the batch counts as unfinished, as after a stop just before it.
-    for entry in Path(state, "checkpoint", "commits").iterdir():
+    for entry in Path(state, "checkpoints", "events", "commits").iterdir():
         entry.unlink()
     deliver(1, 2)
     result = records.follow_severe_events(live_study, state, batch_files=1)
@@ -108,6 +108,12 @@ def test_streamed_variants_keep_the_samples_of_the_first_start(
     assert (state / "samples.psam").stat().st_mtime_ns == written
 
 
+def test_two_jobs_can_share_a_folder(study, awkward_folder, tmp_path):
+    records.follow_severe_events(study, str(tmp_path))
+    found = records.follow_severe_cases(study, str(tmp_path))
+    assert_same_table(found, run_sql(awkward_folder, streams_sql.STREAM_SEVERE_CASES))
+
+
 def test_upserts_replace_keys_skip_repeats_and_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PARTS", 3)
     table = VersionedTable(spark, str(tmp_path), key=["id"])
