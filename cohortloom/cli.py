@@ -17,7 +17,7 @@ from cohortloom.plans import imports
 from cohortloom.plans.analysis import write_analysis
 from cohortloom.plans.covariates import CovariateStore, publish_covariates
 from cohortloom.plans.handoff import write_handoff
-from cohortloom.plans.study_run import RunConfig, StudyRun, open_study
+from cohortloom.plans.study_run import RunConfig, StudyRun
 from cohortloom.queries import (
     association,
     cohort,
@@ -82,7 +82,8 @@ def _run(options: argparse.Namespace) -> None:
 
 def _analyse(options: argparse.Namespace) -> None:
     """Run the association analysis that a configuration declares."""
-    write_analysis(open_study(build_session(), _read_config(options.config)), options.output)
+    config = _read_config(options.config)
+    write_analysis(StudyRun(build_session(), config).study, options.output)
 
 
 def _covariates(options: argparse.Namespace) -> None:

@@ -10,7 +10,7 @@ from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.cases import daily_extremes, flag_qualifying
 from cohortloom.operators.concepts import ancestor_links, roll_up
 from cohortloom.operators.records import IS_COVERED, IS_SEVERE, ConceptLookup
-from cohortloom.session import checkpoint
+from cohortloom.session import checkpoint, compute_partitions
 from cohortloom.sources.schemas import Domain, require_columns
 
 ACCEPTED = "ok"
@@ -24,17 +24,17 @@ def phenome_wide_counts(
 ) -> DataFrame:
     """Affected persons, cases and excluded persons if each concept were a phenotype.
 
-    Records are thinned and judged under their own concept, and folded to one row per person and
-    concept before the hierarchy multiplies them.
+    Records are thinned, tested and folded to one row per person and concept. Only then are they
+    gathered by person and multiplied by the hierarchy, so the multiplied rows are never shuffled.
     """
-    # Inner joins, because Spark would move a semi join below the folding, onto the skewed records.
-    members = cohort.select("person_id")
+    members = broadcast_if_small(cohort.select("person_id"))
     events = checkpoint(daily_extremes(events, []).join(members, "person_id"))
-    records = conditions.where("person_id IS NOT NULL AND concept_id IS NOT NULL")
+    records = daily_extremes(conditions.where("concept_id IS NOT NULL"), ["concept_id"])
     own = (
-        flag_qualifying(daily_extremes(records, ["concept_id"]), events, days)
+        flag_qualifying(records, events, days)
         .groupBy("person_id", "concept_id")
         .agg(*named(is_case="bool_or(qualifies)", source="'condition'"))
+        .repartition(compute_partitions(cohort.sparkSession), "person_id")
         .join(members, "person_id")
     )
     n_severe = events.agg(F.count_distinct("person_id")).scalar()

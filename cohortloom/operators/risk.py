@@ -9,6 +9,7 @@ from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortloom.functions.expressions import named
 from cohortloom.functions.logistic import fit_model
@@ -68,29 +69,27 @@ def _features(persons: DataFrame, records: DataFrame) -> DataFrame:
 
 def _weights(features: DataFrame, persons: DataFrame) -> DataFrame:
     """Per feature and ``fold``, ``weights[k]`` as learned without that fold and without fold k."""
-    sizes = f"array({', '.join(f'count_if(fold = {no})' for no in FOLDS)})"
-    events = f"array({', '.join(f'count_if(fold = {no} AND outcome = 1)' for no in FOLDS)})"
-    tally = named(tally=f"struct({sizes} AS n, {events} AS events)")
-
-    def outside(counts: str) -> str:
-        total = f"aggregate({counts}, 0L, (a, b) -> a + b)"
-        return f"({total} - {counts}[fold] - IF(k = fold, 0, {counts}[k]))"
-
-    rate = f"(({outside('everyone.events')} + 0.5D) / ({outside('everyone.n')} + 1))"
-    with_event = f"{outside('tally.events')} / {rate}"
-    without = f"({outside('tally.n')} - {outside('tally.events')}) / (1 - {rate})"
-    lift = f"ln(({with_event} + {_PRIOR_PERSONS}) / ({without} + {_PRIOR_PERSONS}))"
-    folds = f"sequence(0, {FOLDS[-1]})"
+
+    def by_fold(condition: str) -> str:
+        counts = ", ".join(f"count_if({condition} AND fold = {no})" for no in FOLDS)
+        return f"struct(count_if({condition}) AS total, array({counts}) AS folds)"
+
+    def weight(k: int) -> str:
+        ill, well, all_ill, all_well = (
+            f"({tally}.total - {tally}.folds[fold] - IF(fold = {k}, 0, {tally}.folds[{k}]))"
+            for tally in ("ill", "well", "everyone.ill", "everyone.well")
+        )
+        rate = f"(({all_ill} + 0.5D) / ({all_ill} + {all_well} + 1))"
+        lift = f"({ill} / {rate} + {_PRIOR_PERSONS}) / ({well} / (1 - {rate}) + {_PRIOR_PERSONS})"
+        return f"bigint({_WEIGHT_UNITS} * ln({lift}))"
+
+    tallies = named(ill=by_fold("outcome = 1"), well=by_fold("outcome = 0"))
     return (
         features.groupBy(*_FEATURE)
-        .agg(*tally)
-        .withColumn("everyone", persons.agg(*tally).scalar())
-        .selectExpr("*", f"explode({folds}) AS fold")
-        .selectExpr(
-            *_FEATURE,
-            "fold",
-            f"transform({folds}, k -> bigint({_WEIGHT_UNITS} * {lift})) AS weights",
-        )
+        .agg(*tallies)
+        .withColumn("everyone", persons.agg(F.struct(*tallies)).scalar())
+        .selectExpr("*", f"explode(sequence(0, {FOLDS[-1]})) AS fold")
+        .selectExpr(*_FEATURE, "fold", f"array({', '.join(map(weight, FOLDS))}) AS weights")
     )
 
 

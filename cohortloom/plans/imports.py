@@ -14,7 +14,7 @@ from cohortloom.sources.ancestry import read_ancestry_file
 from cohortloom.sources.parquet import write_table
 from cohortloom.sources.records_by_line import GenotypeTables
 from cohortloom.sources.schemas import DOMAINS
-from cohortloom.sources.shards import read_manifest, read_shards
+from cohortloom.sources.shards import ShardSet, read_manifest
 from cohortloom.study import Study
 
 
@@ -41,7 +41,7 @@ def import_array(spark: SparkSession, prefix: str, folder: str) -> GenotypeTable
 
 def import_shards(spark: SparkSession, manifest: str, folder: str) -> GenotypeTables:
     """Store a manifest's shards as ``wgs_variants``, split by chromosome, and ``wgs_samples``."""
-    return _store(read_shards(spark, read_manifest(manifest)), f"{folder}/wgs", shard="chr")
+    return _store(ShardSet(spark, read_manifest(manifest)).tables(), f"{folder}/wgs", shard="chr")
 
 
 def _store(tables: GenotypeTables, prefix: str, **folders: str) -> GenotypeTables:

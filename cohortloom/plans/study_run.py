@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,7 +21,7 @@ from cohortloom.settings import AUTOSOMES, AnalysisSettings, CaseRule, QcThresho
 from cohortloom.sources import bed, files
 from cohortloom.sources.publication import Output
 from cohortloom.sources.schemas import DOMAINS
-from cohortloom.sources.shards import Shard, read_manifest, read_shards
+from cohortloom.sources.shards import Shard, ShardSet, read_manifest
 from cohortloom.sources.tables import Tables
 from cohortloom.study import Study
 
@@ -82,18 +83,6 @@ class RunConfig:
             raise SettingsError(f"the run configuration is not valid: {error}") from error
 
 
-def open_study(spark: SparkSession, config: RunConfig) -> Study:
-    """The study that ``config`` describes, with delivered genotype files opened as tables."""
-    tables, shards = Tables(spark, config.inputs), _shards(config)
-    if config.array_prefix:
-        variants, samples = bed.read_fileset(spark, config.array_prefix)
-        tables = tables.replacing(array_variants=variants, array_samples=samples)
-    if shards[0].paths:
-        variants, samples = read_shards(spark, shards)
-        tables = tables.replacing(wgs_variants=variants, wgs_samples=samples)
-    return Study(tables, config.rule, config.limits, config.analysis)
-
-
 class StudyRun:
     """One run of the workflow. Making it checks all inputs, before anything is written.
 
@@ -107,9 +96,15 @@ class StudyRun:
         self.root = files.qualified(config.output_root)
         self.shards = _shards(config)
         self.chromosomes = sorted((shard.chr for shard in self.shards), key=int)
-        self.study = open_study(spark, config)
-        self.study.tables.check(*_COVARIATE_INPUTS, *_ARRAY_INPUTS, *_WGS_INPUTS)
         self.reused: set[str] = set()
+        self._delivered = ShardSet(spark, self.shards) if self.shards[0].paths else None
+
+        tables = self._with_shards(Tables(spark, config.inputs), self.chromosomes)
+        if config.array_prefix:
+            variants, samples = bed.read_fileset(spark, config.array_prefix)
+            tables = tables.replacing(array_variants=variants, array_samples=samples)
+        tables.check(*_COVARIATE_INPUTS, *_ARRAY_INPUTS, *_WGS_INPUTS)
+        self.study = Study(tables, config.rule, config.limits, config.analysis)
 
     def publish_all(self) -> None:
         self.publish_covariates()
@@ -138,9 +133,16 @@ class StudyRun:
         pending = [no for no in chromosomes if not self._reuses(wgs_output(root, no), fingerprint)]
         size = sum(info.size for path in paths if path for info in files.data_files(path))
         per_wave = math.ceil(len(self.chromosomes) / (size // WAVE_BYTES + 1))
-        for first in range(0, len(pending), per_wave):
-            wave = pending[first : first + per_wave]
-            publish_wgs(self.study.tables, ids, root, wave, plink_files, fingerprint)
+        for wave in batched(pending, per_wave):
+            tables = self._with_shards(self.study.tables, wave)
+            publish_wgs(tables, ids, root, wave, plink_files, fingerprint)
+
+    def _with_shards(self, tables: Tables, chromosomes: Sequence[str]) -> Tables:
+        """``tables`` with the delivered shards of ``chromosomes``, if any, as its sequencing."""
+        if self._delivered is None:
+            return tables
+        variants, samples = self._delivered.tables(chromosomes)
+        return tables.replacing(wgs_variants=variants, wgs_samples=samples)
 
     def _cohort(self) -> tuple[str, str]:
         """The published sample list, and a token that changes when it is made from other input."""

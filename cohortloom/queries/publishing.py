@@ -46,7 +46,7 @@ def pgen_shard_conversion(spark: SparkSession, folder: str) -> DataFrame:
     tables = standard_study(spark, folder).tables
     sequenced = GenotypeTables(tables["wgs_variants"], tables["wgs_samples"])
     manifest = shards.write_shards(sequenced, AUTOSOMES, scratch_folder(spark, "shards"))
-    variants, samples = shards.read_shards(spark, shards.read_manifest(manifest))
+    variants, samples = shards.ShardSet(spark, shards.read_manifest(manifest)).tables()
     return variants.withColumn("calls", calls_text("bed_record", samples.count())).selectExpr(
         "chr", "pos", "variant_id", "ref_allele", f"{pgen.ALT_FIELD} AS alt", "calls"
     )

@@ -21,6 +21,8 @@ from pyspark.sql import SparkSession
 
 COPY_BYTES = 8 << 20
 
+_HIDDEN = re.compile(r"/[_.]")
+
 
 def qualified(path: str | os.PathLike) -> str:
     """``path`` as a URI, placed on the file system where Spark would look for it."""
@@ -69,7 +71,8 @@ def data_files(path: str) -> list[fs.FileInfo]:
     if (info := store.get_file_info(name)).is_file:
         return [info]
     below = store.get_file_info(fs.FileSelector(name, recursive=True, allow_not_found=True))
-    shown = (info for info in below if info.is_file and not info.base_name.startswith(("_", ".")))
+    start = len(name.rstrip("/"))
+    shown = (info for info in below if info.is_file and not _HIDDEN.search(info.path, start))
     return sorted(shown, key=lambda info: info.path)
 
 

@@ -4,14 +4,14 @@ import csv
 import io
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import InputError
-from cohortloom.functions.expressions import named
+from cohortloom.functions.expressions import named, text_list
 from cohortloom.session import checkpoint, concurrently
 from cohortloom.sources import files, pgen
 from cohortloom.sources.records_by_line import GenotypeTables, attach_records
@@ -79,51 +79,72 @@ def write_shards(tables: GenotypeTables, chromosomes: Sequence[str], folder: str
     return f"{folder}/shards.csv"
 
 
-def read_shards(spark: SparkSession, shards: Sequence[Shard]) -> GenotypeTables:
-    """Read shards as one ``wgs_variants`` table with packed calls, and their ``wgs_samples`` table.
+class ShardSet:
+    """Shards whose side files have been read and checked.
 
-    Every shard's side files must agree with its calls, and all must list the same samples in the
-    same order.
+    Every shard's side files must agree with its calls and its chromosome, and all must list the
+    same samples in the same order.
     """
-    calls = [pgen.PgenFile(shard.calls) for shard in shards]
-    sheets = list(dict.fromkeys(shard.psam for shard in shards))
-    (variant_lines, n_variants), (sample_lines, n_samples) = concurrently(
-        spark,
-        lambda: _side_files(spark, [shard.pvar for shard in shards], _PVAR_COLUMNS),
-        lambda: _side_files(spark, sheets, ["IID"], optional=["SEX", "LAB"]),
-    )
-    for no, (shard, header) in enumerate(zip(shards, calls, strict=True)):
-        listed = n_variants[no], n_samples[sheets.index(shard.psam)]
-        if listed != (header.n_variants, header.n_samples):
-            raise InputError(
-                f"chromosome {shard.chr} lists {listed[0]} variants and {listed[1]} samples, "
-                f"but its calls are for {header.n_variants} and {header.n_samples}"
-            )
-    places = sample_lines.groupBy("line_no").agg(*named(same="min(bigint(IID)) = max(bigint(IID))"))
-    if len(set(n_samples)) > 1 or not places.where("NOT same").isEmpty():
-        raise InputError("the shards do not list the same samples in the same order")
-
-    def read_records(file_no: int, first: int, count: int) -> np.ndarray:
-        return calls[file_no].read(first, count)
-
-    described = variant_lines.selectExpr(
-        "file_no",
-        "line_no",
-        "shiftleft(bigint(file_no), 32) + line_no + 1 AS variant_no",
-        "regexp_replace(CHROM, '^chr', '') AS chr",
-        "bigint(POS) AS pos",
-        "nullif(ID, '.') AS variant_id",
-        "REF AS ref_allele",
-        "IF(ALT = '.', array(), split(ALT, ',')) AS alt_alleles",
-    )
-    samples = sample_lines.where("file_no = 0").selectExpr(
-        "bigint(IID) AS iid",
-        "line_no AS sample_idx",
-        "try_cast(SEX AS int) AS sex",
-        "nullif(LAB, 'NA') AS lab",
-    )
-    variants = attach_records(described, read_records, sum(n_variants), n_samples[0])
-    return GenotypeTables(variants, samples)
+
+    def __init__(self, spark: SparkSession, shards: Sequence[Shard]) -> None:
+        self._shards, self._calls = shards, [pgen.PgenFile(shard.calls) for shard in shards]
+        sheets = list(dict.fromkeys(shard.psam for shard in shards))
+        (variant_lines, n_variants), (self._sample_lines, n_samples) = concurrently(
+            spark,
+            lambda: _side_files(spark, [shard.pvar for shard in shards], _PVAR_COLUMNS),
+            lambda: _side_files(spark, sheets, ["IID"], optional=["SEX", "LAB"]),
+        )
+        self._lines = variant_lines.selectExpr("*", "regexp_replace(CHROM, '^chr', '') AS chr")
+        for shard, header, n_lines in zip(shards, self._calls, n_variants, strict=True):
+            n_ids = n_samples[sheets.index(shard.psam)]
+            if (n_lines, n_ids) != (header.n_variants, header.n_samples):
+                raise InputError(
+                    f"chromosome {shard.chr} lists {n_lines} variants and {n_ids} samples, "
+                    f"but its calls are for {header.n_variants} and {header.n_samples}"
+                )
+        self._check_contents(spark)
+
+    def tables(self, chromosomes: Collection[str] | None = None) -> GenotypeTables:
+        """``wgs_variants`` with packed calls, and ``wgs_samples``; other shards are not opened."""
+        calls, lines = self._calls, self._lines
+        if chromosomes is not None:
+            lines = lines.where(f"chr IN ({text_list(chromosomes)})")
+
+        def read_records(file_no: int, first: int, count: int) -> np.ndarray:
+            return calls[file_no].read(first, count)
+
+        described = lines.selectExpr(
+            "file_no",
+            "line_no",
+            "shiftleft(bigint(file_no), 32) + line_no + 1 AS variant_no",
+            "chr",
+            "bigint(POS) AS pos",
+            "nullif(ID, '.') AS variant_id",
+            "REF AS ref_allele",
+            "IF(ALT = '.', array(), split(ALT, ',')) AS alt_alleles",
+        )
+        samples = self._sample_lines.where("file_no = 0").selectExpr(
+            "bigint(IID) AS iid",
+            "line_no AS sample_idx",
+            "try_cast(SEX AS int) AS sex",
+            "nullif(LAB, 'NA') AS lab",
+        )
+        n_variants = sum(header.n_variants for header in calls)
+        variants = attach_records(described, read_records, n_variants, calls[0].n_samples)
+        return GenotypeTables(variants, samples)
+
+    def _check_contents(self, spark: SparkSession) -> None:
+        listed = f"array({text_list(shard.chr for shard in self._shards)})[file_no]"
+        places = self._sample_lines.groupBy("line_no").agg(
+            *named(differs="min(bigint(IID)) != max(bigint(IID))")
+        )
+        stray, disputed = concurrently(
+            spark, self._lines.where(f"chr != {listed}").first, places.where("differs").first
+        )
+        if stray:
+            raise InputError(f"{self._shards[stray.file_no].pvar} holds chromosome {stray.chr}")
+        if disputed or len({header.n_samples for header in self._calls}) > 1:
+            raise InputError("the shards do not list the same samples in the same order")
 
 
 def _side_files(

@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack, contextmanager
 
 import pytest
 
@@ -10,15 +11,7 @@ from tests.made_up import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark():
     """A local session that, like a cluster, gives a failed task a second attempt."""
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        # Tests run many plans over few rows, so compiling quickly pays more than compiling well.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.buffer.pageSize": "1m",
-    }
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -48,20 +41,23 @@ def study(spark, awkward_folder):
     return standard_study(spark, awkward_folder)
 
 
-@pytest.fixture
-def with_setting(spark):
-    """Change session settings for the length of one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
+@contextmanager
+def changed_settings(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
-
-    yield change
+    yield
     for name, value in before.items():
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def with_setting(spark):
+    """Change session settings for the length of one test."""
+    with ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(changed_settings(spark, {name: value}))
+
+
 @pytest.fixture
 def many_partitions(with_setting):
     """Keep Spark from merging the few rows of a test into one partition."""

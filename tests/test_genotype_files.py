@@ -160,8 +160,11 @@ def write_plain_shard(folder: Path, chromosome: str, ids=(7, 8), n_lines: int =
     return shards.Shard(chromosome, str(calls), str(pvar), str(psam))
 
 
-def test_side_files_are_read_by_their_headers(spark, tmp_path):
-    variants, samples = shards.read_shards(spark, [write_plain_shard(tmp_path, "5")])
+def test_side_files_are_read_by_their_headers_and_unwanted_calls_not_at_all(spark, tmp_path):
+    wanted, other = write_plain_shard(tmp_path, "5"), write_plain_shard(tmp_path, "6")
+    opened = shards.ShardSet(spark, [wanted, other])
+    Path(other.calls).write_bytes(b"")
+    variants, samples = opened.tables(["5"])
     assert rows(variants) == [(1, "5", 10, None, "A", ["G", "T"], bed_record([1, NO_CALL]))]
     assert rows(samples) == [(7, 0, None, None), (8, 1, None, None)]
 
@@ -177,7 +180,12 @@ def test_side_files_are_read_by_their_headers(spark, tmp_path):
 def test_shards_at_odds_with_their_calls_or_each_other_fail(spark, tmp_path, flaw, complaint):
     listed = [write_plain_shard(tmp_path, "1"), write_plain_shard(tmp_path, "2", **flaw)]
     with pytest.raises(InputError, match=complaint):
-        shards.read_shards(spark, listed)
+        shards.ShardSet(spark, listed)
+
+
+def test_a_shard_listed_under_another_chromosome_is_refused(spark, tmp_path):
+    with pytest.raises(InputError, match="holds chromosome 2"):
+        shards.ShardSet(spark, [write_plain_shard(tmp_path, "2")._replace(chr="1")])
 
 
 def test_a_manifest_with_a_repeated_chromosome_or_a_missing_file_is_refused(spark, tmp_path):

@@ -34,6 +34,15 @@ def test_a_missing_table_or_column_or_a_wrong_type_is_named(spark, study, tmp_pa
         tables.replacing(people=persons)
 
 
+def test_hidden_folders_inside_a_table_are_ignored(spark, study, tmp_path):
+    table = tmp_path / "_inputs" / "persons.parquet"
+    study.tables["persons"].write.parquet(str(table))
+    (table / "_temporary").mkdir()
+    (table / "_temporary" / "leftover").write_text("not Parquet")
+    opened = Tables.in_folder(spark, str(table.parent))
+    assert_same_table(opened["persons"], study.tables["persons"])
+
+
 def test_catalog_tables_may_differ_in_letter_case_width_and_time_zone(spark, with_setting):
     with_setting("spark.sql.session.timeZone", "America/New_York")
     spark.sql(

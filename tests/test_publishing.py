@@ -182,7 +182,7 @@ def test_a_run_goes_from_delivered_files_to_packed_files(study, awkward_folder,
     assert_same_table(filtered.select(expected.column_names), expected)
     entries = handoff["gwas.imputed_genotypes"]
     listed = [shards.Shard(e["chr"], e["pgen"], e["pvar"], e["psam"]) for e in entries]
-    filtered = with_calls(shards.read_shards(spark, listed))
+    filtered = with_calls(shards.ShardSet(spark, listed).tables())
     filtered = filtered.selectExpr("*", "alt_alleles[0] AS alt_allele")
     expected = run_sql(awkward_folder, WGS_QC).drop_columns("variant_no")
     assert_same_table(filtered.select(expected.column_names), expected)

@@ -1,28 +1,44 @@
 """Every query with a fixed result, compared with its literal statement in SQL."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from cohortloom.cli import named_queries
 from tests.comparing import assert_same_table, run_sql
+from tests.conftest import changed_settings
 
 AREAS = ("records", "cohort", "genotypes", "publishing", "structure", "association", "streams")
-
-
-def stated_queries():
-    for area in AREAS:
-        queries = importlib.import_module(f"cohortloom.queries.{area}")
-        statements = importlib.import_module(f"cohortloom.queries.{area}_sql")
-        for name, sql in vars(statements).items():
-            if name.isupper() and callable(query := getattr(queries, name.lower(), None)):
-                yield pytest.param(query, sql, id=name.lower())
-
-
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_returns_what_its_sql_states(spark, folder, with_setting, query, sql):
-    # Neither a change of clocks among the made-up records nor the borders of batches may matter.
-    with_setting("spark.sql.session.timeZone", "Europe/Berlin")
-    with_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
-    expected = run_sql(folder, sql)
+# Neither a change of clocks among the made-up records nor the borders of batches may matter.
+SETTINGS = {
+    "spark.sql.session.timeZone": "Europe/Berlin",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+}
+QUERIES = named_queries()
+STATEMENTS = {
+    name.lower(): sql
+    for area in AREAS
+    for name, sql in vars(importlib.import_module(f"cohortloom.queries.{area}_sql")).items()
+    if name.lower() in QUERIES
+}
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder, request):
+    """The selected queries' results; several run at once, since none of them fills the machine."""
+    selected = [item for item in request.session.items if item.path == request.path]
+    names = [item.callspec.params["name"] for item in selected]
+
+    def run(name: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    with changed_settings(spark, SETTINGS), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_returns_what_its_sql_states(results, folder, name):
+    expected = run_sql(folder, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_table(query(spark, folder), expected)
+    assert_same_table(results[name].result(), expected)
