@@ -42,7 +42,7 @@ def publish_covariates(
 
     def write() -> int:
         stored = write_table(covariates, table)
-        lines = stored.select("IID", tsv_line(stored.columns).alias("line")).selectExpr(
+        lines = stored.select("IID", tsv_line(stored).alias("line")).selectExpr(
             r"stack(2, 0, line, 1, concat(IID, '\n')) AS (file_no, data)"
         )
         header = "\t".join(stored.columns) + "\n"

@@ -56,8 +56,9 @@ def exists(path: str) -> bool:
 
 
 def size(path: str) -> int:
+    """The file's length in bytes; 0 if there is no such file."""
     store, name = locate(path)
-    return store.get_file_info(name).size
+    return store.get_file_info(name).size or 0
 
 
 def is_file(path: str) -> bool:
@@ -103,11 +104,18 @@ def promote(draft: str, path: str) -> None:
 
 @contextmanager
 def publishing(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file that readers see either whole or not at all."""
-    draft = draft_path(path)
-    with open_output(draft) as stream:
+    """Write a file that readers see either whole or not at all.
+
+    That takes a draft and a rename, except on object stores, which show a file only once it is
+    closed. HDFS cannot rename onto an existing file, so there a file is replaced in place.
+    """
+    kind = locate(path)[0].type_name
+    by_draft = kind == "local" or (kind == "hdfs" and not exists(path))
+    target = draft_path(path) if by_draft else path
+    with open_output(target) as stream:
         yield stream
-    promote(draft, path)
+    if by_draft:
+        promote(target, path)
 
 
 @contextmanager

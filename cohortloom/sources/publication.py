@@ -38,7 +38,7 @@ class Output:
 
     def record(self) -> dict[str, Any]:
         """What ``finish`` recorded; an error if it did not, or if a file has since been lost."""
-        record = files.read_json(self._record_path) if files.exists(self._record_path) else {}
+        record = files.read_json(self._record_path) if files.size(self._record_path) else {}
         if not record.get("finished"):
             raise NotPublishedError(f"{self.prefix} has not been published")
         for name in record["contents"].values():

@@ -42,9 +42,16 @@ def _has_open_quote(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where("regexp_count(value, '\"') % 2 = 1").isEmpty()
 
 
-def tsv_line(columns: Sequence[str]) -> Column:
-    """The columns as one line of a tab-separated table, quoted where needed, nulls as NA."""
-    return F.concat(F.to_csv(F.struct(*columns), TSV_OPTIONS), F.lit("\n"))
+def tsv_line(table: DataFrame) -> Column:
+    """A row of ``table`` as one line of tab-separated text, quoted where needed, nulls as NA."""
+    fields = (
+        rf"""IF({name} RLIKE '[\t\r\n"]', concat('"', replace({name}, '"', '""'), '"'), {name})"""
+        if kind == "string"
+        else f"string({name})"
+        for name, kind in table.dtypes
+    )
+    filled = ", ".join(f"coalesce({field}, 'NA')" for field in fields)
+    return F.expr(rf"concat(concat_ws('\t', {filled}), '\n')")
 
 
 def plain_line(*fields: str) -> Column:

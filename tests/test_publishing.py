@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyarrow import fs
 
 from cohortloom import cli
 from cohortloom.errors import InputError, NotPublishedError
@@ -24,7 +25,7 @@ from cohortloom.queries.genotypes_sql import KEPT_SAMPLE_SHEETS
 from cohortloom.queries.publishing import standard_run
 from cohortloom.queries.publishing_sql import ARRAY_QC, PUBLISH_STUDY_INPUTS, WGS_QC
 from cohortloom.settings import AUTOSOMES, AnalysisSettings, QcThresholds
-from cohortloom.sources import bed, shards
+from cohortloom.sources import bed, files, shards
 from cohortloom.sources.publication import Output
 from cohortloom.sources.records_by_line import GenotypeTables
 from tests.comparing import assert_same_table, run_sql
@@ -147,6 +148,27 @@ def test_a_stopped_run_resumes_without_touching_finished_outputs(
     assert_same_table(inventory(spark, config.output_root).drop("output"), expected)
 
 
+def test_a_run_can_publish_to_a_store_that_is_not_mounted(
+    spark, finished, awkward_folder, tmp_path, monkeypatch
+):
+    # A made-up remote store: both Spark and pyarrow see a temporary folder under another URI.
+    root, locate, mount = "viewfs://remote/store", files.locate, str(tmp_path)
+    spark.conf.set("fs.viewfs.mounttable.remote.link./store", tmp_path.as_uri())
+
+    def locate_remote(path: str):
+        if not path.startswith(root):
+            return locate(path)
+        name = path.removeprefix(f"{root}/")
+        Path(mount, name).parent.mkdir(parents=True, exist_ok=True)
+        return fs.SubTreeFileSystem(mount, fs.LocalFileSystem()), name
+
+    monkeypatch.setattr(files, "locate", locate_remote)
+    StudyRun(spark, replace(finished, output_root=root)).publish_all()
+    expected = run_sql(awkward_folder, PUBLISH_STUDY_INPUTS)
+    assert_same_table(inventory(spark, root).drop("output"), expected)
+    assert (tmp_path / "covariates" / "covariates.tsv").is_file()
+
+
 def test_nothing_is_written_before_all_inputs_are_checked(spark, finished, tmp_path):
     inputs = {**finished.inputs, "wgs_samples": finished.inputs["persons"]}
     with pytest.raises(InputError, match="wgs_samples lacks"):
