@@ -39,6 +39,8 @@ def fit_model(design: np.ndarray, is_case: np.ndarray, counts: np.ndarray | int
     beta = np.zeros(design.shape[1])
     for _ in range(_MAX_STEPS):
         margin = signed @ beta
+        if (margin > 0).all():
+            return None
         misfit, weight, loss = _losses(margin)
         triangle = np.linalg.qr(signed * np.sqrt(counts * weight)[:, None], mode="r")
         lengths = np.linalg.norm(triangle, axis=0)

@@ -152,7 +152,8 @@ def logistic_scan(
                     yield block.emit(rows, superpopulation=group, **results)
 
     if use_components:
-        genotypes = genotypes.transform(lambda variants: variants.sortWithinPartitions("chr"))
+        spread = genotypes.in_enough_tasks()
+        genotypes = spread.transform(lambda variants: variants.sortWithinPartitions("chr"))
     schema = """superpopulation string, n_samples bigint, n_cases bigint,
                 beta double, se double, p double"""
     return genotypes.scan(task, schema, [*_PLACE, "variant_id"])

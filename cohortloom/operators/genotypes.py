@@ -15,6 +15,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cohortloom.functions.batches import Batches, Columns, map_partitions
 from cohortloom.functions.calls import (
@@ -27,10 +28,12 @@ from cohortloom.functions.calls import (
 )
 from cohortloom.functions.expressions import IS_AUTOSOME, named
 from cohortloom.operators.samples import SampleAxis, Samples
-from cohortloom.session import compute_partitions
+from cohortloom.session import compute_partitions, task_slots
 
 COUNTS_SCHEMA = "n0 bigint, n1 bigint, n2 bigint, n_missing bigint"
 
+_STRETCH_BASES = 250_000
+
 
 class Screen(NamedTuple):
     """A filter on variants that needs their calls, at the samples that ``load`` gives.
@@ -160,6 +163,14 @@ class Genotypes:
         n_tasks = 4 * compute_partitions(self.variants.sparkSession)
         return replace(self, variants=self.variants.coalesce(n_tasks))
 
+    def in_enough_tasks(self) -> "Genotypes":
+        """Deal out stretches of chromosome if the input has too few splits for a costly scan."""
+        slots = task_slots(self.variants.sparkSession)
+        if 2 * self.variants.rdd.getNumPartitions() >= slots:
+            return self
+        stretch = F.expr(f"pos DIV {_STRETCH_BASES}")
+        return replace(self, variants=self.variants.repartition(slots, "chr", stretch))
+
     def counts(self, keep: Sequence[str] = ("variant_no",)) -> DataFrame:
         """``keep`` and the number of selected samples with each call: n0, n1, n2, n_missing."""
         return self.per_variant(lambda calls: count_calls(calls)._asdict(), COUNTS_SCHEMA, keep)

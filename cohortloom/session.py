@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -53,6 +54,19 @@ def fit_scans_to_genotypes(spark: SparkSession, n_samples: int) -> None:
     _set_unless_chosen(spark, settings)
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply SQL options for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:

@@ -8,16 +8,17 @@ Records may be years late, so no job sets a watermark or drops a record for its
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from cohortloom.session import changed_settings, compute_partitions
 from cohortloom.sources.versioned import VersionedTable
 
 
 def append_to(stream: DataFrame, table: str, *folders: str) -> DataFrame:
     """Append a stream to a Parquet table exactly once, and return the table."""
     writer = stream.writeStream.format("parquet").partitionBy(*folders).option("path", table)
-    _catch_up(writer, table)
+    _catch_up(stream.sparkSession, writer, table)
     return stream.sparkSession.read.schema(stream.schema).parquet(table).select(*stream.columns)
 
 
@@ -32,14 +33,17 @@ def maintain(
     After a stop Spark repeats the unfinished batch under the same name, which commits then skip.
     """
     writer = stream.writeStream.foreachBatch(lambda rows, number: update(rows, f"batch-{number}"))
-    _catch_up(writer.outputMode(output_mode), result.folder)
+    _catch_up(stream.sparkSession, writer.outputMode(output_mode), result.folder)
     if result.version == 0:
         update(stream.sparkSession.createDataFrame([], stream.schema), "no-input")
     return result.read()
 
 
-def _catch_up(writer: DataStreamWriter, table: str) -> None:
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, table: str) -> None:
     """Process all available input. A checkpoint per table lets jobs share a folder."""
     folder, name = posixpath.split(table)
     writer = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    # State partitions are fixed at the first start and never merged, so they must fit the cluster.
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": compute_partitions(spark)}):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()

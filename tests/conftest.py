@@ -1,10 +1,10 @@
 import os
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 
 import pytest
 
 from cohortloom.queries import standard_study
-from cohortloom.session import build_session
+from cohortloom.session import build_session, changed_settings
 from tests.made_up import write_awkward_tables
 
 
@@ -41,16 +41,6 @@ def study(spark, awkward_folder):
     return standard_study(spark, awkward_folder)
 
 
-@contextmanager
-def changed_settings(spark, settings: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 @pytest.fixture
 def with_setting(spark):
     """Change session settings for the length of one test."""

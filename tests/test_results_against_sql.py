@@ -6,8 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cohortloom.cli import named_queries
+from cohortloom.session import changed_settings
 from tests.comparing import assert_same_table, run_sql
-from tests.conftest import changed_settings
 
 AREAS = ("records", "cohort", "genotypes", "publishing", "structure", "association", "streams")
 # Neither a change of clocks among the made-up records nor the borders of batches may matter.
