@@ -1,6 +1,6 @@
 """Predicting a first severe event from the health records before a cut-off date.
 
-A person's score adds up how much each of their concepts, their birth decade and their sex raise the
+A person's score adds up how much each of their concepts, their age group and their sex raise the
 odds among other persons; a logistic curve turns it into a probability. Persons are split into
 folds, and everything that touches a fold's risks, the curve included, is learned without that fold.
 """

@@ -112,7 +112,7 @@ def compute_partitions(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        # Each action needs its own copy of the job properties, which a query changes as it runs.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

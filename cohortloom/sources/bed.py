@@ -28,7 +28,9 @@ def read_fileset(spark: SparkSession, prefix: str) -> GenotypeTables:
     bed, bim, fam = (f"{files.qualified(prefix)}.{ending}" for ending in ENDINGS)
     if missing := [path for path in (bed, bim, fam) if not files.exists(path)]:
         raise InputError(f"the array file set lacks {', '.join(missing)}")
-    variant_lines, sample_lines = read_lines(spark, [bim]), read_lines(spark, [fam])
+    variant_lines, sample_lines = concurrently(
+        spark, lambda: read_lines(spark, [bim]), lambda: read_lines(spark, [fam])
+    )
     n_variants, n_samples = concurrently(spark, variant_lines.count, sample_lines.count)
     size = record_size(n_samples)
     with files.open_input(bed) as calls:

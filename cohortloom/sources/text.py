@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
 from cohortloom.operators.numbering import number_by_bucket
+from cohortloom.session import checkpoint
 from cohortloom.sources import files
 
 TSV_OPTIONS = {
@@ -74,13 +75,14 @@ def read_sample_ids(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The non-empty lines of text files: ``file_no`` (index into ``paths``) and ``value``.
 
-    ``split_start`` and ``read_order`` order the lines within their file.
+    ``split_start`` and ``read_order`` order the lines within their file. They depend on how the
+    files were split, so the lines are read only once, into a checkpoint.
     """
     numbers = F.create_map(
         *(F.lit(item) for no, path in enumerate(paths) for item in (_without_scheme(path), no))
     )
     name = r"url_decode(replace(regexp_replace(_metadata.file_path, '^[^:]*:/*', ''), '+', '%2B'))"
-    return (
+    return checkpoint(
         spark.read.text(list(paths))
         .where("value != ''")
         .select(

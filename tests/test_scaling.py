@@ -1,6 +1,7 @@
 """The shape of the plans, and the paths that only large or skewed data would take."""
 
 import re
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -28,7 +29,7 @@ from cohortloom.queries import (
     structure,
     structure_sql,
 )
-from cohortloom.session import shared_folder
+from cohortloom.session import concurrently, shared_folder
 from cohortloom.sources import assembly
 from tests.comparing import assert_same_table, rows, run_sql
 
@@ -129,6 +130,17 @@ def test_a_task_that_fails_after_writing_leaves_no_trace_in_the_file(spark, tmp_
     assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
 
 
+def test_concurrent_actions_do_not_share_their_job_properties(spark):
+    context, both_set = spark.sparkContext, Barrier(2)
+
+    def set_and_read(value: str) -> str:
+        context.setLocalProperty("owner", value)
+        both_set.wait(timeout=30)
+        return context.getLocalProperty("owner")
+
+    assert concurrently(spark, lambda: set_and_read("a"), lambda: set_and_read("b")) == ["a", "b"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
