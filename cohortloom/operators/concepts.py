@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cohortloom.functions.expressions import named, text_list
+from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.session import checkpoint
 from cohortloom.settings import SEVERE
 
@@ -41,24 +42,15 @@ def study_sets(concept_sets: DataFrame, phenotypes: Sequence[str]) -> DataFrame:
     )
 
 
-def ancestor_links(hierarchy: DataFrame) -> DataFrame:
-    """Distinct (source, concept_id, ancestor); a concept with ancestors is also its own."""
-    return (
+def with_lineage(rows: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Add the array ``lineage``: a row's ``concept_id`` and its ancestors in its ``source``."""
+    ancestors = (
         listed_pairs(hierarchy)
-        .selectExpr(
-            "concept_domain AS source",
-            "descendant AS concept_id",
-            "explode(array(ancestor, descendant)) AS ancestor",
-        )
-        .distinct()
+        .groupBy(*named(source="concept_domain", concept_id="descendant"))
+        .agg(*named(ancestors="collect_set(ancestor)"))
     )
-
-
-def roll_up(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Repeat each row under its own ``concept_id`` and under every ancestor in its ``source``."""
-    others = [name for name in rows.columns if name != "concept_id"]
-    return rows.join(links, ["source", "concept_id"], "left").selectExpr(
-        *others, "coalesce(ancestor, concept_id) AS concept_id"
+    return rows.join(broadcast_if_small(ancestors), ["source", "concept_id"], "left").selectExpr(
+        *rows.columns, "concat(array(concept_id), coalesce(ancestors, array())) AS lineage"
     )
 
 

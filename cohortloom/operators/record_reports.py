@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.expressions import named
 from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.cases import daily_extremes, flag_qualifying
-from cohortloom.operators.concepts import ancestor_links, roll_up
+from cohortloom.operators.concepts import with_lineage
 from cohortloom.operators.records import IS_COVERED, IS_SEVERE, ConceptLookup
 from cohortloom.session import checkpoint, compute_partitions
 from cohortloom.sources.schemas import Domain, require_columns
@@ -24,8 +24,9 @@ def phenome_wide_counts(
 ) -> DataFrame:
     """Affected persons, cases and excluded persons if each concept were a phenotype.
 
-    Records are thinned, tested and folded to one row per person and concept. Only then are they
-    gathered by person and multiplied by the hierarchy, so the multiplied rows are never shuffled.
+    Records are thinned, tested and folded to one row per person and concept, which bounds a person
+    by the vocabulary. Only then are they gathered by person and multiplied by the hierarchy, so the
+    multiplied rows are never shuffled.
     """
     members = broadcast_if_small(cohort.select("person_id"))
     events = checkpoint(daily_extremes(events, []).join(members, "person_id"))
@@ -39,11 +40,13 @@ def phenome_wide_counts(
     )
     n_severe = events.agg(F.count_distinct("person_id")).scalar()
     return (
-        roll_up(own, ancestor_links(hierarchy.where("concept_domain = 'condition'")))
-        .groupBy("person_id", "concept_id")
-        .agg(*named(is_case="bool_or(is_case)"))
+        with_lineage(own, hierarchy)
+        .groupBy("person_id")
+        .agg(*named(had="collect_list(lineage)", severe="collect_list(IF(is_case, lineage, NULL))"))
+        .selectExpr("stack(2, false, had, true, severe) AS (as_case, lineages)")
+        .selectExpr("as_case", "explode(array_distinct(flatten(lineages))) AS concept_id")
         .groupBy("concept_id")
-        .agg(*named(n_affected="count(*)", n_cases="count_if(is_case)"))
+        .agg(*named(n_affected="count_if(NOT as_case)", n_cases="count_if(as_case)"))
         .withColumn("n_excluded", n_severe - F.col("n_cases"))
     )
 
@@ -100,7 +103,8 @@ def concept_person_counts(records: DataFrame, hierarchy: DataFrame) -> DataFrame
         .agg(*named(n_records="count(*)", sketch=f"hll_sketch_agg(person_id, {_SKETCH_BITS})"))
     )
     return (
-        roll_up(own, ancestor_links(hierarchy))
+        with_lineage(own, hierarchy)
+        .withColumn("concept_id", F.explode("lineage"))
         .groupBy(*named(concept_domain="source"), "concept_id")
         .agg(
             *named(
