@@ -84,11 +84,12 @@ class PgenFile:
         """The type of each record in a block of variants, and the offsets between the records."""
         first = block * BLOCK_VARIANTS
         count = min(BLOCK_VARIANTS, self.n_variants - first)
+        allele_bytes, flag_bits = self._layout >> 4 & 3, int(self._layout >> 6 == 3)
         if self._mode == _FIXED_WIDTH:
-            offsets = _HEADER_SIZE + record_size(self.n_samples) * (first + np.arange(count + 1))
+            start = _HEADER_SIZE + math.ceil(self.n_variants * flag_bits / 8)
+            offsets = start + record_size(self.n_samples) * (first + np.arange(count + 1))
             return [pgen_records.PLAIN] * count, offsets.tolist()
         type_bits, length_bytes = 8 if self._layout & 4 else 4, (self._layout & 3) + 1
-        allele_bytes, flag_bits = self._layout >> 4 & 3, int(self._layout >> 6 == 3)
         entry_bits = type_bits + 8 * (length_bytes + allele_bytes) + flag_bits
         n_blocks = math.ceil(self.n_variants / BLOCK_VARIANTS)
         start = _HEADER_SIZE + 8 * n_blocks + first * entry_bits // 8

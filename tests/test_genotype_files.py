@@ -134,6 +134,8 @@ def test_every_kind_of_compressed_record_is_decoded_from_any_start(spark, tmp_pa
         (3, "02 00 01 03", [1, 1, 0, 2, 3, 0, 1, 2, 1, 1]),
         (1, "05 0f 02 01 04 03", [2, 2, 2, 2, 3, 1, 1, 1, 1, 2]),
         (4, "00", [0] * 10),
+        (5, "", [0] * 10),
+        (2, "01 02 01", [0, 0, 1] + [0] * 7),
         (6 | 8, "02 01 0d 07 ff ff", [2, 1, 2, 2, 2, 2, 2, 2, 3, 2]),
         (7, "01 00 00", [0] + [3] * 9),
     ]
@@ -151,9 +153,9 @@ def test_every_kind_of_compressed_record_is_decoded_from_any_start(spark, tmp_pa
 
 
 def write_plain_shard(folder: Path, chromosome: str, ids=(7, 8), n_lines: int = 1) -> shards.Shard:
-    """One variant of two samples, in the storage mode without an index."""
+    """One variant of two samples, in the storage mode without an index, after a byte of flags."""
     calls, pvar, psam = (folder / f"{chromosome}.{ending}" for ending in shards.ENDINGS)
-    calls.write_bytes(b"\x6c\x1b\x02" + struct.pack("<IIB", 1, 2, 0x40) + b"\x0d")
+    calls.write_bytes(b"\x6c\x1b\x02" + struct.pack("<IIB", 1, 2, 0xC0) + b"\x00" + b"\x0d")
     line = f"chr{chromosome}\tG,T\tA\t.\t10\tPASS\n"
     pvar.write_text("##note\n#CHROM\tALT\tREF\tID\tPOS\tFILTER\n" + line * n_lines)
     psam.write_text("#FID\tIID\n" + "".join(f"0\t{iid}\n" for iid in ids))
