@@ -1,8 +1,10 @@
 """Filtering both genotype sets to a sample list and publishing them.
 
 A published set is a Parquet table of variants with packed calls, and a sample sheet in call order.
-With ``plink_files`` it is also written as .bed and .bim, or as .pgen and .pvar. The sample list is
-a file with one id per line, or a frame of distinct ``iid`` values.
+With ``plink_files`` it is also written as .bed and .bim, or as .pgen and .pvar. Such files from an
+earlier run are always renewed, or tools would pair their old calls with the new sheet.
+
+The sample list is a file with one id per line, or a frame of distinct ``iid`` values.
 """
 
 import logging
@@ -18,7 +20,7 @@ from cohortloom.operators.samples import SampleAxis
 from cohortloom.operators.wgs_qc import SHEET_COLUMNS, SNV_COLUMNS, filter_wgs
 from cohortloom.session import concurrently
 from cohortloom.settings import AUTOSOMES, QcThresholds
-from cohortloom.sources import bed, pgen, shards
+from cohortloom.sources import bed, files, pgen, shards
 from cohortloom.sources.parquet import write_table
 from cohortloom.sources.publication import Output, new_table_folder
 from cohortloom.sources.tables import Tables
@@ -65,7 +67,7 @@ def publish_array(
         lambda: bed.write_samples(axis.kept_sheet(), output.prefix),
         tables["array_variants"].where(f"NOT {IS_AUTOSOME}").count,
     )
-    if plink_files:
+    if plink_files or files.exists(f"{output.prefix}.bed"):
         bed.write_variants(stored, output.prefix)
         contents |= {ending: f"{output.name}.{ending}" for ending in bed.ENDINGS}
     facts = {"n_variants": written.get["n"], "n_samples": len(axis), "n_set_aside": n_set_aside}
@@ -104,11 +106,12 @@ def publish_wgs(
         lambda: write_table(counted, f"{root}/{WGS_FOLDER}/{table}", set=WGS_SET_NAME),
         lambda: pgen.write_samples(axis.kept_sheet(), SHEET_COLUMNS, list(prefixes.values())),
     )
-    if plink_files:
+    endings = ("psam",)
+    if plink_files or any(files.exists(f"{prefix}.pgen") for prefix in prefixes.values()):
         described = stored.selectExpr("*", "array(alt_allele) AS alt_alleles")
         pgen.write_variants(described, len(axis), prefixes)
+        endings = shards.ENDINGS
 
-    endings = shards.ENDINGS if plink_files else ("psam",)
     n_variants, facts = written.get, {"schema": snvs.schema.toDDL(), "n_samples": len(axis)}
     for name, output in outputs.items():
         contents = {ending: f"{output.name}.{ending}" for ending in endings}

@@ -15,7 +15,13 @@ from cohortloom.errors import InputError, NotPublishedError
 from cohortloom.functions.call_columns import calls_text
 from cohortloom.plans import study_run
 from cohortloom.plans.covariates import CovariateStore, covariates_output
-from cohortloom.plans.genotype_sets import array_output, read_sets, wgs_output
+from cohortloom.plans.genotype_sets import (
+    array_output,
+    publish_array,
+    publish_wgs,
+    read_sets,
+    wgs_output,
+)
 from cohortloom.plans.handoff import write_handoff
 from cohortloom.plans.inventory import inventory
 from cohortloom.plans.study_run import RunConfig, StudyRun
@@ -25,7 +31,7 @@ from cohortloom.queries.genotypes_sql import KEPT_SAMPLE_SHEETS
 from cohortloom.queries.publishing import standard_run
 from cohortloom.queries.publishing_sql import ARRAY_QC, PUBLISH_STUDY_INPUTS, WGS_QC
 from cohortloom.settings import AUTOSOMES, AnalysisSettings, QcThresholds
-from cohortloom.sources import bed, files, shards
+from cohortloom.sources import bed, files, pgen, shards
 from cohortloom.sources.publication import Output
 from cohortloom.sources.records_by_line import GenotypeTables
 from tests.comparing import assert_same_table, run_sql
@@ -104,6 +110,16 @@ def test_a_new_run_replaces_what_other_parameters_published(spark, copied, awkwa
     assert_same_table(inventory(spark, copied.output_root).drop("output"), expected)
 
 
+def test_packed_files_of_an_earlier_run_are_not_left_beside_a_new_sheet(study, tmp_path):
+    root, fewer = str(tmp_path), study.cohort_ids.where("iid > 100")
+    for ids, plink_files in [(study.cohort_ids, True), (fewer, False)]:
+        array = publish_array(study.tables, ids, root, plink_files=plink_files)
+        (shard,) = publish_wgs(study.tables, ids, root, ["1"], plink_files)
+    variants, _ = bed.read_fileset(study.spark, array.prefix)
+    assert variants.count() == array.record()["n_variants"]
+    assert pgen.PgenFile(shard.path("pgen")).n_samples == shard.record()["n_samples"]
+
+
 def test_only_outputs_whose_parameters_and_inputs_are_unchanged_are_reused(
     spark, copied, awkward_folder, tmp_path
 ):

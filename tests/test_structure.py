@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from cohortloom.operators import graphs, kinship, linkage, subspace
 from cohortloom.operators.components import by_component, principal_components
@@ -12,7 +13,7 @@ from cohortloom.queries import standard_study, structure
 from cohortloom.queries.common_sql import statement
 from cohortloom.queries.structure_sql import KINSHIP_PAIRS, LD_PAIRS
 from cohortloom.settings import AUTOSOMES
-from tests.brute_force import filtered_calls, relationship_matrix
+from tests.brute_force import filtered_calls, relationship_matrix, squared_correlation
 from tests.comparing import assert_same_table, rows, run_sql
 from tests.made_up import NO_CALL, array_of
 
@@ -71,6 +72,15 @@ def test_the_window_is_inclusive_on_both_sides_of_every_zone_border(spark):
     assert rows(linkage.correlated_pairs(genotypes, window=10)) == expected
 
 
+def test_correlation_adds_up_over_more_samples_than_one_stretch(spark):
+    rng = np.random.default_rng(0)
+    first = rng.integers(0, 4, 20_001)
+    calls = np.stack([first, np.where(rng.random(len(first)) < 0.8, first, 1)])
+    x, y = np.where(calls == NO_CALL, np.nan, calls)
+    expected = (0, 1, np.count_nonzero(~np.isnan(x + y)), pytest.approx(squared_correlation(x, y)))
+    assert rows(linkage.correlated_pairs(array_of(spark, calls.tolist()))) == [expected]
+
+
 def test_tiling_the_samples_changes_no_relative(study, awkward_folder):
     tiled = kinship.related_pairs(study.filtered_array, block_samples=36)
     assert_same_table(tiled, run_sql(awkward_folder, KINSHIP_PAIRS))
@@ -134,6 +144,16 @@ def test_iteration_finds_the_components_of_a_group_too_large_to_decompose(
         assert_leading_eigenvectors(solved, calls[variants.chr != chromosome], 0.005)
 
 
+def test_small_and_large_groups_are_solved_side_by_side(spark):
+    calls = np.random.default_rng(0).integers(0, 3, (60, 90))
+    groups = ["small"] * 10 + ["large", "other"] * 40
+    selection = spark.createDataFrame(list(enumerate(groups)), "iid long, group string")
+    genotypes = array_of(spark, calls.tolist(), selection=selection)
+    result = by_component(principal_components(genotypes, 20, exact_cells=100), "group").toPandas()
+    for group, members in pd.DataFrame(calls.T.astype(float)).groupby(np.array(groups)):
+        assert_leading_eigenvectors(result[result.group == group], members.T, 0.005)
+
+
 def test_iteration_omits_components_that_few_or_no_variants_cannot_give(spark):
     calls = np.random.default_rng(0).integers(0, 3, (5, 90))
     genotypes = array_of(spark, calls.tolist())
