@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cohortloom.functions.expressions import day_number, named, plus_days, text_list, whole_days
+from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.cases import daily_extremes, flag_qualifying, window_block
 from cohortloom.operators.cohort import STATUS_NAME, by_phenotype
 from cohortloom.operators.records import IS_SEVERE, phenotypes_only, severe_only
@@ -12,6 +13,9 @@ from cohortloom.session import checkpoint
 from cohortloom.settings import CaseRule
 from cohortloom.sources.schemas import DOMAINS, require_columns
 
+# A person's day with more lookups than this is too much for one task.
+CROWDED_DAY = 250_000
+
 
 def case_evidence(labelled: DataFrame, days: int) -> DataFrame:
     """For each timed phenotype record, the nearest severe event and the number in its window.
@@ -39,7 +43,7 @@ def case_evidence(labelled: DataFrame, days: int) -> DataFrame:
         .selectExpr("*", "IF(severe AND side = 0, at, NULL) AS event")
     )
     records = (
-        _look_up_events(probes)
+        _look_up_events(_with_slots(probes))
         .where("size(phenotypes) > 0")
         .selectExpr("*", "explode(phenotypes) AS phenotype")
         .groupBy("person_id", "phenotype", "time")
@@ -63,31 +67,40 @@ def case_evidence(labelled: DataFrame, days: int) -> DataFrame:
     )
 
 
+def _with_slots(probes: DataFrame) -> DataFrame:
+    """Add ``slot``, which orders and cuts up ``at``: by day or, on a crowded day, by second."""
+    daily = probes.selectExpr("*", f"{day_number('at')} AS day")
+    crowded = daily.groupBy("person_id", "day").count().where(f"count > {CROWDED_DAY}")
+    second = "IF(count IS NULL, 0, (hour(at) * 60 + minute(at)) * 60 + second(at))"
+    return daily.join(broadcast_if_small(crowded), ["person_id", "day"], "left").selectExpr(
+        *probes.columns, f"day * 86400L + {second} AS slot"
+    )
+
+
 def _look_up_events(probes: DataFrame) -> DataFrame:
     """Add the person's last ``event`` up to ``at``, the next after that, and the count so far.
 
-    Probes are sorted within a day only. What lies beyond the day is carried over from a window
-    that has one row per person and day.
+    Probes are sorted within their ``slot`` only. What lies beyond it is carried over from a window
+    that has one row per person and slot.
     """
-    daily = probes.selectExpr("*", f"{day_number('at')} AS day")
-    over_days = "OVER (PARTITION BY person_id ORDER BY day)"
+    over_slots = "OVER (PARTITION BY person_id ORDER BY slot)"
     carried = (
-        daily.groupBy("person_id", "day")
+        probes.groupBy("person_id", "slot")
         .agg(*named(n="count(event)", earliest="min(event)", latest="max(event)"))
         .selectExpr(
             "person_id",
-            "day",
-            f"sum(n) {over_days} - n AS n_earlier",
-            f"lag(latest) IGNORE NULLS {over_days} AS day_before",
-            f"lead(earliest) IGNORE NULLS {over_days} AS day_after",
+            "slot",
+            f"sum(n) {over_slots} - n AS n_earlier",
+            f"lag(latest) IGNORE NULLS {over_slots} AS before_slot",
+            f"lead(earliest) IGNORE NULLS {over_slots} AS after_slot",
         )
     )
-    within_day = "OVER (PARTITION BY person_id, day ORDER BY at)"
-    return daily.join(carried, ["person_id", "day"]).selectExpr(
+    within_slot = "OVER (PARTITION BY person_id, slot ORDER BY at)"
+    return probes.join(carried, ["person_id", "slot"]).selectExpr(
         *probes.columns,
-        f"n_earlier + count(event) {within_day} AS n_so_far",
-        f"coalesce(max(event) {within_day}, day_before) AS before",
-        f"coalesce(lead(event) IGNORE NULLS {within_day}, day_after) AS after",
+        f"n_earlier + count(event) {within_slot} AS n_so_far",
+        f"coalesce(max(event) {within_slot}, before_slot) AS before",
+        f"coalesce(lead(event) IGNORE NULLS {within_slot}, after_slot) AS after",
     )
 
 

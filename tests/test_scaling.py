@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from cohortloom.operators import broadcasting
+from cohortloom.operators import broadcasting, case_audit
 from cohortloom.operators.cases import severe_cases
 from cohortloom.operators.numbering import number_by_bucket, sort_and_number
 from cohortloom.operators.salting import join_salted
@@ -98,6 +98,12 @@ def test_results_are_the_same_when_measured_rows_go_through_a_file(
         assert_same_table(query(spark, awkward_folder), run_sql(awkward_folder, sql))
 
 
+def test_evidence_is_the_same_when_crowded_days_are_cut_up(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(case_audit, "CROWDED_DAY", 2)
+    expected = run_sql(awkward_folder, records_sql.CASE_EVIDENCE)
+    assert_same_table(records.case_evidence(spark, awkward_folder), expected)
+
+
 def test_a_key_that_is_hot_on_both_sides_is_joined_by_several_tasks(spark):
     left = spark.range(90).selectExpr("IF(id < 60, 0, id) AS key", "id AS a")
     right = spark.range(80).selectExpr("IF(id < 40, 0, id) AS key", "id AS b")
