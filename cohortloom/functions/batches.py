@@ -1,7 +1,8 @@
 """Arrow batches from numpy columns, and the Spark steps that exchange them with tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import batched
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortloom.functions.runs import run_starts
+
 # Output rows of a task, by column. A column is a sequence, or one value for all rows.
 Columns = Mapping[str, Any]
 Batches = Iterator[pa.RecordBatch]
@@ -66,6 +69,19 @@ def in_batches(rows: Iterator[dict[str, Any]], size: int) -> Iterator[Columns]:
         yield {name: [row[name] for row in chunk] for name in chunk[0]}
 
 
+def groups_of(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
+    """Each value of an integer column by which the rows are sorted, with a stream of its rows."""
+
+    def slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            for start, stop in pairwise([*np.flatnonzero(run_starts(keys)), len(keys)]):
+                yield int(keys[start]), batch[start:stop]
+
+    for value, group in groupby(slices(), itemgetter(0)):
+        yield value, map(itemgetter(1), group)
+
+
 def _is_column(values: Any) -> bool:
     return isinstance(values, np.ndarray | pa.Array | list)
 

@@ -2,8 +2,9 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cohortloom.session import checkpoint, scratch_folder
 from cohortloom.sources import files
@@ -13,6 +14,37 @@ BROADCAST_BYTES = 128 << 20
 # Up to this many rows are put into the plan itself; more would slow down the planning.
 INLINE_ROWS = 10_000
 
+# What a row takes in a hash table besides its values.
+_ROW_OVERHEAD = 64
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether ``frame`` is small enough to broadcast. Executors measure it; no row is fetched.
+
+    This reads the frame, so it should be a stored one.
+    """
+    row_bytes = _value_bytes(F.struct("*"), frame.schema) + _ROW_OVERHEAD
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def sized_for_join(frame: DataFrame) -> DataFrame:
+    """A stored ``frame`` marked for broadcast if it is small, and otherwise for a shuffle join."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType():
+            sizes = F.transform(value, lambda item: _value_bytes(item, kind.elementType))
+            content = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b)
+        case StructType():
+            content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+        case _:
+            content = F.lit(0)
+    return F.coalesce(content, F.lit(0)).cast("bigint") + 8
+
 
 def collect_if_small(frame: DataFrame, row_bytes: int = 64) -> pa.Table | None:
     """All rows of ``frame``, or None if they are too large to broadcast.

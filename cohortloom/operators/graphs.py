@@ -15,6 +15,8 @@ from cohortloom.functions.batches import Batches, Columns, map_partitions
 from cohortloom.functions.expressions import named
 from cohortloom.session import checkpoint
 
+LINKS_PER_TASK = 1 << 19
+
 _DROPPED, _OPEN, _KEPT = range(3)
 
 
@@ -28,7 +30,8 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     """(node, root) for each end of the links ``a``-``b``; connected nodes share an arbitrary root.
 
     Each task reduces its links to stars around randomly chosen roots. Roots that claim the same
-    node are linked in turn, which gives a much smaller graph to solve in the same way.
+    node are linked in turn, which gives a much smaller graph to solve in the same way. The links
+    are counted first, so that each task gets about ``LINKS_PER_TASK`` of them.
     """
 
     def to_stars(batches: Batches) -> Iterator[Columns]:
@@ -38,12 +41,15 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
             nodes, roots = _stars(np.append(nodes, a), np.append(roots, b), seed=depth)
         yield {"node": nodes, "root": roots}
 
-    claims = checkpoint(map_partitions(links, to_stars, "node bigint, root bigint"))
+    links = checkpoint(links.select("a", "b"))
+    n_tasks = links.count() // LINKS_PER_TASK + 1
+    dealt = links.repartition(n_tasks)
+    claims = checkpoint(map_partitions(dealt, to_stars, "node bigint, root bigint"))
+    if n_tasks == 1:
+        return claims
     chosen = claims.groupBy("node").agg(*named(root="min(root)"))
     contested = claims.toDF("node", "a").join(chosen.toDF("node", "b"), "node").where("a != b")
-    rivals = checkpoint(contested.select("a", "b").distinct())
-    if rivals.isEmpty():
-        return chosen
+    rivals = contested.select("a", "b").distinct()
     merged = connected_components(rivals, depth + 1).toDF("root", "merged")
     return chosen.join(merged, "root", "left").selectExpr("node", "coalesce(merged, root) AS root")
 

@@ -1,20 +1,40 @@
-"""Splitting hot keys for work that grows faster than the rows that cause it.
+"""Splitting hot keys where Spark cannot.
 
 Spark splits a skewed join by the bytes going in. That is too late where every row of a key meets
-every other, so such keys are counted first and cut into slices of a bounded number of rows.
+every other, and it does not happen at all where one side is an aggregate.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cohortloom.functions.expressions import named
 from cohortloom.operators.broadcasting import broadcast_if_small
-from cohortloom.session import compute_partitions
+from cohortloom.session import compute_partitions, shuffle_partitions
 
 SLICE_ROWS = 2048
 
 
+def salt(frame: DataFrame, spread: str) -> Column:
+    """A number by which the rows of one key can be dealt over all shuffle partitions."""
+    return F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(frame.sparkSession)))
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread: str, having: str = "true", **totals: str
+) -> DataFrame:
+    """The rows of the groups that satisfy ``having``, each with the aggregates of its group.
+
+    This is a window over ``keys``, which must not be null, for groups of any size. The aggregates
+    are combined map-side, and go back to one slice of the group per hash of the column ``spread``.
+    """
+    salted = rows.withColumn("_salt", salt(rows, spread))
+    groups = salted.groupBy(*keys).agg(*named(**totals, _salts="collect_set(_salt)"))
+    slices = groups.where(having).selectExpr(*keys, *totals, "explode(_salts) AS _salt")
+    return salted.join(slices.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def join_salted(
     left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = SLICE_ROWS
 ) -> DataFrame:

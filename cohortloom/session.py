@@ -10,6 +10,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.sources.parquet import write_table
+
+Store = Callable[[DataFrame], DataFrame]
+
 _CALLS_PER_READER_BATCH = 16 << 20
 _MAX_CONCURRENT_ACTIONS = 16
 _START_SETTINGS = {
@@ -98,16 +102,39 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in the shared folder, and read on from there.
+
+    Unlike a checkpoint the table is compressed, can be read by column and has a known size.
+    """
+    return write_table(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like ``stored`` whose tables are removed again at the end of the block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda frame: write_table(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def compute_partitions(spark: SparkSession) -> int:
     """Partitions for a step that is heavy for its bytes, which Spark would merge into too few."""
     if spark.sparkContext.master.startswith("local"):
         return task_slots(spark)
-    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(task_slots(spark), shuffle_partitions(spark))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

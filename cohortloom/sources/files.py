@@ -77,6 +77,13 @@ def data_files(path: str) -> list[fs.FileInfo]:
     return sorted(shown, key=lambda info: info.path)
 
 
+def unused_folder(path: str) -> str:
+    """``path`` qualified, for output that must not mix with the files of an earlier run."""
+    if data_files(path):
+        raise FileExistsError(f"{path} already holds files")
+    return qualified(path)
+
+
 def open_input(path: str) -> pa.NativeFile:
     """Open ``path`` for reading at any offset."""
     store, name = locate(path)
