@@ -118,23 +118,24 @@ class _Layout:
     def codes(self, column: pa.Array) -> np.ndarray:
         return from_binary(column)[0].reshape(-1, self.n_bytes)
 
-    def route(self, rows: DataFrame, radius: int) -> DataFrame:
-        """Repeat each row for every ``cell`` that has segments at exactly ``radius`` from its own.
 
-        ``flips`` is the part of that radius which is left for the slot.
-        """
+def _route(rows: DataFrame, layout: _Layout, radius: int) -> DataFrame:
+    """Repeat each row for every ``cell`` that has segments at exactly ``radius`` from its own.
 
-        def to_cells(batches: Batches) -> Iterator[Columns]:
-            for batch in batches:
-                for no, segment in enumerate(self.segments):
-                    home = segment.split(self.codes(batch["code"]))[0]
-                    for flips in range(min(radius, segment.slot_bits) + 1):
-                        for mask in _masks(segment.cell_bits, radius - flips):
-                            cells = (home ^ mask) * len(self.segments) + no
-                            columns = zip(batch.column_names, batch.columns, strict=True)
-                            yield dict(columns, cell=cells, flips=flips)
+    ``flips`` is the part of that radius which is left for the slot.
+    """
+
+    def to_cells(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for no, segment in enumerate(layout.segments):
+                home = segment.split(layout.codes(batch["code"]))[0]
+                for flips in range(min(radius, segment.slot_bits) + 1):
+                    for mask in _masks(segment.cell_bits, radius - flips):
+                        cells = (home ^ mask) * len(layout.segments) + no
+                        columns = zip(batch.column_names, batch.columns, strict=True)
+                        yield dict(columns, cell=cells, flips=flips)
 
-        return map_partitions(rows, to_cells, f"{rows.schema.toDDL()}, cell bigint, flips int")
+    return map_partitions(rows, to_cells, f"{rows.schema.toDDL()}, cell bigint, flips int")
 
 
 def _search(
@@ -144,7 +145,7 @@ def _search(
 
     A crowded cell is cut into parts by id. The queries of a cell go to each of its parts.
     """
-    entries = store(layout.route(corpus.select("id", "code"), 0).drop("flips"))
+    entries = store(_route(corpus.select("id", "code"), layout, 0).drop("flips"))
     sizes = entries.groupBy("cell").agg(*named(n_parts=f"ceil(count(*) / {2 * cell_codes})"))
     sizes = sized_for_join(store(sizes))
     entries = entries.join(sizes, "cell").withColumn("part", F.expr("pmod(xxhash64(id), n_parts)"))
@@ -159,7 +160,7 @@ def _search(
 
     finished = []
     for radius in count():
-        probes = layout.route(searches.select("code", kth.alias("bound")), radius)
+        probes = _route(searches.select("code", kth.alias("bound")), layout, radius)
         probes = probes.join(sizes, "cell").selectExpr("*", "explode(sequence(0, n_parts - 1)) part")
         agenda = (
             entries.unionByName(probes, allowMissingColumns=True)

@@ -60,6 +60,8 @@ _FURNITURE_WORDS = _COMMENT_WORDS | set(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits already exceed every code point, and thousands are more than Python will convert.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # A region that has the page's title, or is marked as its article, outweighs one this much longer.
 _FAVOUR = 8
@@ -177,7 +179,7 @@ class _Page(HTMLParser):
         self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
         self._text: list[str] = []
         self._n_tags = self._n_linked = self._in_unseen = self._in_link = 0
-        self.feed(html.removeprefix("﻿"))
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
         self.close()
         self._end_line()
         for block in self._open_blocks:
@@ -315,16 +317,16 @@ def _content_region(page: _Page) -> _Element:
     gap = page.lines[title.stop : region.start] if title else []
     title_is_near = sum(line.weight for line in gap) < votes[region]
     inner = region
-    while (outer := inner.parent) and not has_title(region):
-        alike = bool(inner.kind) or inner.tag in ("section", "article")
-        if (
-            (alike and sections[outer, inner.tag, inner.kind] > 1)
-            or (outer in votes and not inner.is_article)
-            or (has_title(outer) and title.start < region.start and title_is_near)
-        ):
+    while outer := inner.parent:
+        telling = bool(inner.kind) or inner.tag in ("section", "article")
+        if telling and sections[outer, inner.tag, inner.kind] > 1:
             region = outer
-            if has_title(outer) and outer not in votes and not alike:
-                return _Element("div", outer, title.start, inner.stop)
+        elif has_title(region):
+            break
+        elif outer in votes and not inner.is_article:
+            region = outer
+        elif has_title(outer) and title.start < region.start and title_is_near:
+            return _Element("div", outer, title.start, region.stop)
         inner = outer
     return region
 
@@ -342,10 +344,5 @@ def _content_lines(page: _Page, region: _Element) -> list[_Line]:
     ]
     if region.is_article:
         return lines
-    firm = [
-        place
-        for place, line in enumerate(lines)
-        if line.dense or line.block.tag == "h1"
-        or (line.block.tag in _PROSE and (line.block.container is region or place))
-    ]
+    firm = [no for no, line in enumerate(lines) if line.dense or line.block.tag not in _SECTIONS]
     return lines[firm[0] : firm[-1] + 1] if firm else []
