@@ -4,57 +4,103 @@ The components are the leading eigenvectors of K, the sample-by-sample matrix of
 standardised calls, averaged over the variants that vary in the group. A *problem* is one such K:
 a group with one chromosome, or none, left out.
 
-For a small group K is summed up across the cluster and decomposed exactly. A large group's K would
-not fit anywhere, so ``subspace`` finds its eigenvectors from products with K alone.
+K is never formed. The variants are filtered once and stored packed by group. Each step is then one
+Spark job: tasks multiply their variants with the search directions of many problems at once, and
+one task per problem adds up the products and advances its ``Subspace``. A subspace is a fixed
+number of values per sample. It lies in the shared folder, and only that of the last step is kept.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from operator import itemgetter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
-
-from cohortloom.functions.batches import Batches, Columns, map_groups, rows_of
-from cohortloom.functions.calls import standardise
-from cohortloom.functions.expressions import text_list
-from cohortloom.operators.genotypes import Block, Genotypes, runs_of
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from cohortloom.functions.batches import Batches, Columns, groups_of, map_partitions, rows_of
+from cohortloom.functions.calls import BED, binary_column, call_matrix, count_calls, standardise
+from cohortloom.functions.expressions import stack_frames, text_list
+from cohortloom.functions.runs import portions
+from cohortloom.functions.subspace import Subspace, first_directions, n_directions
+from cohortloom.operators.genotypes import Block, Genotypes
 from cohortloom.operators.samples import Samples
-from cohortloom.operators.subspace import SCORE_SCHEMA, iterate_components, score_rows
-from cohortloom.session import compute_partitions
+from cohortloom.session import compute_partitions, scratch_folder, stored, workspace
+from cohortloom.sources import files
 
 NOTHING_LEFT_OUT = "none"
 
-# Groups are solved exactly, smallest first, while their matrices together have this many cells.
-EXACT_CELLS = 2048 * 2048
+# A component is finished when K v - eigenvalue * v is no longer than this share of its eigenvalue.
+TOLERANCE = 0.005
+
+# A task holds this many bytes of directions at most, unless a single problem has more.
+TASK_BYTES = 256 << 20
+
+_MAX_STEPS = 100
+_LEAST_VARIANTS_PER_TASK = 1024
+_CALLS_AT_ONCE = 1 << 23
+_SCORES = "group string, left_out int, iid bigint, eigenvalues array<double>, scores array<double>"
+
+
+class _Problem(NamedTuple):
+    """``state`` is the start of the names of its files, or None before the first step."""
+
+    group_no: int
+    left_out: int
+    n_samples: int
+    state: str | None = None
 
-_STRIPE_CELLS = 1 << 16
-_PRODUCT_SCHEMA = "group string, start bigint, absent_from int, n_variants bigint, cells binary"
-_AVERAGE_SCHEMA = "group string, problem int, start bigint, cells binary"
+    def directions(self, n_components: int) -> np.ndarray:
+        if self.state is None:
+            return first_directions(self.n_samples, n_components)
+        return self.load("directions")
+
+    def load(self, name: str) -> np.ndarray:
+        with files.open_input(f"{self.state}.{name}") as stream:
+            return pa.ipc.read_tensor(stream).to_numpy()
+
+    def save(self, **matrices: np.ndarray) -> None:
+        for name, matrix in matrices.items():
+            with files.open_output(f"{self.state}.{name}") as stream:
+                pa.ipc.write_tensor(pa.Tensor.from_numpy(np.ascontiguousarray(matrix)), stream)
 
 
 def principal_components(
     genotypes: Genotypes,
     n_components: int,
     left_out: Sequence[str] = (NOTHING_LEFT_OUT,),
-    exact_cells: int = EXACT_CELLS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """(group, left_out_chr, iid, eigenvalues, scores); over a group, a component has length 1."""
-    names = f"array({text_list(left_out)})"
-    # The number of the problem that leaves a variant out, or -1.
-    absent_from = f"int(array_position({names}, chr)) - 1 AS absent_from"
-    numbered = genotypes.transform(lambda variants: variants.selectExpr("*", absent_from))
-    small, large = [], []
-    for group, size in sorted(genotypes.axis.group_sizes.items(), key=lambda item: item[::-1]):
-        exact_cells -= size * size
-        (small if exact_cells >= 0 else large).append(group)
-
-    parts = [iterate_components(numbered, large, len(left_out), n_components)] if large else []
-    if small or not large:
-        parts.append(_exact_components(numbered, small, len(left_out), n_components))
-    return reduce(DataFrame.union, parts).selectExpr(
-        "group", f"{names}[problem] AS left_out_chr", "iid", "eigenvalues", "scores"
+    spark, names = genotypes.variants.sparkSession, f"array({text_list(left_out)})"
+    groups = sorted(genotypes.axis.group_sizes)
+    sizes = enumerate(genotypes.axis.group_sizes[group] for group in groups)
+    unsolved = dict(enumerate(_Problem(no, i, n) for no, n in sizes for i in range(len(left_out))))
+    solved = []
+    with (
+        workspace(spark, "components") as store,
+        files.staging_folder(scratch_folder(spark, "components")) as results,
+        ExitStack() as last_step,
+    ):
+        calls = store(_packed_by_group(genotypes, groups, names))
+        for _ in range(_MAX_STEPS):
+            if not unsolved:
+                break
+            with last_step.pop_all():
+                folder = last_step.enter_context(files.staging_folder(results))
+                advance = partial(_advance, unsolved, n_components, tolerance, folder, results)
+                outcomes = _step(calls, unsolved, n_components, advance)
+            for no, state, converged in outcomes:
+                unsolved[no] = unsolved[no]._replace(state=state)
+                if converged:
+                    solved.append(unsolved.pop(no))
+        if unsolved:
+            raise RuntimeError(f"{len(unsolved)} sets of components did not converge")
+        scores = stored(_scores(spark, genotypes, groups, solved), "components")
+    return scores.selectExpr(
+        "group", f"{names}[left_out] AS left_out_chr", "iid", "eigenvalues", "scores"
     )
 
 
@@ -65,61 +111,115 @@ def by_component(components: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _exact_components(
-    genotypes: Genotypes, groups: Sequence[str], n_problems: int, n_components: int
+def _packed_by_group(genotypes: Genotypes, groups: Sequence[str], names: str) -> DataFrame:
+    """A row per variant and group in which it varies; ``left_out`` is -1 if no problem omits it."""
+
+    def pack(blocks: Iterator[Block], samples: Samples) -> Iterator[Columns]:
+        for block in blocks:
+            for group_no, group in enumerate(groups):
+                calls = block.calls[:, samples.groups[group]]
+                rows = np.flatnonzero(count_calls(calls).maf > 0)
+                yield block.emit(rows, group_no=group_no, calls=binary_column(BED.pack(calls[rows])))
+
+    number = f"int(array_position({names}, chr)) - 1 AS left_out"
+    numbered = genotypes.transform(lambda variants: variants.selectExpr("*", number))
+    packed = numbered.scan(pack, "group_no int, calls binary", ["variant_no", "left_out"])
+    # A task sends on as much as it holds, so it should first multiply a good many variants.
+    n_tasks = genotypes.variants.count() // _LEAST_VARIANTS_PER_TASK + 1
+    n_tasks = min(n_tasks, compute_partitions(packed.sparkSession))
+    return packed.repartition(n_tasks, "variant_no").sortWithinPartitions("group_no", "variant_no")
+
+
+def _step(
+    calls: DataFrame, problems: Mapping[int, _Problem], n_components: int, advance: Callable
+) -> list[Row]:
+    spark, schema = calls.sparkSession, "problem int, n_variants bigint, product binary"
+    # Every problem gets a row of its own, since it may have no variants.
+    parts = [spark.sql(f"SELECT explode(array({', '.join(map(str, problems))})) AS problem")]
+    for bundle in _bundles(problems, n_components):
+        wanted = calls.where(calls.group_no.isin(*{each.group_no for each in bundle.values()}))
+        wanted = wanted.coalesce(compute_partitions(spark))
+        parts.append(map_partitions(wanted, partial(_multiply, bundle, n_components), schema))
+    n_tasks = min(len(problems), compute_partitions(spark))
+    products = stack_frames(*parts).repartitionById(n_tasks, "problem").sortWithinPartitions("problem")
+    return map_partitions(products, advance, "problem int, state string, converged boolean").collect()
+
+
+def _bundles(problems: Mapping[int, _Problem], n_components: int) -> Iterator[dict[int, _Problem]]:
+    """As many problems at a time as a task has room for. Each bundle is a scan of its own."""
+    listed = list(problems.items())
+    n_bytes = [8 * problem.n_samples * n_directions(n_components) for _, problem in listed]
+    return (dict(listed[part]) for part in portions(np.array(n_bytes), TASK_BYTES))
+
+
+def _multiply(
+    problems: Mapping[int, _Problem], n_components: int, batches: Batches
+) -> Iterator[Columns]:
+    """Per problem, the sum over this task's variants of their products with its directions."""
+    for group_no, rows in groups_of(batches, "group_no"):
+        own = {no: problem for no, problem in problems.items() if problem.group_no == group_no}
+        parts = [problem.directions(n_components) for problem in own.values()]
+        widths, directions = [part.shape[1] for part in parts], np.hstack(parts)
+        left_out = np.array([problem.left_out for problem in own.values()])
+        products, n_variants = np.zeros_like(directions), 0
+        step = max(_CALLS_AT_ONCE // max(directions.shape), 32)
+        for block in (batch[at : at + step] for batch in rows for at in range(0, len(batch), step)):
+            values = standardise(call_matrix(block["calls"], len(directions)))[0]
+            used = block["left_out"].to_numpy()[:, None] != left_out
+            products += values.T @ ((values @ directions) * np.repeat(used, widths, axis=1))
+            n_variants += used.sum(axis=0)
+        pieces = np.hsplit(products, np.cumsum(widths)[:-1])
+        for no, count, piece in zip(own, n_variants.tolist(), pieces, strict=True):
+            yield {"problem": no, "n_variants": count, "product": piece.tobytes()}
+
+
+def _advance(
+    problems: Mapping[int, _Problem],
+    n_components: int,
+    tolerance: float,
+    folder: str,
+    results: str,
+    batches: Batches,
+) -> Iterator[Columns]:
+    """Files are named by task attempt, so only those of the attempt that Spark accepts are used."""
+    for no, rows in groups_of(batches, "problem"):
+        problem = problems[no]
+        directions = problem.directions(n_components)
+        products, n_variants = np.zeros_like(directions), 0
+        for row in rows_of(rows):
+            if row["n_variants"]:
+                products += np.frombuffer(row["product"]).reshape(products.shape)
+                n_variants += row["n_variants"]
+        known = problem.state and Subspace(*map(problem.load, Subspace._fields))
+        space = Subspace.spanning(known, directions, products / max(n_variants, 1), n_components)
+        following = space.next_directions(n_components)
+        # The first directions are random, and say nothing yet even where their values are tiny.
+        converged = not following.size or bool(known and space.has_settled(n_components, tolerance))
+        name = f"{results if converged else folder}/{no}-{TaskContext.get().taskAttemptId()}"
+        if converged:
+            problem._replace(state=name).save(**space.leading(n_components)._asdict())
+        else:
+            problem._replace(state=name).save(**space._asdict(), directions=following)
+        yield {"problem": no, "state": name, "converged": converged}
+
+
+def _scores(
+    spark: SparkSession, genotypes: Genotypes, groups: Sequence[str], solved: Sequence[_Problem]
 ) -> DataFrame:
-    """Solve all problems of ``groups`` from a single scan.
-
-    Products are summed per chromosome once and shared by the problems. Only the lower triangle
-    travels, cut into stripes so that many tasks share the adding up.
-    """
     load = genotypes.axis.load
 
-    def sum_products(blocks: Iterator[Block], samples: Samples) -> Iterator[Columns]:
-        for absent_from, run in runs_of(blocks, "absent_from"):
-            products, n_variants = defaultdict(int), Counter()
-            for block in run:
-                for group in groups:
-                    values, varies = standardise(block.calls[:, samples.groups[group]])
-                    products[group] += values.T @ values
-                    n_variants[group] += int(varies.sum())
-            for group, matrix in products.items():
-                cells = matrix[np.tri(len(matrix), dtype=bool)]
-                starts = np.arange(0, len(cells), _STRIPE_CELLS)
-                yield {
-                    "group": group,
-                    "start": starts,
-                    "absent_from": absent_from,
-                    "n_variants": n_variants[group],
-                    "cells": [cells[start : start + _STRIPE_CELLS].tobytes() for start in starts],
-                }
-
-    def average(key: tuple, batches: Batches) -> Iterator[Columns]:
-        sums, n_variants = defaultdict(int), Counter()
-        for row in rows_of(batches):
-            sums[row["absent_from"]] += np.frombuffer(row["cells"])
-            n_variants[row["absent_from"]] += row["n_variants"]
-        total = sum(sums.values())
-        for problem in range(n_problems):
-            if n_used := n_variants.total() - n_variants[problem]:
-                cells = ((total - sums[problem]) / n_used).tobytes()
-                yield {"group": key[0], "problem": problem, "start": key[1], "cells": cells}
-
-    def decompose(key: tuple, batches: Batches) -> Iterator[Columns]:
-        (group, problem), samples = key, load()
-        ids = samples["iid"][samples.groups[group]]
-        stripes = [row["cells"] for row in sorted(rows_of(batches), key=itemgetter("start"))]
-        matrix = np.zeros((len(ids), len(ids)))
-        matrix[np.tri(len(ids), dtype=bool)] = np.frombuffer(b"".join(stripes))
-        values, vectors = np.linalg.eigh(matrix, UPLO="L")
-        leading = slice(None, -n_components - 1, -1)
-        yield score_rows(group, problem, ids, values[leading], vectors[:, leading])
-
-    products = (
-        genotypes.in_long_tasks()
-        .transform(lambda variants: variants.sortWithinPartitions("absent_from"))
-        .scan(sum_products, _PRODUCT_SCHEMA, using=["absent_from"])
-    )
-    averages = map_groups(products, ["group", "start"], average, _AVERAGE_SCHEMA)
-    problems = averages.repartition(compute_partitions(averages.sparkSession), "group", "problem")
-    return map_groups(problems, ["group", "problem"], decompose, SCORE_SCHEMA)
+    def emit(batches: Batches) -> Iterator[Columns]:
+        samples = load()
+        for problem in (solved[row["id"]] for row in rows_of(batches)):
+            group, values = groups[problem.group_no], problem.load("values")
+            offsets = np.arange(problem.n_samples + 1) * len(values)
+            eigenvalues, scores = np.tile(values, problem.n_samples), problem.load("basis").ravel()
+            yield {
+                "group": group,
+                "left_out": problem.left_out,
+                "iid": samples["iid"][samples.groups[group]],
+                "eigenvalues": pa.LargeListArray.from_arrays(offsets, eigenvalues),
+                "scores": pa.LargeListArray.from_arrays(offsets, scores),
+            }
+
+    return map_partitions(spark.range(len(solved)), emit, _SCORES)

@@ -5,84 +5,116 @@ heterozygous calls, opposite homozygous calls, and the heterozygous calls of the
 """
 
 import math
+import zlib
 from collections.abc import Iterator
+from itertools import batched, combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortloom.functions.batches import Batches, Columns, map_partitions
-from cohortloom.functions.calls import BED, binary_matrix, record_size
+from cohortloom.functions.batches import Batches, Columns, groups_of, map_partitions, rows_of
+from cohortloom.functions.calls import BED, block_variants, record_size
 from cohortloom.functions.expressions import named
 from cohortloom.operators.broadcasting import broadcast_if_small
-from cohortloom.operators.genotypes import Genotypes
+from cohortloom.operators.genotypes import Block, Genotypes
 from cohortloom.operators.graphs import connected_components, degrees, greedily_dropped
+from cohortloom.operators.samples import Samples
 from cohortloom.session import checkpoint, task_slots
 
 FIRST_DEGREE = 0.177
 SECOND_DEGREE = 0.0884
 
 _MIN_BLOCK, _MAX_BLOCK = 256, 4096
-_VARIANTS_AT_ONCE = 1024
+_VARIANTS_AT_ONCE = 512
+_RANGE_PER_SAMPLE = 24
 # For the calls 0, 1, 2 and missing: called, heterozygous, homozygous, and for which allele.
 _INDICATORS = np.array([[1, 1, 1, 0], [0, 1, 0, 0], [1, 0, 1, 0], [-1, 0, 1, 0]], np.float32)
 
 
 def related_pairs(
-    genotypes: Genotypes, min_kinship: float = SECOND_DEGREE, block_samples: int | None = None
+    genotypes: Genotypes,
+    min_kinship: float = SECOND_DEGREE,
+    block_samples: int | None = None,
+    range_variants: int | None = None,
 ) -> DataFrame:
     """Every two samples whose kinship is at least ``min_kinship``, with the counts behind it.
 
-    The sample-by-sample matrix is computed as a blocked matrix product. Each task owns one tile of
-    it, streams the slices of all variants for its two blocks of samples, and emits only the related
-    pairs. Memory per task is fixed by the block size.
+    The sample-by-sample matrix is computed as a blocked matrix product. A task takes one tile of it
+    over one range of the variants, which reach it in packed blocks. The counts of a tile's ranges
+    are then added, and only the related pairs become rows. The block size fixes a task's memory.
     """
-    n_samples = len(genotypes.axis)
+    n_samples, n_variants = len(genotypes.axis), genotypes.variants.count()
     if block_samples is None:
         per_side = math.isqrt(2 * task_slots(genotypes.variants.sparkSession))
         block_samples = min(max(math.ceil(n_samples / per_side), _MIN_BLOCK), _MAX_BLOCK)
-    width = record_size(block_samples)
-    n_blocks = max(math.ceil(record_size(n_samples) / width), 1)
-    slices = (
-        genotypes.packed(keep=())
-        .selectExpr("bed_record", f"explode(sequence(0, {n_blocks - 1})) AS high")
-        .selectExpr("*", "explode(sequence(0, high)) AS low")
-        .selectExpr(
-            "low",
-            "high",
-            f"substring(bed_record, low * {width} + 1, {width}) AS low_calls",
-            f"substring(bed_record, high * {width} + 1, {width}) AS high_calls",
-            "int(high * (high + 1L) DIV 2 + low) AS tile",
-        )
-        .repartitionById(n_blocks * (n_blocks + 1) // 2, "tile")
-    )
-    load = genotypes.axis.load
-
-    def one_tile(batches: Batches) -> Iterator[Columns]:
-        ids, products = load()["iid"], None
-        for batch in batches:
-            low, high = batch["low"][0].as_py(), batch["high"][0].as_py()
-            low_ids, high_ids = (ids[4 * width * no : 4 * width * (no + 1)] for no in (low, high))
-            if products is None:
-                products = np.zeros((len(_INDICATORS), len(low_ids), len(high_ids)), np.int32)
-            for start in range(0, batch.num_rows, _VARIANTS_AT_ONCE):
-                rows = batch.slice(start, _VARIANTS_AT_ONCE)
-                left = _indicators(rows["low_calls"], len(low_ids))
-                right = left if low == high else _indicators(rows["high_calls"], len(high_ids))
-                for total, a, b in zip(products, left, right, strict=True):
-                    total += (a.T @ b).astype(np.int32)
-        if products is not None:
-            yield from _related(products, low_ids, high_ids, min_kinship, same_block=low == high)
-
+    # A range is long enough for its calls to outweigh the counts that it sends on.
+    n_ranges = n_variants // (range_variants or _RANGE_PER_SAMPLE * block_samples) + 1
+    size = 4 * record_size(block_samples)
+    members = [slice(start, start + size) for start in range(0, n_samples, size)]
+    sides = list(combinations_with_replacement(members, 2))
+    load, n_tiles = genotypes.axis.load, max(len(sides), 1)
+
+    def cut(blocks: Iterator[Block], samples: Samples) -> Iterator[Columns]:
+        n_blocks = max(_VARIANTS_AT_ONCE // block_variants(n_samples), 1)
+        packed = ((b.values("variant_no"), BED.pack(b.calls)) for b in blocks if len(b.calls))
+        for gathered in batched(packed, n_blocks):
+            numbers, records = map(np.concatenate, zip(*gathered, strict=True))
+            for at in range(0, len(records), _VARIANTS_AT_ONCE):
+                rows = records[at : at + _VARIANTS_AT_ONCE]
+                range_no = zlib.crc32(numbers[at].tobytes()) % n_ranges
+                for tile, (low, high) in enumerate(sides):
+                    both = (low,) if low == high else (low, high)
+                    calls = np.hstack([rows[:, side.start // 4 : side.stop // 4] for side in both])
+                    task = tile * n_ranges + range_no
+                    yield {"task": task, "n_variants": len(rows), "calls": calls.tobytes()}
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for task, rows in groups_of(batches, "task"):
+            shape = [len(range(n_samples)[side]) for side in sides[task // n_ranges]]
+            counts = _tile_counts(rows_of(rows), *shape)
+            for start in range(0, shape[0], _MIN_BLOCK):
+                stripe = counts[:, start : start + _MIN_BLOCK].tobytes()
+                yield {"stripe": task // n_ranges * size + start, "counts": stripe}
+
+    def add_up(batches: Batches) -> Iterator[Columns]:
+        ids = load()["iid"]
+        for stripe, rows in groups_of(batches, "stripe"):
+            (low, high), start = sides[stripe // size], stripe % size
+            left, right = ids[low][start : start + _MIN_BLOCK], ids[high]
+            counts = sum(np.frombuffer(row["counts"], np.int32) for row in rows_of(rows))
+            skipped = start + 1 if low == high else -size
+            yield _related(counts.reshape(3, len(left), -1), left, right, min_kinship, skipped)
+
+    blocks = genotypes.scan(cut, "task int, n_variants int, calls binary", using=["variant_no"])
+    by_task = blocks.repartitionById(n_tiles * n_ranges, "task")
+    stripes = map_partitions(by_task, count, "stripe bigint, counts binary")
     schema = """iid_a bigint, iid_b bigint, both_het bigint, opposite bigint, het_sum bigint,
                 kinship double"""
-    return map_partitions(slices, one_tile, schema)
+    # With one range each stripe is complete where it is.
+    if n_ranges > 1:
+        stripes = stripes.repartition(n_tiles, "stripe").sortWithinPartitions("stripe")
+    return map_partitions(stripes, add_up, schema)
+
+
+def _tile_counts(blocks: Iterator[dict], n_low: int, n_high: int) -> np.ndarray:
+    """Three matrices of the two sides' samples: both_het, opposite and het_sum."""
+    products = np.zeros((len(_INDICATORS), n_low, n_high), np.int32)
+    for block in blocks:
+        packed = np.frombuffer(block["calls"], np.uint8).reshape(block["n_variants"], -1)
+        low, high = np.hsplit(packed, [record_size(n_low)])
+        left = _indicators(low, n_low)
+        right = _indicators(high, n_high) if high.size else left
+        for total, a, b in zip(products, left, right, strict=True):
+            total += (a.T @ b).astype(np.int32)
+    both_called, both_het, both_hom, alike_less_opposite = products
+    return np.stack(
+        [both_het, (both_hom - alike_less_opposite) // 2, both_called - both_hom + both_het]
+    )
 
 
-def _indicators(records: pa.Array, n_samples: int) -> list[np.ndarray]:
+def _indicators(packed: np.ndarray, n_samples: int) -> list[np.ndarray]:
     """Packed calls as one variant-by-sample matrix for each of the ``_INDICATORS``."""
-    packed = binary_matrix(records).astype(np.intp)
-    calls_of_byte = BED.unpack(np.arange(256)[:, None], 4)
+    packed, calls_of_byte = packed.astype(np.intp), BED.unpack(np.arange(256)[:, None], 4)
     return [
         np.take(values[calls_of_byte], packed, axis=0).reshape(len(packed), -1)[:, :n_samples]
         for values in _INDICATORS
@@ -90,25 +122,20 @@ def _indicators(records: pa.Array, n_samples: int) -> list[np.ndarray]:
 
 
 def _related(
-    products: np.ndarray, left: np.ndarray, right: np.ndarray, min_kinship: float, same_block: bool
-) -> Iterator[Columns]:
-    """The related pairs of a tile, a few rows at a time so that no second tile is held."""
-    for start in range(0, len(left), _MIN_BLOCK):
-        rows = slice(start, start + _MIN_BLOCK)
-        both_called, both_het, both_hom, alike_less_opposite = products[:, rows].astype(np.int64)
-        opposite = (both_hom - alike_less_opposite) // 2
-        het_sum = both_called - both_hom + both_het
-        kinship = (both_het - 2 * opposite) / np.where(het_sum > 0, het_sum, np.nan)
-        related = kinship >= min_kinship
-        i, j = np.nonzero(np.triu(related, start + 1) if same_block else related)
-        yield {
-            "iid_a": np.minimum(left[rows][i], right[j]),
-            "iid_b": np.maximum(left[rows][i], right[j]),
-            "both_het": both_het[i, j],
-            "opposite": opposite[i, j],
-            "het_sum": het_sum[i, j],
-            "kinship": kinship[i, j],
-        }
+    counts: np.ndarray, left: np.ndarray, right: np.ndarray, min_kinship: float, diagonal: int
+) -> Columns:
+    """The related pairs of a stripe of a tile, from the given diagonal upwards."""
+    both_het, opposite, het_sum = counts
+    kinship = (both_het - 2 * opposite) / np.where(het_sum > 0, het_sum, np.nan)
+    i, j = np.nonzero(np.triu(kinship >= min_kinship, diagonal))
+    return {
+        "iid_a": np.minimum(left[i], right[j]),
+        "iid_b": np.maximum(left[i], right[j]),
+        "both_het": both_het[i, j],
+        "opposite": opposite[i, j],
+        "het_sum": het_sum[i, j],
+        "kinship": kinship[i, j],
+    }
 
 
 def families(genotypes: Genotypes, min_kinship: float = FIRST_DEGREE) -> DataFrame:

@@ -1,18 +1,22 @@
 """Linkage, kinship, graph passes and principal components."""
 
+import re
 from itertools import combinations
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from cohortloom.operators import graphs, kinship, linkage, subspace
+from cohortloom.operators import components, graphs, kinship, linkage
 from cohortloom.operators.components import by_component, principal_components
 from cohortloom.queries import standard_study, structure
 from cohortloom.queries.common_sql import statement
 from cohortloom.queries.structure_sql import KINSHIP_PAIRS, LD_PAIRS
+from cohortloom.session import shared_folder
 from cohortloom.settings import AUTOSOMES
+from cohortloom.sources.files import mounted_path
 from tests.brute_force import filtered_calls, relationship_matrix, squared_correlation
 from tests.comparing import assert_same_table, rows, run_sql
 from tests.made_up import NO_CALL, array_of
@@ -81,12 +85,20 @@ def test_correlation_adds_up_over_more_samples_than_one_stretch(spark):
     assert rows(linkage.correlated_pairs(array_of(spark, calls.tolist()))) == [expected]
 
 
-def test_tiling_the_samples_changes_no_relative(study, awkward_folder):
-    tiled = kinship.related_pairs(study.filtered_array, block_samples=36)
+@pytest.mark.parametrize(("range_variants", "n_ranges"), [(None, 1), (100, 3)])
+def test_tiling_samples_and_variants_changes_no_relative(
+    study, awkward_folder, monkeypatch, range_variants, n_ranges
+):
+    monkeypatch.setattr(kinship, "_VARIANTS_AT_ONCE", 10)
+    monkeypatch.setattr(kinship, "_MIN_BLOCK", 25)
+    tiled = kinship.related_pairs(study.filtered_array, kinship.SECOND_DEGREE, 70, range_variants)
+    plan = tiled._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"Exchange .*task#.*, {6 * n_ranges}\)", plan)
     assert_same_table(tiled, run_sql(awkward_folder, KINSHIP_PAIRS))
 
 
-def test_components_are_found_across_partitions(spark, many_partitions, with_setting):
+def test_components_are_found_across_partitions(spark, many_partitions, with_setting, monkeypatch):
+    monkeypatch.setattr(graphs, "LINKS_PER_TASK", 40)
     with_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     nodes = Random(0).sample(range(-(2**40), 2**40), 300)
     chains = [nodes[:200], nodes[200:298], nodes[298:]]
@@ -116,7 +128,7 @@ def test_greedy_selection_across_partitions_equals_a_single_walk(
 
 def test_cohort_components_are_the_leading_eigenvectors(spark, folder):
     _, calls = filtered_calls(folder, "array")
-    assert_leading_eigenvectors(structure.genotype_pca(spark, folder).toPandas(), calls, 1e-8)
+    assert_leading_eigenvectors(structure.genotype_pca(spark, folder).toPandas(), calls, 0.005)
 
 
 def test_group_components_leave_each_chromosome_out(spark, folder):
@@ -127,18 +139,20 @@ def test_group_components_leave_each_chromosome_out(spark, folder):
     for group, ids in members[members.iid.isin(calls.columns)].groupby("superpopulation").iid:
         for chromosome in AUTOSOMES:
             solved = problems.pop((group, chromosome), result[:0])
-            assert_leading_eigenvectors(solved, calls.loc[variants.chr != chromosome, ids], 1e-7)
+            assert_leading_eigenvectors(solved, calls.loc[variants.chr != chromosome, ids], 0.005)
     assert not problems
 
 
-def test_iteration_finds_the_components_of_a_group_too_large_to_decompose(
+def test_problems_too_large_to_share_a_task_are_solved_and_leave_only_their_scores(
     spark, given_folder, monkeypatch
 ):
-    monkeypatch.setattr(subspace, "BLOCK_SAMPLES", 500)
+    monkeypatch.setattr(components, "TASK_BYTES", 1)
+    shared = Path(mounted_path(shared_folder(spark)))
     variants, calls = filtered_calls(given_folder, "array")
-    genotypes = standard_study(spark, given_folder).filtered_array
-    components = principal_components(genotypes, 20, ["none", "1"], exact_cells=0)
-    result = by_component(components, "left_out_chr").toArrow().to_pandas()
+    genotypes, before = standard_study(spark, given_folder).filtered_array, set(shared.iterdir())
+    solved = principal_components(genotypes, 20, ["none", "1"])
+    assert len(set(shared.iterdir()) - before) == 1
+    result = by_component(solved, "left_out_chr").toArrow().to_pandas()
     for chromosome in ("none", "1"):
         solved = result[result.left_out_chr == chromosome]
         assert_leading_eigenvectors(solved, calls[variants.chr != chromosome], 0.005)
@@ -149,7 +163,7 @@ def test_small_and_large_groups_are_solved_side_by_side(spark):
     groups = ["small"] * 10 + ["large", "other"] * 40
     selection = spark.createDataFrame(list(enumerate(groups)), "iid long, group string")
     genotypes = array_of(spark, calls.tolist(), selection=selection)
-    result = by_component(principal_components(genotypes, 20, exact_cells=100), "group").toPandas()
+    result = by_component(principal_components(genotypes, 20), "group").toPandas()
     for group, members in pd.DataFrame(calls.T.astype(float)).groupby(np.array(groups)):
         assert_leading_eigenvectors(result[result.group == group], members.T, 0.005)
 
@@ -157,7 +171,6 @@ def test_small_and_large_groups_are_solved_side_by_side(spark):
 def test_iteration_omits_components_that_few_or_no_variants_cannot_give(spark):
     calls = np.random.default_rng(0).integers(0, 3, (5, 90))
     genotypes = array_of(spark, calls.tolist())
-    components = principal_components(genotypes, 20, ["1", "2"], exact_cells=0)
-    result = by_component(components, "left_out_chr").toPandas()
+    result = by_component(principal_components(genotypes, 20, ["1", "2"]), "left_out_chr").toPandas()
     assert set(result.left_out_chr) == {"2"}
     assert_leading_eigenvectors(result, pd.DataFrame(calls.astype(float)), 0.005)
