@@ -16,7 +16,6 @@ from cohortloom.errors import InputError, NotPublishedError, SettingsError
 from cohortloom.plans import imports
 from cohortloom.plans.analysis import write_analysis
 from cohortloom.plans.covariates import CovariateStore, publish_covariates
-from cohortloom.plans.handoff import write_handoff
 from cohortloom.plans.study_run import RunConfig, StudyRun
 from cohortloom.queries import (
     association,
@@ -77,7 +76,7 @@ def _run(options: argparse.Namespace) -> None:
     config = _read_config(options.config)
     run = StudyRun(build_session(), config, options.resume)
     run.publish_all()
-    print(write_handoff(run.root, config.analysis, run.chromosomes))
+    print(run.write_handoff() if config.plink_files else run.root)
 
 
 def _analyse(options: argparse.Namespace) -> None:
@@ -117,7 +116,8 @@ def _follow(options: argparse.Namespace) -> None:
 
 def _import(options: argparse.Namespace) -> None:
     """Turn delivered files into input tables."""
-    _IMPORTS[options.kind](build_session(), options.source, options.output)
+    further = {"accept_loss": options.accept_loss} if options.kind == "shards" else {}
+    _IMPORTS[options.kind](build_session(), options.source, options.output, **further)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -173,6 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("kind", choices=_IMPORTS)
     load.add_argument("source", help="the ancestry file, the array's prefix or the shard manifest")
     load.add_argument("output", help=tables_help)
+    load.add_argument(
+        "--accept-loss", action="store_true", help="drop further alleles and the phase of dosages"
+    )
     query = add(_query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("tables", help=tables_help)

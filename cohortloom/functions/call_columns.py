@@ -7,7 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortloom.functions.calls import block_variants, call_matrix, count_calls, text_column
+from cohortloom.functions.calls import (
+    binary_matrix,
+    block_variants,
+    call_matrix,
+    count_packed,
+    text_column,
+)
 
 
 def map_calls(
@@ -30,11 +36,12 @@ def calls_text(column: str, n_samples: int) -> Column:
 
 
 def call_totals(column: str, n_samples: int) -> Column:
-    """A struct of ``n_missing``, the missing calls, and ``copies``, the sum of the others."""
+    """For packed records, a struct of ``n_missing`` calls and ``copies``, the sum of the others."""
 
-    def totals(calls: np.ndarray) -> pa.Array:
-        counts = count_calls(calls)
+    @F.arrow_udf("n_missing bigint, copies bigint")
+    def totals(records: pa.Array) -> pa.Array:
+        counts = count_packed(binary_matrix(records), n_samples)
         fields = {"n_missing": counts.n_missing, "copies": counts.copies}
         return pa.record_batch(fields).to_struct_array()
 
-    return map_calls(column, n_samples, totals, "n_missing bigint, copies bigint")
+    return totals(column)

@@ -89,6 +89,17 @@ def count_calls(calls: np.ndarray) -> CallCounts:
     return CallCounts(calls.shape[1] - n1 - n2 - n_missing, n1, n2, n_missing)
 
 
+def count_packed(records: np.ndarray, n_samples: int) -> CallCounts:
+    """``count_calls`` straight from the bits of packed records."""
+    in_use = np.packbits(np.tile([True, False], n_samples), bitorder="little")[: records.shape[1]]
+    low, high = records & in_use, records >> 1 & in_use
+    n0, n1, n_missing = (
+        np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+        for bits in (low & high, high & ~low, low & ~high)
+    )
+    return CallCounts(n0, n1, n_samples - n0 - n1 - n_missing, n_missing)
+
+
 def standardise(calls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Calls less their mean 2f, over their deviation sqrt(2f(1-f)), and which variants vary.
 

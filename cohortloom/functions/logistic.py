@@ -1,86 +1,152 @@
 """Unpenalised logistic regression by Newton's method, for one model or a batch of variants.
 
-A model has no unique finite maximum if its terms are dependent or its outcomes separable. Both
-show in the same way: the steps do not shrink while the information in some direction vanishes.
-Fitted probabilities near 0 or 1 are no such sign, since one absurd age produces them too. A
-maximum so flat that its standard error runs into millions is beyond double precision, and is also
-reported as none.
+A model has no unique finite maximum if its terms are dependent or its outcomes separable. Each is
+decided by a test of its own, on rows scaled to equal length, so that one absurd value cannot drown
+out the others. A maximum that exists but is too flat to be located is reported as just that.
 """
 
+from enum import IntEnum
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 from cohortloom.functions.calls import MISSING
 
-_MAX_STEPS = 200
-_MAX_CONDITION = 1e7
-_MAX_VARIANCE = 1e12
+_MAX_STEPS = 1000
+_BATCH_STEPS = 40
+_BATCH_VARIANCE = 1e12
 _CELLS_AT_ONCE = 1 << 16
-_SAMPLES_AT_ONCE = 1 << 13
+_PRODUCTS_AT_ONCE = 1 << 23
+_GREATEST_MARGIN = 700
+
+
+class Status(IntEnum):
+    FITTED = 0
+    NO_MAXIMUM = 1
+    NOT_CONVERGED = 2
+
+    @property
+    def label(self) -> str:
+        return self.name.lower()
 
 
 class Fit(NamedTuple):
-    """Coefficients, and a matrix ``root`` such that ``root @ root.T`` is their covariance."""
+    """If fitted: coefficients, and a matrix ``root`` such that ``root @ root.T`` is their covariance."""
 
-    beta: np.ndarray
-    root: np.ndarray
+    status: Status
+    beta: np.ndarray | None = None
+    root: np.ndarray | None = None
 
     @property
-    def se(self) -> np.ndarray:
-        return np.linalg.norm(self.root, axis=1)
+    def se(self) -> np.ndarray | None:
+        return None if self.root is None else np.linalg.norm(self.root, axis=1)
 
 
-def fit_model(design: np.ndarray, is_case: np.ndarray, counts: np.ndarray | int = 1) -> Fit | None:
-    """Fit one model, where each row stands for ``counts`` persons; None without a maximum."""
-    if len(design) < design.shape[1]:
-        return None
+def fit_model(design: np.ndarray, is_case: np.ndarray, counts: np.ndarray | int = 1) -> Fit:
+    """Fit one model with an intercept term, where each row stands for ``counts`` persons."""
     signed = design * np.where(is_case, 1.0, -1.0)[:, None]
+    if not _has_maximum(signed):
+        return Fit(Status.NO_MAXIMUM)
+    # A QR decomposition stays accurate for rows of very different size if the largest come first.
+    order = np.argsort(-_row_lengths(signed))
+    signed, counts = signed[order], np.broadcast_to(counts, len(order))[order]
     beta = np.zeros(design.shape[1])
     for _ in range(_MAX_STEPS):
         margin = signed @ beta
-        if (margin > 0).all():
-            return None
         misfit, weight, loss = _losses(margin)
+        misfit[margin >= _GREATEST_MARGIN] = 0
         triangle = np.linalg.qr(signed * np.sqrt(counts * weight)[:, None], mode="r")
-        lengths = np.linalg.norm(triangle, axis=0)
-        if not lengths.all() or np.linalg.cond(triangle / lengths) > _MAX_CONDITION:
-            return None
+        if np.abs(triangle.diagonal()).min() < 1e-140:
+            break
         root = np.linalg.inv(triangle)
         step = root @ (root.T @ (signed.T @ (counts * misfit)))
         shift = signed @ step
-        if (np.abs(shift) < 1e-8 * (1 + np.abs(margin))).all():
-            return Fit(beta + step, root)
+        if (np.abs(shift) < 1e-8 * (1 + np.abs(margin)) + 1e-14 * np.abs(signed * beta).sum(1)).all():
+            return Fit(Status.FITTED, beta + step, root)
         allowed = np.sum(counts * loss) * (1 + 1e-10)
         while np.sum(counts * _losses(margin + shift)[2]) > allowed:
             step, shift = step / 2, shift / 2
         beta = beta + step
-    return None
+    return Fit(Status.NOT_CONVERGED)
+
+
+def _in_typical_units(design: np.ndarray) -> np.ndarray:
+    """Each term over the median size of its values other than zero."""
+    sizes = np.sort(np.abs(design), axis=0)
+    middle = len(sizes) - 1 - np.count_nonzero(sizes, axis=0) // 2
+    typical = sizes[middle, np.arange(design.shape[1])]
+    return design / np.where(typical > 0, typical, 1)
+
+
+def _row_lengths(design: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(_in_typical_units(design), axis=1)
+
+
+def _has_maximum(signed: np.ndarray) -> bool:
+    if len(signed) <= signed.shape[1]:
+        return False
+    rows = _in_typical_units(signed) / _row_lengths(signed)[:, None]
+    axes, spread, _ = np.linalg.svd(rows, full_matrices=False)
+    return spread[-1] > 1e-11 * spread[0] and _overlap(axes / np.linalg.norm(axes, axis=1)[:, None])
+
+
+def _overlap(rows: np.ndarray) -> bool:
+    """Whether no direction has every signed row on one side, which would separate the outcomes.
+
+    That is so exactly if the negative of the rows' sum lies in their cone. The nearest point of the
+    cone is found by adding the most useful row to a least-squares fit, one at a time, and dropping
+    any row whose weight that drives down to zero.
+    """
+    target, used, weights = -rows.sum(axis=0), np.empty(0, int), np.empty(0)
+    for _ in range(_MAX_STEPS):
+        gap = target - weights @ rows[used]
+        distance, gains = np.linalg.norm(gap), rows @ gap
+        gains[used] = 0
+        if distance < 1e-6 or gains.max() < 1e-10 * distance:
+            break
+        used, weights = np.append(used, gains.argmax()), np.append(weights, 0)
+        while ((best := np.linalg.lstsq(rows[used].T, target)[0]) < 0).any():
+            reach = np.where(best < 0, weights, 1) / np.where(best < 0, weights - best, 1)
+            stays = np.arange(len(used)) != reach.argmin()
+            used, weights = used[stays], (weights + reach.min() * (best - weights))[stays]
+        weights = best
+    return bool(distance < 1e-6)
 
 
 class VariantModel:
-    """The model of a design plus one variant's calls, fitted over the samples that have a call."""
+    """The model of a design plus one variant's calls, fitted over the samples that have a call.
+
+    Variants are fitted many at a time, from the fit of the design alone. That ends for a variant
+    when it converges, or when its step is a direction that separates the outcomes. The few that do
+    neither are given to ``fit_model`` one by one.
+    """
 
     def __init__(self, design: np.ndarray, is_case: np.ndarray) -> None:
-        self._is_case = is_case
+        self._design, self._is_case = design, is_case
         self._sign = np.where(is_case, 1.0, -1.0)
-        # If the covariates alone have no maximum, no subset of the samples and no variant has one.
         self._baseline = fit_model(design, is_case)
-        if self._baseline is not None:
+        if self._baseline.status == Status.FITTED:
             # In this basis the baseline's information is the identity, whatever the terms' units.
             self._basis = design @ self._baseline.root * self._sign[:, None]
-            self._start = np.append(np.linalg.solve(self._baseline.root, self._baseline.beta), 0)
+            self._margin = design @ self._baseline.beta * self._sign
+            self._row_lengths = _row_lengths(design)
 
-    def effects(self, calls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each variant's coefficient and standard error; NaN without a unique finite maximum."""
+    def effects(self, calls: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each variant's coefficient and standard error, NaN unless fitted, and its ``Status``."""
         beta, se = np.full((2, len(calls)), np.nan)
-        if self._baseline is not None:
-            hopeful = np.flatnonzero(self._calls_overlap(calls))
+        status = np.full(len(calls), Status.NO_MAXIMUM)
+        # If the design alone has no maximum, no subset of the samples and no variant has one.
+        if self._baseline.status != Status.NO_MAXIMUM:
+            status[self._calls_overlap(calls)] = Status.NOT_CONVERGED
+        if self._baseline.status == Status.FITTED:
+            hopeful = np.flatnonzero(status == Status.NOT_CONVERGED)
             batch = max(_CELLS_AT_ONCE // calls.shape[1], 16)
-            for first in range(0, len(hopeful), batch):
-                rows = hopeful[first : first + batch]
-                beta[rows], se[rows] = self._newton(calls[rows])
-        return beta, se
+            for rows in (hopeful[at : at + batch] for at in range(0, len(hopeful), batch)):
+                beta[rows], se[rows], status[rows] = self._fit_together(calls[rows])
+        for row in np.flatnonzero(status == Status.NOT_CONVERGED):
+            beta[row], se[row], status[row] = self._fit_alone(calls[row])
+        return beta, se, status
 
     def _calls_overlap(self, calls: np.ndarray) -> np.ndarray:
         """False where the calls alone separate cases from controls."""
@@ -88,7 +154,16 @@ class VariantModel:
         top_case, top_control = ((part % MISSING).max(axis=1) for part in (cases, controls))
         return (top_case > controls.min(axis=1)) & (top_control > cases.min(axis=1))
 
-    def _newton(self, calls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _fit_alone(self, calls: np.ndarray) -> tuple[float, float, Status]:
+        """With the commonest call as zero, rounding in those many rows stays out of the effect."""
+        called = calls != MISSING
+        dose = calls[called].astype(float) - np.bincount(calls[called]).argmax()
+        fit = fit_model(np.column_stack([self._design[called], dose]), self._is_case[called])
+        if fit.status != Status.FITTED:
+            return np.nan, np.nan, fit.status
+        return fit.beta[-1], fit.se[-1], fit.status
+
+    def _fit_together(self, calls: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         called = (calls != MISSING).astype(float)
         dose = calls * called
         dose -= called * (dose.sum(axis=1) / called.sum(axis=1))[:, None]
@@ -96,11 +171,11 @@ class VariantModel:
         dose *= self._sign / scale[:, None]
 
         beta, variance = np.full((2, len(calls)), np.nan)
-        rows = np.arange(len(calls))
-        theta = np.tile(self._start, (len(calls), 1))
+        status, rows = np.full(len(calls), Status.NOT_CONVERGED), np.arange(len(calls))
+        theta = np.zeros((len(calls), self._basis.shape[1] + 1))
         step, best = np.zeros_like(theta), np.full(len(calls), np.inf)
-        for _ in range(_MAX_STEPS):
-            misfit, weight, losses = _losses(theta[:, :-1] @ self._basis.T + theta[:, -1:] * dose)
+        for _ in range(_BATCH_STEPS):
+            misfit, weight, losses = _losses(self._margin + self._shift(theta, dose))
             loss = np.einsum("vs,vs->v", losses, called)
             gradient = self._project(misfit * called, dose)
             inverse = np.linalg.inv(self._information(weight * called, dose))
@@ -112,40 +187,60 @@ class VariantModel:
             theta += np.where(improved[:, None], step, -step)
             best = np.where(improved, loss, best)
 
-            gain = np.einsum("vi,vi->v", gradient, proposal)
-            singular = improved & ~(np.abs(np.einsum("vii->v", inverse)) < _MAX_VARIANCE)
-            settled = improved & ~singular & (gain < 1e-15) & (np.abs(step).max(axis=1) < 1e-3)
+            gain, spread = np.einsum("vi,vi->v", gradient, proposal), np.einsum("vii->v", inverse)
+            flat = improved & ~(np.abs(spread) < _BATCH_VARIANCE)
+            settled = improved & ~flat & (gain < 1e-15) & (np.abs(step).max(axis=1) < 1e-3)
+            separated = improved & ~settled & (gain < 1e-6) & (spread > 1e5)
+            separated[separated] = self._separates(*(m[separated] for m in (step, dose, called)))
             beta[rows[settled]] = theta[settled, -1]
             variance[rows[settled]] = inverse[settled, -1, -1]
-            going = ~(singular | settled)
+            status[rows[settled]], status[rows[separated]] = Status.FITTED, Status.NO_MAXIMUM
+            going = ~(flat | settled | separated)
             if not going.any():
                 break
             if not going.all():
                 rows, theta, step, best = rows[going], theta[going], step[going], best[going]
                 dose, called = dose[going], called[going]
-        return beta / scale, np.sqrt(variance) / scale
+        return beta / scale, np.sqrt(variance) / scale, status
+
+    def _shift(self, theta: np.ndarray, dose: np.ndarray) -> np.ndarray:
+        return theta[:, :-1] @ self._basis.T + theta[:, -1:] * dose
+
+    def _separates(self, step: np.ndarray, dose: np.ndarray, called: np.ndarray) -> np.ndarray:
+        """Whether a step raises the odds of some true outcomes, and lowers those of none."""
+        shift = self._shift(step, dose) * called / self._row_lengths
+        return shift.min(axis=1) > -1e-8 * shift.max(axis=1)
 
     def _project(self, values: np.ndarray, dose: np.ndarray) -> np.ndarray:
         """Per variant, the sums of ``values`` times each term, the variant's own term last."""
         return np.column_stack([values @ self._basis, np.einsum("vs,vs->v", values, dose)])
 
+    def _products(self, samples: slice) -> np.ndarray:
+        first, second = np.tril_indices(self._basis.shape[1])
+        return self._basis[samples, first] * self._basis[samples, second]
+
+    @cached_property
+    def _first_products(self) -> np.ndarray:
+        """The products of every two terms, for all samples or as many as may be kept in memory."""
+        return self._products(slice(2 * _PRODUCTS_AT_ONCE // self._basis.shape[1] ** 2))
+
     def _information(self, weight: np.ndarray, dose: np.ndarray) -> np.ndarray:
-        n_terms = len(self._start)
+        size, n_terms = len(self._first_products), self._basis.shape[1] + 1
+        shared = weight[:, :size] @ self._first_products
+        for part in (slice(at, at + size) for at in range(size, len(self._basis), size)):
+            shared += weight[:, part] @ self._products(part)
         first, second = np.tril_indices(n_terms - 1)
-        shared = 0
-        for start in range(0, len(self._basis), _SAMPLES_AT_ONCE):
-            part = slice(start, start + _SAMPLES_AT_ONCE)
-            shared += weight[:, part] @ (self._basis[part, first] * self._basis[part, second])
         information = np.empty((len(weight), n_terms, n_terms))
         information[:, first, second] = information[:, second, first] = shared
         information[:, -1] = information[:, :, -1] = self._project(weight * dose, dose)
         # Just enough to make a singular matrix invertible, and so recognisable by its inverse.
-        return information + np.eye(n_terms) * (0.01 / _MAX_VARIANCE)
+        ridge = np.maximum(np.einsum("vii->vi", information), 1) * (0.01 / _BATCH_VARIANCE)
+        return information + np.eye(n_terms) * ridge[:, None]
 
 
 def _losses(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From the log odds of the true outcome: the other outcome's chance, the variance, the loss."""
-    odds_against = np.exp(-np.clip(margin, -600, 600))
+    odds_against = np.exp(-np.clip(margin, -_GREATEST_MARGIN, _GREATEST_MARGIN))
     hit = 1 / (1 + odds_against)
     misfit = odds_against * hit
-    return misfit, misfit * hit, np.log1p(odds_against)
+    return misfit, misfit * hit, np.maximum(np.log1p(odds_against), -margin)

@@ -11,6 +11,7 @@ from cohortloom.functions.batches import Columns
 from cohortloom.functions.calls import CallCounts, count_calls
 from cohortloom.functions.expressions import IS_AUTOSOME, named
 from cohortloom.functions.hardy_weinberg import ExactTest
+from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.genotypes import COUNTS_SCHEMA, Block, Genotypes, Screen
 from cohortloom.operators.samples import Samples
 from cohortloom.settings import QcThresholds
@@ -184,3 +185,11 @@ def non_autosomal_qc(genotypes: Genotypes, limits: QcThresholds) -> DataFrame:
         .selectExpr("*", f"{verdict} AS failed_on")
         .selectExpr("*", "failed_on IS NULL AS passes")
     )
+
+
+def filter_non_autosomal(genotypes: Genotypes, limits: QcThresholds) -> Genotypes:
+    """Keep the variants that pass ``non_autosomal_qc``."""
+    passing = non_autosomal_qc(genotypes, limits).where("passes").select("variant_no")
+    return genotypes.where(f"NOT {IS_AUTOSOME}").transform(
+        lambda variants: variants.join(broadcast_if_small(passing), "variant_no", "left_semi")
+    )

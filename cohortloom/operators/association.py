@@ -7,13 +7,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.batches import Batches, Columns, map_groups
 from cohortloom.functions.calls import MISSING, count_calls, count_true
 from cohortloom.functions.expressions import named
-from cohortloom.functions.logistic import VariantModel, fit_model
+from cohortloom.functions.logistic import Status, VariantModel, fit_model
 from cohortloom.functions.tails import two_sided_p, two_sided_p_column
 from cohortloom.operators.components import NOTHING_LEFT_OUT
 from cohortloom.operators.design import in_pooled_groups
@@ -69,6 +69,27 @@ def score_terms(calls: np.ndarray, known: np.ndarray, is_case: np.ndarray) -> np
     return np.stack([n, copies, score, dose_spread * (cases * (n - cases) / size) / (size - 1)])
 
 
+def trend_terms() -> list[Column]:
+    """Aggregates for ``score`` and its variance ``information``, over rows that are strata.
+
+    A stratum has ``n`` samples, with the sums ``sum_x``, ``sum_xx``, ``sum_y`` and ``sum_xy`` of an
+    exposure x and an outcome y of 0 or 1. The differences are taken in whole numbers.
+    """
+    spreads = "(n * sum_xx - sum_x * sum_x) / n * (sum_y * (n - sum_y) / n)"
+    return named(
+        score="sum((n * sum_xy - sum_x * sum_y) / n)",
+        information=f"sum({spreads} / greatest(n - 1, 1))",
+    )
+
+
+def with_trend_test(totals: DataFrame) -> DataFrame:
+    """Add ``chi2`` and ``p`` to the rows of ``trend_terms`` that hold any information."""
+    ratio = "score * score / information"
+    chi2 = F.expr(f"IF({ratio} < {_NEGLIGIBLE_CHI2}, 0, {ratio})")
+    tested = totals.where("information > 0").withColumn("chi2", chi2)
+    return tested.withColumn("p", two_sided_p_column(F.sqrt("chi2")))
+
+
 def null_models(design: DataFrame, analysis: AnalysisSettings) -> DataFrame:
     """Per group with cases and controls, the regression of the phenotype on the covariates alone.
 
@@ -88,12 +109,13 @@ def null_models(design: DataFrame, analysis: AnalysisSettings) -> DataFrame:
                 "term": ["INTERCEPT", *terms],
                 "n_persons": int(counts.sum()),
                 "n_cases": int(counts[is_case].sum()),
-                "beta": fit.beta if fit else None,
-                "se": fit.se if fit else None,
+                "beta": fit.beta,
+                "se": fit.se,
+                "status": fit.status.label,
             }
 
     schema = """superpopulation string, term string, n_persons bigint, n_cases bigint,
-                beta double, se double"""
+                beta double, se double, status string"""
     cells = design.groupBy(analysis.group_by, phenotype, *terms).count()
     return map_groups(cells, [analysis.group_by], fit_group, schema)
 
@@ -123,8 +145,9 @@ def logistic_scan(
     """Each variant's log odds ratio per allele in each group, adjusted for the covariates.
 
     A variant is tested in a group if its called samples there include a case and a control and its
-    rarer allele reaches the frequency limit. Estimates are null where the model has no unique
-    finite maximum. ``use_components`` also adjusts for the scores added by ``with_components``.
+    rarer allele reaches the frequency limit. Where estimates are null, ``status`` tells whether the
+    model has no unique finite maximum or it could not be located. ``use_components`` also adjusts
+    for the scores added by ``with_components``.
     """
 
     def models_for(samples: Samples, chromosome: str | None) -> dict[str, VariantModel]:
@@ -151,11 +174,11 @@ def logistic_scan(
                     )
                     yield block.emit(rows, superpopulation=group, **results)
 
+    genotypes = genotypes.in_enough_tasks()
     if use_components:
-        spread = genotypes.in_enough_tasks()
-        genotypes = spread.transform(lambda variants: variants.sortWithinPartitions("chr"))
+        genotypes = genotypes.transform(lambda variants: variants.sortWithinPartitions("chr"))
     schema = """superpopulation string, n_samples bigint, n_cases bigint,
-                beta double, se double, p double"""
+                beta double, se double, p double, status string"""
     return genotypes.scan(task, schema, [*_PLACE, "variant_id"])
 
 
@@ -165,9 +188,10 @@ def _test_group(
     counts = count_calls(calls)
     n_cases = count_true(calls[:, is_case] != MISSING, axis=1)
     rows = np.flatnonzero((n_cases > 0) & (n_cases < counts.n_called) & (counts.maf >= min_maf))
-    beta, se = model.effects(calls[rows])
+    beta, se, status = model.effects(calls[rows])
+    labels = pa.array([each.label for each in Status]).take(status)
     sizes = {"n_samples": counts.n_called[rows], "n_cases": n_cases[rows]}
-    return rows, {**sizes, "beta": beta, "se": se, "p": two_sided_p(beta / se)}
+    return rows, {**sizes, "beta": beta, "se": se, "p": two_sided_p(beta / se), "status": labels}
 
 
 def meta_analyse(by_group: DataFrame, analysis: AnalysisSettings) -> DataFrame:

@@ -2,11 +2,11 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from cohortloom.session import checkpoint, scratch_folder
+from cohortloom.session import checkpoint, scratch_folder, stored
 from cohortloom.sources import files
 
 BROADCAST_BYTES = 128 << 20
@@ -23,8 +23,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
     This reads the frame, so it should be a stored one.
     """
-    row_bytes = _value_bytes(F.struct("*"), frame.schema) + _ROW_OVERHEAD
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return frame.agg(_total_bytes(frame)).first()[0] <= BROADCAST_BYTES
+
+
+def stored_and_measured(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """``frame`` as a table in the shared folder, and ``fits_broadcast`` from the same pass."""
+    size = Observation()
+    table = stored(frame.observe(size, _total_bytes(frame).alias("n_bytes")), "measured")
+    return table, size.get["n_bytes"] <= BROADCAST_BYTES
 
 
 def sized_for_join(frame: DataFrame) -> DataFrame:
@@ -32,6 +38,11 @@ def sized_for_join(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
 
 
+def _total_bytes(frame: DataFrame) -> Column:
+    values = sum(_value_bytes(F.col(field.name), field.dataType) for field in frame.schema)
+    return F.coalesce(F.sum(values + _ROW_OVERHEAD), F.lit(0))
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     match kind:
         case StringType() | BinaryType():
@@ -47,7 +58,7 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
 
 
 def collect_if_small(frame: DataFrame, row_bytes: int = 64) -> pa.Table | None:
-    """All rows of ``frame``, or None if they are too large to broadcast.
+    """All rows of ``frame`` for a caller that needs them itself, or None if they are too large.
 
     ``row_bytes`` is the expected size of a row; it limits how many are fetched to find that out.
     """
@@ -57,13 +68,14 @@ def collect_if_small(frame: DataFrame, row_bytes: int = 64) -> pa.Table | None:
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """``frame`` marked for broadcast if it is small, otherwise stored for a shuffle join.
+    """``frame`` stored by the executors, and marked for broadcast if that showed it to be small.
 
     Spark cannot estimate the size of a join or an aggregate. Left alone it would shuffle the large
     side of the next join before learning that this side is tiny. A stored frame enters the join
     through a shuffle of its own, which Spark needs in order to split the other side's hot keys.
     """
-    return for_join(frame, collect_if_small(frame))
+    table, small = stored_and_measured(frame)
+    return F.broadcast(table) if small else table
 
 
 def for_join(frame: DataFrame, rows: pa.Table | None) -> DataFrame:

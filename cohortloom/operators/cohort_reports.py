@@ -100,11 +100,11 @@ def characteristics(persons: DataFrame, phenotypes: Sequence[str]) -> DataFrame:
     )
 
 
-def status_counts(members: DataFrame, phenotypes: Sequence[str]) -> DataFrame:
+def status_counts(members: DataFrame, phenotypes: Sequence[str], *by: str) -> DataFrame:
     """Cases, controls and excluded among ``members``, which has a row per person and group."""
     return (
-        by_phenotype(members, ["superpopulation"], phenotypes)
-        .groupBy("phenotype", "superpopulation")
+        by_phenotype(members, ["superpopulation", *by], phenotypes)
+        .groupBy("phenotype", "superpopulation", *by)
         .agg(
             *named(
                 n_cases="count_if(value = 1)",

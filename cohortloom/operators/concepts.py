@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cohortloom.functions.expressions import named, text_list
 from cohortloom.operators.broadcasting import broadcast_if_small
+from cohortloom.operators.salting import join_salted
 from cohortloom.session import checkpoint
 from cohortloom.settings import SEVERE
 
@@ -72,6 +73,7 @@ def close_hierarchy(hierarchy: DataFrame) -> DataFrame:
         )
         if heads.isEmpty():
             return known.selectExpr("*", "hops = 1 AS listed")
-        longer = heads.join(known.withColumnRenamed("ancestor", "via"), ["concept_domain", "via"])
+        tails = known.withColumnRenamed("ancestor", "via")
+        longer = join_salted(heads, tails, ["concept_domain", "via"])
         chains = known.unionByName(longer.selectExpr(*pair, f"hops + {reach} AS hops"))
         reach *= 2

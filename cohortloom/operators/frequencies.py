@@ -35,7 +35,9 @@ def group_frequencies(genotypes: Genotypes, min_maf: float) -> DataFrame:
     return frequencies.where(f"n_called > 0 AND maf >= {min_maf}D")
 
 
-def rare_carriers(genotypes: Genotypes, below: float) -> DataFrame:
+def rare_carriers(
+    genotypes: Genotypes, below: float, keep: Sequence[str] = ("variant_no",)
+) -> DataFrame:
     """One row per carrier of each variant whose alternate allele's frequency is under ``below``."""
 
     def task(blocks: Iterator[Block], samples: Samples) -> Iterator[Columns]:
@@ -52,7 +54,7 @@ def rare_carriers(genotypes: Genotypes, below: float) -> DataFrame:
                 alt_copies=counts.copies[rare[rows]],
             )
 
-    return genotypes.scan(task, "iid bigint, dosage int, alt_copies bigint", ["variant_no"])
+    return genotypes.scan(task, "iid bigint, dosage int, alt_copies bigint", keep)
 
 
 def variant_quantiles(

@@ -27,6 +27,7 @@ from cohortloom.functions.calls import (
     genotype_column,
 )
 from cohortloom.functions.expressions import IS_AUTOSOME, named
+from cohortloom.functions.tracks import TRACKS, track_columns
 from cohortloom.operators.samples import SampleAxis, Samples
 from cohortloom.session import compute_partitions, task_slots
 
@@ -176,10 +177,18 @@ class Genotypes:
         return self.per_variant(lambda calls: count_calls(calls)._asdict(), COUNTS_SCHEMA, keep)
 
     def packed(self, keep: Sequence[str]) -> DataFrame:
-        """``keep`` and a ``bed_record`` that holds just the selected samples."""
-        return self.per_variant(
-            lambda calls: {"bed_record": binary_column(BED.pack(calls))}, "bed_record binary", keep
-        )
+        """``keep`` and a ``bed_record``; it and any kept tracks hold just the selected samples."""
+        width, tracks = self.axis.width, {name: TRACKS[name] for name in track_columns(keep)}
+
+        def task(blocks: Iterator[Block], samples: Samples) -> Iterator[Columns]:
+            for block in blocks:
+                reduced = {
+                    name: track.column(samples.select(track.matrix(block.variants[name], width)))
+                    for name, track in tracks.items()
+                }
+                yield block.emit(bed_record=binary_column(BED.pack(block.calls)), **reduced)
+
+        return self.scan(task, "bed_record binary", keep)
 
 
 def _decoded(batches: Batches, column: str, width: int) -> Iterator[Block]:

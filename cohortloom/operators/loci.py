@@ -60,8 +60,26 @@ def clump(tests: DataFrame, genotypes: Genotypes, rule: ClumpRule = ClumpRule())
     )
 
 
-def credible_sets(clumps: DataFrame, coverage: float = 0.95, effect_sd: float = 0.2) -> DataFrame:
-    """Each clumped variant's chance of being its locus's one causal variant, and the credible set.
+def around_leads(tests: DataFrame, clumps: DataFrame, window: int = ClumpRule.window) -> DataFrame:
+    """Each locus in full: every test of its phenotype within ``window`` of ``lead_variant_no``.
+
+    Tests meet the leads of their own and the two neighbouring zones of that length.
+    """
+    zone = f"floor(pos / {window + 1})"
+    leads = clumps.where("is_lead").selectExpr(
+        "phenotype",
+        "chr",
+        "lead_variant_no",
+        "pos AS lead_pos",
+        f"explode(sequence({zone} - 1, {zone} + 1)) AS zone",
+    )
+    zoned = tests.selectExpr("*", f"{zone} AS zone")
+    nearby = zoned.join(broadcast_if_small(leads), ["phenotype", "chr", "zone"])
+    return nearby.where(f"abs(pos - lead_pos) <= {window}").drop("zone", "lead_pos")
+
+
+def credible_sets(loci: DataFrame, coverage: float = 0.95, effect_sd: float = 0.2) -> DataFrame:
+    """For ``around_leads``, each variant's chance of being its locus's one causal variant.
 
     The chance is proportional to Wakefield's approximate Bayes factor, for a log odds ratio with
     prior deviation ``effect_sd``. The credible set is the fewest variants that reach ``coverage``.
@@ -70,7 +88,7 @@ def credible_sets(clumps: DataFrame, coverage: float = 0.95, effect_sd: float =
     locus = "PARTITION BY phenotype, lead_variant_no"
     strongest_first = f"OVER ({locus} ORDER BY log_bayes_factor DESC, variant_no)"
     return (
-        clumps.where("lead_variant_no IS NOT NULL")
+        loci.where("lead_variant_no IS NOT NULL")
         .selectExpr("*", f"(chi2 * {gain} / (1 + {gain}) - log1p({gain})) / 2 AS log_bayes_factor")
         .selectExpr("*", f"exp(log_bayes_factor - max(log_bayes_factor) OVER ({locus})) AS odds")
         .selectExpr("*", f"odds / sum(odds) OVER ({locus}) AS posterior")

@@ -34,13 +34,18 @@ def number_by_bucket(
 
 
 def sort_and_number(frame: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Sort ``frame`` by the unique key ``order`` and add ``name``, which counts its rows from 0.
+    """Sort ``frame`` by the unique key ``order``, whose spread may be unknown, and number it."""
+    return number_in_order(frame.orderBy(*order), name)
 
-    For keys whose spread is unknown. The sorted rows are checkpointed, because range borders are
-    sampled and would differ between two evaluations.
+
+def number_in_order(frame: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, which counts the rows of a sorted frame from 0.
+
+    The rows are checkpointed, because range borders are sampled and would differ between two
+    evaluations.
     """
     placed = checkpoint(
-        frame.orderBy(*order).selectExpr(
+        frame.selectExpr(
             "*",
             "spark_partition_id() AS _bucket",
             f"monotonically_increasing_id() % {1 << _ROW_BITS} AS _place",

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.expressions import named
-from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.cases import daily_extremes, flag_qualifying
 from cohortloom.operators.concepts import with_lineage
 from cohortloom.operators.records import IS_COVERED, IS_SEVERE, ConceptLookup
+from cohortloom.operators.salting import Lookup
 from cohortloom.session import checkpoint, compute_partitions
 from cohortloom.sources.schemas import Domain, require_columns
 
@@ -24,19 +24,19 @@ def phenome_wide_counts(
 ) -> DataFrame:
     """Affected persons, cases and excluded persons if each concept were a phenotype.
 
-    Records are thinned, tested and folded to one row per person and concept, which bounds a person
-    by the vocabulary. Only then are they gathered by person and multiplied by the hierarchy, so the
-    multiplied rows are never shuffled.
+    The cohort's records are thinned, tested and folded to one row per person and concept, which
+    bounds a person by the vocabulary. Only then are they gathered by person and multiplied by the
+    hierarchy, so the multiplied rows are never shuffled.
     """
-    members = broadcast_if_small(cohort.select("person_id"))
-    events = checkpoint(daily_extremes(events, []).join(members, "person_id"))
-    records = daily_extremes(conditions.where("concept_id IS NOT NULL"), ["concept_id"])
+    members = Lookup(cohort.select("person_id"), "person_id")
+    events = checkpoint(members.join(daily_extremes(events, [])))
+    coded = conditions.where("concept_id IS NOT NULL").select("person_id", "concept_id", "time")
+    records = daily_extremes(members.join(coded), ["concept_id"])
     own = (
         flag_qualifying(records, events, days)
         .groupBy("person_id", "concept_id")
         .agg(*named(is_case="bool_or(qualifies)", source="'condition'"))
         .repartition(compute_partitions(cohort.sparkSession), "person_id")
-        .join(members, "person_id")
     )
     n_severe = events.agg(F.count_distinct("person_id")).scalar()
     return (
@@ -133,13 +133,13 @@ def heavy_persons(records: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def birth_dates(persons: DataFrame) -> DataFrame:
+def birth_dates(persons: DataFrame) -> Lookup:
     """The persons table as ``with_verdicts`` looks it up."""
-    births = persons.selectExpr("id AS known_id", "CAST(date_of_birth AS date) AS birth_date")
-    return broadcast_if_small(births)
+    columns = "id AS person_id", "id AS known_id", "CAST(date_of_birth AS date) AS birth_date"
+    return Lookup(persons.selectExpr(*columns), "person_id")
 
 
-def with_verdicts(table: DataFrame, domain: Domain, births: DataFrame) -> DataFrame:
+def with_verdicts(table: DataFrame, domain: Domain, births: Lookup) -> DataFrame:
     """Add ``verdict`` to a record table: the first doubt that applies, or ``ACCEPTED``."""
     require_columns(table, ["loaded_at"], domain.table)
     verdict = f"""CASE WHEN person_id IS NULL THEN 'no_person'
@@ -149,8 +149,7 @@ def with_verdicts(table: DataFrame, domain: Domain, births: DataFrame) -> DataFr
                        WHEN {domain.time} < CAST(birth_date AS timestamp_ntz) THEN 'before_birth'
                        WHEN {domain.time} > loaded_at THEN 'after_load'
                        ELSE '{ACCEPTED}' END"""
-    looked_up = table.join(births, F.expr("person_id = known_id"), "left")
-    return looked_up.selectExpr(*table.columns, f"{verdict} AS verdict")
+    return births.join(table, "left").selectExpr(*table.columns, f"{verdict} AS verdict")
 
 
 def verdict_counts(judged: DataFrame, lookup: ConceptLookup) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.expressions import named
-from cohortloom.operators.broadcasting import broadcast_if_small
+from cohortloom.operators.broadcasting import broadcast_if_small, stored_and_measured
 from cohortloom.session import compute_partitions, shuffle_partitions
 
 SLICE_ROWS = 2048
@@ -35,6 +35,34 @@ def with_group_totals(
     return salted.join(slices.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
+class Lookup:
+    """A table with one row per ``key``, for joins with rows of which one key may hold very many.
+
+    It is broadcast if it is small. Otherwise the keys that would overfill a shuffle partition are
+    counted first, and their rows, like those without a key, are dealt over all partitions.
+    """
+
+    def __init__(self, table: DataFrame, key: str) -> None:
+        self.key = key
+        self.table, self.small = stored_and_measured(table)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        key, n_slices = self.key, shuffle_partitions(rows.sparkSession)
+        if self.small:
+            return rows.join(F.broadcast(self.table), key, how)
+        # Each of these keys has more than half an even share, so they are few.
+        crowded = rows.groupBy(key).count().where(F.col("count") > rows.count() / (2 * n_slices))
+        hot = broadcast_if_small(crowded.select(key, F.lit(n_slices).alias("_n_slices")))
+        width = f"IF({key} IS NULL, {n_slices}, coalesce(_n_slices, 1))"
+        dealt = rows.join(hot, key, "left").selectExpr(
+            *rows.columns, f"int(pmod(xxhash64({', '.join(rows.columns)}), {width})) AS _slice"
+        )
+        copied = self.table.join(hot, key, "left").selectExpr(
+            *self.table.columns, f"explode(sequence(0, {width} - 1)) AS _slice"
+        )
+        return dealt.join(copied, [key, "_slice"], how).drop("_slice")
+
+
 def join_salted(
     left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = SLICE_ROWS
 ) -> DataFrame:

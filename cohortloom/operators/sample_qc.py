@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame
 
 from cohortloom.functions.batches import Columns
 from cohortloom.functions.calls import MISSING, count_calls, count_true
+from cohortloom.functions.expressions import named
 from cohortloom.operators.genotypes import Block, Genotypes
 from cohortloom.operators.samples import Samples
 from cohortloom.operators.wgs_qc import IS_TRANSITION
+from cohortloom.session import checkpoint
+from cohortloom.settings import SampleLimits
+
+PASSED = "ok"
 
 # Males show heterozygous X calls only by error: at fewer than one called variant in this many.
 _MALE_HET_ODDS = 10
@@ -77,3 +82,42 @@ def sequencing_summary(snvs: Genotypes) -> DataFrame:
     return snvs.transform(
         lambda variants: variants.selectExpr("*", f"{IS_TRANSITION} AS transition")
     ).per_sample(measure, using=["transition"], **dict.fromkeys(names, "bigint"))
+
+
+def exclusions(
+    on_array: DataFrame,
+    sequenced: DataFrame,
+    call_rates: DataFrame,
+    sexes: DataFrame,
+    agreement: DataFrame,
+    duplicates: DataFrame,
+    limits: SampleLimits,
+) -> DataFrame:
+    """The first reason to exclude each ``iid`` of either genotype set, or ``PASSED``.
+
+    The reasons are missing calls, a sex mismatch, disagreement between the two sets, and being a
+    duplicate of a lower id that has none of those faults. A missing measure excludes nobody.
+    """
+    fault = f"""CASE WHEN missing_rate > {limits.max_missing}D THEN 'missing_calls'
+                     WHEN mismatch THEN 'sex_mismatch'
+                     WHEN discordance > {limits.max_discordance}D THEN 'mixed_up' END"""
+    measured = checkpoint(
+        on_array.selectExpr("iid", "true AS in_array")
+        .join(sequenced.selectExpr("iid", "true AS in_wgs"), "iid", "full")
+        .fillna(False)
+        .join(call_rates.select("iid", "missing_rate"), "iid", "left")
+        .join(agreement.select("iid", "discordance"), "iid", "left")
+        .join(sexes.select("iid", "mismatch"), "iid", "left")
+        .selectExpr("* EXCEPT (mismatch)", f"{fault} AS fault")
+    )
+    sound = measured.where("fault IS NULL").selectExpr("iid AS iid_a")
+    originals = (
+        duplicates.join(sound, "iid_a", "left_semi")
+        .groupBy(*named(iid="iid_b"))
+        .agg(*named(original="min(iid_a)"))
+    )
+    return measured.join(originals, "iid", "left").selectExpr(
+        "* EXCEPT (fault, original)",
+        f"coalesce(fault, IF(original IS NULL, '{PASSED}', 'duplicate')) AS verdict",
+        "IF(fault IS NULL, original, NULL) AS duplicate_of",
+    )

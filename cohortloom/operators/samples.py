@@ -15,7 +15,7 @@ from cohortloom.errors import InputError
 from cohortloom.functions.expressions import stack_frames
 from cohortloom.operators.broadcasting import as_frame, collect_if_small
 from cohortloom.operators.numbering import number_by_bucket
-from cohortloom.session import fit_scans_to_genotypes, scratch_folder
+from cohortloom.session import scratch_folder
 from cohortloom.sources import files
 from cohortloom.sources.parquet import write_table
 
@@ -32,7 +32,7 @@ class Samples:
 
     def __init__(self, read: Callable[[list[str]], pa.Table]) -> None:
         self._read = read
-        self._columns: dict[str, pa.Array] = {}
+        self._attributes: dict[str, np.ndarray] = {}
         sheet = read(["group", "sample_idx"])
         order = pc.sort_indices(sheet, [("group", "ascending"), ("sample_idx", "ascending")])
         self._rows = order[: len(order) - sheet["group"].null_count]
@@ -43,16 +43,17 @@ class Samples:
 
     def __getitem__(self, name: str) -> np.ndarray:
         """One attribute of every selected sample; a null number is NaN."""
-        return self.column(name).to_numpy(zero_copy_only=False)
+        if name not in self._attributes:
+            self._attributes[name] = self.column(name).to_numpy(zero_copy_only=False)
+        return self._attributes[name]
 
     def select(self, calls: np.ndarray) -> np.ndarray:
         """These samples' columns of a matrix of whole records."""
         return np.take(calls, self.positions, axis=1)
 
     def column(self, name: str) -> pa.Array:
-        if name not in self._columns:
-            self._columns[name] = self._read([name])[name].take(self._rows).combine_chunks()
-        return self._columns[name]
+        """An attribute that is read anew and not kept, as suits a wide one."""
+        return self._read([name])[name].take(self._rows).combine_chunks()
 
     @cached_property
     def groups(self) -> dict[str, slice]:
@@ -91,7 +92,6 @@ class SampleAxis:
         self.width, self.group_sizes = shipped.n_ids, shipped.group_sizes
         if self.width and shipped.places != (self.width, 0, self.width - 1):
             raise InputError(f"sample_idx must number the {self.width} distinct samples from 0")
-        fit_scans_to_genotypes(sheet.sparkSession, self.width)
 
     def __len__(self) -> int:
         return sum(self.group_sizes.values())

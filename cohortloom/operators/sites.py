@@ -6,33 +6,53 @@ within each task before the shuffle, like any partial aggregate.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortloom.functions.batches import Batches, Columns, in_batches, map_partitions, rows_of
-from cohortloom.functions.calls import MISSING, block_variants, count_true
+from cohortloom.functions.batches import Batches, Columns, map_partitions
+from cohortloom.functions.calls import MISSING, binary_matrix, block_variants, count_true
 from cohortloom.functions.expressions import IS_AUTOSOME, named, upper_case
+from cohortloom.functions.runs import run_offsets, run_starts, to_binary
 from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.genotypes import Block, Genotypes
 from cohortloom.operators.salting import join_salted
 from cohortloom.operators.samples import Samples
 
-_TALLY_SCHEMA = "site string, n_copies bigint, n_missing bigint, best bigint, counts binary"
+_TALLY_SCHEMA = """site string, side int, n_copies bigint, n_missing bigint, best bigint,
+                   counts binary"""
 _PRESENT_CALLS = np.arange(3, dtype=np.uint8)[:, None]
 
 
-class _Tally(NamedTuple):
-    """Copies of one site. ``best`` is the (missing calls, variant_no) of the most complete one."""
+class _Tallies(NamedTuple):
+    """Copies of sites on either side, with a row of ``counts`` per site, call and sample.
 
-    n_copies: int
-    best: tuple[int, int]
+    ``best`` is the copy with the fewest missing calls, which are ``n_missing``.
+    """
+
+    site: np.ndarray
+    side: np.ndarray
+    n_copies: np.ndarray
+    n_missing: np.ndarray
+    best: np.ndarray
     counts: np.ndarray
 
+    def take(self, rows: np.ndarray | slice) -> "_Tallies":
+        return _Tallies(*(column[rows] for column in self))
+
+    def added_up(self) -> "_Tallies":
+        """One row for each run of equal site and side."""
+        opens = run_starts(self.site, self.side)
+        if opens.all():
+            return self
+        starts = np.flatnonzero(opens)
+        best = self.take(np.lexsort((self.best, self.n_missing, np.cumsum(opens)))[starts])
+        return best._replace(
+            n_copies=np.add.reduceat(self.n_copies, starts),
+            counts=np.add.reduceat(self.counts, starts, dtype=np.int32),
+        )
+
 
 def align_sites(array_variants: DataFrame, snvs: DataFrame) -> DataFrame:
     """Pair array variants with the sequenced ones at their position and relate their alleles."""
@@ -75,21 +95,18 @@ def duplicate_ids(snvs: Genotypes) -> DataFrame:
     copies = snvs.transform(
         lambda variants: variants.join(
             broadcast_if_small(repeated), "variant_id", "left_semi"
-        ).selectExpr("*", "variant_id AS site", "false AS mirrored")
+        ).selectExpr("*", "variant_id AS site", "0 AS side", "false AS mirrored")
     )
     n_samples = len(snvs.axis)
 
     def summarise(batches: Batches) -> Iterator[Columns]:
-        rows = (
-            {
-                "variant_id": site,
-                "n_copies": tally.n_copies,
-                "best_variant_no": tally.best[1],
-                "n_conflicts": int(np.count_nonzero(np.count_nonzero(tally.counts, axis=0) > 1)),
+        for tallies in _merged(batches, n_samples):
+            yield {
+                "variant_id": tallies.site,
+                "n_copies": tallies.n_copies,
+                "best_variant_no": tallies.best,
+                "n_conflicts": count_true((tallies.counts > 0).sum(axis=1) > 1, axis=1),
             }
-            for site, tally in _merged(batches, itemgetter("site"), n_samples)
-        )
-        return in_batches(rows, 10_000)
 
     return map_partitions(
         _tallies(copies).repartition("site").sortWithinPartitions("site"),
@@ -104,16 +121,15 @@ def concordance(array: Genotypes, snvs: Genotypes) -> DataFrame:
     Both sets must select the same persons. Calls are turned so that both count the same allele.
     """
 
-    def by_site(variants: DataFrame, counted: str, other: str) -> DataFrame:
+    def by_site(variants: DataFrame, side: int, counted: str, other: str) -> DataFrame:
         alleles = f"least({counted}, {other}), greatest({counted}, {other})"
-        return variants.selectExpr(
-            "*", f"concat_ws(':', chr, pos, {alleles}) AS site", f"{counted} < {other} AS mirrored"
-        )
+        site, mirrored = f"concat_ws(':', chr, pos, {alleles})", f"{counted} < {other}"
+        return variants.select("*", *named(site=site, side=str(side), mirrored=mirrored))
 
     probes = array.autosomes().where("length(allele1) = 1 AND length(allele2) = 1")
     sides = [
-        probes.transform(lambda variants: by_site(variants, "allele1", "allele2")),
-        snvs.transform(lambda variants: by_site(variants, "alt_allele", "ref_allele")),
+        probes.transform(lambda variants: by_site(variants, 0, "allele1", "allele2")),
+        snvs.transform(lambda variants: by_site(variants, 1, "alt_allele", "ref_allele")),
     ]
     on_array, sequenced = (side.variants.select("site").distinct() for side in sides)
     shared = broadcast_if_small(on_array.join(sequenced, "site", "left_semi"))
@@ -121,17 +137,16 @@ def concordance(array: Genotypes, snvs: Genotypes) -> DataFrame:
         _tallies(side.transform(lambda variants: variants.join(shared, "site", "left_semi")))
         for side in sides
     )
-    tallies = from_array.withColumn("side", F.lit(0)).union(from_wgs.withColumn("side", F.lit(1)))
-    load = array.axis.load
+    tallies, load = from_array.union(from_wgs), array.axis.load
 
     def compare(batches: Batches) -> Iterator[Columns]:
         ids = np.sort(load()["iid"])
         compared, agreed = np.zeros((2, len(ids)), np.int64)
         # Every shared site gives two tallies in turn, the array's and then the sequencing's.
-        merged = _merged(batches, itemgetter("site", "side"), len(ids))
-        for (_, first), (_, second) in zip(merged, merged, strict=True):
-            compared += first.counts.sum(axis=0) * second.counts.sum(axis=0)
-            agreed += (first.counts * second.counts).sum(axis=0)
+        for both in _merged(batches, len(ids)):
+            first, second = both.counts[0::2], both.counts[1::2]
+            compared += (first.sum(axis=1) * second.sum(axis=1)).sum(axis=0)
+            agreed += np.einsum("vcs,vcs->s", first, second, dtype=np.int64)
         yield {"iid": ids, "n_compared": compared, "n_discordant": compared - agreed}
 
     return (
@@ -150,52 +165,57 @@ def concordance(array: Genotypes, snvs: Genotypes) -> DataFrame:
 def _tallies(genotypes: Genotypes) -> DataFrame:
     """A tally per task and ``site``, samples by id; ``mirrored`` rows count the other allele."""
 
-    def singles(blocks: Iterator[Block], samples: Samples) -> Iterator[tuple[str, _Tally]]:
+    def singles(blocks: Iterator[Block], samples: Samples) -> Iterator[_Tallies]:
         by_id = np.argsort(samples["iid"])
         for block in blocks:
-            calls = np.take(block.calls, by_id, axis=1)
-            n_missing = count_true(calls == MISSING, axis=1).tolist()
-            variants = block.variants.to_pylist()
-            for variant, row, gaps in zip(variants, calls, n_missing, strict=True):
-                seen = row == (_PRESENT_CALLS[::-1] if variant["mirrored"] else _PRESENT_CALLS)
-                yield variant["site"], _Tally(1, (gaps, variant["variant_no"]), seen)
+            calls, mirrored = np.take(block.calls, by_id, axis=1), block.values("mirrored")
+            counted = np.where(mirrored[:, None, None], _PRESENT_CALLS[::-1], _PRESENT_CALLS)
+            yield _Tallies(
+                block.values("site"),
+                block.values("side"),
+                np.ones(len(calls), np.int64),
+                count_true(calls == MISSING, axis=1),
+                block.values("variant_no"),
+                calls[:, None] == counted,
+            )
 
     def task(blocks: Iterator[Block], samples: Samples) -> Iterator[Columns]:
-        rows = (
-            {
-                "site": site,
-                "n_copies": n_copies,
-                "n_missing": n_missing,
-                "best": best,
-                "counts": (np.packbits(counts) if n_copies == 1 else counts).tobytes(),
-            }
-            for site, (n_copies, (n_missing, best), counts) in _add_up(singles(blocks, samples))
-        )
-        return in_batches(rows, block_variants(len(samples)))
+        for tallies in _by_whole_sites(singles(blocks, samples)):
+            flat = tallies._replace(counts=tallies.counts.reshape(len(tallies.site), -1))
+            lone, several = flat.take(flat.n_copies == 1), flat.take(flat.n_copies > 1)
+            yield lone._asdict() | {"counts": to_binary(np.packbits(lone.counts, axis=1))}
+            yield several._asdict() | {"counts": to_binary(several.counts.astype(np.int32))}
 
     in_order = genotypes.transform(lambda variants: variants.sortWithinPartitions("site"))
-    return in_order.scan(task, _TALLY_SCHEMA, using=["site", "mirrored", "variant_no"])
-
-
-def _merged(batches: Batches, key: itemgetter, n_samples: int) -> Iterator[tuple[object, _Tally]]:
-    """Read back ``_tallies`` rows that are sorted by ``key``, and add up those that share it."""
-
-    def decoded(row: dict) -> _Tally:
-        if row["n_copies"] == 1:
-            bits = np.unpackbits(np.frombuffer(row["counts"], np.uint8), count=3 * n_samples)
-            counts = bits.view(bool)
-        else:
-            counts = np.frombuffer(row["counts"], np.int64)
-        best = row["n_missing"], row["best"]
-        return _Tally(row["n_copies"], best, counts.reshape(3, n_samples))
-
-    return _add_up((key(row), decoded(row)) for row in rows_of(batches))
-
-
-def _add_up(tallies: Iterable[tuple[object, _Tally]]) -> Iterator[tuple[object, _Tally]]:
-    for key, run in groupby(tallies, itemgetter(0)):
-        _, total = next(run)
-        for _, tally in run:
-            counts = np.add(total.counts, tally.counts, dtype=np.int64)
-            total = _Tally(total.n_copies + tally.n_copies, min(total.best, tally.best), counts)
-        yield key, total
+    return in_order.scan(task, _TALLY_SCHEMA, using=["site", "side", "mirrored", "variant_no"])
+
+
+def _merged(batches: Batches, n_samples: int) -> Iterator[_Tallies]:
+    """Read back ``_tallies`` rows that are sorted by site and side, and add up equal ones."""
+    step = block_variants(3 * n_samples)
+
+    def decoded() -> Iterator[_Tallies]:
+        for rows in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
+            columns = [rows[name].to_numpy(zero_copy_only=False) for name in _Tallies._fields[:-1]]
+            lone = rows["n_copies"].to_numpy() == 1
+            counts = np.zeros((len(rows), 3 * n_samples), np.int32)
+            if lone.any():
+                bits = binary_matrix(rows["counts"].filter(lone))
+                counts[lone] = np.unpackbits(bits, axis=1, count=3 * n_samples)
+            if not lone.all():
+                counts[~lone] = binary_matrix(rows["counts"].filter(~lone)).view(np.int32)
+            yield _Tallies(*columns, counts.reshape(len(rows), 3, n_samples))
+
+    return _by_whole_sites(decoded())
+
+
+def _by_whole_sites(blocks: Iterable[_Tallies]) -> Iterator[_Tallies]:
+    """Add up blocks that are sorted by site; the last site of each waits for the next block."""
+    waiting: list[_Tallies] = []
+    for block in blocks:
+        if len(block.site):
+            tallies = _Tallies(*map(np.concatenate, zip(*waiting, block, strict=True))).added_up()
+            if last := run_offsets(tallies.site)[-2]:
+                yield tallies.take(slice(last))
+            waiting = [tallies.take(slice(last, None))]
+    yield from waiting

@@ -1,9 +1,12 @@
 """Quality control of sequenced variants: biallelic single-base sites, named by their position."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from cohortloom.functions.expressions import IS_AUTOSOME, named
+from cohortloom.functions.expressions import IS_AUTOSOME, named, text_list
 from cohortloom.operators.genotypes import Genotypes
+from cohortloom.settings import AUTOSOMES
 
 SNV_COLUMNS = ("variant_no", "chr", "pos", "variant_id", "ref_allele", "alt_allele")
 SHEET_COLUMNS = ("fid", "iid", "sex")
@@ -12,23 +15,23 @@ _ALT = "get(alt_alleles, 0)"
 _IS_SINGLE_BASE = f"(length(ref_allele) = 1 AND length({_ALT}) = 1)"
 _CHANGE = f"translate(concat(ref_allele, {_ALT}), 'acgt', 'ACGT')"
 
-IS_SNV = f"{IS_AUTOSOME} AND size(alt_alleles) = 1 AND {_IS_SINGLE_BASE}"
+IS_SNV = f"size(alt_alleles) = 1 AND {_IS_SINGLE_BASE}"
 IS_TRANSITION = f"{_CHANGE} IN ('AG', 'GA', 'CT', 'TC')"
 IS_TRANSVERSION = f"{_CHANGE} IN ('AC', 'CA', 'AT', 'TA', 'GC', 'CG', 'GT', 'TG')"
 
 
-def biallelic_snvs(variants: DataFrame) -> DataFrame:
-    """Autosomal variants with one single-character ``alt_allele``, renamed to chr:pos:ref:alt."""
-    return variants.where(IS_SNV).selectExpr(
+def biallelic_snvs(variants: DataFrame, chromosomes: Sequence[str] = AUTOSOMES) -> DataFrame:
+    """The variants with one single-character ``alt_allele``, renamed to chr:pos:ref:alt."""
+    return variants.where(f"chr IN ({text_list(chromosomes)}) AND {IS_SNV}").selectExpr(
         "* EXCEPT (variant_id)",
         f"{_ALT} AS alt_allele",
         f"concat_ws(':', chr, pos, ref_allele, {_ALT}) AS variant_id",
     )
 
 
-def filter_wgs(genotypes: Genotypes) -> Genotypes:
+def filter_wgs(genotypes: Genotypes, chromosomes: Sequence[str] = AUTOSOMES) -> Genotypes:
     """Keep the ``biallelic_snvs``; no frequency or missingness limit applies to sequencing."""
-    return genotypes.transform(biallelic_snvs)
+    return genotypes.transform(lambda variants: biallelic_snvs(variants, chromosomes))
 
 
 def filter_report(variants: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def filter_report(variants: DataFrame) -> DataFrame:
                        WHEN {IS_TRANSVERSION} THEN 'transversion'
                        ELSE 'other_code' END"""
     return (
-        variants.selectExpr("chr", f"{outcome} AS outcome", f"{IS_SNV} AS kept", "pos")
+        variants.select("chr", *named(outcome=outcome, kept=f"{IS_AUTOSOME} AND {IS_SNV}"), "pos")
         .groupBy("chr", "outcome", "kept")
         .agg(*named(n_variants="count(*)", n_positions="count(DISTINCT pos)"))
     )

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.operators import association, genetic_models, loci
+from cohortloom.operators import association, burden, genetic_models, loci, phenome
 from cohortloom.operators.array_qc import filter_array
+from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.components import NOTHING_LEFT_OUT, principal_components
 from cohortloom.operators.design import in_pooled_groups
 from cohortloom.operators.wgs_qc import filter_wgs
-from cohortloom.session import compute_partitions, concurrently
+from cohortloom.session import checkpoint, compute_partitions, concurrently, stored
 from cohortloom.settings import AUTOSOMES
 from cohortloom.sources.parquet import write_table
 from cohortloom.study import Study
 
 _BASES_PER_FILE = 25_000_000
+_SAMPLE_BYTES = 128
 
 
 def write_analysis(study: Study, folder: str) -> None:
@@ -21,9 +23,10 @@ def write_analysis(study: Study, folder: str) -> None:
     write_design_tables(study, f"{folder}/design")
     effects = write_group_effects(study, f"{folder}/effects", use_components=True)
     write_combined_effects(study, effects, f"{folder}/combined_effects")
-    found = write_table(clumps(study), f"{folder}/clumps")
+    tests = write_table(trend_tests(study), f"{folder}/trend_tests")
+    found = write_table(loci.clump(tests, study.filtered_wgs), f"{folder}/clumps")
     if study.analysis.fine_mapping:
-        write_table(loci.credible_sets(found), f"{folder}/credible_sets")
+        write_table(loci.credible_sets(loci.around_leads(tests, found)), f"{folder}/credible_sets")
 
 
 def write_design_tables(study: Study, folder: str) -> DataFrame:
@@ -31,13 +34,23 @@ def write_design_tables(study: Study, folder: str) -> DataFrame:
     return write_table(study.design, folder, group=_folder_name(study.analysis.group_by))
 
 
+def pooled_members(study: Study) -> DataFrame:
+    """The sequenced cohort of the pooled groups as a sample selection, with the phenotypes."""
+    sequenced = study.sequenced
+    members = sequenced.with_phenotypes(in_pooled_groups(sequenced.groups, study.analysis))
+    return members.selectExpr("person_id AS iid", "superpopulation AS group", *study.rule.phenotypes)
+
+
 def trend_tests(study: Study) -> DataFrame:
     """Screen the filtered sequenced variants against every phenotype, over the pooled groups."""
-    phenotypes, sequenced = study.rule.phenotypes, study.sequenced
-    members = sequenced.with_phenotypes(in_pooled_groups(sequenced.groups, study.analysis))
-    selection = members.selectExpr("person_id AS iid", "superpopulation AS group", *phenotypes)
-    genotypes = filter_wgs(study.wgs(selection))
-    return association.trend_tests(genotypes, phenotypes, study.analysis.min_maf)
+    genotypes = filter_wgs(study.wgs(pooled_members(study)))
+    return association.trend_tests(genotypes, study.rule.phenotypes, study.analysis.min_maf)
+
+
+def burden_tests(study: Study) -> DataFrame:
+    """Test the variants that are too rare for ``trend_tests``, region by region."""
+    members, phenotypes = pooled_members(study), study.rule.phenotypes
+    return burden.burden_tests(study.filtered_wgs, members, phenotypes, study.analysis.min_maf)
 
 
 def clumps(study: Study, rule: loci.ClumpRule = loci.ClumpRule()) -> DataFrame:
@@ -48,6 +61,25 @@ def clumps(study: Study, rule: loci.ClumpRule = loci.ClumpRule()) -> DataFrame:
     return loci.clump(tests, genotypes, rule)
 
 
+def credible_sets(study: Study) -> DataFrame:
+    """Fine-map every locus over all the variants that were tested around its lead."""
+    tests, genotypes = concurrently(
+        study.spark, lambda: stored(trend_tests(study), "trend-tests"), lambda: study.filtered_wgs
+    )
+    return loci.credible_sets(loci.around_leads(tests, loci.clump(tests, genotypes)))
+
+
+def lead_conditions(study: Study) -> DataFrame:
+    """Test every lead variant against every condition concept, over the pooled groups."""
+    pooled, cohort = concurrently(
+        study.spark, lambda: filter_wgs(study.wgs(pooled_members(study))), lambda: study.filtered_wgs
+    )
+    tests = association.trend_tests(pooled, study.rule.phenotypes, study.analysis.min_maf)
+    leads = broadcast_if_small(loci.clump(tests, cohort).where("is_lead").select("variant_no"))
+    chosen = pooled.transform(lambda variants: variants.join(leads, "variant_no", "left_semi"))
+    return phenome.phenome_scan(chosen, study.conditions, study.tables["concept_hierarchy"])
+
+
 def group_components(study: Study) -> DataFrame:
     """Each ancestry group's principal components, with each chromosome left out if so configured.
 
@@ -61,14 +93,25 @@ def group_components(study: Study) -> DataFrame:
 
 
 def group_effects(study: Study, use_components: bool = False) -> DataFrame:
-    """Each filtered sequenced variant's adjusted effect on the chosen phenotype, per group."""
+    """Each filtered sequenced variant's adjusted effect on the chosen phenotype, per group.
+
+    With ``use_components``, sequenced samples that are not on the array have none and are left out.
+    ``n_without_components`` then tells how many of the group those are.
+    """
     analysis = study.analysis
-    samples, row_bytes = association.regression_samples(study.sequenced.design, analysis), 128
-    if use_components:
-        samples = association.with_components(samples, group_components(study))
-        row_bytes += 8 * len(AUTOSOMES) * analysis.n_components
-    genotypes = filter_wgs(study.wgs(samples, row_bytes))
-    return association.logistic_scan(genotypes, analysis, use_components)
+    samples = association.regression_samples(study.sequenced.design, analysis)
+    if not use_components:
+        return association.logistic_scan(filter_wgs(study.wgs(samples, _SAMPLE_BYTES)), analysis)
+
+    samples, components = concurrently(
+        study.spark, lambda: checkpoint(samples), lambda: group_components(study)
+    )
+    row_bytes = _SAMPLE_BYTES + 8 * len(AUTOSOMES) * analysis.n_components
+    genotypes = filter_wgs(study.wgs(association.with_components(samples, components), row_bytes))
+    dropped = samples.join(components, ["iid", "group"], "left_anti").groupBy("group").count()
+    dropped = broadcast_if_small(dropped.toDF("superpopulation", "n_without_components"))
+    effects = association.logistic_scan(genotypes, analysis, use_components=True)
+    return effects.join(dropped, "superpopulation", "left").fillna({"n_without_components": 0})
 
 
 def write_group_effects(study: Study, folder: str, use_components: bool = False) -> DataFrame:
@@ -98,5 +141,9 @@ def score_cohort(study: Study, folder: str) -> DataFrame:
 
 
 def _folder_name(group: str) -> str:
-    """Group names come from delivered data and may have any characters and any length."""
-    return f"left(url_encode(string({group})), 80)"
+    """Group names come from delivered data and may have any characters and any length.
+
+    One that is too long for a folder is cut, and told from others by a hash of the whole.
+    """
+    name = f"url_encode(string({group}))"
+    return f"IF(length({name}) > 80, concat(left({name}, 48), '-', md5({name})), {name})"

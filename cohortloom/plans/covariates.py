@@ -12,13 +12,11 @@ from cohortloom.sources.assembly import write_files
 from cohortloom.sources.parquet import write_table
 from cohortloom.sources.publication import Output, new_table_folder
 from cohortloom.sources.text import tsv_line
-from cohortloom.sources.versioned import VersionedTable
+from cohortloom.sources.versioned import BUCKETS, VersionedTable
 from cohortloom.study import Study
 
 log = logging.getLogger(__name__)
 
-COVARIATES_FILE = "covariates.tsv"
-
 
 def covariates_output(root: str) -> Output:
     return Output(f"{root}/covariates/covariates")
@@ -27,31 +25,54 @@ def covariates_output(root: str) -> Output:
 def publish_covariates(
     study: Study, root: str, fingerprint: str | None = None, observed_only: bool = False
 ) -> Output:
-    """Write ``covariates.tsv``, ``iids.txt`` and a typed Parquet copy to ``<root>/covariates``.
+    """Write ``covariates.tsv`` and ``iids.txt`` to ``<root>/covariates``, and a typed Parquet copy.
 
-    ``observed_only`` leaves out the columns of phenotypes without any case. The output's record
-    tells how many ancestry ids repeat, since each of them repeats a person in the table.
+    ``observed_only`` leaves out the columns of phenotypes without any case. Lines of an ancestry
+    file that have no integer id go to the table ``quarantine``. The output's record counts them and
+    the ancestry ids that repeat, each of which repeats a person, and has a digest of the id list.
     """
     output = covariates_output(root)
-    contents = {"table": new_table_folder(), "covariates": COVARIATES_FILE, "iids": "iids.txt"}
-    table, text, ids = (f"{output.folder}/{name}" for name in contents.values())
+    contents = {
+        "table": new_table_folder(),
+        "covariates": output.file("covariates.tsv"),
+        "iids": output.file("iids.txt"),
+    }
+    table, text, ids = (f"{output.root}/{name}" for name in contents.values())
     covariates = study.covariates
     if observed_only:
         covariates = drop_unobserved(checkpoint(covariates), study.rule.phenotypes)
     output.withdraw()
 
-    def write() -> int:
+    def write() -> list:
         stored = write_table(covariates, table)
         lines = stored.select("IID", tsv_line(stored).alias("line")).selectExpr(
             r"stack(2, 0, line, 1, concat(IID, '\n')) AS (file_no, data)"
         )
-        header = "\t".join(stored.columns) + "\n"
-        return write_files({text: header.encode(), ids: b""}, lines)[0]
-
-    n_rows, n_repeated = concurrently(study.spark, write, repeated_ids(study.ancestry).count)
+        headers = {text: ("\t".join(stored.columns) + "\n").encode(), ids: b""}
+        digest = stored.select("IID").distinct().selectExpr("count(*)", "bit_xor(xxhash64(IID))")
+        return concurrently(study.spark, lambda: write_files(headers, lines)[0], digest.first)
+
+    def quarantine() -> int:
+        if not (delivered := study.tables.ancestry_file):
+            return 0
+        contents["quarantine"] = new_table_folder()
+        return write_table(delivered.rejected, f"{output.root}/{contents['quarantine']}").count()
+
+    (n_rows, cohort), n_repeated, n_rejected = concurrently(
+        study.spark, write, repeated_ids(study.ancestry).count, quarantine
+    )
     log.info("wrote %d covariate rows; %d ancestry ids repeat", n_rows, n_repeated)
-    facts = {"n_rows": n_rows, "n_repeated_ancestry_ids": n_repeated}
-    output.finish(contents, fingerprint, schema=covariates.schema.toDDL(), **facts)
+    if n_rejected:
+        log.warning("%d ancestry lines have no integer id and are quarantined", n_rejected)
+    output.finish(
+        contents,
+        fingerprint,
+        schema=covariates.schema.toDDL(),
+        cohort=cohort,
+        n_rows=n_rows,
+        n_repeated_ancestry_ids=n_repeated,
+        n_rejected_ancestry_lines=n_rejected,
+    )
     return output
 
 
@@ -65,15 +86,15 @@ class CovariateStore:
     """A covariate table that is brought up to date load by load.
 
     The store keeps the thinned timeline of all records so far, so a load never needs the old record
-    tables again. It recomputes only the persons that the load mentions and writes only those who
-    changed. Merging a load twice changes no row, so after a stop the load is simply merged again.
+    tables again. It reads only the buckets of the persons that the load mentions, and writes only
+    those who changed. Merging a load twice changes no row, so after a stop it is merged again.
     Persons, ancestry and concept sets are taken to stay as they were at the first load.
     """
 
-    def __init__(self, study: Study, folder: str) -> None:
-        self.study = study
-        self.table = VersionedTable(study.spark, f"{folder}/covariates", key=["IID"])
-        self._timeline = VersionedTable(study.spark, f"{folder}/timeline")
+    def __init__(self, study: Study, folder: str, n_buckets: int = BUCKETS) -> None:
+        self.study, spark = study, study.spark
+        self.table = VersionedTable(spark, f"{folder}/covariates", ["IID"], ["IID"], n_buckets)
+        self._timeline = VersionedTable(spark, f"{folder}/timeline", (), ["person_id"], n_buckets)
 
     def merge(self, records: DataFrame) -> None:
         """Take in newly loaded records, given in the shape of ``Study.records``."""
@@ -82,9 +103,10 @@ class CovariateStore:
         in_step = self.table.last_batch == f"timeline-{seen.version}"
         seen.commit(timeline(label_records(records, self.study.lookup)))
         if in_step:
-            mentioned = eligible.join(seen.latest_keys(["person_id"]), "person_id", "left_semi")
-            current = self._covariates(mentioned, seen.touched_rows(["person_id"]))
-            rows = self._compare(current, self.table.read()).where("changed").drop("changed")
+            mentioned = eligible.join(seen.latest_keys(), "person_id", "left_semi")
+            current = self._covariates(mentioned, seen.touched_rows())
+            earlier = self.table.read(buckets=seen.touched_buckets)
+            rows = self._compare(current, earlier).where("changed").drop("changed")
         else:
             rows = self._covariates(eligible, seen.read())
         self.table.commit(rows, f"timeline-{seen.version}", replace_all=not in_step)

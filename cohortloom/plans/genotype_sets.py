@@ -8,13 +8,14 @@ The sample list is a file with one id per line, or a frame of distinct ``iid`` v
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cohortloom.errors import NotPublishedError
-from cohortloom.functions.expressions import IS_AUTOSOME, named, text_list
-from cohortloom.operators.array_qc import filter_array
+from cohortloom.functions.expressions import IS_AUTOSOME, named
+from cohortloom.functions.tracks import track_columns
+from cohortloom.operators.array_qc import filter_array, filter_non_autosomal
 from cohortloom.operators.genotypes import Genotypes
 from cohortloom.operators.samples import SampleAxis
 from cohortloom.operators.wgs_qc import SHEET_COLUMNS, SNV_COLUMNS, filter_wgs
@@ -29,13 +30,14 @@ from cohortloom.sources.text import read_sample_ids
 log = logging.getLogger(__name__)
 
 ARRAY_FOLDER = "array_genotypes"
+ARRAY_NAME = "arrays"
 WGS_FOLDER = "imputed_genotypes"
 ARRAY_COLUMNS = ("variant_no", "chr", "variant_id", "cm", "pos", "allele1", "allele2")
 WGS_SET_NAME = "concat('chr', chr, '.qced')"
 
 
-def array_output(root: str) -> Output:
-    return Output(f"{root}/{ARRAY_FOLDER}/arrays.qced")
+def array_output(root: str, name: str = ARRAY_NAME) -> Output:
+    return Output(f"{root}/{ARRAY_FOLDER}/{name}.qced")
 
 
 def wgs_output(root: str, chromosome: str) -> Output:
@@ -49,29 +51,37 @@ def publish_array(
     limits: QcThresholds = QcThresholds(),
     plink_files: bool = False,
     fingerprint: str | None = None,
+    name: str = ARRAY_NAME,
+    all_chromosomes: bool = False,
 ) -> Output:
-    """Publish the array variants that meet ``limits`` among the listed samples as ``arrays.qced``.
+    """Publish the array variants that meet ``limits`` among the listed samples as ``<name>.qced``.
 
-    Variants outside the autosomes are set aside; the output's record tells how many.
+    Variants outside the autosomes are set aside, and the output's record tells how many. With
+    ``all_chromosomes`` they are instead tested by ploidy, and published if they pass.
     """
-    spark, output = tables.spark, array_output(root)
-    axis = SampleAxis(tables["array_samples"], _ids(spark, sample_list))
-    passing = filter_array(Genotypes(tables["array_variants"], axis), limits).packed(ARRAY_COLUMNS)
-    contents = {"table": new_table_folder(), "fam": f"{output.name}.fam"}
-    table, written = f"{output.folder}/{contents['table']}", Observation()
+    spark, output, sheet = tables.spark, array_output(root, name), tables["array_samples"]
+    ids = _ids(spark, sample_list)
+    axis = SampleAxis(sheet, ids.join(sheet["iid", "sex"], "iid") if all_chromosomes else ids)
+    genotypes = Genotypes(tables["array_variants"], axis)
+    passing = filter_array(genotypes, limits).packed(ARRAY_COLUMNS)
+    if all_chromosomes:
+        passing = passing.union(filter_non_autosomal(genotypes, limits).packed(ARRAY_COLUMNS))
+    set_aside = genotypes.variants.where("false" if all_chromosomes else f"NOT {IS_AUTOSOME}")
+    contents = {"table": new_table_folder(), **output.files_by_ending("fam")}
+    table, written = f"{output.root}/{contents['table']}", Observation()
 
     output.withdraw()
     stored, _, n_set_aside = concurrently(
         spark,
         lambda: write_table(passing.observe(written, *named(n="count(*)")), table),
         lambda: bed.write_samples(axis.kept_sheet(), output.prefix),
-        tables["array_variants"].where(f"NOT {IS_AUTOSOME}").count,
+        set_aside.count,
     )
     if plink_files or files.exists(f"{output.prefix}.bed"):
         bed.write_variants(stored, output.prefix)
-        contents |= {ending: f"{output.name}.{ending}" for ending in bed.ENDINGS}
+        contents |= output.files_by_ending(*bed.ENDINGS)
     facts = {"n_variants": written.get["n"], "n_samples": len(axis), "n_set_aside": n_set_aside}
-    log.info("array: %(n_variants)d variants pass, %(n_set_aside)d are not autosomal", facts)
+    log.info("array: %(n_variants)d variants pass, %(n_set_aside)d are set aside", facts)
     output.finish(contents, fingerprint, schema=passing.schema.toDDL(), **facts)
     return output
 
@@ -82,18 +92,18 @@ def publish_wgs(
     root: str,
     chromosomes: Sequence[str] = AUTOSOMES,
     plink_files: bool = False,
-    fingerprint: str | None = None,
+    fingerprints: Mapping[str, str | None] | None = None,
 ) -> list[Output]:
     """Publish the biallelic single-base variants at the listed samples, as ``chr<chr>.qced`` sets.
 
     All ``chromosomes`` are filtered in one scan without a shuffle, so a large chromosome is shared
-    among as many tasks as it has input splits.
+    among as many tasks as it has input splits. Any phase and dosage are kept.
     """
     spark, outputs = tables.spark, {name: wgs_output(root, name) for name in chromosomes}
     prefixes = {name: output.prefix for name, output in outputs.items()}
     axis = SampleAxis(tables["wgs_samples"], _ids(spark, sample_list))
-    listed = tables["wgs_variants"].where(f"chr IN ({text_list(chromosomes)})")
-    snvs = filter_wgs(Genotypes(listed, axis)).packed(SNV_COLUMNS)
+    kept = [*SNV_COLUMNS, *track_columns(tables["wgs_variants"].columns)]
+    snvs = filter_wgs(Genotypes(tables["wgs_variants"], axis), chromosomes).packed(kept)
     table, written = new_table_folder(), Observation()
     counted = snvs.observe(
         written, *named(**{f"chr{name}": f"count_if(chr = '{name}')" for name in chromosomes})
@@ -101,10 +111,11 @@ def publish_wgs(
 
     for output in outputs.values():
         output.withdraw()
-    stored, _ = concurrently(
+    stored, _, digest = concurrently(
         spark,
-        lambda: write_table(counted, f"{root}/{WGS_FOLDER}/{table}", set=WGS_SET_NAME),
+        lambda: write_table(counted, f"{root}/{table}", set=WGS_SET_NAME),
         lambda: pgen.write_samples(axis.kept_sheet(), SHEET_COLUMNS, list(prefixes.values())),
+        axis.selected.selectExpr("bit_xor(xxhash64(iid, sample_idx))").first,
     )
     endings = ("psam",)
     if plink_files or any(files.exists(f"{prefix}.pgen") for prefix in prefixes.values()):
@@ -112,11 +123,13 @@ def publish_wgs(
         pgen.write_variants(described, len(axis), prefixes)
         endings = shards.ENDINGS
 
-    n_variants, facts = written.get, {"schema": snvs.schema.toDDL(), "n_samples": len(axis)}
+    n_variants = written.get
+    facts = {"schema": snvs.schema.toDDL(), "n_samples": len(axis), "samples": digest[0]}
     for name, output in outputs.items():
-        contents = {ending: f"{output.name}.{ending}" for ending in endings}
+        contents = output.files_by_ending(*endings)
         if n_variants[f"chr{name}"]:
             contents["table"] = f"{table}/set={output.name}"
+        fingerprint = fingerprints and fingerprints[name]
         output.finish(contents, fingerprint, n_variants=n_variants[f"chr{name}"], **facts)
     log.info("sequencing: %d variants pass in %d sets", sum(n_variants.values()), len(outputs))
     return list(outputs.values())
@@ -125,8 +138,8 @@ def publish_wgs(
 def read_sets(spark: SparkSession, outputs: Sequence[Output]) -> tuple[DataFrame, int]:
     """The variants of published sets that share their samples, and the number of those samples."""
     records = [output.record() for output in outputs]
-    if len({(record["n_samples"], record["fingerprint"]) for record in records}) > 1:
-        raise NotPublishedError(f"the sets in {outputs[0].folder} come from different runs")
+    if len({(record["n_samples"], record.get("samples")) for record in records}) > 1:
+        raise NotPublishedError(f"the sets in {outputs[0].folder} have different samples")
     paths = [path for output in outputs if (path := output.path("table"))]
     return spark.read.schema(records[0]["schema"]).parquet(*paths), records[0]["n_samples"]
 

@@ -1,27 +1,33 @@
 """The document that hands a run's published outputs to an external association workflow."""
 
 import json
-import posixpath
 from collections.abc import Sequence
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.plans.covariates import COVARIATES_FILE, covariates_output
-from cohortloom.plans.genotype_sets import array_output, wgs_output
-from cohortloom.settings import AUTOSOMES, AnalysisSettings
-from cohortloom.sources import files
+from cohortloom.errors import NotPublishedError
+from cohortloom.plans.covariates import covariates_output
+from cohortloom.plans.genotype_sets import ARRAY_NAME, array_output, wgs_output
+from cohortloom.settings import AUTOSOMES, AnalysisSettings, in_genome_order
+from cohortloom.sources import bed, files, shards
 from cohortloom.sources.publication import Output
 
 
 def write_handoff(
-    root: str, analysis: AnalysisSettings, chromosomes: Sequence[str] = AUTOSOMES
+    root: str,
+    analysis: AnalysisSettings,
+    chromosomes: Sequence[str] = AUTOSOMES,
+    array_name: str = ARRAY_NAME,
 ) -> str:
-    """Write ``<root>/handoff.json`` and return its path; every set in it must be published."""
+    """Write ``<root>/handoff.json`` and return its path.
+
+    The covariates must be published, and every genotype set as files that the workflow can read.
+    """
     # The input names of the association workflow, which takes flags and numbers as text.
     document = {
-        "gwas.covariates_file": _location(covariates_output(root), COVARIATES_FILE),
+        "gwas.covariates_file": _location(covariates_output(root).path("covariates")),
         "gwas.loco_pca": json.dumps(analysis.loco_pca),
         "gwas.gwas_software": analysis.software,
         "gwas.split_categorical_covariates": json.dumps(analysis.split_categorical),
@@ -32,9 +38,10 @@ def write_handoff(
         "gwas.phenotypes": [analysis.phenotype],
         "gwas.npcs": json.dumps(analysis.n_components),
         "gwas.maf": json.dumps(analysis.min_maf),
-        "gwas.genotypes": _describe(array_output(root), "all"),
+        "gwas.genotypes": _describe(array_output(root, array_name), "all", bed.ENDINGS),
         "gwas.imputed_genotypes": [
-            _describe(wgs_output(root, name), name) for name in sorted(chromosomes, key=int)
+            _describe(wgs_output(root, name), name, shards.ENDINGS)
+            for name in in_genome_order(chromosomes)
         ],
     }
     path = f"{root}/handoff.json"
@@ -42,20 +49,21 @@ def write_handoff(
     return path
 
 
-def _describe(output: Output, chromosome: str) -> dict[str, Any]:
+def _describe(output: Output, chromosome: str, endings: Sequence[str]) -> dict[str, Any]:
     record = output.record()
+    if missing := [f".{ending}" for ending in endings if ending not in record["contents"]]:
+        raise NotPublishedError(f"{output.prefix} lacks {', '.join(missing)}; set plink_files")
     return {
         "chr": chromosome,
-        **{role: _location(output, name) for role, name in record["contents"].items()},
-        "path": f"{posixpath.basename(output.folder)}/{output.name}",
+        **{role: _location(f"{output.root}/{record['contents'][role]}") for role in endings},
+        "path": output.file(output.name),
         "n_variants": record["n_variants"],
         "n_samples": record["n_samples"],
     }
 
 
-def _location(output: Output, name: str) -> str:
+def _location(uri: str) -> str:
     """Other tools take a plain path for a mounted file, and a URI for any other."""
-    uri = f"{output.folder}/{name}"
     return files.mounted_path(uri) or uri
 
 

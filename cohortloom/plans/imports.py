@@ -8,13 +8,16 @@ from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.cohort import ancestry_lines, repeated_ids
 from cohortloom.operators.record_reports import ACCEPTED, birth_dates, verdict_counts, with_verdicts
 from cohortloom.operators.records import stack_records
-from cohortloom.session import concurrently
+from cohortloom.session import concurrently, workspace
+from cohortloom.settings import in_genome_order
 from cohortloom.sources import bed
 from cohortloom.sources.ancestry import read_ancestry_file
+from cohortloom.sources.deliveries import read_deliveries
 from cohortloom.sources.parquet import write_table
 from cohortloom.sources.records_by_line import GenotypeTables
 from cohortloom.sources.schemas import DOMAINS
-from cohortloom.sources.shards import ShardSet, read_manifest
+from cohortloom.sources.shards import ShardSet, read_manifest, write_shards
+from cohortloom.sources.tables import Tables
 from cohortloom.study import Study
 
 
@@ -39,9 +42,24 @@ def import_array(spark: SparkSession, prefix: str, folder: str) -> GenotypeTable
     return _store(bed.read_fileset(spark, prefix), f"{folder}/array")
 
 
-def import_shards(spark: SparkSession, manifest: str, folder: str) -> GenotypeTables:
+def import_shards(
+    spark: SparkSession, manifest: str, folder: str, accept_loss: bool = False
+) -> GenotypeTables:
     """Store a manifest's shards as ``wgs_variants``, split by chromosome, and ``wgs_samples``."""
-    return _store(ShardSet(spark, read_manifest(manifest)).tables(), f"{folder}/wgs", shard="chr")
+    delivered = ShardSet(spark, read_manifest(manifest), accept_loss)
+    return _store(delivered.tables(), f"{folder}/wgs", shard="chr")
+
+
+def merge_deliveries(tables: Tables, folder: str, accept_loss: bool = False) -> str:
+    """Join the files of ``wgs_deliveries`` into a shard per chromosome; returns their manifest.
+
+    Variants keep the order of delivery, and their phase and dosage.
+    """
+    samples = tables["wgs_samples"]
+    with workspace(tables.spark, "deliveries") as store:
+        variants = store(read_deliveries(tables["wgs_deliveries"], samples.count(), accept_loss))
+        names = in_genome_order(row.chr for row in variants.select("chr").distinct().collect())
+        return write_shards(GenotypeTables(variants, samples), names, folder)
 
 
 def _store(tables: GenotypeTables, prefix: str, **folders: str) -> GenotypeTables:

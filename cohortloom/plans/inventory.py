@@ -3,20 +3,28 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortloom.functions.call_columns import call_totals
+from cohortloom.functions.call_columns import call_totals, calls_text
 from cohortloom.functions.expressions import named, stack_frames, text_list
+from cohortloom.functions.tracks import track_columns, track_text
 from cohortloom.plans.covariates import covariates_output, read_covariates
 from cohortloom.plans.genotype_sets import (
     ARRAY_FOLDER,
+    ARRAY_NAME,
     WGS_FOLDER,
     WGS_SET_NAME,
     array_output,
     read_sets,
     wgs_output,
 )
+from cohortloom.plans.study_run import StudyRun
+from cohortloom.session import concurrently
 from cohortloom.settings import AUTOSOMES, PHENOTYPES
+from cohortloom.sources import bed
 from cohortloom.sources.publication import Output
+from cohortloom.sources.records_by_line import GenotypeTables
+from cohortloom.sources.shards import ENDINGS, LINE_NO, Shard, ShardSet
 
 _MEASURES = ("n_rows", "n_samples", "n_missing", "value_sum")
 
@@ -26,12 +34,13 @@ def inventory(
     root: str,
     chromosomes: Sequence[str] = AUTOSOMES,
     phenotypes: Sequence[str] = PHENOTYPES,
+    array_name: str = ARRAY_NAME,
 ) -> DataFrame:
     """One row per published ``output``: its rows, samples, missing values and the sum of the rest.
 
     Values are the phenotype cells of the covariate table, and the calls of a genotype set.
     """
-    covariates, array = covariates_output(root), array_output(root)
+    covariates, array = covariates_output(root), array_output(root, array_name)
     shards = {name: wgs_output(root, name) for name in chromosomes}
     places = [(covariates.name, "covariates", "all"), (array.name, ARRAY_FOLDER, "all")]
     places += [(output.name, WGS_FOLDER, name) for name, output in shards.items()]
@@ -51,6 +60,31 @@ def inventory(
     )
 
 
+def published_variants(run: StudyRun) -> DataFrame:
+    """Every variant of a run's .bed and .pgen sets as read from those files, with calls as text."""
+    array = array_output(run.root, run.config.array_name)
+    outputs = {name: wgs_output(run.root, name) for name in run.chromosomes}
+    listed = [Shard(name, *map(output.path, ENDINGS)) for name, output in outputs.items()]
+    probes, sequenced = concurrently(
+        run.spark,
+        lambda: as_text(bed.read_fileset(run.spark, array.path("bed").removesuffix(".bed"))),
+        lambda: as_text(ShardSet(run.spark, listed).tables()),
+    )
+    both = stack_frames(
+        probes.withColumn("path", F.lit(array.file(array.name))),
+        sequenced.selectExpr("*", f"concat('{WGS_FOLDER}/', {WGS_SET_NAME}) AS path"),
+    )
+    described = "chr", "pos", "coalesce(variant_id, '.') AS variant_id"
+    return both.selectExpr("path", LINE_NO, *described, "calls", "phases", "dosages")
+
+
+def as_text(tables: GenotypeTables) -> DataFrame:
+    """Packed variants with their ``calls`` as text, and likewise any ``phases`` and ``dosages``."""
+    variants, n_samples = tables.variants, tables.samples.count()
+    tracks = {f"{name}s": track_text(name, n_samples) for name in track_columns(variants.columns)}
+    return variants.withColumns({"calls": calls_text("bed_record", n_samples), **tracks})
+
+
 def _covariate_measures(covariates: DataFrame, output: str, phenotypes: Sequence[str]) -> DataFrame:
     present = [name for name in phenotypes if name in covariates.columns]
     return covariates.groupBy("IID").agg(

@@ -3,10 +3,11 @@
 import hashlib
 import json
 import logging
-import math
+import posixpath
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import partial
 from itertools import batched
 from typing import Any
 
@@ -14,10 +15,20 @@ from pyspark.sql import SparkSession
 
 from cohortloom import __version__
 from cohortloom.errors import InputError, SettingsError
+from cohortloom.operators.wgs_qc import IS_SNV
 from cohortloom.plans.covariates import covariates_output, publish_covariates
-from cohortloom.plans.genotype_sets import array_output, publish_array, publish_wgs, wgs_output
+from cohortloom.plans.genotype_sets import (
+    ARRAY_FOLDER,
+    ARRAY_NAME,
+    WGS_FOLDER,
+    array_output,
+    publish_array,
+    publish_wgs,
+    wgs_output,
+)
+from cohortloom.plans.handoff import write_handoff
 from cohortloom.session import concurrently
-from cohortloom.settings import AUTOSOMES, AnalysisSettings, CaseRule, QcThresholds
+from cohortloom.settings import AUTOSOMES, AnalysisSettings, CaseRule, QcThresholds, in_genome_order
 from cohortloom.sources import bed, files
 from cohortloom.sources.publication import Output
 from cohortloom.sources.schemas import DOMAINS
@@ -27,9 +38,6 @@ from cohortloom.study import Study
 
 log = logging.getLogger(__name__)
 
-# Sequencing shards are published in waves of about this size, which bounds what a stop can cost.
-WAVE_BYTES = 1 << 40
-
 _COVARIATE_INPUTS = (
     "persons",
     "ancestry_predictions",
@@ -48,19 +56,36 @@ class RunConfig:
 
     ``inputs`` are table locations as ``Tables`` takes them. ``shard_manifest`` lists the
     chromosomes to process, by default all autosomes, and may give their files in place of the
-    sequencing tables. ``array_prefix`` names a packed file set in place of the array tables.
+    sequencing tables. ``array_prefix`` names a packed file set in place of the array tables, and
+    gives the published array its name.
+
+    ``all_chromosomes`` also publishes X, Y, mitochondrial and unplaced variants. ``accept_loss`` is
+    ``PgenFile``'s. ``shards_per_write`` bounds how many shards one failure can cost. ``snapshots``
+    may name the version of any input, for those that have no files to be recognised by.
     """
 
     inputs: Mapping[str, str]
     output_root: str
     shard_manifest: str | None = None
     array_prefix: str | None = None
-    plink_files: bool = False
+    plink_files: bool = True
     observed_only: bool = False
+    all_chromosomes: bool = False
+    accept_loss: bool = False
+    shards_per_write: int = 6
+    snapshots: Mapping[str, str] = field(default_factory=dict)
     rule: CaseRule = field(default_factory=CaseRule)
     limits: QcThresholds = field(default_factory=QcThresholds)
     analysis: AnalysisSettings = field(default_factory=AnalysisSettings)
 
+    def __post_init__(self) -> None:
+        if type(self.shards_per_write) is not int or self.shards_per_write < 1:
+            raise SettingsError(f"shards_per_write must be positive, not {self.shards_per_write!r}")
+
+    @property
+    def array_name(self) -> str:
+        return posixpath.basename(self.array_prefix or ARRAY_NAME)
+
     @classmethod
     def from_json(cls, document: Mapping[str, Any]) -> "RunConfig":
         """Build it from parsed JSON in which ``rule``, ``limits`` and ``analysis`` are objects."""
@@ -86,18 +111,20 @@ class RunConfig:
 class StudyRun:
     """One run of the workflow. Making it checks all inputs, before anything is written.
 
-    Each output records a fingerprint of the parameters and input files that it was made from. With
-    ``resume``, finished outputs whose fingerprint still holds are left untouched and listed in
-    ``reused``; everything else is made anew.
+    Each output records a fingerprint of the parameters and input files that it was made from; for a
+    genotype set, these are its own files and the ids of the cohort. With ``resume``, finished
+    outputs whose fingerprint still holds are left untouched and listed in ``reused``. Everything
+    else is made anew, and what an earlier run published beyond that is withdrawn.
     """
 
     def __init__(self, spark: SparkSession, config: RunConfig, resume: bool = False) -> None:
         self.spark, self.config, self.resume = spark, config, resume
         self.root = files.qualified(config.output_root)
         self.shards = _shards(config)
-        self.chromosomes = sorted((shard.chr for shard in self.shards), key=int)
+        self.chromosomes = in_genome_order(shard.chr for shard in self.shards)
         self.reused: set[str] = set()
-        self._delivered = ShardSet(spark, self.shards) if self.shards[0].paths else None
+        has_files = bool(self.shards[0].paths)
+        self._delivered = ShardSet(spark, self.shards, config.accept_loss) if has_files else None
 
         tables = self._with_shards(Tables(spark, config.inputs), self.chromosomes)
         if config.array_prefix:
@@ -107,52 +134,84 @@ class StudyRun:
         self.study = Study(tables, config.rule, config.limits, config.analysis)
 
     def publish_all(self) -> None:
+        self._withdraw_others()
         self.publish_covariates()
         concurrently(self.spark, lambda: self.publish_wgs(self.chromosomes), self.publish_array)
 
     def publish_covariates(self) -> None:
-        config, paths = self.config, self._paths(_COVARIATE_INPUTS + _HIERARCHY_HALVES)
-        fingerprint = _fingerprint([asdict(config.rule), config.observed_only], paths)
+        config = self.config
+        rule = asdict(config.rule) | {"as_of": config.rule.as_of.year}
+        inputs = self._versions(_COVARIATE_INPUTS + _HIERARCHY_HALVES)
+        fingerprint = _fingerprint([rule, config.observed_only], inputs)
         if not self._reuses(covariates_output(self.root), fingerprint):
             publish_covariates(self.study, self.root, fingerprint, config.observed_only)
 
     def publish_array(self) -> None:
-        config, tables = self.config, self.study.tables
-        delivered = [f"{config.array_prefix}.{ending}" for ending in bed.ENDINGS]
-        paths = delivered if config.array_prefix else self._paths(_ARRAY_INPUTS)
+        config, prefix = self.config, self.config.array_prefix
+        delivered = prefix and [_listing([f"{prefix}.{ending}" for ending in bed.ENDINGS])]
         ids, cohort = self._cohort()
-        fingerprint = _fingerprint([cohort, asdict(config.limits), config.plink_files], paths)
-        if not self._reuses(array_output(self.root), fingerprint):
-            publish_array(tables, ids, self.root, config.limits, config.plink_files, fingerprint)
+        options = {
+            "limits": config.limits,
+            "plink_files": config.plink_files,
+            "name": config.array_name,
+            "all_chromosomes": config.all_chromosomes,
+        }
+        fingerprint = _fingerprint([cohort, options], delivered or self._versions(_ARRAY_INPUTS))
+        if not self._reuses(array_output(self.root, config.array_name), fingerprint):
+            publish_array(self.study.tables, ids, self.root, fingerprint=fingerprint, **options)
 
     def publish_wgs(self, chromosomes: Sequence[str]) -> None:
+        """The writes run side by side, and each publishes its shards as soon as it is done."""
         root, plink_files = self.root, self.config.plink_files
-        paths = [path for shard in self.shards for path in shard.paths] or self._paths(_WGS_INPUTS)
         ids, cohort = self._cohort()
-        fingerprint = _fingerprint([cohort, plink_files], paths)
-        pending = [no for no in chromosomes if not self._reuses(wgs_output(root, no), fingerprint)]
-        size = sum(info.size for path in paths if path for info in files.data_files(path))
-        per_wave = math.ceil(len(self.chromosomes) / (size // WAVE_BYTES + 1))
-        for wave in batched(pending, per_wave):
-            tables = self._with_shards(self.study.tables, wave)
-            publish_wgs(tables, ids, root, wave, plink_files, fingerprint)
+        shared = [] if self._delivered else self._versions(_WGS_INPUTS)
+        prints = {
+            shard.chr: _fingerprint([cohort, plink_files], [*shared, _listing(shard.paths)])
+            for shard in self.shards
+        }
+        pending = [no for no in chromosomes if not self._reuses(wgs_output(root, no), prints[no])]
+        for name in pending:
+            wgs_output(root, name).withdraw()
+
+        def publish(names: Sequence[str]) -> None:
+            tables = self._with_shards(self.study.tables, names)
+            publish_wgs(tables, ids, root, names, plink_files, prints)
+
+        writes = batched(pending, self.config.shards_per_write)
+        concurrently(self.spark, *(partial(publish, names) for names in writes))
+
+    def write_handoff(self) -> str:
+        config = self.config
+        return write_handoff(self.root, config.analysis, self.chromosomes, config.array_name)
+
+    def _withdraw_others(self) -> None:
+        own = [array_output(self.root, self.config.array_name)]
+        own += [wgs_output(self.root, name) for name in self.chromosomes]
+        for folder in (ARRAY_FOLDER, WGS_FOLDER):
+            for output in Output.sets_in(f"{self.root}/{folder}"):
+                if output.prefix not in {each.prefix for each in own}:
+                    log.warning("%s is not part of this run and no longer published", output.prefix)
+                    output.withdraw()
 
     def _with_shards(self, tables: Tables, chromosomes: Sequence[str]) -> Tables:
-        """``tables`` with the delivered shards of ``chromosomes``, if any, as its sequencing."""
+        """``tables`` with the delivered single-base variants of ``chromosomes``, if any."""
         if self._delivered is None:
             return tables
-        variants, samples = self._delivered.tables(chromosomes)
+        variants, samples = self._delivered.tables(chromosomes, where=IS_SNV)
         return tables.replacing(wgs_variants=variants, wgs_samples=samples)
 
-    def _cohort(self) -> tuple[str, str]:
-        """The published sample list, and a token that changes when it is made from other input."""
+    def _cohort(self) -> tuple[str, Any]:
+        """The published sample list, and a digest of its ids."""
         output = covariates_output(self.root)
-        record = output.record()
-        return output.path("iids"), record["fingerprint"] or record["attempt"]
+        return output.path("iids"), output.record()["cohort"]
 
-    def _paths(self, names: Iterable[str]) -> list[str | None]:
-        tables = self.study.tables
-        return [tables.path(name) for name in names if name in tables.locations]
+    def _versions(self, names: Iterable[str]) -> list:
+        """What tells each given input from another version of it; None where nothing does."""
+        tables, versions = self.study.tables, []
+        for name in (name for name in names if name in tables.locations):
+            version = self.config.snapshots.get(name) or _listing(tables.source_files(name))
+            versions.append([tables.locations[name], version] if version else None)
+        return versions
 
     def _reuses(self, output: Output, fingerprint: str | None) -> bool:
         if not (self.resume and output.is_current(fingerprint)):
@@ -162,12 +221,14 @@ class StudyRun:
         return True
 
 
-def _fingerprint(parameters: Any, paths: Sequence[str | None]) -> str | None:
-    """A digest of parameters and file listings; None if an input has no files to go by."""
-    if None in paths:
+def _listing(paths: Sequence[str]) -> list[tuple]:
+    return [(f.path, f.size, f.mtime_ns) for path in paths for f in files.data_files(path)]
+
+
+def _fingerprint(parameters: Any, versions: list) -> str | None:
+    if None in versions:
         return None
-    listings = [[(f.path, f.size, f.mtime_ns) for f in files.data_files(path)] for path in paths]
-    described = json.dumps([__version__, parameters, listings], default=str)
+    described = json.dumps([__version__, parameters, versions], default=str)
     return hashlib.sha256(described.encode()).hexdigest()
 
 
@@ -175,6 +236,7 @@ def _shards(config: RunConfig) -> list[Shard]:
     if config.shard_manifest is None:
         return [Shard(name) for name in AUTOSOMES]
     shards = read_manifest(config.shard_manifest)
-    if others := [shard.chr for shard in shards if shard.chr not in AUTOSOMES]:
-        raise InputError(f"{config.shard_manifest} lists {others}; only autosomes are filtered")
+    others = [shard.chr for shard in shards if shard.chr not in AUTOSOMES]
+    if others and not config.all_chromosomes:
+        raise InputError(f"{config.shard_manifest} lists {others}; set all_chromosomes for these")
     return shards

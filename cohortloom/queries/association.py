@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.operators import association, loci
+from cohortloom.operators import association
 from cohortloom.plans import analysis
 from cohortloom.queries import standard_study
 from cohortloom.session import scratch_folder
@@ -13,7 +13,7 @@ _EFFECT_COLUMNS = ("variant_no", "superpopulation", "n_samples", "n_cases", "bet
 def covariate_null_model(spark: SparkSession, folder: str) -> DataFrame:
     """The chosen phenotype regressed on age and sex alone, in each ancestry group."""
     study = standard_study(spark, folder)
-    return association.null_models(study.design, study.analysis)
+    return association.null_models(study.design, study.analysis).drop("status")
 
 
 def trend_association(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +35,17 @@ def association_clumps(spark: SparkSession, folder: str) -> DataFrame:
 
 def fine_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """For each locus, the variants that together hold the causal one with 95% probability."""
-    return loci.credible_sets(analysis.clumps(standard_study(spark, folder)))
+    return analysis.credible_sets(standard_study(spark, folder))
+
+
+def rare_variant_burden(spark: SparkSession, folder: str) -> DataFrame:
+    """The rare sequenced variants of each 50,000 bases, tested together against every phenotype."""
+    return analysis.burden_tests(standard_study(spark, folder))
+
+
+def lead_phenome_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each lead variant against every condition, to see which other illnesses go with its locus."""
+    return analysis.lead_conditions(standard_study(spark, folder))
 
 
 def logistic_association(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +57,8 @@ def logistic_association(spark: SparkSession, folder: str) -> DataFrame:
 def pc_adjusted_association(spark: SparkSession, folder: str) -> DataFrame:
     """Write the effects adjusted also for the principal components of the other chromosomes."""
     study, target = standard_study(spark, folder), scratch_folder(spark, "adjusted-effects")
-    return analysis.write_group_effects(study, target, use_components=True).select(*_EFFECT_COLUMNS)
+    effects = analysis.write_group_effects(study, target, use_components=True)
+    return effects.select(*_EFFECT_COLUMNS, "status", "n_without_components")
 
 
 def meta_analysis(spark: SparkSession, folder: str) -> DataFrame:

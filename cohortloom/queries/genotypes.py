@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortloom.operators import array_qc, frequencies, sample_qc, sites
 from cohortloom.operators.samples import renumbered_sheets
 from cohortloom.operators.wgs_qc import biallelic_snvs, filter_report, filter_wgs
+from cohortloom.plans import screening
 from cohortloom.queries import standard_study
-from cohortloom.session import concurrently
+from cohortloom.session import concurrently, scratch_folder
 
 
 def kept_sample_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +109,10 @@ def array_wgs_site_alignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def array_wgs_concordance(spark: SparkSession, folder: str) -> DataFrame:
     """How often each person's array and sequencing calls disagree, which reveals mix-ups."""
+    return screening.concordance(standard_study(spark, folder))
+
+
+def sample_exclusions(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the cohort's failed, mixed-up and duplicate samples, and write the list of the rest."""
     study = standard_study(spark, folder)
-    on_array, sequenced = (study.tables[f"{n}_samples"].select("iid") for n in ("array", "wgs"))
-    array, wgs = concurrently(spark, lambda: study.array(sequenced), lambda: study.wgs(on_array))
-    return sites.concordance(array, filter_wgs(wgs))
+    return screening.screen_samples(study, scratch_folder(spark, "screened-samples"))

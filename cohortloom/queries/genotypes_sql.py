@@ -1,6 +1,7 @@
 """What the queries in ``genotypes`` return, in DuckDB's SQL."""
 
 from cohortloom.queries.common_sql import AUTOSOME, CALL_COUNTS, exact_test, statement
+from cohortloom.queries.structure_sql import KINSHIP_PAIRS
 
 KEPT_SAMPLE_SHEETS = statement("""
     SELECT dataset, iid, iid AS fid, sample_idx AS old_idx,
@@ -194,6 +195,27 @@ ARRAY_WGS_CONCORDANCE = statement(
         LEFT JOIN all_snv_calls w ON w.variant_no = wgs_no AND w.iid = a.iid""",
 )
 
+SAMPLE_EXCLUSIONS = statement(
+    """
+    SELECT * EXCLUDE (fault, original),
+           coalesce(fault, if(original IS NULL, 'ok', 'duplicate')) AS verdict,
+           if(fault IS NULL, original, NULL) AS duplicate_of
+    FROM screened LEFT JOIN originals USING (iid)""",
+    screened=f"""
+        SELECT iid, iid IN (SELECT iid FROM array_samples) AS in_array,
+               iid IN (SELECT iid FROM wgs_samples) AS in_wgs, missing_rate, discordance,
+               CASE WHEN missing_rate > 0.1 THEN 'missing_calls' WHEN mismatch THEN 'sex_mismatch'
+                    WHEN discordance > 0.1 THEN 'mixed_up' END AS fault
+        FROM (SELECT iid FROM array_samples UNION SELECT iid FROM wgs_samples)
+        LEFT JOIN ({ARRAY_SAMPLE_STATS}) USING (iid) LEFT JOIN ({GENETIC_SEX_CHECK}) USING (iid)
+        LEFT JOIN ({ARRAY_WGS_CONCORDANCE}) USING (iid)
+        WHERE iid IN (FROM cohort)""",
+    originals=f"""
+        SELECT iid_b AS iid, min(iid_a) AS original FROM ({KINSHIP_PAIRS})
+        WHERE kinship >= 0.354 AND iid_a IN (SELECT iid FROM screened WHERE fault IS NULL)
+        GROUP BY iid_b""",
+)
+
 # The exact values whose percentiles ``approx_variant_quantiles`` estimates.
 VARIANT_METRICS = statement(f"""
     SELECT dataset, avg((x IS NULL)::int) AS missing_rate,

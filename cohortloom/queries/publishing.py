@@ -1,20 +1,25 @@
 """The filtered genotype sets, their file formats and the whole workflow."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.functions.call_columns import calls_text
 from cohortloom.operators.wgs_qc import SNV_COLUMNS
 from cohortloom.plans.genotype_sets import ARRAY_COLUMNS, publish_array, publish_wgs, read_sets
-from cohortloom.plans.handoff import read_handoff, write_handoff
-from cohortloom.plans.inventory import inventory
+from cohortloom.plans.handoff import read_handoff
+from cohortloom.plans.imports import merge_deliveries
+from cohortloom.plans.inventory import as_text, inventory
 from cohortloom.plans.study_run import RunConfig, StudyRun
 from cohortloom.queries import standard_study
-from cohortloom.session import concurrently, scratch_folder
+from cohortloom.session import scratch_folder
 from cohortloom.settings import AUTOSOMES
 from cohortloom.sources import bed, pgen, shards
 from cohortloom.sources.records_by_line import GenotypeTables
 from cohortloom.study import Study
 
+_SHARD_COLUMNS = ("chr", "pos", "variant_id", "ref_allele", f"{pgen.ALT_FIELD} AS alt", "calls")
+
 
 def array_qc(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the array at the cohort's samples, without the variants that fail a threshold."""
@@ -46,10 +51,14 @@ def pgen_shard_conversion(spark: SparkSession, folder: str) -> DataFrame:
     tables = standard_study(spark, folder).tables
     sequenced = GenotypeTables(tables["wgs_variants"], tables["wgs_samples"])
     manifest = shards.write_shards(sequenced, AUTOSOMES, scratch_folder(spark, "shards"))
-    variants, samples = shards.ShardSet(spark, shards.read_manifest(manifest)).tables()
-    return variants.withColumn("calls", calls_text("bed_record", samples.count())).selectExpr(
-        "chr", "pos", "variant_id", "ref_allele", f"{pgen.ALT_FIELD} AS alt", "calls"
-    )
+    return _read_back(spark, manifest).selectExpr(*_SHARD_COLUMNS)
+
+
+def delivered_shard_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Join the delivered .pgen files into a shard per chromosome, with phase and dosage."""
+    tables, target = standard_study(spark, folder).tables, scratch_folder(spark, "merged-shards")
+    variants = _read_back(spark, merge_deliveries(tables, target))
+    return variants.selectExpr(shards.LINE_NO, *_SHARD_COLUMNS, "phases", "dosages")
 
 
 def publish_study_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,24 +69,26 @@ def publish_study_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def handoff_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish both genotype sets and the JSON document that hands them to an association tool."""
-    study, root = standard_study(spark, folder), scratch_folder(spark, "handoff")
-    concurrently(
-        spark,
-        lambda: publish_array(study.tables, study.on_array.cohort_ids, root),
-        lambda: publish_wgs(study.tables, study.sequenced.cohort_ids, root),
-    )
-    return read_handoff(spark, write_handoff(root, study.analysis))
+    """Publish a run as files that association tools read, and the JSON document that lists them."""
+    config = standard_run(standard_study(spark, folder), scratch_folder(spark, "handoff"))
+    run = StudyRun(spark, replace(config, plink_files=True))
+    run.publish_all()
+    return read_handoff(spark, run.write_handoff())
 
 
 def standard_run(study: Study, workspace: str) -> RunConfig:
-    """A run of ``study`` into ``<workspace>/outputs``, with a manifest of all autosomes."""
+    """A run of ``study`` into ``<workspace>/outputs`` as tables, with a manifest of all autosomes."""
     manifest = f"{workspace}/shards.csv"
     shards.write_manifest(manifest, [shards.Shard(name) for name in AUTOSOMES])
     return RunConfig(
         study.tables.locations,
         output_root=f"{workspace}/outputs",
         shard_manifest=manifest,
+        plink_files=False,
         rule=study.rule,
         limits=study.limits,
     )
+
+
+def _read_back(spark: SparkSession, manifest: str) -> DataFrame:
+    return as_text(shards.ShardSet(spark, shards.read_manifest(manifest)).tables())

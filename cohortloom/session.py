@@ -14,7 +14,13 @@ from cohortloom.sources.parquet import write_table
 
 Store = Callable[[DataFrame], DataFrame]
 
-_CALLS_PER_READER_BATCH = 16 << 20
+# Variant rows compress so well that even a small file is worth splitting, and are so wide that the
+# usual 4,096 of them to a reader batch might not fit in a task's memory.
+GENOTYPE_SCAN_SETTINGS = {
+    "spark.sql.files.openCostInBytes": 512 << 10,
+    "spark.sql.parquet.columnarReaderBatchSize": 32,
+}
+
 _MAX_CONCURRENT_ACTIONS = 16
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,10 +33,6 @@ _PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams keep their state for good, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -46,35 +48,44 @@ def build_session(
     return spark
 
 
-def fit_scans_to_genotypes(spark: SparkSession, n_samples: int) -> None:
-    """Adapt two scan settings to variant rows, unless the user has chosen values for them.
+def scan_with(
+    spark: SparkSession, settings: Mapping[str, str | int], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The table that ``read`` opens, with file options that hold for its scans alone.
 
-    Genotypes compress so well that even a small file is worth splitting. And with very many samples
-    the usual 4,096 rows to a reader batch would not fit in a task's memory.
+    Spark takes such options from the session that opened a table, so a copy of the session opens
+    it. Options that the user has chosen are left as they are.
     """
-    settings = {"spark.sql.files.openCostInBytes": 512 << 10}
-    if (batch_rows := _CALLS_PER_READER_BATCH // max(n_samples, 1)) < 4096:
-        settings["spark.sql.parquet.columnarReaderBatchSize"] = max(batch_rows, 8)
-    _set_unless_chosen(spark, settings)
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    _set_unless_chosen(own, settings)
+    table = read(own)
+    return spark.createDataFrame([], table.schema).where("false").union(table)
+
+
+def unchosen(spark: SparkSession, settings: Mapping[str, str | int]) -> dict[str, str | int]:
+    """Those of ``settings`` for which the user has not chosen a value."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply SQL options for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in unchosen(spark, settings).items():
+        spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,8 +1,10 @@
 """The parameters of a study, checked when they are made."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date
+from math import inf
 
 from cohortloom.errors import SettingsError
 
@@ -53,6 +55,20 @@ class QcThresholds:
         _check_range("min_hwe_p", self.min_hwe_p, 1)
 
 
+@dataclass(frozen=True)
+class SampleLimits:
+    """A sample fails above either share, and duplicates another from this kinship on."""
+
+    max_missing: float = 0.1
+    max_discordance: float = 0.1
+    duplicate_kinship: float = 0.354
+
+    def __post_init__(self) -> None:
+        _check_range("max_missing", self.max_missing, 1)
+        _check_range("max_discordance", self.max_discordance, 1)
+        _check_range("duplicate_kinship", self.duplicate_kinship, 0.5)
+
+
 @dataclass(frozen=True)
 class AnalysisSettings:
     """How the association analysis uses the covariate table.
@@ -80,6 +96,11 @@ class AnalysisSettings:
             raise SettingsError(f"n_components must be at least 1, not {self.n_components!r}")
 
 
+def in_genome_order(chromosomes: Iterable[str]) -> list[str]:
+    """Numbered chromosomes by number, then the others by name."""
+    return sorted(chromosomes, key=lambda name: (int(name) if name.isdecimal() else inf, name))
+
+
 def _check_range(name: str, value: float, most: float) -> None:
     if type(value) not in (int, float) or not 0 <= value <= most:
         raise SettingsError(f"{name} must be a number from 0 to {most}, not {value!r}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.sources.schemas import require_columns
-from cohortloom.sources.text import read_tsv
+from cohortloom.sources.tsv import read_tsv
 
 
 class AncestryFile(NamedTuple):

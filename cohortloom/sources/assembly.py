@@ -1,10 +1,11 @@
 """Writing single files, for the tools that cannot read a folder of parts."""
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial, reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +15,26 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from cohortloom.functions.batches import Batches, Columns, map_partitions, rows_of
 from cohortloom.sources import files
 
-PARALLEL_JOIN_BYTES = 64 << 20
-
 _PART_SCHEMA = "target bigint, partition int, name string, n_rows bigint, n_bytes bigint"
 
 
+class _Copy(NamedTuple):
+    """A task's share of a file: a header and parts, for an offset or else for the whole file."""
+
+    draft: str
+    offset: int | None
+    header: bytes
+    parts: list[str]
+
+
 def write_files(headers: Mapping[str, bytes], *sections: DataFrame) -> list[int]:
     """Write each path of ``headers`` as one file, and return how many rows went into each.
 
     A section has rows of ``file_no`` (an index into ``headers``) and ``data``. A file is its header
     and then its data from each section in turn, in the section's row order. Tasks write their rows
     to parts named by attempt, so a lost or repeated task does no harm, and the parts that Spark
-    accepted are joined. The files must lie on one file system; each appears whole or not at all.
+    accepted are joined, by tasks again. The files must lie on one file system, and each appears
+    whole or not at all.
     """
     paths = [files.qualified(path) for path in headers]
     tagged = (
@@ -38,12 +47,17 @@ def write_files(headers: Mapping[str, bytes], *sections: DataFrame) -> list[int]
         written = map_partitions(rows, partial(_write_parts, staging), _PART_SCHEMA)
         for part in sorted(written.collect()):
             by_file[part.target // len(sections)].append(part)
-        for path, header, parts in zip(paths, headers.values(), by_file, strict=True):
-            _join(rows.sparkSession, path, header, parts)
+        drafts = [f"{staging}/whole-{no}" for no in range(len(paths))]
+        plans = zip(drafts, headers.values(), by_file, strict=True)
+        _run_copies(rows.sparkSession, [copy for plan in plans for copy in _plan_copies(*plan)])
+        for draft, path in zip(drafts, paths, strict=True):
+            files.promote(draft, path)
     return [sum(part.n_rows for part in parts) for parts in by_file]
 
 
 def _write_parts(staging: str, batches: Batches) -> Iterator[Columns]:
+    if files.mounted_path(staging) and not files.exists(staging):
+        raise FileNotFoundError(f"{staging} is not on a file system that all executors share")
     context, parts, streams = TaskContext.get(), {}, {}
     with ExitStack() as stack:
         for batch in batches:
@@ -68,33 +82,40 @@ def _concatenated(data: pa.Array) -> pa.Buffer:
     return content[int(start) : int(stop)]
 
 
-def _join(spark: SparkSession, path: str, header: bytes, parts: list[Row]) -> None:
-    """On a mounted file system, tasks copy the parts of a large file to their offsets in parallel.
+def _plan_copies(draft: str, header: bytes, parts: list[Row]) -> list[_Copy]:
+    """On a mounted file system each part is copied to its offset by a task of its own.
 
-    Remote stores cannot be written at an offset, so there the parts are streamed one after another.
+    Remote stores cannot be written at an offset, so there one task streams all parts of a file.
     """
-    *offsets, size = accumulate((part.n_bytes for part in parts), initial=len(header))
-    if size <= PARALLEL_JOIN_BYTES or not files.mounted_path(path):
-        with files.publishing(path) as stream:
-            stream.write(header)
-            for part in parts:
-                files.append_file(part.name, stream)
-        return
-
-    draft = files.draft_path(path)
+    if not files.mounted_path(draft):
+        return [_Copy(draft, None, header, [part.name for part in parts])]
     with files.open_output(draft) as stream:
         stream.write(header)
+    offsets = accumulate((part.n_bytes for part in parts), initial=len(header))
+    return [_Copy(draft, next(offsets), b"", [part.name]) for part in parts]
+
 
-    def copy_parts(batches: Batches) -> Iterator[Columns]:
-        with open(files.mounted_path(draft), "r+b") as target:
-            for row in rows_of(batches):
-                target.seek(row["offset"])
-                files.append_file(row["name"], target)
-            target.flush()
-            os.fsync(target.fileno())
+def _run_copies(spark: SparkSession, copies: Sequence[_Copy]) -> None:
+    def run(batches: Batches) -> Iterator[Columns]:
+        for row in rows_of(batches):
+            _copy(_Copy(**row))
         yield {"done": True}
 
-    places = [(part.name, offset) for part, offset in zip(parts, offsets, strict=True)]
-    copies = spark.createDataFrame(places, "name string, offset bigint")
-    map_partitions(copies, copy_parts, "done boolean").collect()
-    files.promote(draft, path)
+    if copies:
+        rows = pa.Table.from_pylist([copy._asdict() for copy in copies])
+        schema = "draft string, offset bigint, header binary, parts array<string>"
+        map_partitions(spark.createDataFrame(rows, schema), run, "done boolean").collect()
+
+
+def _copy(copy: _Copy) -> None:
+    if copy.offset is None:
+        with files.publishing(copy.draft) as stream:
+            stream.write(copy.header)
+            for part in copy.parts:
+                files.append_file(part, stream)
+        return
+    with open(files.mounted_path(copy.draft), "r+b") as target:
+        target.seek(copy.offset)
+        files.append_file(*copy.parts, target)
+        target.flush()
+        os.fsync(target.fileno())

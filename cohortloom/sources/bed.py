@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
-from cohortloom.functions.calls import record_size
+from cohortloom.functions.batches import Columns
+from cohortloom.functions.calls import binary_column, record_size
 from cohortloom.operators.numbering import sort_and_number
 from cohortloom.session import concurrently
 from cohortloom.sources import files
@@ -42,10 +43,12 @@ def read_fileset(spark: SparkSession, prefix: str) -> GenotypeTables:
                 f"of {n_samples} samples need {expected}"
             )
 
-    def read_records(file_no: int, first: int, count: int) -> np.ndarray:
+    def read_records(file_no: int, numbers: np.ndarray) -> Columns:
+        first, count = numbers[0], numbers[-1] - numbers[0] + 1
         with files.open_input(bed) as source:
             content = source.read_at(count * size, len(MAGIC) + first * size)
-        return np.frombuffer(content, np.uint8).reshape(count, size)
+        records = np.frombuffer(content, np.uint8).reshape(count, size)
+        return {"bed_record": binary_column(records[numbers - first])}
 
     described = _checked(number_fields(variant_lines), "bim").selectExpr(
         "file_no",
@@ -67,7 +70,9 @@ def read_fileset(spark: SparkSession, prefix: str) -> GenotypeTables:
         "coalesce(try_cast(fields[4] AS int), 0) AS sex",
         "fields[5] AS pheno",
     )
-    return GenotypeTables(attach_records(described, read_records, n_variants, n_samples), samples)
+    columns = {"bed_record": "binary"}
+    variants = attach_records(described, read_records, columns, n_variants, n_samples)
+    return GenotypeTables(variants, samples)
 
 
 def _checked(lines: DataFrame, ending: str) -> DataFrame:

@@ -104,25 +104,29 @@ def draft_path(path: str) -> str:
 
 
 def promote(draft: str, path: str) -> None:
-    """Give a finished draft its public name in one step."""
-    store, name = locate(draft)
-    store.move(name, locate(path)[1])
+    """Give a finished draft its public name in one step.
+
+    HDFS cannot rename onto a file, so there the old one is first set aside under a hidden name.
+    """
+    store, name = locate(path)
+    if store.type_name == "hdfs" and exists(path):
+        store.move(name, locate(draft_path(path))[1])
+    store.move(locate(draft)[1], name)
 
 
 @contextmanager
 def publishing(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file that readers see either whole or not at all.
-
-    That takes a draft and a rename, except on object stores, which show a file only once it is
-    closed. HDFS cannot rename onto an existing file, so there a file is replaced in place.
-    """
-    kind = locate(path)[0].type_name
-    by_draft = kind == "local" or (kind == "hdfs" and not exists(path))
-    target = draft_path(path) if by_draft else path
-    with open_output(target) as stream:
-        yield stream
-    if by_draft:
-        promote(target, path)
+    """Write a file that readers see either whole or not at all; a failure leaves the old one."""
+    draft = draft_path(path)
+    stream = open_output(draft)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        store, name = locate(draft)
+        store.delete_file(name)
+        raise
+    promote(draft, path)
 
 
 @contextmanager
@@ -143,11 +147,6 @@ def append_file(source: str, stream: Any) -> None:
         shutil.copyfileobj(content, stream, COPY_BYTES)
 
 
-def copy(source: str, path: str) -> None:
-    with publishing(path) as stream:
-        append_file(source, stream)
-
-
 def write_text(path: str, text: str) -> None:
     with publishing(path) as stream:
         stream.write(text.encode())

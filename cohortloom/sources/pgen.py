@@ -2,7 +2,7 @@
 
 import math
 import struct
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -12,11 +12,21 @@ from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
 from cohortloom.functions import pgen_records
-from cohortloom.functions.call_columns import map_calls
-from cohortloom.functions.calls import BED, genotype_column, record_size
+from cohortloom.functions.batches import Batches, Columns, map_partitions
+from cohortloom.functions.calls import (
+    BED,
+    binary_column,
+    block_variants,
+    call_matrix,
+    genotype_column,
+    record_size,
+)
 from cohortloom.functions.expressions import named, text_list
-from cohortloom.operators.numbering import sort_and_number
-from cohortloom.session import checkpoint, concurrently
+from cohortloom.functions.pgen_records import Variants
+from cohortloom.functions.runs import offsets_of
+from cohortloom.functions.tracks import DOSAGE, PHASE, TRACKS, track_columns
+from cohortloom.operators.numbering import number_in_order
+from cohortloom.session import compute_partitions
 from cohortloom.sources import files
 from cohortloom.sources.assembly import write_files
 from cohortloom.sources.text import plain_line
@@ -33,54 +43,67 @@ BLOCK_VARIANTS = 1 << 16
 
 PVAR_HEADER = b"##fileformat=PVARv1.0\n##source=cohortloom\n#CHROM\tPOS\tID\tREF\tALT\n"
 ALT_FIELD = "IF(size(alt_alleles) = 0, '.', array_join(alt_alleles, ','))"
+RECORD_COLUMNS = dict.fromkeys(["bed_record", *TRACKS], "binary")
 
-# Reads a number of bytes at an offset.
-_Fetch = Callable[[int, int], np.ndarray]
+_NOT_KEPT = pgen_records.FURTHER_ALLELES | pgen_records.PHASED_DOSAGES
 
 
 class PgenFile:
-    """The header of a .pgen file, with which a task can find and decode any of its variants."""
+    """The header of a .pgen file, with which a task can find and decode any of its variants.
 
-    def __init__(self, path: str) -> None:
-        self.path = files.qualified(path)
-        with files.open_input(self.path) as source:
+    Calls, their phase and dosages are read. Which of several alternate alleles a sample has, and
+    the phase of dosages, have no place in a variant table. Reading a record that holds them is an
+    error, unless ``accept_loss`` is set. With ``content``, ``name`` need not be a path.
+    """
+
+    def __init__(
+        self, name: str, accept_loss: bool = False, content: pa.Buffer | None = None
+    ) -> None:
+        self.name = files.qualified(name) if content is None else name
+        self._accept_loss, self._content = accept_loss, content
+        with self._open() as source:
             header = struct.unpack(_HEADER, source.read(_HEADER_SIZE).ljust(_HEADER_SIZE, b"\0"))
         magic, self._mode, self.n_variants, self.n_samples, self._layout = header
         if magic != _MAGIC or self._mode not in (_FIXED_WIDTH, _VARIABLE_WIDTH) or self._layout & 8:
-            raise InputError(f"{path} is not a .pgen file of a supported storage mode")
-
-    def read(self, first: int, count: int) -> np.ndarray:
-        """``count`` variants from number ``first`` on, packed as ``bed_record`` rows."""
-        calls = np.empty((count, self.n_samples), np.uint8)
-        with files.open_input(self.path) as source:
-
-            def fetch(offset: int, size: int) -> np.ndarray:
-                if offset + size > source.size():
-                    raise ValueError(f"{self.path} ends before its last record")
-                return np.frombuffer(source.read_at(size, offset), np.uint8)
-
-            done = 0
-            while done < count:
-                block, start = divmod(first + done, BLOCK_VARIANTS)
-                for row in self._decode(fetch, block, start, start + count - done):
-                    calls[done], done = row, done + 1
-        return BED.pack(calls)
-
-    def _decode(self, fetch: _Fetch, block: int, start: int, stop: int) -> Iterator[np.ndarray]:
-        types, offsets = self._index(fetch, block)
-        stop, anchor, previous = min(stop, len(types)), start, None
-        while pgen_records.depends_on_previous(types[anchor]):
-            anchor -= 1
-        content = fetch(offsets[anchor], offsets[stop] - offsets[anchor])
-        for no in range(anchor, stop):
-            record = content[offsets[no] - offsets[anchor] : offsets[no + 1] - offsets[anchor]]
-            calls = pgen_records.decode(types[no], record, self.n_samples, previous)
-            if not pgen_records.depends_on_previous(types[no]):
-                previous = calls
-            if no >= start:
-                yield calls
-
-    def _index(self, fetch: _Fetch, block: int) -> tuple[list[int], list[int]]:
+            raise InputError(f"{name} is not a .pgen file of a supported storage mode")
+
+    def read(self, numbers: np.ndarray) -> Columns:
+        """The ``RECORD_COLUMNS`` of some variants that lie close together, by ascending number."""
+        blocks, places = np.divmod(numbers, BLOCK_VARIANTS)
+        with self._open() as source:
+            parts = [self._decode(source, no, places[blocks == no]) for no in np.unique(blocks)]
+        found = Variants(*map(np.concatenate, zip(*parts, strict=True)))
+        return {
+            "bed_record": binary_column(BED.pack(found.calls)),
+            "phase": PHASE.column(found.phase),
+            "dosage": DOSAGE.column(found.dosage),
+        }
+
+    def _open(self) -> pa.NativeFile:
+        if self._content is None:
+            return files.open_input(self.name)
+        return pa.BufferReader(self._content)
+
+    def _fetch(self, source: pa.NativeFile, offset: int, size: int) -> np.ndarray:
+        if offset + size > source.size():
+            raise InputError(f"{self.name} ends before its last record")
+        return np.frombuffer(source.read_at(size, offset), np.uint8)
+
+    def _decode(self, source: pa.NativeFile, block: int, wanted: np.ndarray) -> Variants:
+        types, offsets = self._index(source, block)
+        if (n_lossy := np.count_nonzero(types[wanted] & _NOT_KEPT)) and not self._accept_loss:
+            raise InputError(
+                f"{self.name}: at least {n_lossy} records hold further alternate alleles or phased "
+                "dosages, which cannot be kept; set accept_loss to go on without them"
+            )
+        alone = np.flatnonzero(~pgen_records.depends_on_previous(types))
+        needed = np.union1d(wanted, alone[np.searchsorted(alone, wanted, "right") - 1])
+        start, stop = offsets[needed[0]], offsets[needed[-1] + 1]
+        content = self._fetch(source, start, stop - start)
+        found = pgen_records.decode(types[needed], offsets[needed] - start, content, self.n_samples)
+        return Variants(*(matrix[np.searchsorted(needed, wanted)] for matrix in found))
+
+    def _index(self, source: pa.NativeFile, block: int) -> tuple[np.ndarray, np.ndarray]:
         """The type of each record in a block of variants, and the offsets between the records."""
         first = block * BLOCK_VARIANTS
         count = min(BLOCK_VARIANTS, self.n_variants - first)
@@ -88,32 +111,27 @@ class PgenFile:
         if self._mode == _FIXED_WIDTH:
             start = _HEADER_SIZE + math.ceil(self.n_variants * flag_bits / 8)
             offsets = start + record_size(self.n_samples) * (first + np.arange(count + 1))
-            return [pgen_records.PLAIN] * count, offsets.tolist()
+            return np.full(count, pgen_records.PLAIN), offsets
         type_bits, length_bytes = 8 if self._layout & 4 else 4, (self._layout & 3) + 1
         entry_bits = type_bits + 8 * (length_bytes + allele_bytes) + flag_bits
         n_blocks = math.ceil(self.n_variants / BLOCK_VARIANTS)
         start = _HEADER_SIZE + 8 * n_blocks + first * entry_bits // 8
-        types = fetch(start, math.ceil(count * type_bits / 8))
-        lengths = fetch(start + len(types), count * length_bytes)
+        types = self._fetch(source, start, math.ceil(count * type_bits / 8))
+        lengths = self._fetch(source, start + len(types), count * length_bytes)
         if type_bits == 4:
             types = np.column_stack([types & 15, types >> 4]).ravel()[:count]
-        block_start = int(fetch(_HEADER_SIZE + 8 * block, 8).view("<u8")[0])
-        sizes = pgen_records.little_endian(lengths, length_bytes).tolist()
-        return types.tolist(), list(accumulate(sizes, initial=block_start))
+        block_start = int(self._fetch(source, _HEADER_SIZE + 8 * block, 8).view("<u8")[0])
+        return types, block_start + offsets_of(pgen_records.little_endian(lengths, length_bytes))
 
 
 def write_variants(variants: DataFrame, n_samples: int, prefixes: Mapping[str, str]) -> None:
     """Write a .pgen and a .pvar for each chromosome of ``prefixes``, by ascending ``variant_no``.
 
-    Tasks compress the records and write them, and the index too. Only one size per block of 65,536
-    variants is collected, for the header.
+    Any ``phase`` and ``dosage`` are written too. Tasks compress the records and write them, and the
+    index as well. Only one size per block of 65,536 variants is collected, for the header.
     """
-    records = checkpoint(_compressed(variants, n_samples, list(prefixes)))
-    ordered, counts = concurrently(
-        variants.sparkSession,
-        lambda: sort_and_number(records, "place", ["file_no", "variant_no"]),
-        lambda: dict(records.groupBy("file_no").count().collect()),
-    )
+    ordered = number_in_order(_compressed(variants, n_samples, list(prefixes)), "place")
+    counts = dict(ordered.groupBy("file_no").count().collect())
     n_variants = [counts.get(no, 0) for no in range(len(prefixes))]
     starts = ", ".join(map(str, accumulate(n_variants, initial=0)))
     block = f"(place - array({starts})[file_no]) DIV {BLOCK_VARIANTS} AS block"
@@ -134,29 +152,33 @@ def write_variants(variants: DataFrame, n_samples: int, prefixes: Mapping[str, s
 
 
 def _compressed(variants: DataFrame, n_samples: int, chromosomes: Sequence[str]) -> DataFrame:
-    """Each variant's file, .pvar line, record and the two index entries of that record."""
-    fields = ["record_type", "record_length", "record"]
-
-    def compress(calls: np.ndarray) -> pa.Array:
-        entries = [
-            (bytes([record_type]), struct.pack("<I", len(record)), record)
-            for record_type, record in map(pgen_records.encode, calls)
-        ]
-        return pa.array(entries, pa.struct(dict.fromkeys(fields, pa.binary())))
-
-    result_type = ", ".join(f"{name} binary" for name in fields)
-    encoded = map_calls(genotype_column(variants.columns), n_samples, compress, result_type)
+    """In file order, each variant's file, .pvar line, record and that record's two index entries."""
+    column, tracks = genotype_column(variants.columns), track_columns(variants.columns)
+    step = block_variants(n_samples)
+
+    def compress(batches: Batches) -> Iterator[Columns]:
+        for rows in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
+            given = {name: TRACKS[name].matrix(rows[name], n_samples) for name in tracks}
+            found = Variants.of_calls(call_matrix(rows[column], n_samples))._replace(**given)
+            types, records = pgen_records.encode(found)
+            yield {
+                "file_no": rows["file_no"],
+                "line": rows["line"],
+                "record_type": binary_column(types[:, None]),
+                "record_length": [struct.pack("<I", len(record)) for record in records],
+                "record": records,
+            }
+
     line = plain_line("chr", "pos", "coalesce(variant_id, '.')", "ref_allele", ALT_FIELD)
-    return (
+    file_no = F.expr(f"int(array_position(array({text_list(chromosomes)}), chr)) - 1 AS file_no")
+    ordered = (
         variants.where(f"chr IN ({text_list(chromosomes)})")
-        .select(
-            F.expr(f"int(array_position(array({text_list(chromosomes)}), chr)) - 1 AS file_no"),
-            "variant_no",
-            line.alias("line"),
-            encoded.alias("encoded"),
-        )
-        .select("file_no", "variant_no", "line", "encoded.*")
+        .select(file_no, "variant_no", line.alias("line"), column, *tracks)
+        .repartitionByRange(compute_partitions(variants.sparkSession), "file_no", "variant_no")
+        .sortWithinPartitions("file_no", "variant_no")
     )
+    schema = "file_no int, line string, record_type binary, record_length binary, record binary"
+    return map_partitions(ordered, compress, schema)
 
 
 def _header(n_variants: int, n_samples: int, block_sizes: Sequence[int]) -> bytes:
@@ -168,10 +190,8 @@ def _header(n_variants: int, n_samples: int, block_sizes: Sequence[int]) -> byte
 
 def write_samples(samples: DataFrame, columns: Sequence[str], prefixes: Sequence[str]) -> None:
     """Write ``columns`` of a sample sheet in call order, as the same .psam for every prefix."""
-    first, *others = (f"{prefix}.psam" for prefix in prefixes)
     header = "#" + "\t".join(columns).upper() + "\n"
     line = plain_line(*(f"coalesce(string({name}), 'NA')" for name in columns))
-    lines = samples.orderBy("sample_idx").select(F.lit(0).alias("file_no"), line.alias("data"))
-    write_files({first: header.encode()}, lines)
-    for path in others:
-        files.copy(first, path)
+    file_no = F.expr(f"explode(sequence(0, {len(prefixes) - 1})) AS file_no")
+    lines = samples.orderBy("sample_idx").select(file_no, line.alias("data"))
+    write_files({f"{prefix}.psam": header.encode() for prefix in prefixes}, lines)

@@ -3,7 +3,8 @@
 An output is a family of files with a common prefix, such as ``chr1.qced``. Its record
 ``<prefix>.json`` is withdrawn before anything is written and completed afterwards, so a stop at any
 moment leaves either a finished output or one that readers refuse. Tables go to a new folder on
-every attempt and the record points to it; no folder of an earlier run is ever deleted.
+every attempt and the record points to it. They lie beside the published folders and not in them,
+so that those never hold a superseded table, although nothing of an earlier run is ever deleted.
 """
 
 import posixpath
@@ -16,7 +17,7 @@ from cohortloom.sources import files
 
 
 def new_table_folder() -> str:
-    """An unused place for a Parquet table, relative to the folder of the outputs that it serves."""
+    """An unused place for a Parquet table, relative to the root of the outputs that it serves."""
     return f"tables/{uuid.uuid4().hex}"
 
 
@@ -26,15 +27,30 @@ class Output:
     def __init__(self, prefix: str) -> None:
         self.prefix = files.qualified(prefix)
         self.folder, self.name = posixpath.split(self.prefix)
+        self.root = posixpath.dirname(self.folder)
         self._record_path = f"{self.prefix}.json"
 
+    @classmethod
+    def sets_in(cls, folder: str) -> list["Output"]:
+        """The genotype sets that have a record in ``folder``, finished or not."""
+        names = (info.base_name for info in files.data_files(folder))
+        records = (name for name in names if name.endswith(".qced.json"))
+        return [cls(f"{folder}/{name.removesuffix('.json')}") for name in records]
+
+    def file(self, name: str) -> str:
+        """The path, relative to the root, of a file in this output's folder."""
+        return f"{posixpath.basename(self.folder)}/{name}"
+
+    def files_by_ending(self, *endings: str) -> dict[str, str]:
+        return {ending: self.file(f"{self.name}.{ending}") for ending in endings}
+
     def withdraw(self) -> None:
         files.write_json(self._record_path, {"finished": False})
 
     def finish(self, contents: Mapping[str, str], fingerprint: str | None, **facts: Any) -> None:
-        """Publish ``contents``, the paths of the output's files by role, relative to its folder."""
+        """Publish ``contents``, the paths of the output's files by role, relative to the root."""
         record = {"finished": True, "fingerprint": fingerprint, "contents": dict(contents), **facts}
-        files.write_json(self._record_path, record | {"attempt": uuid.uuid4().hex})
+        files.write_json(self._record_path, record)
 
     def record(self) -> dict[str, Any]:
         """What ``finish`` recorded; an error if it did not, or if a file has since been lost."""
@@ -42,14 +58,14 @@ class Output:
         if not record.get("finished"):
             raise NotPublishedError(f"{self.prefix} has not been published")
         for name in record["contents"].values():
-            if not files.exists(f"{self.folder}/{name}"):
+            if not files.exists(f"{self.root}/{name}"):
                 raise NotPublishedError(f"{self.prefix} has lost {name}")
         return record
 
     def path(self, role: str) -> str | None:
         """The published file or table with this role, if the output has one."""
         name = self.record()["contents"].get(role)
-        return name and f"{self.folder}/{name}"
+        return name and f"{self.root}/{name}"
 
     def is_current(self, fingerprint: str | None) -> bool:
         """Whether it is published, and from the parameters and inputs behind ``fingerprint``."""

@@ -1,7 +1,7 @@
 """Pairing the lines of a variant file with the records of the binary file beside it."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -9,11 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortloom.functions.batches import Batches, Columns, map_partitions
-from cohortloom.functions.calls import binary_column, record_size
+from cohortloom.functions.calls import block_variants, record_size
 from cohortloom.session import task_slots
 from cohortloom.sources.schemas import ddl
 
-READ_BYTES = 8 << 20
 TASK_BYTES = 256 << 20
 
 # Runs are dealt to tasks by a hash, which comes out even only if there are enough of them.
@@ -29,18 +28,19 @@ class GenotypeTables(NamedTuple):
 
 def attach_records(
     lines: DataFrame,
-    read_records: Callable[[int, int, int], np.ndarray],
+    read_records: Callable[[int, np.ndarray], Columns],
+    columns: Mapping[str, str],
     n_variants: int,
     n_samples: int,
 ) -> DataFrame:
-    """Replace ``file_no`` and ``line_no`` by the ``bed_record`` at that place.
+    """Replace ``file_no`` and ``line_no`` by the ``columns`` of the record at that place.
 
-    ``read_records(file_no, first, count)`` runs in the tasks. Only the short text lines are
+    ``read_records(file_no, line_numbers)`` runs in the tasks. Only the short text lines are
     shuffled, into runs of neighbours; calls go straight from the file to the task that needs them.
     """
     size = max(record_size(n_samples), 1)
     n_tasks = max(math.ceil(n_variants * size / TASK_BYTES), task_slots(lines.sparkSession))
-    run_lines = max(min(READ_BYTES // size, n_variants // (_RUNS_PER_TASK * n_tasks)), 1)
+    run_lines = min(4 * block_variants(n_samples), n_variants // (_RUNS_PER_TASK * n_tasks) + 1)
     kept = {name: kind for name, kind in lines.dtypes if name not in ("file_no", "line_no")}
 
     def fetch(batches: Batches) -> Iterator[Columns]:
@@ -48,14 +48,12 @@ def attach_records(
             file_no, run, line = (batch[name].to_numpy() for name in ("file_no", "run", "line_no"))
             borders = np.flatnonzero((np.diff(file_no) != 0) | (np.diff(run) != 0)) + 1
             for start, stop in pairwise([0, *borders.tolist(), batch.num_rows]):
-                first, last = int(line[start]), int(line[stop - 1])
-                records = read_records(int(file_no[start]), first, last - first + 1)
                 described = {name: batch[name][start:stop] for name in kept}
-                yield described | {"bed_record": binary_column(records[line[start:stop] - first])}
+                yield described | read_records(int(file_no[start]), line[start:stop])
 
     in_runs = (
         lines.selectExpr("*", f"line_no DIV {run_lines} AS run")
         .repartition(n_tasks, "file_no", "run")
         .sortWithinPartitions("file_no", "line_no")
     )
-    return map_partitions(in_runs, fetch, ddl(kept | {"bed_record": "binary"}))
+    return map_partitions(in_runs, fetch, ddl({**kept, **columns}))

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortloom.errors import InputError
+from cohortloom.functions.tracks import track_columns
 
 
 class Domain(NamedTuple):
@@ -91,6 +92,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "alt_alleles": "array<string>",
         "calls": "array<tinyint>",
     },
+    "wgs_deliveries": {"file_no": "bigint", "pgen": "binary", "pvar": "binary"},
 }
 
 # Columns that most jobs do without; a job that needs one calls ``require_columns``.
@@ -137,10 +139,13 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
     """Give ``frame`` the declared columns and types of ``table``, or say why that cannot be done.
 
     Columns are matched by name in any letter case. Zoned timestamps become UTC clock times,
-    whatever the session's zone is. Sequencing calls may come packed, as ``bed_record``.
+    whatever the session's zone is. Sequencing calls may come packed, as ``bed_record``, and with
+    ``phase`` and ``dosage``.
     """
     declared = dict(SCHEMAS[table])
     stored = {name.lower(): kind for name, kind in frame.dtypes}
+    if "calls" in declared:
+        declared |= dict.fromkeys(track_columns(list(stored)), "binary")
     if "calls" in declared and "bed_record" in stored:
         del declared["calls"]
         declared["bed_record"] = "binary"

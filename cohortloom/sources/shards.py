@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import InputError
+from cohortloom.functions.batches import Columns
 from cohortloom.functions.expressions import named, text_list
 from cohortloom.session import checkpoint, concurrently
 from cohortloom.sources import files, pgen
@@ -18,8 +19,11 @@ from cohortloom.sources.records_by_line import GenotypeTables, attach_records
 from cohortloom.sources.text import number_fields, read_lines
 
 ENDINGS = ("pgen", "pvar", "psam")
+PVAR_COLUMNS = ("CHROM", "POS", "ID", "REF", "ALT")
+# A variant's place in its file, from 1, is the lower half of its number.
+LINE_NO = f"variant_no % {1 << 32} AS line_no"
 
-_PVAR_COLUMNS = ("CHROM", "POS", "ID", "REF", "ALT")
+_CHROMOSOME = "regexp_replace(CHROM, '^chr', '') AS chr"
 
 
 class Shard(NamedTuple):
@@ -66,6 +70,8 @@ def write_manifest(path: str, shards: Sequence[Shard]) -> None:
 
 def write_shards(tables: GenotypeTables, chromosomes: Sequence[str], folder: str) -> str:
     """Write the sequencing tables as a shard per chromosome; returns the path of the manifest."""
+    if not chromosomes or not all(re.fullmatch(r"\w+", name) for name in chromosomes):
+        raise InputError(f"shards need plain chromosome names, not {list(chromosomes)}")
     variants, samples = tables
     prefixes = {name: f"{files.qualified(folder)}/chr{name}" for name in chromosomes}
     sheet_columns = [name for name in ("iid", "sex", "lab") if name in samples.columns]
@@ -83,18 +89,21 @@ class ShardSet:
     """Shards whose side files have been read and checked.
 
     Every shard's side files must agree with its calls and its chromosome, and all must list the
-    same samples in the same order.
+    same samples in the same order. ``accept_loss`` is ``PgenFile``'s.
     """
 
-    def __init__(self, spark: SparkSession, shards: Sequence[Shard]) -> None:
-        self._shards, self._calls = shards, [pgen.PgenFile(shard.calls) for shard in shards]
+    def __init__(
+        self, spark: SparkSession, shards: Sequence[Shard], accept_loss: bool = False
+    ) -> None:
+        self._shards = shards
+        self._calls = [pgen.PgenFile(shard.calls, accept_loss) for shard in shards]
         sheets = list(dict.fromkeys(shard.psam for shard in shards))
         (variant_lines, n_variants), (self._sample_lines, n_samples) = concurrently(
             spark,
-            lambda: _side_files(spark, [shard.pvar for shard in shards], _PVAR_COLUMNS),
+            lambda: _side_files(spark, [shard.pvar for shard in shards], PVAR_COLUMNS),
             lambda: _side_files(spark, sheets, ["IID"], optional=["SEX", "LAB"]),
         )
-        self._lines = variant_lines.selectExpr("*", "regexp_replace(CHROM, '^chr', '') AS chr")
+        self._lines = variant_lines.selectExpr("*", _CHROMOSOME)
         for shard, header, n_lines in zip(shards, self._calls, n_variants, strict=True):
             n_ids = n_samples[sheets.index(shard.psam)]
             if (n_lines, n_ids) != (header.n_variants, header.n_samples):
@@ -104,25 +113,21 @@ class ShardSet:
                 )
         self._check_contents(spark)
 
-    def tables(self, chromosomes: Collection[str] | None = None) -> GenotypeTables:
-        """``wgs_variants`` with packed calls, and ``wgs_samples``; other shards are not opened."""
+    def tables(
+        self, chromosomes: Collection[str] | None = None, where: str = "true"
+    ) -> GenotypeTables:
+        """``wgs_variants`` with packed calls, phase and dosage, and ``wgs_samples``.
+
+        Only the records of ``chromosomes`` whose variants satisfy ``where`` are decoded.
+        """
         calls, lines = self._calls, self._lines
         if chromosomes is not None:
             lines = lines.where(f"chr IN ({text_list(chromosomes)})")
 
-        def read_records(file_no: int, first: int, count: int) -> np.ndarray:
-            return calls[file_no].read(first, count)
-
-        described = lines.selectExpr(
-            "file_no",
-            "line_no",
-            "shiftleft(bigint(file_no), 32) + line_no + 1 AS variant_no",
-            "chr",
-            "bigint(POS) AS pos",
-            "nullif(ID, '.') AS variant_id",
-            "REF AS ref_allele",
-            "IF(ALT = '.', array(), split(ALT, ',')) AS alt_alleles",
-        )
+        def read_records(file_no: int, numbers: np.ndarray) -> Columns:
+            return calls[file_no].read(numbers)
+
+        described = describe_variants(lines, "file_no", "line_no").where(where)
         samples = self._sample_lines.where("file_no = 0").selectExpr(
             "bigint(IID) AS iid",
             "line_no AS sample_idx",
@@ -130,7 +135,9 @@ class ShardSet:
             "nullif(LAB, 'NA') AS lab",
         )
         n_variants = sum(header.n_variants for header in calls)
-        variants = attach_records(described, read_records, n_variants, calls[0].n_samples)
+        variants = attach_records(
+            described, read_records, pgen.RECORD_COLUMNS, n_variants, calls[0].n_samples
+        )
         return GenotypeTables(variants, samples)
 
     def _check_contents(self, spark: SparkSession) -> None:
@@ -147,6 +154,19 @@ class ShardSet:
             raise InputError("the shards do not list the same samples in the same order")
 
 
+def describe_variants(lines: DataFrame, *keep: str) -> DataFrame:
+    """The columns of ``wgs_variants`` from ``file_no``, ``line_no`` and the ``PVAR_COLUMNS``."""
+    return lines.selectExpr(
+        f"file_no * {1 << 32}L + line_no + 1 AS variant_no",
+        _CHROMOSOME,
+        "bigint(POS) AS pos",
+        "nullif(ID, '.') AS variant_id",
+        "REF AS ref_allele",
+        "IF(ALT = '.', array(), split(ALT, ',')) AS alt_alleles",
+        *keep,
+    )
+
+
 def _side_files(
     spark: SparkSession, paths: Sequence[str], required: Sequence[str], optional: Sequence[str] = ()
 ) -> tuple[DataFrame, list[int]]:

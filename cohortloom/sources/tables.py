@@ -2,21 +2,24 @@
 
 import posixpath
 from collections.abc import Mapping
-from functools import reduce
+from functools import cached_property, partial, reduce
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
+from cohortloom.session import GENOTYPE_SCAN_SETTINGS, scan_with
 from cohortloom.sources import files
-from cohortloom.sources.ancestry import read_ancestry_file
+from cohortloom.sources.ancestry import AncestryFile, read_ancestry_file
 from cohortloom.sources.concept_sets import default_concept_sets
 from cohortloom.sources.schemas import SCHEMAS, arrow_schema, conform, ddl
 
 CATALOG_PREFIX = "table:"
 
 _TEXT_ENDINGS = (".tsv", ".tsv.gz", ".txt")
+_VARIANT_TABLES = ("array_variants", "wgs_variants", "wgs_deliveries")
 
 
 class Tables:
@@ -62,6 +65,23 @@ class Tables:
         is_path = isinstance(location, str) and not location.startswith(CATALOG_PREFIX)
         return location if is_path else None
 
+    def source_files(self, name: str) -> list[str]:
+        """The files or folders that hold the table. A view has none, as its query may change."""
+        location = self.locations[name]
+        if self.path(name):
+            return [location]
+        if isinstance(location, DataFrame):
+            return []
+        table = self.spark.catalog.getTable(location.removeprefix(CATALOG_PREFIX))
+        is_view = table.isTemporary or table.tableType == "VIEW"
+        return [] if is_view else sorted(map(unquote, self[name].inputFiles()))
+
+    @cached_property
+    def ancestry_file(self) -> AncestryFile | None:
+        """The accepted and the rejected lines, if ancestry is given as the delivered text."""
+        path = self.path("ancestry_predictions") or ""
+        return read_ancestry_file(self.spark, path) if path.endswith(_TEXT_ENDINGS) else None
+
     def stream(self, name: str, batch_files: int | None = None) -> DataFrame:
         """The table's Parquet files, present and future, as a stream with the declared schema."""
         path = self.path(name)
@@ -85,15 +105,13 @@ class Tables:
             return self._stand_in(name)
         if isinstance(location, DataFrame):
             return conform(location, name)
-        if location.startswith(CATALOG_PREFIX):
-            return conform(self.spark.table(location.removeprefix(CATALOG_PREFIX)), name)
-        if not files.exists(location):
+        if self.path(name) and not files.exists(location):
             raise InputError(f"{name}: {location} does not exist")
-        if name == "ancestry_predictions" and location.endswith(_TEXT_ENDINGS):
-            return read_ancestry_file(self.spark, location).predictions
-        if _footer_matches(location, name):
-            return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(location)
-        return conform(self.spark.read.parquet(location), name)
+        if name == "ancestry_predictions" and self.ancestry_file:
+            return self.ancestry_file.predictions
+        if name in _VARIANT_TABLES:
+            return scan_with(self.spark, GENOTYPE_SCAN_SETTINGS, partial(_read, name, location))
+        return _read(name, location, self.spark)
 
     def _stand_in(self, name: str) -> DataFrame:
         if name == "concept_sets":
@@ -107,10 +125,18 @@ class Tables:
         raise InputError(f"the input table {name} is missing")
 
 
+def _read(name: str, location: str, spark: SparkSession) -> DataFrame:
+    if location.startswith(CATALOG_PREFIX):
+        return conform(spark.table(location.removeprefix(CATALOG_PREFIX)), name)
+    if _footer_matches(location, name):
+        return spark.read.schema(ddl(SCHEMAS[name])).parquet(location)
+    return conform(spark.read.parquet(location), name)
+
+
 def _footer_matches(path: str, table: str) -> bool:
     """Whether a file's footer shows the declared types, which saves Spark a job to infer them."""
     parts = files.data_files(path) if files.mounted_path(path) else []
     if not parts:
         return False
     stored = {field.name: field.type for field in pq.read_schema(parts[0].path)}
-    return all(stored.get(field.name) == field.type for field in arrow_schema(table))
+    return stored == {field.name: field.type for field in arrow_schema(table)}

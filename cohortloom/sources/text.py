@@ -1,4 +1,4 @@
-"""Delimited text: tab-separated tables, id lists and files whose line order has a meaning."""
+"""Delimited text: tab-separated output, id lists and files whose line order has a meaning."""
 
 import posixpath
 from collections.abc import Sequence
@@ -19,28 +19,6 @@ TSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-SPLIT_BYTES = 64 << 20
-
-
-def read_tsv(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Read tab-separated text by its header; every column is text, and empty or NA is null.
-
-    A quoted value may hold line breaks, and a file with such a value cannot be split. Files over
-    ``split_bytes`` are therefore searched for an open quote first, and split if there is none.
-    """
-    sizes = [info.size for info in files.data_files(path)]
-    if not sizes:
-        raise InputError(f"{path} does not exist")
-    splittable = max(sizes) > split_bytes and not _has_open_quote(spark, path)
-    fields = spark.read.options(**TSV_OPTIONS).csv(
-        path, header=True, enforceSchema=False, multiLine=not splittable
-    )
-    quoted = {name: F.col("`" + name.replace("`", "``") + "`") for name in fields.columns}
-    return fields.select([F.nullif(value, F.lit("")).alias(name) for name, value in quoted.items()])
-
-
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    return not spark.read.text(path).where("regexp_count(value, '\"') % 2 = 1").isEmpty()
 
 
 def tsv_line(table: DataFrame) -> Column:

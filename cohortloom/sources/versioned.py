@@ -2,13 +2,17 @@
 
 Each commit writes only its own rows, to a new folder, and then a small version file that lists the
 table's folders. A stop in between leaves the previous version readable, and old versions stay so.
+
+Rows lie in buckets by a hash of some columns. A job reads, and a commit compacts, only the buckets
+that a load has rows for.
 """
 
 import posixpath
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,17 +21,28 @@ from cohortloom.sources import files
 from cohortloom.sources.publication import new_table_folder
 
 MAX_PARTS = 16
+BUCKETS = 32
 
 
 class VersionedTable:
     """A table with one writer at a time.
 
     With a ``key``, a commit replaces all stored rows that share a key with its rows. Without one,
-    it appends.
+    it appends. ``bucket_by`` must be part of any key. The first commit fixes ``n_buckets``, and
+    tables with the same number and columns have the same rows in corresponding buckets.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ()) -> None:
-        self.spark, self.folder, self.key = spark, files.qualified(folder), list(key)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        n_buckets: int = BUCKETS,
+    ) -> None:
+        self.spark, self.folder = spark, files.qualified(folder)
+        self.key, self.bucket_by = list(key), list(bucket_by)
+        self.n_buckets = self._state()["n_buckets"] if self.version else n_buckets
 
     @property
     def version(self) -> int:
@@ -40,21 +55,31 @@ class VersionedTable:
         """The name under which the last commit was made."""
         return self._state()["batch"] if self.version else None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after commit number ``version``."""
+    @property
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(F.lit(0), *self.bucket_by), F.lit(self.n_buckets))
+
+    @property
+    def touched_buckets(self) -> set[str]:
+        """The buckets to which the last commit brought rows."""
+        return {posixpath.basename(part) for part in self._state()["added"]}
+
+    def read(self, version: int | None = None, buckets: Collection[str] | None = None) -> DataFrame:
+        """The table or some ``buckets`` of it, as it is or as it was after commit ``version``."""
         state = self._state(version)
-        return self._merge(state["parts"], state["schema"])
+        parts = state["parts"] if buckets is None else _within(state["parts"], buckets)
+        return self._merge(parts, state["schema"])
 
-    def latest_keys(self, key: Sequence[str]) -> DataFrame:
-        """The distinct values of ``key`` among the rows that the last commit brought."""
+    def latest_keys(self) -> DataFrame:
+        """The distinct values of ``bucket_by`` among the rows that the last commit brought."""
         state = self._state()
-        return self._merge(state["parts"][-1:], state["schema"]).select(*key).distinct()
+        return self._merge(state["added"], state["schema"]).select(*self.bucket_by).distinct()
 
-    def touched_rows(self, key: Sequence[str]) -> DataFrame:
-        """All rows, old and new, that share ``key`` with a row of the last commit."""
-        if self.version == 1:
-            return self.read()
-        return self.read().join(self.latest_keys(key), list(key), "left_semi")
+    def touched_rows(self) -> DataFrame:
+        """All rows, old and new, that share ``bucket_by`` with a row of the last commit."""
+        nearby = self.read(buckets=self.touched_buckets)
+        return nearby.join(self.latest_keys(), self.bucket_by, "left_semi")
 
     def commit(self, rows: DataFrame, batch: str | None = None, replace_all: bool = False) -> None:
         """Add ``rows``. Repeating the last commit's ``batch``, as after a restart, does nothing."""
@@ -62,16 +87,27 @@ class VersionedTable:
             return
         version = self.version
         parts = [] if replace_all or version == 0 else self._state()["parts"]
-        if len(parts) >= MAX_PARTS:
-            parts = [self._write(self.read())]
-        parts.append(self._write(rows))
-        state = {"batch": batch, "parts": parts, "schema": rows.schema.jsonValue()}
+        added = self._write(rows)
+        touched = map(posixpath.basename, added)
+        if full := {name for name in touched if len(_within(parts, [name])) >= MAX_PARTS}:
+            kept = [part for part in parts if posixpath.basename(part) not in full]
+            parts = self._write(self.read(buckets=full)) + kept
+        state = {
+            "batch": batch,
+            "n_buckets": self.n_buckets,
+            "parts": parts + added,
+            "added": added,
+            "schema": rows.schema.jsonValue(),
+        }
         files.write_json(self._version_path(version + 1), state)
 
-    def _write(self, rows: DataFrame) -> str:
-        part = new_table_folder()
-        rows.write.parquet(f"{self.folder}/{part}")
-        return part
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write a part for each bucket that has rows, and return their relative paths."""
+        folder = new_table_folder()
+        gathered = rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+        gathered.write.partitionBy("bucket").parquet(f"{self.folder}/{folder}")
+        written = files.data_files(f"{self.folder}/{folder}")
+        return sorted({f"{folder}/{info.path.split('/')[-2]}" for info in written})
 
     def _version_path(self, version: int) -> str:
         return f"{self.folder}/versions/{version:012}.json"
@@ -83,12 +119,16 @@ class VersionedTable:
         return files.read_json(path)
 
     def _merge(self, parts: Sequence[str], schema: dict) -> DataFrame:
+        """The rows of ``parts``, which within each bucket are listed from old to new."""
         reader = self.spark.read.schema(StructType.fromJson(schema))
-        paths = [f"{self.folder}/{part}" for part in parts]
-        if not self.key or len(paths) == 1:
-            return reader.parquet(*paths)
+        by_write = defaultdict(list)
+        for part in parts:
+            by_write[posixpath.dirname(part)].append(f"{self.folder}/{part}")
+        if not self.key or len(by_write) <= 1:
+            return reader.parquet(*(path for paths in by_write.values() for path in paths))
         base, *updates = (
-            reader.parquet(path).selectExpr("*", f"{no} AS _part") for no, path in enumerate(paths)
+            reader.parquet(*paths).selectExpr("*", f"{no} AS _part")
+            for no, paths in enumerate(by_write.values())
         )
         changes = reduce(DataFrame.union, updates)
         newest = changes.groupBy(*self.key).agg(F.max("_part").alias("_part"))
@@ -97,3 +137,7 @@ class VersionedTable:
             .unionByName(changes.join(newest, [*self.key, "_part"], "left_semi"))
             .select(*(field["name"] for field in schema["fields"]))
         )
+
+
+def _within(parts: Sequence[str], buckets: Collection[str]) -> list[str]:
+    return [part for part in parts if posixpath.basename(part) in buckets]

@@ -3,7 +3,8 @@
 Jobs whose answer a late record can revise keep a reduced log of what they have seen. A batch is
 added to the log, and only the persons or weeks that it touches are recomputed, by the same
 operators as in a batch run. The result therefore does not depend on arrival order or batch borders.
-``batch_files`` limits how many files of each table go into one batch.
+``batch_files`` limits how many files of each table go into one batch. A batch reads only those of
+the log's ``n_buckets`` that it has rows for.
 """
 
 from collections.abc import Sequence
@@ -18,12 +19,14 @@ from cohortloom.operators.cohort_reports import status_counts
 from cohortloom.operators.records import label_records, phenotypes_only, stack_records
 from cohortloom.operators.severity import severe_events
 from cohortloom.sources.schemas import DOMAINS
-from cohortloom.sources.versioned import VersionedTable
+from cohortloom.sources.versioned import BUCKETS, VersionedTable
 from cohortloom.streaming.runner import append_to, maintain
 from cohortloom.study import Study
 
 LATE_AFTER_DAYS = 7
 
+_PERSON = ["person_id"]
+
 
 def follow_severe_events(study: Study, folder: str, batch_files: int | None = None) -> DataFrame:
     """Append each severe event once, however often and however late its record is sent."""
@@ -31,24 +34,32 @@ def follow_severe_events(study: Study, folder: str, batch_files: int | None = No
     return append_to(events, f"{folder}/events")
 
 
-def follow_severe_cases(study: Study, folder: str, batch_files: int | None = None) -> DataFrame:
+def follow_severe_cases(
+    study: Study, folder: str, batch_files: int | None = None, n_buckets: int = BUCKETS
+) -> DataFrame:
     """Upsert cases as they are found, whether the record or the severe event comes first."""
-    seen = VersionedTable(study.spark, f"{folder}/evidence")
-    found = VersionedTable(study.spark, f"{folder}/cases", key=["person_id", "phenotype"])
+    table = partial(VersionedTable, study.spark, bucket_by=_PERSON, n_buckets=n_buckets)
+    seen, found = table(f"{folder}/evidence"), table(f"{folder}/cases", [*_PERSON, "phenotype"])
     moment = ["person_id", "source", "set_name", "time"]
 
     def update(labelled: DataFrame, batch: str) -> None:
         seen.commit(labelled.groupBy(*moment).agg(*named(age="min(age)")), batch)
-        found.commit(cases.severe_cases(seen.touched_rows(["person_id"]), study.rule.days), batch)
+        found.commit(cases.severe_cases(seen.touched_rows(), study.rule.days), batch)
 
     stream = _arriving(study, batch_files).where("time IS NOT NULL").select(*moment, "age")
     return maintain(found, stream, update)
 
 
-def follow_cohort_counts(study: Study, folder: str, batch_files: int | None = None) -> DataFrame:
-    """Keep every cohort person's status, and publish the counts per group after each batch."""
-    seen = VersionedTable(study.spark, f"{folder}/status_timeline")
-    statuses = VersionedTable(study.spark, f"{folder}/statuses", key=["person_id"])
+def follow_cohort_counts(
+    study: Study, folder: str, batch_files: int | None = None, n_buckets: int = BUCKETS
+) -> DataFrame:
+    """Keep every cohort person's status, and publish the counts per group after each batch.
+
+    Counts are also kept per bucket of persons, so that only the touched buckets are counted again.
+    """
+    table = partial(VersionedTable, study.spark, bucket_by=_PERSON, n_buckets=n_buckets)
+    seen, statuses = table(f"{folder}/status_timeline"), table(f"{folder}/statuses", _PERSON)
+    subtotals = VersionedTable(study.spark, f"{folder}/subtotals", key=["person_bucket"])
     counts = VersionedTable(study.spark, f"{folder}/counts")
     phenotypes = study.rule.phenotypes
 
@@ -56,23 +67,27 @@ def follow_cohort_counts(study: Study, folder: str, batch_files: int | None = No
         seen.commit(cases.timeline(labelled), batch)
         members = study.groups
         if statuses.version > 0:
-            members = members.join(seen.latest_keys(["person_id"]), "person_id", "left_semi")
-        outcomes = cases.severe_outcomes(seen.touched_rows(["person_id"]), study.rule)
+            members = members.join(seen.latest_keys(), "person_id", "left_semi")
+        outcomes = cases.severe_outcomes(seen.touched_rows(), study.rule)
         statuses.commit(with_phenotypes(members, outcomes, phenotypes), batch)
-        totals = status_counts(statuses.read(), phenotypes).select(
-            "phenotype", "superpopulation", "n_cases", "n_excluded", "n_controls"
-        )
+        changed = statuses.read(buckets=statuses.touched_buckets)
+        changed = changed.withColumn("person_bucket", statuses.bucket)
+        subtotals.commit(status_counts(changed, phenotypes, "person_bucket"), batch)
+        sums = named(**{name: f"sum({name})" for name in ("n_cases", "n_excluded", "n_controls")})
+        totals = subtotals.read().groupBy("phenotype", "superpopulation").agg(*sums)
         counts.commit(totals, batch, replace_all=True)
 
     stream = _arriving(study, batch_files).select("person_id", "set_name", "time", "age")
     return maintain(counts, stream, update)
 
 
-def follow_weekly_counts(study: Study, folder: str, batch_files: int | None = None) -> DataFrame:
+def follow_weekly_counts(
+    study: Study, folder: str, batch_files: int | None = None, n_buckets: int = BUCKETS
+) -> DataFrame:
     """Keep each phenotype's records, persons and late records per week of the record's own time."""
     week = ["phenotype", "week_start"]
-    seen = VersionedTable(study.spark, f"{folder}/person_weeks")
-    weeks = VersionedTable(study.spark, f"{folder}/weeks", key=week)
+    table = partial(VersionedTable, study.spark, bucket_by=week, n_buckets=n_buckets)
+    seen, weeks = table(f"{folder}/person_weeks"), table(f"{folder}/weeks", week)
 
     def update(records: DataFrame, batch: str) -> None:
         own = named(n_records="count(*)", n_late="count_if(is_late)")
@@ -80,7 +95,7 @@ def follow_weekly_counts(study: Study, folder: str, batch_files: int | None = No
         totals = named(
             n_records="sum(n_records)", n_persons="count(DISTINCT person_id)", n_late="sum(n_late)"
         )
-        weeks.commit(seen.touched_rows(week).groupBy(*week).agg(*totals), batch)
+        weeks.commit(seen.touched_rows().groupBy(*week).agg(*totals), batch)
 
     stream = (
         phenotypes_only(_arriving(study, batch_files, ["condition"]))

@@ -6,19 +6,31 @@ Records may be years late, so no job sets a watermark or drops a record for its
 """
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortloom.session import changed_settings, compute_partitions
+from cohortloom.session import changed_settings, compute_partitions, unchosen
 from cohortloom.sources.versioned import VersionedTable
 
+# Streams keep their state for good, so it belongs on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+# A stream copies the session's options as it starts, so they are changed for one start at a time.
+_STARTING = Lock()
 
-def append_to(stream: DataFrame, table: str, *folders: str) -> DataFrame:
+
+def append_to(
+    stream: DataFrame, table: str, *folders: str, settings: Mapping[str, str | int] | None = None
+) -> DataFrame:
     """Append a stream to a Parquet table exactly once, and return the table."""
     writer = stream.writeStream.format("parquet").partitionBy(*folders).option("path", table)
-    _catch_up(stream.sparkSession, writer, table)
+    _catch_up(stream.sparkSession, writer, table, settings or {})
     return stream.sparkSession.read.schema(stream.schema).parquet(table).select(*stream.columns)
 
 
@@ -33,17 +45,21 @@ def maintain(
     After a stop Spark repeats the unfinished batch under the same name, which commits then skip.
     """
     writer = stream.writeStream.foreachBatch(lambda rows, number: update(rows, f"batch-{number}"))
-    _catch_up(stream.sparkSession, writer.outputMode(output_mode), result.folder)
+    _catch_up(stream.sparkSession, writer.outputMode(output_mode), result.folder, {})
     if result.version == 0:
         update(stream.sparkSession.createDataFrame([], stream.schema), "no-input")
     return result.read()
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, table: str) -> None:
+def _catch_up(
+    spark: SparkSession, writer: DataStreamWriter, table: str, settings: Mapping[str, str | int]
+) -> None:
     """Process all available input. A checkpoint per table lets jobs share a folder."""
     folder, name = posixpath.split(table)
     writer = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
-    # State partitions are fixed at the first start and never merged, so they must fit the cluster.
-    with changed_settings(spark, {"spark.sql.shuffle.partitions": compute_partitions(spark)}):
-        query = writer.trigger(availableNow=True).start()
+    with _STARTING:
+        # State partitions are fixed at the first start and never merged, so they fit the cluster.
+        partitions = {"spark.sql.shuffle.partitions": compute_partitions(spark)}
+        with changed_settings(spark, unchosen(spark, {**_STATE_ON_DISK, **settings}) | partitions):
+            query = writer.trigger(availableNow=True).start()
     query.awaitTermination()

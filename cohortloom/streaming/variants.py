@@ -9,6 +9,7 @@ from cohortloom.functions.expressions import named
 from cohortloom.operators.genotypes import Genotypes
 from cohortloom.operators.samples import SampleAxis
 from cohortloom.operators.wgs_qc import SHEET_COLUMNS, SNV_COLUMNS, filter_wgs
+from cohortloom.session import GENOTYPE_SCAN_SETTINGS
 from cohortloom.sources import files, pgen
 from cohortloom.sources.versioned import VersionedTable
 from cohortloom.streaming.runner import append_to, maintain
@@ -26,7 +27,7 @@ def follow_wgs(study: Study, folder: str, batch_files: int | None = None) -> Dat
     snvs = filter_wgs(Genotypes(arriving, _fixed_samples(study, f"{folder}/samples")))
     schema = "bed_record binary, n_missing bigint, alt_copies bigint"
     filtered = snvs.per_variant(_pack_and_count, schema, SNV_COLUMNS)
-    append_to(filtered, f"{folder}/variants", "chr")
+    append_to(filtered, f"{folder}/variants", "chr", settings=GENOTYPE_SCAN_SETTINGS)
 
     published = study.spark.readStream.schema(filtered.schema).parquet(f"{folder}/variants")
     totals = (

@@ -60,14 +60,17 @@ class Study:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        """Severe events and phenotype records."""
+        """Severe events and phenotype records, of all persons."""
         rows, lookup = concurrently(self.spark, lambda: self.records, lambda: self.lookup)
-        return self._restrict(records.label_records(rows, lookup))
+        return records.label_records(rows, lookup)
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        """The persons who were ever severely ill, and of which phenotypes they are cases."""
-        return cases.severe_outcomes(cases.timeline(self.labelled), self.rule)
+        """The persons who were ever severely ill, and of which phenotypes they are cases.
+
+        Records meet the sample sheet only once they are thinned, when no person has very many.
+        """
+        return cases.severe_outcomes(self._restrict(cases.timeline(self.labelled)), self.rule)
 
     @cached_property
     def eligible(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Slow and plain versions of the numeric jobs, for one machine and small data."""
 
+from decimal import Decimal, localcontext
+
 import numpy as np
 import pandas as pd
 
@@ -65,6 +67,36 @@ def plain_fit(design: np.ndarray, is_case: np.ndarray) -> tuple[np.ndarray, np.n
     return back @ beta, np.sqrt(np.diag(back @ covariance @ back.T))
 
 
+def precise_fit(design: np.ndarray, is_case: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``plain_fit`` with 150 decimal digits, for a model that is known to have a maximum."""
+    with localcontext(prec=150, Emax=10**17, Emin=-(10**17)):
+        signed = np.vectorize(Decimal)(design * np.where(is_case, 1.0, -1.0)[:, None])
+
+        def odds_against(beta: np.ndarray) -> np.ndarray:
+            return np.exp(-np.clip(signed @ beta, Decimal(-(10**12)), Decimal(10**4)))
+
+        beta = np.full(design.shape[1], Decimal(0))
+        for _ in range(2000):
+            odds = odds_against(beta)
+            covariance = _inverse(signed.T * (odds / (1 + odds) ** 2) @ signed)
+            step = covariance @ (signed.T @ (odds / (1 + odds)))
+            if (np.abs(signed @ step) < (1 + np.abs(signed @ beta)) / 10**12).all():
+                return beta.astype(float), np.sqrt(covariance.diagonal().astype(float))
+            while np.prod(1 + odds_against(beta + step)) > np.prod(1 + odds):
+                step /= 2
+            beta += step
+    raise ArithmeticError("no convergence")
+
+
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    both = np.hstack([matrix, np.eye(len(matrix), dtype=object)])
+    for no in range(len(both)):
+        pivot = both[no] / both[no, no]
+        both -= np.outer(both[:, no], pivot)
+        both[no] = pivot
+    return both[:, len(both) :]
+
+
 def _separable(signed: np.ndarray) -> bool:
     """Outcomes overlap exactly if weights of 1 or more make the signed rows add up to zero.
 

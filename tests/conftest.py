@@ -9,9 +9,13 @@ from tests.made_up import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session that, like a cluster, gives a failed task a second attempt."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
     session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

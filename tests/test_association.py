@@ -7,14 +7,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortloom.operators import loci
+from cohortloom.operators import loci, phenome
 from cohortloom.plans import analysis
 from cohortloom.queries import association, standard_study
-from cohortloom.queries.association_sql import TREND_ASSOCIATION
+from cohortloom.queries.association_sql import PHENOME_SCAN_OF_LEADS, TREND_ASSOCIATION
 from cohortloom.queries.cohort_sql import ANALYSIS_DESIGN_TABLE
 from cohortloom.settings import AnalysisSettings
 from tests.brute_force import filtered_calls, plain_fit, squared_correlation
-from tests.comparing import in_order, rows, run_sql
+from tests.comparing import assert_same_table, in_order, open_database, rows, run_sql
 from tests.made_up import CAUSAL_VARIANT
 
 TERMS = ["INTERCEPT", "AGE", "SEX_AT_BIRTH", "AGE_x_AGE", "AGE_x_SEX_AT_BIRTH"]
@@ -94,8 +94,7 @@ def test_meta_analysis_weighs_groups_by_inverse_variance(spark, folder, expected
     assert_close(actual, pd.DataFrame(expected, columns=actual.columns), ["variant_no"])
 
 
-def test_a_variant_is_adjusted_for_the_components_without_its_chromosome(spark, folder, tmp_path):
-    study = replace(standard_study(spark, folder), analysis=AnalysisSettings(n_components=2))
+def adjusted_one_at_a_time(folder, study):
     solved = analysis.group_components(study).toPandas()
     components = dict(list(solved.groupby(["group", "left_out_chr"])))
 
@@ -103,11 +102,44 @@ def test_a_variant_is_adjusted_for_the_components_without_its_chromosome(spark,
         own = components.get((group, chromosome))
         return members[[]][:0] if own is None else pd.DataFrame(own.scores.tolist(), own.iid)
 
+    return one_at_a_time(folder, scores)
+
+
+def test_a_variant_is_adjusted_for_the_components_without_its_chromosome(
+    study, awkward_folder, tmp_path
+):
+    study = replace(study, analysis=AnalysisSettings(n_components=2))
     actual = analysis.write_group_effects(study, str(tmp_path / "effects"), use_components=True)
-    assert_close(actual, one_at_a_time(folder, scores), EFFECT_KEY)
+    assert_close(actual, adjusted_one_at_a_time(awkward_folder, study), EFFECT_KEY)
     assert list(tmp_path.glob("effects/group=EUR/shard=22/*.parquet"))
 
 
+def test_twenty_components_give_null_only_where_separated_and_dropped_samples_are_told(
+    spark, given_folder
+):
+    study = standard_study(spark, given_folder)
+    actual = association.pc_adjusted_association(spark, given_folder)
+    assert_close(actual, adjusted_one_at_a_time(given_folder, study), EFFECT_KEY)
+    outcomes = actual.selectExpr("status", "beta IS NULL").distinct()
+    assert rows(outcomes) == [("fitted", False), ("no_maximum", True)]
+    dropped = f"""SELECT SUPERPOPULATION AS superpopulation,
+                         count(*) FILTER (IID NOT IN (SELECT iid FROM array_samples))
+                         AS n_without_components
+                  FROM ({ANALYSIS_DESIGN_TABLE}) SEMI JOIN wgs_samples USING (iid) GROUP BY ALL"""
+    expected = run_sql(given_folder, dropped).to_pylist()
+    assert all(row.asDict() in expected for row in actual.select(*expected[0]).distinct().collect())
+
+
+def test_leads_are_scanned_against_every_concept_in_tiles_of_any_size(spark, folder, monkeypatch):
+    monkeypatch.setattr(phenome, "TILE_SAMPLES", 100)
+    monkeypatch.setattr(phenome, "TILE_VARIANTS", 3)
+    leads = association.association_clumps(spark, folder).where("is_lead").toArrow()
+    with open_database(folder) as database:
+        expected = database.register("leads", leads).sql(PHENOME_SCAN_OF_LEADS).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_table(association.lead_phenome_scan(spark, folder), expected)
+
+
 def test_inflation_is_taken_at_the_median(spark, folder):
     tests = run_sql(folder, TREND_ASSOCIATION).to_pandas()
     report = association.genomic_inflation(spark, folder).collect()
@@ -152,6 +184,18 @@ def test_a_credible_set_is_the_fewest_variants_that_reach_the_coverage(spark):
     assert result.in_credible_set.tolist() == [True, True, False, True]
 
 
+def test_a_locus_holds_every_test_near_its_lead_however_weak_or_uncorrelated(spark):
+    columns = "variant_no long, phenotype string, chr string, pos long, chi2 double"
+    given = [(1, "A", "1", 100, 24.0), (2, "A", "1", 90, 20.0), (3, "A", "1", 110, 0.0)]
+    given += [(4, "A", "1", 111, 23.0), (5, "B", "1", 100, 23.0), (6, "A", "2", 100, 23.0)]
+    tests = spark.createDataFrame(given, columns).selectExpr("*", "25D AS information")
+    lone_lead = tests.where("variant_no = 1").selectExpr("*", "1L lead_variant_no", "true is_lead")
+    mapped = loci.credible_sets(loci.around_leads(tests, lone_lead, window=10))
+    odds = np.exp([0, -1, -6])
+    expected = zip([1, 2, 3], map(pytest.approx, odds / odds.sum()), [True, True, False])
+    assert rows(mapped.select("variant_no", "posterior", "in_credible_set")) == list(expected)
+
+
 def test_fine_mapping_finds_the_variant_that_was_made_causal(spark, awkward_folder):
     mapped = association.fine_mapping(spark, awkward_folder).toPandas()
     np.testing.assert_allclose(mapped.groupby(["phenotype", "lead_variant_no"]).posterior.sum(), 1)

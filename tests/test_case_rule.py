@@ -5,12 +5,15 @@ from random import Random
 
 import pytest
 
-from cohortloom.operators.case_audit import case_evidence, status_history
+from cohortloom.operators.case_audit import age_check, case_evidence, status_history
 from cohortloom.operators.cases import severe_cases, timeline
 from cohortloom.operators.cohort import drop_unobserved
+from cohortloom.queries.cohort import hierarchy_sensitivity
 from cohortloom.settings import PHENOTYPES
+from cohortloom.sources.schemas import SCHEMAS
 from tests.comparing import in_order, rows
 from tests.made_up import (
+    CONCEPT_SETS,
     FLU,
     ICU_STAY,
     NOON,
@@ -20,6 +23,7 @@ from tests.made_up import (
     person,
     small_study,
     visit,
+    write_tables,
 )
 
 DAY, TICK = timedelta(days=1), timedelta(microseconds=1)
@@ -161,3 +165,40 @@ def test_a_timeline_does_not_grow_with_the_records_of_a_day(spark):
         visit_occurrences=[visit(1, time=time) for time in times],
     )
     assert timeline(study.labelled).count() == 4
+
+
+def test_a_recorded_age_is_doubtful_if_it_is_missing_or_over_a_year_off(spark):
+    on_the_day, a_day_later = datetime(1984, 3, 27, 23), datetime(1984, 3, 28)
+    people = [(on_the_day, 38), (a_day_later, 38), (on_the_day, None), (None, 5)]
+    study = small_study(
+        spark,
+        persons=[person(no, born) for no, (born, _) in enumerate(people)],
+        condition_occurrences=[condition(no, FLU, age=age) for no, (_, age) in enumerate(people)],
+        visit_occurrences=[visit(no) for no in range(4)],
+    )
+    checked = age_check(severe_cases(study.labelled, 7), study.tables["persons"])
+    assert rows(checked.drop("phenotype")) == [
+        (0, 38, 37, False),
+        (1, 38, 36, True),
+        (2, None, 37, True),
+        (3, 5, None, False),
+    ]
+
+
+def test_following_the_hierarchy_to_any_depth_moves_those_with_a_grandchild_concept(spark, tmp_path):
+    pairs = [(FLU, 20), (20, 21), (SEPSIS, 30), (30, 31)]
+    tables = {
+        "persons": [person(no) for no in (1, 2, 3)],
+        "ancestry_predictions": [(no, None, "eur") for no in (1, 2, 3)],
+        "concept_sets": CONCEPT_SETS,
+        "concept_hierarchy": [(*pair, "condition") for pair in pairs],
+        "condition_occurrences": [condition(1, 21), condition(2, 31)],
+        "visit_occurrences": [visit(1)],
+    }
+    write_tables(tmp_path, dict.fromkeys(SCHEMAS, []) | tables)
+    changes = hierarchy_sensitivity(spark, str(tmp_path)).where("phenotype = 'INFLUENZA'")
+    assert rows(changes.drop("phenotype")) == [
+        ("control", "control", 1),
+        ("control", "excluded", 1),
+        ("excluded", "case", 1),
+    ]

@@ -1,24 +1,29 @@
 """The array filter's edges, and the packed, compressed and long forms of genotypes."""
 
 import struct
+from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
 from cohortloom.functions.call_columns import calls_text
-from cohortloom.operators.array_qc import filter_array, variant_stats
+from cohortloom.functions.tracks import TRACKS
+from cohortloom.operators.array_qc import filter_array, non_autosomal_qc, variant_stats
 from cohortloom.operators.genotypes import Genotypes
 from cohortloom.operators.long_form import from_long, to_long
 from cohortloom.plans.imports import import_array, import_shards
+from cohortloom.queries.publishing import delivered_shard_merge
 from cohortloom.settings import QcThresholds
-from cohortloom.sources import assembly, bed, pgen, shards
+from cohortloom.sources import bed, pgen, shards
 from cohortloom.sources.records_by_line import GenotypeTables
 from cohortloom.sources.tables import Tables
-from tests.comparing import assert_same_table, rows
+from tests.comparing import assert_same_table, in_order, rows
 from tests.made_up import NO_CALL, array_of, bed_record
+from tests.plain_pgen import delivered_variants
 
 
 def test_a_variant_exactly_at_a_threshold_passes(spark):
@@ -57,10 +62,9 @@ def test_the_long_form_holds_the_same_calls(study):
 
 
 @pytest.fixture
-def small_splits(with_setting, many_partitions, monkeypatch):
-    """Cut even tiny files into several splits and parts, and join the parts in tasks."""
+def small_splits(with_setting, many_partitions):
+    """Cut even tiny files into several splits and parts."""
     with_setting("spark.sql.files.maxPartitionBytes", "1500")
-    monkeypatch.setattr(assembly, "PARALLEL_JOIN_BYTES", 0)
 
 
 def test_array_files_have_the_exact_bytes_and_read_back_the_same(study, tmp_path, small_splits):
@@ -121,7 +125,7 @@ def test_shards_read_back_the_same_in_the_same_order(study, tmp_path, small_spli
 
     listed = tables.variants.where("chr IN ('1', '2', '22')")
     shard_by_shard = sorted(readable(listed, "calls"), key=lambda variant: int(variant[0]))
-    assert readable(imported["wgs_variants"], "bed_record") == shard_by_shard
+    assert readable(imported["wgs_variants"].drop(*TRACKS), "bed_record") == shard_by_shard
     assert_same_table(imported["wgs_samples"], tables.samples)
     assert (tmp_path / "wgs_variants.parquet" / "shard=22").is_dir()
 
@@ -146,10 +150,53 @@ def test_every_kind_of_compressed_record_is_decoded_from_any_start(spark, tmp_pa
     header = b"\x6c\x1b\x10" + struct.pack("<IIBQ", len(records), 10, 0x40, 20 + len(index))
     (tmp_path / "a.pgen").write_bytes(header + index + b"".join(bodies))
 
-    calls = pgen.PgenFile(str(tmp_path / "a.pgen"))
+    calls = pgen.PgenFile(str(tmp_path / "a.pgen"), accept_loss=True)
     for first in range(len(records)):
-        decoded = [row.tobytes() for row in calls.read(first, len(records) - first)]
+        decoded = calls.read(np.arange(first, len(records)))["bed_record"].to_pylist()
         assert decoded == [bed_record(expected) for *_, expected in records[first:]]
+    strict = pgen.PgenFile(str(tmp_path / "a.pgen"))
+    assert len(strict.read(np.array([2, 6, 8]))["bed_record"]) == 3
+    with pytest.raises(InputError, match="at least 1 records hold further alternate alleles"):
+        strict.read(np.array([6, 7]))
+
+
+def test_phase_and_dosage_are_decoded_in_each_of_their_forms():
+    # Four made-up samples with the calls 1, 0, 1 and 1; the bytes are laid out by hand.
+    records = [
+        (16, "51 0a", "0:1|0,2:0|1,3:1|0", ""),
+        (16 | 32, "51 0d 02 02 01 02 0040 0080", "2:0|1,3:1|0", "1:16384,3:32768"),
+        (64, "51 0100 ffff 0000 ffff", "", "0:1,2:0"),
+        (2 | 96, "00 04 0700", "", "2:7"),
+    ]
+    bodies = [bytes.fromhex(body) for _, body, *_ in records]
+    index = bytes(kind for kind, *_ in records) + bytes(map(len, bodies))
+    content = b"\x6c\x1b\x10" + struct.pack("<IIBQ", 4, 4, 0x44, 28) + index + b"".join(bodies)
+    decoded = pgen.PgenFile("by hand", content=content).read(np.arange(4))
+    texts = [track.text(track.matrix(decoded[name], 4)) for name, track in TRACKS.items()]
+    assert list(zip(*(text.to_pylist() for text in texts))) == [record[2:] for record in records]
+
+
+def test_deliveries_are_merged_in_order_with_phase_and_dosage(spark, given_folder):
+    expected, n_lines = [], Counter()
+    for name, pos, variant_id, *rest in delivered_variants(given_folder):
+        n_lines[name] += 1
+        expected.append((n_lines[name], name, int(pos), variant_id.strip(".") or None, *rest))
+    assert any(row[-1] for row in expected) and any(row[-2] for row in expected)
+    assert rows(delivered_shard_merge(spark, given_folder)) == in_order(expected)
+
+
+def test_sex_chromosomes_are_tested_by_the_copies_that_each_sample_has(spark):
+    males_first = spark.createDataFrame(list(enumerate([1, 1, 1, 2, 2])), "iid long, sex int")
+    calls = [[2, 0, 0, 1, 0], [1, 2, 0, 0, 0], [2, 0, 0, NO_CALL, 1], [0, 0, 0, 0, 0], [1] * 5]
+    places = [(name, 0) for name in ("X", "X", "Y", "MT", "0")]
+    report = non_autosomal_qc(array_of(spark, calls, places, males_first), QcThresholds(0, 0.01, 0.2))
+    assert [row[2:-1] for row in rows(report)] == [
+        (5, 0, 0, 0.0, 2 / 7, 1.0, None),
+        (5, 1, 1, 0.2, 1 / 6, 1.0, "missing"),
+        (3, 0, 0, 0.0, 1 / 3, None, None),
+        (5, 0, 0, 0.0, 0.0, None, "maf"),
+        (5, 0, 0, 0.0, 0.5, pytest.approx(32 / 252), "hwe"),
+    ]
 
 
 def write_plain_shard(folder: Path, chromosome: str, ids=(7, 8), n_lines: int = 1) -> shards.Shard:
@@ -167,7 +214,8 @@ def test_side_files_are_read_by_their_headers_and_unwanted_calls_not_at_all(spar
     opened = shards.ShardSet(spark, [wanted, other])
     Path(other.calls).write_bytes(b"")
     variants, samples = opened.tables(["5"])
-    assert rows(variants) == [(1, "5", 10, None, "A", ["G", "T"], bed_record([1, NO_CALL]))]
+    record = bed_record([1, NO_CALL])
+    assert rows(variants) == [(1, "5", 10, None, "A", ["G", "T"], record, None, None)]
     assert rows(samples) == [(7, 0, None, None), (8, 1, None, None)]
 
 

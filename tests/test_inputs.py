@@ -1,6 +1,7 @@
 """Opening tables, delivered text files and settings."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,14 +11,17 @@ from pyspark.sql import functions as F
 from cohortloom.errors import InputError, SettingsError
 from cohortloom.operators.design import design_table
 from cohortloom.operators.samples import SampleAxis
+from cohortloom.plans.analysis import write_design_tables
+from cohortloom.plans.covariates import publish_covariates
 from cohortloom.plans.imports import import_ancestry, validate_records
 from cohortloom.plans.study_run import RunConfig
 from cohortloom.settings import AnalysisSettings, CaseRule, QcThresholds
 from cohortloom.sources.concept_sets import default_concept_sets
 from cohortloom.sources.tables import Tables
-from cohortloom.sources.text import TSV_OPTIONS, read_sample_ids, read_tsv
+from cohortloom.sources.text import TSV_OPTIONS, read_sample_ids
+from cohortloom.sources.tsv import read_tsv
 from tests.comparing import assert_same_table, in_order, rows
-from tests.made_up import frame
+from tests.made_up import frame, person, small_study
 
 
 def test_a_missing_table_or_column_or_a_wrong_type_is_named(spark, study, tmp_path):
@@ -87,21 +91,67 @@ def test_the_ancestry_file_is_read_by_name_and_bad_ids_are_quarantined(spark, tm
         import_ancestry(spark, str(path), str(tmp_path / "again"))
 
 
-@pytest.mark.parametrize("split_bytes", [0, 1 << 20])
-def test_tabs_quotes_line_breaks_and_unicode_survive_as_text(spark, tmp_path, split_bytes):
+@pytest.fixture(params=[9, 1 << 20], ids=["many splits", "one split"])
+def any_splits(request, with_setting):
+    with_setting("spark.sql.files.maxPartitionBytes", request.param)
+
+
+def test_line_endings_may_be_mixed_around_and_within_quotes(spark, tmp_path, any_splits):
+    path = tmp_path / "mixed.tsv"
+    lines = ["\ufeffid\tvalue\r\n", "1\teur\n", "2\tafr\r\n\r\n", '3\t5" tall\n', "4\n"]
+    lines += ['5\t"a\n\n6\tb""\r\n""\n"\r\n', '"7\n"\t"\n"\n', "8\tamr"]
+    path.write_bytes("".join(lines).encode())
+    expected = [("1", "eur"), ("2", "afr"), ("3", '5" tall'), ("4", None)]
+    expected += [("5", 'a\n\n6\tb"\r\n"\n'), ("7\n", "\n"), ("8", "amr")]
+    assert rows(read_tsv(spark, str(path)).select("id", "value")) == expected
+
+
+def test_a_quote_that_would_swallow_the_rest_of_a_file_is_refused(spark, tmp_path):
+    (tmp_path / "open.tsv").write_text('id\tvalue\n1\t"eur\n2\tafr\n')
+    with pytest.raises(InputError, match="record 2 is never closed"):
+        read_tsv(spark, str(tmp_path / "open.tsv"))
+
+
+def test_a_run_counts_and_quarantines_ancestry_lines_without_an_id(spark, study, tmp_path):
+    (tmp_path / "a.tsv").write_text("research_id\tancestry_pred\n1\teur\nabc\tafr\n\tamr\n")
+    tables = study.tables.replacing(ancestry_predictions=str(tmp_path / "a.tsv"))
+    output = publish_covariates(replace(study, tables=tables), str(tmp_path))
+    assert [output.record()[name] for name in ("n_rows", "n_rejected_ancestry_lines")] == [1, 2]
+    assert rows(spark.read.parquet(output.path("quarantine"))) == [(None, "amr"), ("abc", "afr")]
+
+
+def test_long_group_names_with_a_common_start_get_a_table_each(spark, tmp_path):
+    lines = [(no, None, "群" * 30 + str(no)) for no in (1, 2)]
+    study = small_study(spark, persons=[person(1), person(2)], ancestry_predictions=lines)
+    write_design_tables(study, str(tmp_path / "design"))
+    assert len(list(tmp_path.glob("design/group=*"))) == 2
+
+
+def test_genotype_scan_settings_reach_no_other_scan(spark, study):
+    def batch_rows(name: str) -> int:
+        plan = study.tables[name]._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return -(-study.tables[name].count() // plan.executeColumnar().count())
+
+    before = spark.conf.getAll
+    study.filtered_wgs.counts().count()
+    assert spark.conf.getAll == before
+    assert batch_rows("wgs_variants") <= 32 < batch_rows("condition_occurrences")
+
+
+def test_tabs_quotes_line_breaks_and_unicode_survive_as_text(spark, tmp_path, any_splits):
     values = ["a\tb", '"', 'x"y', '""', "a\nb", "a\r\nb", "\r"]
     values += [" é😀 ", "\\", '\\"', "#x", "na", None]
     written = [(str(no), value) for no, value in enumerate(values)]
     table = spark.createDataFrame(written, "id string, value string").coalesce(1)
     table.write.options(**TSV_OPTIONS).csv(str(tmp_path / "text"), header=True)
-    assert rows(read_tsv(spark, str(tmp_path / "text"), split_bytes)) == in_order(written)
+    assert rows(read_tsv(spark, str(tmp_path / "text"))) == in_order(written)
 
 
 def test_a_large_file_without_open_quotes_is_read_in_splits(spark, tmp_path, with_setting):
     with_setting("spark.sql.files.maxPartitionBytes", "2000")
     path = tmp_path / "large.tsv"
     path.write_text("id\tvalue\n" + "".join(f'{no}\t"a\t""b"""\n' for no in range(500)))
-    table = read_tsv(spark, str(path), split_bytes=2000)
+    table = read_tsv(spark, str(path))
     assert table.select(F.spark_partition_id()).distinct().count() > 1
     assert rows(table) == in_order((str(no), 'a\t"b"') for no in range(500))
 

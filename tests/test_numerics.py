@@ -9,11 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortloom.functions import pgen_records
-from cohortloom.functions.calls import BED, CallCounts, call_matrix
+from cohortloom.functions import logistic, pgen_records
+from cohortloom.functions.calls import BED, CallCounts, call_matrix, count_calls, count_packed
 from cohortloom.functions.hardy_weinberg import ExactTest
-from cohortloom.functions.logistic import VariantModel, fit_model
-from tests.brute_force import plain_fit
+from cohortloom.functions.logistic import Status, VariantModel, fit_model
+from cohortloom.functions.tracks import NO_DOSAGE
+from tests.brute_force import plain_fit, precise_fit
 from tests.made_up import NO_CALL, bed_record
 
 
@@ -36,6 +37,8 @@ def test_packing_matches_a_plain_loop_and_ignores_left_over_bits(calls, filler):
     assert BED.pack(np.array([calls], np.uint8)).tobytes() == bed_record(calls)
     column = pa.array([b"skipped", bed_record(calls, filler)])[1:]
     assert call_matrix(column, len(calls)).tolist() == [calls]
+    packed = np.frombuffer(bed_record(calls, filler), np.uint8)[None]
+    assert np.array_equal(count_packed(packed, len(calls)), count_calls(np.array([calls])))
 
 
 @pytest.mark.parametrize(
@@ -90,7 +93,27 @@ def test_a_two_by_two_table_gives_its_log_odds_ratio():
     ],
 )
 def test_a_model_without_a_finite_maximum_has_no_fit(values, outcomes):
-    assert fit_model(np.column_stack([np.ones(4), values]), np.array(outcomes) == 1) is None
+    fit = fit_model(np.column_stack([np.ones(4), values]), np.array(outcomes) == 1)
+    assert fit == (Status.NO_MAXIMUM, None, None)
+
+
+def test_running_out_of_steps_is_not_taken_for_separation(monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_STEPS", 3)
+    fit = fit_model(np.column_stack([np.ones(4), range(4)]), np.array([0, 1, 0, 1]) == 1)
+    assert fit.status == Status.NOT_CONVERGED
+
+
+@pytest.mark.parametrize("absurd_age", [10**6, 2**31 - 1, -(2**31)])
+@pytest.mark.parametrize("is_ill", [False, True])
+def test_an_extreme_age_costs_no_variant_its_estimate(absurd_age, is_ill):
+    rng = np.random.default_rng(0)
+    age, sex = rng.integers(20, 90, 120).astype(float), rng.integers(0, 2, 120)
+    is_case, calls = rng.random(120) < 0.35, rng.binomial(2, 0.3, (3, 120)).astype(np.uint8)
+    age[0], is_case[0], calls[:, 0] = absurd_age, is_ill, [NO_CALL, 0, 2]
+    design = np.column_stack([np.ones(120), age, sex, age * age, age * sex])
+    for row, *effect, _ in zip(calls, *VariantModel(design, is_case).effects(calls), strict=True):
+        fit = precise_fit(np.column_stack([design, row])[row != NO_CALL], is_case[row != NO_CALL])
+        np.testing.assert_allclose(effect, [values[-1] for values in fit], rtol=1e-6)
 
 
 @pytest.mark.parametrize("absurd_age", [-1, 130, 999])
@@ -105,23 +128,29 @@ def test_batched_fits_match_single_ones_and_an_exact_separation_check(n, absurd_
     calls[0] = sex
     calls[rng.random(calls.shape) < 0.05] = NO_CALL
 
-    expected = np.full((len(calls), 2), np.nan)
-    for no, row in enumerate(calls):
-        called = row != NO_CALL
-        if fit := plain_fit(np.column_stack([design, row])[called], is_case[called]):
-            expected[no] = [values[-1] for values in fit]
-    # A maximum that exists only through a person fitted at odds beyond 1e16 cannot be located in
-    # double precision, by the plain fit either. It must come out as no estimate, not a wrong one.
-    expected[expected[:, 1] > 1e7] = np.nan
-    actual = np.column_stack(VariantModel(design, is_case).effects(calls))
-    np.testing.assert_allclose(actual, expected, rtol=1e-5)
+    for row, *effect, status in zip(calls, *VariantModel(design, is_case).effects(calls)):
+        terms, outcomes = np.column_stack([design, row])[row != NO_CALL], is_case[row != NO_CALL]
+        fit = plain_fit(terms, outcomes)
+        assert (status == Status.NO_MAXIMUM) == (fit is None)
+        assert (status == Status.FITTED) == np.isfinite(effect).all()
+        if status == Status.FITTED:
+            # So flat a maximum is beyond the plain fit's precision.
+            fit = precise_fit(terms, outcomes) if fit[1][-1] > 1e3 else fit
+            np.testing.assert_allclose(effect, [values[-1] for values in fit], rtol=1e-5)
+        elif status == Status.NOT_CONVERGED:
+            # Only a maximum that rests on a chance below the smallest double may be missed.
+            assert fit[1][-1] > 1e7 and np.exp(-terms[0] @ fit[0]) == 0
 
 
 @settings(deadline=None)
 @given(st.sampled_from([0, 1, 9, 255, 256, 700, 70_000]), st.integers(0, 3), st.floats(0, 0.3))
-def test_compressed_records_decode_to_the_same_calls(n_samples, usual, share):
+def test_compressed_records_decode_to_the_same_calls_and_tracks(n_samples, usual, share):
     rng = np.random.default_rng(n_samples)
     calls = np.where(rng.random(n_samples) < share, rng.integers(0, 4, n_samples), usual)
-    record_type, record = pgen_records.encode(calls.astype(np.uint8))
-    decoded = pgen_records.decode(record_type, np.frombuffer(record, np.uint8), n_samples, None)
-    assert np.array_equal(decoded, calls)
+    phase = np.where(calls == 1, rng.integers([[0], [1], [0]], 3, (3, n_samples)), 0)
+    dosed = rng.random((3, n_samples)) < [[share], [1 - share], [0]]
+    dosage = np.where(dosed, rng.integers(0, 32769, dosed.shape), NO_DOSAGE)
+    variants = pgen_records.Variants(np.tile(calls.astype(np.uint8), (3, 1)), phase, dosage)
+    types, records = pgen_records.encode(variants)
+    starts, content = np.cumsum([0, *map(len, records)]), np.frombuffer(b"".join(records), np.uint8)
+    assert np.array_equal(pgen_records.decode(types, starts[:3], content, n_samples), variants)

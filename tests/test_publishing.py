@@ -3,17 +3,20 @@
 import json
 import os
 import shutil
+import uuid
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyarrow import fs
+from pyspark import TaskContext
 
 from cohortloom import cli
 from cohortloom.errors import InputError, NotPublishedError
 from cohortloom.functions.call_columns import calls_text
-from cohortloom.plans import study_run
+from cohortloom.plans import genotype_sets
 from cohortloom.plans.covariates import CovariateStore, covariates_output
 from cohortloom.plans.genotype_sets import (
     array_output,
@@ -83,9 +86,16 @@ def test_sample_sheets_are_in_call_order_with_the_person_as_family(finished, awk
     assert array_output(finished.output_root).record()["n_set_aside"] == 30
 
 
-def test_the_handoff_states_the_settings_and_needs_every_set(copied):
-    document = json.loads(Path(write_handoff(copied.output_root, AnalysisSettings())).read_text())
-    assert Path(document["gwas.covariates_file"]).is_file()
+def test_the_handoff_states_the_settings_and_needs_every_file(spark, copied, tmp_path):
+    with pytest.raises(NotPublishedError, match="arrays.qced lacks .bed, .bim"):
+        write_handoff(copied.output_root, AnalysisSettings())
+    defaults = {"inputs": copied.inputs, "output_root": copied.output_root}
+    (tmp_path / "run.json").write_text(json.dumps(defaults))
+    assert cli.main(["run", f"{tmp_path}/run.json"]) == 0
+    document = json.loads(Path(copied.output_root, "handoff.json").read_text())
+    listed = [document["gwas.covariates_file"], *map(document["gwas.genotypes"].get, bed.ENDINGS)]
+    listed += [entry[end] for entry in document["gwas.imputed_genotypes"] for end in shards.ENDINGS]
+    assert all(Path(path).is_file() for path in listed)
     assert document["gwas.covariates"] == ["AGE", "SEX_AT_BIRTH", "AGE_x_AGE", "AGE_x_SEX_AT_BIRTH"]
     assert [document[f"gwas.{name}"] for name in ("npcs", "maf", "loco_pca", "finemap")] == [
         "20",
@@ -98,6 +108,32 @@ def test_the_handoff_states_the_settings_and_needs_every_set(copied):
     wgs_output(copied.output_root, "7").withdraw()
     with pytest.raises(NotPublishedError, match="chr7.qced"):
         write_handoff(copied.output_root, AnalysisSettings())
+    with pytest.raises(NotPublishedError, match="covariates"):
+        write_handoff(str(tmp_path), AnalysisSettings())
+
+
+def test_a_narrower_run_leaves_no_stale_set_published_and_no_table_in_the_folders(
+    spark, copied, tmp_path
+):
+    shards.write_manifest(f"{tmp_path}/one.csv", [shards.Shard("1")])
+    StudyRun(spark, replace(copied, shard_manifest=f"{tmp_path}/one.csv")).publish_all()
+    records = Path(copied.output_root).glob("*/*.json")
+    published = {path.stem for path in records if json.loads(path.read_text())["finished"]}
+    assert published == {"covariates", "arrays.qced", "chr1.qced"}
+    assert {path.parent.name for path in Path(copied.output_root).glob("*/*/")} == {"tables"}
+
+
+def test_catalog_inputs_and_the_next_day_reuse_every_output(spark, copied):
+    spark.catalog.createTable("enrolled", copied.inputs["persons"])
+    spark.read.parquet(copied.inputs["visit_occurrences"]).createOrReplaceTempView("visits")
+    inputs = {**copied.inputs, "persons": "table:enrolled", "visit_occurrences": "table:visits"}
+    config = replace(copied, inputs=inputs, snapshots={"visit_occurrences": "load 41"})
+    next_day = replace(config, rule=replace(config.rule, as_of=date(2024, 1, 2)))
+    # Where the covariates are made anew they list the same cohort, so the genotype sets stay.
+    for each, n_reused in [(config, 23), (next_day, 24), (replace(config, snapshots={}), 23)]:
+        run = StudyRun(spark, each, resume=True)
+        run.publish_all()
+        assert len(run.reused) == n_reused
 
 
 def test_a_new_run_replaces_what_other_parameters_published(spark, copied, awkward_folder):
@@ -105,7 +141,7 @@ def test_a_new_run_replaces_what_other_parameters_published(spark, copied, awkwa
     StudyRun(spark, other).publish_all()
     again = StudyRun(spark, copied, resume=True)
     again.publish_all()
-    assert not again.reused
+    assert again.reused == {f"chr{name}.qced" for name in AUTOSOMES}
     expected = run_sql(awkward_folder, PUBLISH_STUDY_INPUTS)
     assert_same_table(inventory(spark, copied.output_root).drop("output"), expected)
 
@@ -139,7 +175,8 @@ def test_only_outputs_whose_parameters_and_inputs_are_unchanged_are_reused(
 def test_a_stopped_run_resumes_without_touching_finished_outputs(
     spark, finished, awkward_folder, tmp_path, monkeypatch
 ):
-    config, finish = replace(finished, output_root=str(tmp_path)), Output.finish
+    config = replace(finished, output_root=str(tmp_path), shards_per_write=22)
+    finish = Output.finish
 
     def stop_at_the_second_shard(output: Output, *arguments, **facts) -> None:
         if output.name == "chr2.qced":
@@ -154,8 +191,6 @@ def test_a_stopped_run_resumes_without_touching_finished_outputs(
     done = [*tmp_path.glob("covariates/**/*"), *tmp_path.glob("**/*chr1.qced*")]
     times = [path.stat().st_mtime_ns for path in done]
 
-    two_waves = os.path.getsize(f"{awkward_folder}/wgs_variants.parquet")
-    monkeypatch.setattr(study_run, "WAVE_BYTES", two_waves)
     resumed = StudyRun(spark, config, resume=True)
     resumed.publish_all()
     assert resumed.reused == {"covariates", "chr1.qced", "arrays.qced"}
@@ -164,12 +199,30 @@ def test_a_stopped_run_resumes_without_touching_finished_outputs(
     assert_same_table(inventory(spark, config.output_root).drop("output"), expected)
 
 
-def test_a_run_can_publish_to_a_store_that_is_not_mounted(
-    spark, finished, awkward_folder, tmp_path, monkeypatch
+def test_a_failure_within_one_write_costs_only_its_own_shards(
+    spark, finished, tmp_path, monkeypatch
 ):
-    # A made-up remote store: both Spark and pyarrow see a temporary folder under another URI.
-    root, locate, mount = "viewfs://remote/store", files.locate, str(tmp_path)
-    spark.conf.set("fs.viewfs.mounttable.remote.link./store", tmp_path.as_uri())
+    config = replace(finished, output_root=str(tmp_path), shards_per_write=11)
+    write_table = genotype_sets.write_table
+
+    def fail_on_the_last_shard(variants, path: str, **folders: str):
+        failing = "chr != '22' OR raise_error('lost for the test') IS NULL" if folders else "true"
+        return write_table(variants.where(failing), path, **folders)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost for the test"):
+        patch.setattr(genotype_sets, "write_table", fail_on_the_last_shard)
+        StudyRun(spark, config).publish_all()
+    resumed = StudyRun(spark, config, resume=True)
+    resumed.publish_wgs(AUTOSOMES)
+    assert resumed.reused == {f"chr{name}.qced" for name in AUTOSOMES[:11]}
+
+
+@pytest.fixture
+def remote_root(spark, tmp_path, monkeypatch) -> str:
+    """A made-up remote store: both Spark and pyarrow see a temporary folder under another URI."""
+    host, locate, mount = f"remote{uuid.uuid4().hex}", files.locate, str(tmp_path)
+    root = f"viewfs://{host}/store"
+    spark.conf.set(f"fs.viewfs.mounttable.{host}.link./store", tmp_path.as_uri())
 
     def locate_remote(path: str):
         if not path.startswith(root):
@@ -179,10 +232,33 @@ def test_a_run_can_publish_to_a_store_that_is_not_mounted(
         return fs.SubTreeFileSystem(mount, fs.LocalFileSystem()), name
 
     monkeypatch.setattr(files, "locate", locate_remote)
-    StudyRun(spark, replace(finished, output_root=root)).publish_all()
+    return root
+
+
+def test_on_a_remote_store_files_are_put_together_by_tasks(
+    spark, finished, awkward_folder, remote_root, tmp_path, monkeypatch
+):
+    def append_in_tasks_only(source: str, stream) -> None:
+        if not TaskContext.get():
+            raise PermissionError(f"{source} passed through the application")
+        append_file(source, stream)
+
+    append_file = files.append_file
+    monkeypatch.setattr(files, "append_file", append_in_tasks_only)
+    StudyRun(spark, replace(finished, output_root=remote_root, plink_files=True)).publish_all()
     expected = run_sql(awkward_folder, PUBLISH_STUDY_INPUTS)
-    assert_same_table(inventory(spark, root).drop("output"), expected)
+    assert_same_table(inventory(spark, remote_root).drop("output"), expected)
     assert (tmp_path / "covariates" / "covariates.tsv").is_file()
+    variants, _ = bed.read_fileset(spark, f"{tmp_path}/array_genotypes/arrays.qced")
+    assert variants.count() == array_output(remote_root).record()["n_variants"]
+
+
+def test_a_failed_write_leaves_the_old_file_whole(remote_root, tmp_path):
+    files.write_text(f"{remote_root}/iids.txt", "old")
+    with pytest.raises(Stop), files.publishing(f"{remote_root}/iids.txt") as stream:
+        stream.write(b"half")
+        raise Stop
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"iids.txt": "old"}
 
 
 def test_nothing_is_written_before_all_inputs_are_checked(spark, finished, tmp_path):
@@ -264,5 +340,5 @@ def test_loads_merge_in_any_order_twice_and_after_a_stop(
     for _ in range(2):
         store.merge(middle)
         assert_same_table(store.table.read(), run_sql(awkward_folder, COVARIATE_TABLE))
-    assert store.table.latest_keys(["IID"]).isEmpty()
+    assert store.table.latest_keys().isEmpty()
     assert_same_table(store.table.read(version=1), first)

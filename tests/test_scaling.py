@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortloom.operators import broadcasting, case_audit
 from cohortloom.operators.cases import severe_cases
 from cohortloom.operators.numbering import number_by_bucket, sort_and_number
-from cohortloom.operators.salting import join_salted
+from cohortloom.operators.salting import Lookup, join_salted
 from cohortloom.plans.analysis import group_effects
 from cohortloom.queries import (
     association,
@@ -58,7 +58,8 @@ def test_records_are_never_joined_without_a_key(study, plan_of):
         assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan_of(frame))
 
 
-def test_filtering_and_testing_variants_needs_no_shuffle(study, plan_of):
+def test_filtering_and_testing_variants_needs_no_shuffle(study, plan_of, with_setting):
+    with_setting("spark.sql.files.maxPartitionBytes", "200")
     filtered = [sets.packed(["variant_no"]) for sets in (study.filtered_wgs, study.filtered_array)]
     for frame in (*filtered, group_effects(study)):
         plan = plan_of(frame)
@@ -71,6 +72,7 @@ def test_filtering_and_testing_variants_needs_no_shuffle(study, plan_of):
     [
         (cohort.covariate_table, cohort_sql.COVARIATE_TABLE),
         (records.record_validation, records_sql.RECORD_VALIDATION),
+        (records.phenome_wide_case_counts, records_sql.PHENOME_WIDE_CASE_COUNTS),
         (genotypes.array_wgs_concordance, genotypes_sql.ARRAY_WGS_CONCORDANCE),
         (publishing.array_qc, publishing_sql.ARRAY_QC),
         (structure.ld_pairs, structure_sql.LD_PAIRS),
@@ -112,6 +114,20 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_by_several_tasks(spark):
     assert joined.select("key", F.spark_partition_id()).where("key = 0").distinct().count() > 1
 
 
+def test_a_large_lookup_fetches_no_row_and_spreads_hot_and_null_keys(
+    spark, with_setting, many_partitions, monkeypatch
+):
+    monkeypatch.setattr(broadcasting, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", None)
+    with_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = spark.range(300).selectExpr("id AS key", "-id AS value")
+    given = spark.range(900).selectExpr("decode(id % 3, 0, 7, 1, NULL, id) AS key", "id")
+    joined = Lookup(table, "key").join(given, "left")
+    assert rows(joined) == rows(given.join(table, "key", "left"))
+    assert max(size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())) < 300
+    assert broadcasting.broadcast_if_small(table).count() == 300
+
+
 def test_rows_are_numbered_without_gaps_across_partitions(spark, many_partitions):
     keys = spark.range(200).selectExpr("id * id * id - 50 AS key", "id % 2 AS side").repartition(5)
     overall = sort_and_number(keys, "number", ["key"])

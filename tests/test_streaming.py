@@ -57,6 +57,8 @@ def test_events_are_appended_once_even_if_a_batch_is_repeated(
     deliver(1, 2)
     result = records.follow_severe_events(live_study, state, batch_files=1)
     assert_same_table(result, run_sql(awkward_folder, streams_sql.STREAM_SEVERE_EVENTS))
+    assert "RocksDB" in Path(state, "checkpoints", "events", "offsets", "0").read_text()
+    assert "RocksDB" not in str(live_study.spark.conf.getAll)
 
 
 @pytest.mark.parametrize(
@@ -116,7 +118,7 @@ def test_two_jobs_can_share_a_folder(study, awkward_folder, tmp_path):
 
 def test_upserts_replace_keys_skip_repeats_and_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_PARTS", 3)
-    table = VersionedTable(spark, str(tmp_path), key=["id"])
+    table = VersionedTable(spark, str(tmp_path), key=["id"], bucket_by=["id"], n_buckets=1)
     commits = [
         [(1, "a"), (1, "b"), (2, "c")],
         [(1, "d")],
@@ -129,4 +131,18 @@ def test_upserts_replace_keys_skip_repeats_and_survive_compaction(spark, tmp_pat
     assert table.version == 4
     assert rows(table.read()) == [(1, "e"), (2, "g"), (3, "f"), (3, "f")]
     assert rows(table.read(version=2)) == [(1, "d"), (2, "c")]
-    assert rows(table.touched_rows(["id"])) == [(2, "g")]
+    assert rows(table.touched_rows()) == [(2, "g")]
+
+
+def test_after_many_loads_a_small_one_reads_and_compacts_only_its_own_bucket(spark, tmp_path):
+    log = VersionedTable(spark, str(tmp_path), bucket_by=["id"])
+    log.commit(spark.range(1000).selectExpr("id", "0 AS load"))
+    first = set(log.read().inputFiles())
+    for load in range(1, 22):
+        log.commit(spark.range(7, 8, 1, 1).selectExpr("id", f"{load} AS load"))
+    (bucket,) = log.touched_buckets
+    assert rows(log.touched_rows()) == [(7, load) for load in range(22)]
+    read = log.touched_rows().inputFiles()
+    assert len(read) <= versioned.MAX_PARTS and all(f"/{bucket}/" in path for path in read)
+    assert all(f"/{bucket}/" in path for path in first ^ set(log.read().inputFiles()))
+    assert log.read().count() == 1021
