@@ -69,6 +69,12 @@ def in_batches(rows: Iterator[dict[str, Any]], size: int) -> Iterator[Columns]:
         yield {name: [row[name] for row in chunk] for name in chunk[0]}
 
 
+def slices_of(batches: Batches, n_rows: int) -> Batches:
+    """The same rows in batches of at most ``n_rows``."""
+    for batch in batches:
+        yield from (batch.slice(start, n_rows) for start in range(0, batch.num_rows, n_rows))
+
+
 def groups_of(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
     """Each value of an integer column by which the rows are sorted, with a stream of its rows."""
 

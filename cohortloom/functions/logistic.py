@@ -32,7 +32,7 @@ class Status(IntEnum):
 
 
 class Fit(NamedTuple):
-    """If fitted: coefficients, and a matrix ``root`` such that ``root @ root.T`` is their covariance."""
+    """If fitted: the coefficients, whose covariance is ``root @ root.T``."""
 
     status: Status
     beta: np.ndarray | None = None
@@ -62,7 +62,8 @@ def fit_model(design: np.ndarray, is_case: np.ndarray, counts: np.ndarray | int
         root = np.linalg.inv(triangle)
         step = root @ (root.T @ (signed.T @ (counts * misfit)))
         shift = signed @ step
-        if (np.abs(shift) < 1e-8 * (1 + np.abs(margin)) + 1e-14 * np.abs(signed * beta).sum(1)).all():
+        rounding = 1e-14 * np.abs(signed) @ np.abs(beta)
+        if (np.abs(shift) < 1e-8 * (1 + np.abs(margin)) + rounding).all():
             return Fit(Status.FITTED, beta + step, root)
         allowed = np.sum(counts * loss) * (1 + 1e-10)
         while np.sum(counts * _losses(margin + shift)[2]) > allowed:

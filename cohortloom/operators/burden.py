@@ -55,10 +55,11 @@ def burden_tests(
             )
         )
     )
+    n_carriers = named(case_carriers="sum(n_cases)", control_carriers="sum(n_controls)")
     totals = (
         sums.join(broadcast_if_small(strata), _STRATUM)
         .groupBy(*_REGION, "phenotype", "n_samples")
-        .agg(*named(case_carriers="sum(n_cases)", control_carriers="sum(n_controls)"), *trend_terms())
+        .agg(*n_carriers, *trend_terms())
     )
     sizes = carriers.groupBy(*_REGION).agg(*named(n_variants="count(DISTINCT variant_no)"))
     counts = "n_variants", "n_samples", "case_carriers", "control_carriers"

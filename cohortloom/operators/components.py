@@ -20,7 +20,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from cohortloom.functions.batches import Batches, Columns, groups_of, map_partitions, rows_of
+from cohortloom.functions.batches import (
+    Batches,
+    Columns,
+    groups_of,
+    map_partitions,
+    rows_of,
+    slices_of,
+)
 from cohortloom.functions.calls import BED, binary_column, call_matrix, count_calls, standardise
 from cohortloom.functions.expressions import stack_frames, text_list
 from cohortloom.functions.runs import portions
@@ -119,7 +126,8 @@ def _packed_by_group(genotypes: Genotypes, groups: Sequence[str], names: str) ->
             for group_no, group in enumerate(groups):
                 calls = block.calls[:, samples.groups[group]]
                 rows = np.flatnonzero(count_calls(calls).maf > 0)
-                yield block.emit(rows, group_no=group_no, calls=binary_column(BED.pack(calls[rows])))
+                records = binary_column(BED.pack(calls[rows]))
+                yield block.emit(rows, group_no=group_no, calls=records)
 
     number = f"int(array_position({names}, chr)) - 1 AS left_out"
     numbered = genotypes.transform(lambda variants: variants.selectExpr("*", number))
@@ -141,8 +149,9 @@ def _step(
         wanted = wanted.coalesce(compute_partitions(spark))
         parts.append(map_partitions(wanted, partial(_multiply, bundle, n_components), schema))
     n_tasks = min(len(problems), compute_partitions(spark))
-    products = stack_frames(*parts).repartitionById(n_tasks, "problem").sortWithinPartitions("problem")
-    return map_partitions(products, advance, "problem int, state string, converged boolean").collect()
+    products = stack_frames(*parts).repartitionById(n_tasks, "problem")
+    outcomes = "problem int, state string, converged boolean"
+    return map_partitions(products.sortWithinPartitions("problem"), advance, outcomes).collect()
 
 
 def _bundles(problems: Mapping[int, _Problem], n_components: int) -> Iterator[dict[int, _Problem]]:
@@ -163,7 +172,7 @@ def _multiply(
         left_out = np.array([problem.left_out for problem in own.values()])
         products, n_variants = np.zeros_like(directions), 0
         step = max(_CALLS_AT_ONCE // max(directions.shape), 32)
-        for block in (batch[at : at + step] for batch in rows for at in range(0, len(batch), step)):
+        for block in slices_of(rows, step):
             values = standardise(call_matrix(block["calls"], len(directions)))[0]
             used = block["left_out"].to_numpy()[:, None] != left_out
             products += values.T @ ((values @ directions) * np.repeat(used, widths, axis=1))

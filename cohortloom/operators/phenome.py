@@ -122,7 +122,8 @@ def _multiply(batches: Batches) -> Iterator[Columns]:
 def _concept_sums(variants: pa.RecordBatch, calls: np.ndarray, affected: pa.RecordBatch) -> Columns:
     concepts, theirs = affected["concept_id"].to_numpy(), calls[:, affected["place"].to_numpy()]
     offsets = run_offsets(concepts)
-    sum_y, sum_xy = (sums(m.astype(np.int32), offsets) for m in (theirs != MISSING, theirs % MISSING))
+    sum_y = sums((theirs != MISSING).astype(np.int32), offsets)
+    sum_xy = sums((theirs % MISSING).astype(np.int32), offsets)
     rows, runs = np.nonzero(sum_y)
     return {
         "variant_no": variants["variant_no"].take(rows),

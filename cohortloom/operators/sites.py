@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortloom.functions.batches import Batches, Columns, map_partitions
+from cohortloom.functions.batches import Batches, Columns, map_partitions, slices_of
 from cohortloom.functions.calls import MISSING, binary_matrix, block_variants, count_true
 from cohortloom.functions.expressions import IS_AUTOSOME, named, upper_case
 from cohortloom.functions.runs import run_offsets, run_starts, to_binary
@@ -195,7 +195,7 @@ def _merged(batches: Batches, n_samples: int) -> Iterator[_Tallies]:
     step = block_variants(3 * n_samples)
 
     def decoded() -> Iterator[_Tallies]:
-        for rows in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
+        for rows in slices_of(batches, step):
             columns = [rows[name].to_numpy(zero_copy_only=False) for name in _Tallies._fields[:-1]]
             lone = rows["n_copies"].to_numpy() == 1
             counts = np.zeros((len(rows), 3 * n_samples), np.int32)

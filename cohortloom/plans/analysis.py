@@ -36,9 +36,9 @@ def write_design_tables(study: Study, folder: str) -> DataFrame:
 
 def pooled_members(study: Study) -> DataFrame:
     """The sequenced cohort of the pooled groups as a sample selection, with the phenotypes."""
-    sequenced = study.sequenced
+    sequenced, phenotypes = study.sequenced, study.rule.phenotypes
     members = sequenced.with_phenotypes(in_pooled_groups(sequenced.groups, study.analysis))
-    return members.selectExpr("person_id AS iid", "superpopulation AS group", *study.rule.phenotypes)
+    return members.selectExpr("person_id AS iid", "superpopulation AS group", *phenotypes)
 
 
 def trend_tests(study: Study) -> DataFrame:
@@ -72,7 +72,9 @@ def credible_sets(study: Study) -> DataFrame:
 def lead_conditions(study: Study) -> DataFrame:
     """Test every lead variant against every condition concept, over the pooled groups."""
     pooled, cohort = concurrently(
-        study.spark, lambda: filter_wgs(study.wgs(pooled_members(study))), lambda: study.filtered_wgs
+        study.spark,
+        lambda: filter_wgs(study.wgs(pooled_members(study))),
+        lambda: study.filtered_wgs,
     )
     tests = association.trend_tests(pooled, study.rule.phenotypes, study.analysis.min_maf)
     leads = broadcast_if_small(loci.clump(tests, cohort).where("is_lead").select("variant_no"))

@@ -77,7 +77,7 @@ def handoff_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standard_run(study: Study, workspace: str) -> RunConfig:
-    """A run of ``study`` into ``<workspace>/outputs`` as tables, with a manifest of all autosomes."""
+    """A run into ``<workspace>/outputs`` as tables, with a manifest of all autosomes."""
     manifest = f"{workspace}/shards.csv"
     shards.write_manifest(manifest, [shards.Shard(name) for name in AUTOSOMES])
     return RunConfig(

@@ -49,7 +49,9 @@ def build_session(
 
 
 def scan_with(
-    spark: SparkSession, settings: Mapping[str, str | int], read: Callable[[SparkSession], DataFrame]
+    spark: SparkSession,
+    settings: Mapping[str, str | int],
+    read: Callable[[SparkSession], DataFrame],
 ) -> DataFrame:
     """The table that ``read`` opens, with file options that hold for its scans alone.
 

@@ -1,4 +1,4 @@
-"""Sequencing deliveries that are kept in a table: ``file_no`` and the bytes of a .pgen and a .pvar."""
+"""Sequencing deliveries in a table: ``file_no`` and the bytes of a .pgen and a .pvar."""
 
 from collections.abc import Iterator
 

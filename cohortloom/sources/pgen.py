@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
 from cohortloom.functions import pgen_records
-from cohortloom.functions.batches import Batches, Columns, map_partitions
+from cohortloom.functions.batches import Batches, Columns, map_partitions, slices_of
 from cohortloom.functions.calls import (
     BED,
     binary_column,
@@ -152,12 +152,12 @@ def write_variants(variants: DataFrame, n_samples: int, prefixes: Mapping[str, s
 
 
 def _compressed(variants: DataFrame, n_samples: int, chromosomes: Sequence[str]) -> DataFrame:
-    """In file order, each variant's file, .pvar line, record and that record's two index entries."""
+    """In file order, each variant's file, .pvar line, record and two index entries."""
     column, tracks = genotype_column(variants.columns), track_columns(variants.columns)
     step = block_variants(n_samples)
 
     def compress(batches: Batches) -> Iterator[Columns]:
-        for rows in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
+        for rows in slices_of(batches, step):
             given = {name: TRACKS[name].matrix(rows[name], n_samples) for name in tracks}
             found = Variants.of_calls(call_matrix(rows[column], n_samples))._replace(**given)
             types, records = pgen_records.encode(found)

@@ -79,7 +79,8 @@ def _records(lines: DataFrame) -> DataFrame:
     lines = _so_far(lines, "n_ended", "sum", "int(ends)", "zeroifnull({}) + {}")
     joined = rf"array_join(sort_array(collect_list(struct({_PLACE}, value))).value, '\n')"
     grouped = lines.groupBy("file", F.expr("n_ended - int(ends) AS record_no"))
-    records = checkpoint(grouped.agg(*named(place=f"min({_PLACE})", value=joined, whole="any(ends)")))
+    parts = named(place=f"min({_PLACE})", value=joined, whole="any(ends)")
+    records = checkpoint(grouped.agg(*parts))
     if cut := records.where("NOT whole").select("file", "record_no").first():
         raise InputError(f"{cut.file}: a quote in record {cut.record_no + 1} is never closed")
     return records

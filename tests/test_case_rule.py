@@ -185,7 +185,7 @@ def test_a_recorded_age_is_doubtful_if_it_is_missing_or_over_a_year_off(spark):
     ]
 
 
-def test_following_the_hierarchy_to_any_depth_moves_those_with_a_grandchild_concept(spark, tmp_path):
+def test_a_closed_hierarchy_moves_those_with_a_grandchild_concept(spark, tmp_path):
     pairs = [(FLU, 20), (20, 21), (SEPSIS, 30), (30, 31)]
     tables = {
         "persons": [person(no) for no in (1, 2, 3)],

@@ -189,7 +189,8 @@ def test_sex_chromosomes_are_tested_by_the_copies_that_each_sample_has(spark):
     males_first = spark.createDataFrame(list(enumerate([1, 1, 1, 2, 2])), "iid long, sex int")
     calls = [[2, 0, 0, 1, 0], [1, 2, 0, 0, 0], [2, 0, 0, NO_CALL, 1], [0, 0, 0, 0, 0], [1] * 5]
     places = [(name, 0) for name in ("X", "X", "Y", "MT", "0")]
-    report = non_autosomal_qc(array_of(spark, calls, places, males_first), QcThresholds(0, 0.01, 0.2))
+    genotypes = array_of(spark, calls, places, males_first)
+    report = non_autosomal_qc(genotypes, QcThresholds(0, 0.01, 0.2))
     assert [row[2:-1] for row in rows(report)] == [
         (5, 0, 0, 0.0, 2 / 7, 1.0, None),
         (5, 1, 1, 0.2, 1 / 6, 1.0, "missing"),

@@ -171,6 +171,7 @@ def test_small_and_large_groups_are_solved_side_by_side(spark):
 def test_iteration_omits_components_that_few_or_no_variants_cannot_give(spark):
     calls = np.random.default_rng(0).integers(0, 3, (5, 90))
     genotypes = array_of(spark, calls.tolist())
-    result = by_component(principal_components(genotypes, 20, ["1", "2"]), "left_out_chr").toPandas()
+    solved = principal_components(genotypes, 20, ["1", "2"])
+    result = by_component(solved, "left_out_chr").toPandas()
     assert set(result.left_out_chr) == {"2"}
     assert_leading_eigenvectors(result, pd.DataFrame(calls.astype(float)), 0.005)
