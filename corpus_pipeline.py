@@ -40,7 +40,7 @@ def keep_one_per_near_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample to the standard mixture, which evens out sources and languages and keeps topics."""
-    drawn = calibrate(docs.select("doc_id", "text", "source", "lang", topic_by_rules().alias("topic")))
+    drawn = calibrate(docs.withColumn("topic", topic_by_rules()))
     return without(docs, drawn.where("NOT selected"))
 
 
