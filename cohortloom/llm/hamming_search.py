@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError, SettingsError
-from cohortloom.functions.batches import Batches, Columns, groups_of, map_partitions
+from cohortloom.functions.batches import Batches, Columns, groups_of, map_partitions, slices_of
 from cohortloom.functions.expressions import named
 from cohortloom.functions.runs import from_binary, offsets_of, ranges, run_offsets, to_binary
 from cohortloom.llm.documents import one_row_per_id
@@ -150,6 +150,7 @@ def _search(
     sizes = sized_for_join(store(sizes))
     entries = entries.join(sizes, "cell").withColumn("part", F.expr("pmod(xxhash64(id), n_parts)"))
     kth = F.coalesce(F.get("best", k - 1)["distance"], F.lit(8 * layout.n_bytes))
+    every_part = F.expr("sequence(0, n_parts - 1)")
     met = "collect_set(struct(distance, neighbour_id)) FILTER (WHERE distance IS NOT NULL)"
 
     def probe(batches: Batches) -> Iterator[Columns]:
@@ -161,7 +162,7 @@ def _search(
     finished = []
     for radius in count():
         probes = _route(searches.select("code", kth.alias("bound")), layout, radius)
-        probes = probes.join(sizes, "cell").selectExpr("*", "explode(sequence(0, n_parts - 1)) part")
+        probes = probes.join(sizes, "cell").withColumn("part", F.explode(every_part))
         agenda = (
             entries.unionByName(probes, allowMissingColumns=True)
             .drop("n_parts")
@@ -221,10 +222,8 @@ def _probe_part(rows: Batches, layout: _Layout, segment: _Segment, k: int) -> It
     table = _Table(own["id"].to_numpy(), layout.codes(own["code"]), segment)
     for flips, batches in groups:
         masks = _masks(segment.slot_bits, flips)
-        step = max(_VALUES_AT_ONCE // max(len(own), len(masks)), 1)
-        for batch in batches:
-            for block in (batch[start : start + step] for start in range(0, len(batch), step)):
-                yield table.nearest(layout.codes(block["code"]), block["bound"].to_numpy(), masks, k)
+        for block in slices_of(batches, max(_VALUES_AT_ONCE // max(len(own), len(masks)), 1)):
+            yield table.nearest(layout.codes(block["code"]), block["bound"].to_numpy(), masks, k)
 
 
 def _as_words(codes: np.ndarray) -> np.ndarray:

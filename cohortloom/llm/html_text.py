@@ -2,8 +2,9 @@
 
 Parser events are cut into lines at block borders, whatever line breaks the source has. Each line's
 text-to-tag ratio is smoothed with a Gaussian, and a threshold splits the values into two clusters.
-Lines of the upper cluster vote for the element that holds them. The winner is the content region
-and is kept whole, so that headings and short paragraphs do not fall out of an article.
+Lines of the upper cluster vote for the element that holds them. The winner, with its title and any
+sections like it, is the content region. That is kept whole, so that headings and short paragraphs
+do not fall out of an article.
 
 Where the markup itself calls something a menu, advert, form or comment, its text counts as none.
 """
@@ -14,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -37,6 +39,7 @@ _PROSE = _HEADINGS | set(
 )
 _TABLE = set("table tbody td tfoot th thead tr".split())
 _SECTIONS = set("article body center details div fieldset hr html main section".split())
+_WHOLE_PAGE = {"", "html", "body"}
 _BLOCKS = _FURNITURE | _PROSE | _TABLE | _SECTIONS
 
 # The open elements that a start tag ends, besides a paragraph.
@@ -58,6 +61,8 @@ _FURNITURE_WORDS = _COMMENT_WORDS | set(
     "promo recommended related search share sharing side sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_COMMENTS_HEADING = re.compile(r"(\d+ |reader )?(comments?|replies)( \(\d+\))?", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits already exceed every code point, and thousands are more than Python will convert.
@@ -104,7 +109,7 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
         line.dense = is_dense
     if not dense.any():
         return ""
-    return "\n\n".join(line.text for line in _content_lines(page, _content_region(page)))
+    return "\n\n".join(line.text for line in _content_lines(page))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -138,17 +143,23 @@ class _Element:
     words: frozenset[str] = frozenset()
     unseen: bool = False
     is_link: bool = False
+    has_blocks: bool = False
     has_title: bool = False
-    has_article: bool = False
+    has_marked: bool = False
+    in_marked: bool = False
     furniture: bool = False
     title_only: bool = False
     article: "_Element | None" = None
     container: "_Element | None" = None
 
     @property
-    def is_article(self) -> bool:
+    def is_marked(self) -> bool:
+        """Whether the markup calls it content."""
         return self.tag in ("article", "main")
 
+    def holds(self, other: "_Element") -> bool:
+        return self.start <= other.start < self.stop
+
 
 @dataclass
 class _Line:
@@ -184,7 +195,7 @@ class _Page(HTMLParser):
         self._end_line()
         for block in self._open_blocks:
             block.stop = len(self.lines)
-        self._mark_furniture()
+        self._classify_blocks()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -260,89 +271,102 @@ class _Page(HTMLParser):
             self._n_tags = self._n_linked = 0
         self._text.clear()
 
-    def _mark_furniture(self) -> None:
-        """A wrapper around the article is no furniture, whatever it is called."""
+    def _classify_blocks(self) -> None:
         root, *blocks = self.blocks
         for block in reversed(blocks):
+            block.parent.has_blocks = True
             block.parent.has_title |= block.has_title or block.tag == "h1"
-            block.parent.has_article |= block.has_article or block.is_article
-        before = np.cumsum([0, *(line.weight for line in self.lines)]).tolist()
+            block.parent.has_marked |= block.has_marked or block.is_marked
+        before = list(accumulate((line.weight for line in self.lines), initial=0))
         root.container = root
         for block in blocks:
             parent = block.parent
-            named = block.tag in _FURNITURE or not block.words.isdisjoint(_FURNITURE_WORDS)
-            marked = block.has_article or block.is_article
-            wraps = block.has_title or (marked and block.words.isdisjoint(_COMMENT_WORDS))
-            most = 2 * (before[block.stop] - before[block.start]) > before[-1]
-            exempt = (wraps and most) or (marked and block.has_title)
-            own = named and not exempt and block.tag not in ("html", "body", "main")
-            block.furniture = parent.furniture or own
+            has_most_text = 2 * (before[block.stop] - before[block.start]) > before[-1]
+            own = self._is_furniture(block, has_most_text)
             # The header of an article is dropped like any other, but for its headings.
-            heads = block.tag == "header" or "header" in block.words
-            block.title_only = (
-                heads and parent.article is not None and not parent.furniture
-            ) or (parent.title_only and not own)
-            if block.tag in _HEADINGS and block.title_only:
-                block.furniture = False
-            block.article = block if block.is_article else parent.article
-            block.container = parent.container if block.tag in _PROSE else block
-
-
-def _content_region(page: _Page) -> _Element:
-    """The element with the most dense text, widened to the rest of its article."""
+            if block.tag == "header" or "header" in block.words:
+                in_article = parent.in_marked or not block.words.isdisjoint(_ARTICLE_WORDS)
+                block.title_only = parent.title_only or (in_article and not parent.furniture)
+            else:
+                block.title_only = parent.title_only and not own
+            spared = block.title_only and block.tag in _HEADINGS
+            block.furniture = (parent.furniture or own) and not spared
+            block.in_marked = parent.in_marked or block.is_marked
+            block.article = parent.article or (block if block.tag == "article" else None)
+            is_paragraph = block.tag in _PROSE or not block.has_blocks
+            is_part = is_paragraph or (block.tag in _TABLE and block.tag != "td")
+            block.container = block.article or (parent.container if is_part else block)
+
+    def _is_furniture(self, block: _Element, has_most_text: bool) -> bool:
+        """A wrapper around the article is none, whatever it is called."""
+        marked = block.has_marked or block.is_marked
+        if block.tag in ("html", "body", "main") or (block.has_title and (marked or has_most_text)):
+            return False
+        first = self.lines[block.start] if block.has_blocks and block.start < block.stop else None
+        is_discussion = (
+            not block.words.isdisjoint(_COMMENT_WORDS)
+            or (block.tag == "article" and block.parent.article and block.parent.article.has_title)
+            or (first and first.block.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(first.text))
+        )
+        named = block.tag in _FURNITURE or not block.words.isdisjoint(_FURNITURE_WORDS)
+        return bool(is_discussion or (named and not (marked and has_most_text)))
+
+
+def _content_lines(page: _Page) -> list[_Line]:
+    """All lines from the first to the last of the content region, but furniture and link lists."""
     votes: Counter[_Element] = Counter()
+    titles = [line.block for line in page.lines if line.block.tag == "h1" and line.weight]
+    titled = {title.container for title in titles}
     for line in page.lines:
-        if line.dense:
-            votes[line.block.article or line.block.container] += line.weight
-    titles = (line.block for line in page.lines if line.block.tag == "h1")
-    title = next((block for block in titles if not block.furniture), None)
-    if title and title.article:
-        lines = page.lines[title.article.start : title.article.stop]
-        votes[title.article] = sum(line.weight for line in lines)
-
-    def has_title(element: _Element) -> bool:
-        return title is not None and element.start <= title.start < element.stop
-
-    region = max(votes, key=lambda it: votes[it] * _FAVOUR ** (has_title(it) + it.is_article))
-    if region.is_article and has_title(region):
-        return region
-
-    # Further sections are siblings of the same kind; a title may stand a little before them all.
-    n_dense = np.cumsum([0, *(line.dense for line in page.lines)]).tolist()
-    sections = Counter(
-        (block.parent, block.tag, block.kind)
-        for block in page.blocks
-        if n_dense[block.stop] > n_dense[block.start]
-    )
-    gap = page.lines[title.stop : region.start] if title else []
-    title_is_near = sum(line.weight for line in gap) < votes[region]
-    inner = region
-    while outer := inner.parent:
-        telling = bool(inner.kind) or inner.tag in ("section", "article")
-        if telling and sections[outer, inner.tag, inner.kind] > 1:
-            region = outer
-        elif has_title(region):
-            break
-        elif outer in votes and not inner.is_article:
-            region = outer
-        elif has_title(outer) and title.start < region.start and title_is_near:
-            return _Element("div", outer, title.start, region.stop)
-        inner = outer
+        if line.dense or line.block.article in titled:
+            votes[line.block.container] += line.weight
+    winner = max(votes, key=lambda it: votes[it] * _FAVOUR ** ((it in titled) + it.in_marked))
+    region = {winner} if winner.article in titled else _with_sections(winner, votes)
+
+    own = [(no, line) for no, line in enumerate(page.lines) if line.block.container in region]
+    usual = max((line for _, line in own), key=lambda line: line.weight).block
+    firm = [no for no, line in own if _is_prose(line) and _belongs(line, usual)]
+    start = firm[0] if firm else 0
+    earlier = [title for title in titles if title.start < start]
+    if earlier and titled.isdisjoint(region):
+        if _heads(earlier[-1], winner, page.lines[earlier[-1].stop : start], votes[winner]):
+            start = earlier[-1].start
+    return [line for line in page.lines[start : firm[-1] + 1 if firm else 0] if _is_prose(line)]
+
+
+def _with_sections(winner: _Element, votes: Counter[_Element]) -> set[_Element]:
+    """The winner and, if voted for, its sections, siblings of its kind and a titled parent."""
+    region = {winner, *(it for it in votes if it.parent is winner and it.tag == "section")}
+    if winner.kind or winner.tag == "section":
+        place = winner.parent, winner.tag, winner.kind
+        region |= {other for other in votes if (other.parent, other.tag, other.kind) == place}
+    if winner.parent in votes and winner.parent.has_title and not winner.has_title:
+        region.add(winner.parent)
     return region
 
 
-def _content_lines(page: _Page, region: _Element) -> list[_Line]:
-    """The region without furniture and lists of links, and without loose lines at its ends."""
-    lines = [
-        line
-        for line in page.lines[region.start : region.stop]
-        if not line.block.furniture
-        and (
-            line.n_linked < _MOSTLY_LINKS * len(line.text)
-            or (line.block.tag in ("p", *_HEADINGS) and line.n_tags <= 3)
-        )
-    ]
-    if region.is_article:
-        return lines
-    firm = [no for no, line in enumerate(lines) if line.dense or line.block.tag not in _SECTIONS]
-    return lines[firm[0] : firm[-1] + 1] if firm else []
+def _is_prose(line: _Line) -> bool:
+    lone_link = line.block.tag in ("p", *_HEADINGS) and line.n_tags <= 2
+    few_links = line.n_linked < _MOSTLY_LINKS * len(line.text)
+    return not line.block.furniture and (few_links or lone_link)
+
+
+def _belongs(line: _Line, usual: _Element) -> bool:
+    """Whether a line may be the first or last of a region whose longest block is ``usual``."""
+    block = line.block
+    if block.article or block.tag in _PROSE or block is usual:
+        return True
+    if block.tag in _TABLE and usual.tag in _PROSE:
+        return True
+    is_alike = (block.tag, block.kind) == (usual.tag, usual.kind)
+    return is_alike and (line.dense or block.container.tag not in _WHOLE_PAGE)
+
+
+def _heads(title: _Element, body: _Element, between: list[_Line], body_weight: int) -> bool:
+    """Whether a title outside the region is its own, and not that of the site."""
+    shared = body
+    while not shared.holds(title):
+        shared = shared.parent
+    if shared.tag in _WHOLE_PAGE:
+        return not between
+    return sum(line.weight for line in between) < body_weight

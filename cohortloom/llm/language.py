@@ -25,6 +25,8 @@ from cohortloom.session import workspace
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
+# Digits and punctuation say little about a language, so they end a word like a space does.
+_LETTER_BYTES = np.array([byte * (byte > 127 or chr(byte).isalpha()) for byte in range(256)], "u1")
 _GRAM_BYTES = (2, 3, 4)
 _BUCKET_BITS = 18
 # 2^32 divided by the golden ratio, which spreads n-grams over the buckets.
@@ -108,8 +110,8 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
     examples = _Examples(words.ids, offsets, labels[text_no])
 
     table = _descend(subwords, examples, np.flatnonzero(~aside), len(languages), training, random)
-    held = aside if aside.any() else ~aside
     evidence = _evidence(table, subwords, words.ids, offsets)
+    held = (aside if aside.any() else ~aside) & (evidence.n_subwords > 1)
     evidence = _Evidence(*(values[..., held] for values in evidence))
     limits = _calibrate(evidence, examples.labels[held], training.false_rejections)
     return LanguageModel(tuple(languages), table, *limits)
@@ -137,7 +139,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with the fields of ``predict_language``, which replace columns of their names."""
     others = documents.drop("lang_pred", "score", "rejected")
     found = predict_language(documents.sparkSession, model)
-    return others.select(F.struct("*").alias("row"), found.alias("found")).select("row.*", "found.*")
+    both = others.select(F.struct("*").alias("row"), found.alias("found"))
+    return both.select("row.*", "found.*")
 
 
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
@@ -169,7 +172,7 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
 
 
 class _Subwords(NamedTuple):
-    """The buckets of each distinct word's n-grams. Bucket 0 stands for none and is never learned."""
+    """The buckets of each distinct word's n-grams. Bucket 0 is none, and is never learned."""
 
     buckets: np.ndarray
     offsets: np.ndarray
@@ -179,15 +182,15 @@ class _Subwords(NamedTuple):
         vocabulary = words.vocabulary.cast(pa.string())
         content, offsets = from_binary(pc.binary_join_element_wise(" ", vocabulary, " ", ""))
         n_bytes = len(content)
-        padded = np.append(content, np.zeros(max(_GRAM_BYTES), np.uint8))
-        last = np.zeros(len(padded), bool)
-        last[offsets[1:] - 1] = True
+        padded = np.pad(_LETTER_BYTES[content], (0, max(_GRAM_BYTES)))
         buckets = np.empty((n_bytes, len(_GRAM_BYTES)), np.int32)
-        gram, inside = content.astype(np.uint32), np.ones(n_bytes, bool)
+        gram, inside = padded[:n_bytes].astype(np.uint32), np.ones(n_bytes, bool)
         for column, size in enumerate(_GRAM_BYTES):
-            gram = gram << 8 | padded[size - 1 :][:n_bytes]
-            inside &= ~last[size - 2 :][:n_bytes]
-            buckets[:, column] = (((gram * _SPREAD) >> (32 - _BUCKET_BITS)) + 1) * inside
+            following = padded[size - 1 :][:n_bytes]
+            gram = gram << 8 | following
+            hashed = (gram * _SPREAD + (size << 29)) >> (32 - _BUCKET_BITS)
+            buckets[:, column] = (hashed + 1) * (inside & (gram > 0))
+            inside &= following > 0
         return cls(buckets.ravel(), offsets * len(_GRAM_BYTES))
 
 
@@ -264,8 +267,8 @@ def _descend(
         buckets, columns = np.unique(slots[slots > 0], return_inverse=True)
         cells = owners[slots > 0] * len(buckets) + columns
         counts = np.bincount(cells, minlength=len(batch) * len(buckets)).astype(np.float32)
-        shares = counts.reshape(len(batch), -1)
-        shares /= shares.sum(axis=1, keepdims=True)
+        shares = counts.reshape(len(batch), len(buckets))
+        shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
 
         averages = shares @ embeddings[buckets]
         errors = _softmax(output @ averages.T)

@@ -144,7 +144,7 @@ class ShingleSets(NamedTuple):
         return sums(np.stack([self.shingles, mix(self.shingles)]), self.offsets).T
 
     def signatures(self, n_hashes: int) -> np.ndarray:
-        """16 bits of the least value of each hashed set, under each of ``n_hashes`` permutations."""
+        """16 bits of the least value of each hashed set under ``n_hashes`` permutations."""
         seeds = mix(np.arange(1, n_hashes + 1, dtype=np.uint64) * GOLDEN)
         masks, factors = (seeds >> 32).astype(np.uint32), seeds.astype(np.uint32) | 1
         filled = np.flatnonzero(self.sizes)

@@ -90,9 +90,9 @@ def calibrate(
     counted = stored(counted, "token-counts")
     cells = rake(counted.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")), mixture)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id"), 11) / 2.0**53
-    return _with_chances(counted, cells.select("cell", "probability")).select(
-        "doc_id", "cell.*", "n_tokens", "probability", (draw < F.col("probability")).alias("selected")
-    )
+    chances = _with_chances(counted, cells.select("cell", "probability"))
+    selected = (draw < F.col("probability")).alias("selected")
+    return chances.select("doc_id", "cell.*", "n_tokens", "probability", selected)
 
 
 def sample_mixture(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -122,7 +122,7 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
             for name, tokens in expected.items():
                 factor = F.coalesce(F.try_divide(name, tokens), F.lit(1.0))
                 weight = F.least(F.col("weight") * factor, F.lit(_GREATEST_WEIGHT))
-                cells = cells.withColumn("weight", F.when(F.col(name).isNull(), 0).otherwise(weight))
+                cells = cells.withColumn("weight", F.nvl2(name, weight, F.lit(0.0)))
         cells = checkpoint(cells.withColumn("miss", F.greatest(*misses, F.lit(0.0))))
         cells = cells.coalesce(n_tasks)
         if (miss := cells.agg(F.max("miss")).first()[0] or 0) <= mixture.tolerance * budget:

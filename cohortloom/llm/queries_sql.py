@@ -1,6 +1,8 @@
-"""The results of those queries that plain SQL can state, for DuckDB, by their literal definitions."""
+"""What the queries in ``queries`` return, where SQL can state it, in DuckDB's SQL."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
 EXACT_DUPLICATES = f"""
@@ -52,7 +54,8 @@ WITH usual AS (
 ),
 codes AS (
     SELECT vec_id,
-           array_to_string([IF(x > 0 AND NOT isnan(x), '1', '0') FOR x IN embedding], '')::BIT AS code
+           array_to_string([IF(x > 0 AND NOT isnan(x), '1', '0') FOR x IN embedding], '')::BIT
+           AS code
     FROM embeddings WHERE len(embedding) = (FROM usual)
 ),
 distances AS (

@@ -25,7 +25,7 @@ _SPARE_BITS = 64 - SYMBOL_BITS * PATH_WORDS
 class Leaves(NamedTuple):
     """Suffixes that are long enough to start a repeat, each with its document and first word.
 
-    ``path`` has the symbols from its top bits down. Its spare bits and ``label`` are the fingerprint.
+    ``path`` has the symbols from the top down. Its spare bits and ``label`` are the fingerprint.
     """
 
     path: np.ndarray

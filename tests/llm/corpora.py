@@ -1,4 +1,4 @@
-"""Small corpora for tests, and plain versions of what the operators compute. All text is made up."""
+"""Small corpora, and plain versions of what the operators compute. All text is made up."""
 
 import os
 import re
@@ -47,10 +47,11 @@ def prose(random: Random, n_words: int, n_distinct: int = 5000) -> list[str]:
 
 
 def odd_rows(*more: str) -> list[tuple]:
-    """(doc_id, text) with a very long text, extreme and null ids, a repeated row and a reused id."""
+    """(doc_id, text), with a very long text, extreme, null and reused ids, and a repeated row."""
     texts = [*ODD_TEXTS, " ".join(prose(Random(0), 120_000)), *more]
     rows = [(7 * no - 20, text) for no, text in enumerate(texts)]
-    return rows + [(2**63 - 1, "one"), (-(2**63), None), (None, "one"), rows[5], (rows[3][0], "zzz")]
+    rows += [(2**63 - 1, "one"), (-(2**63), None)]
+    return rows + [(None, "one"), rows[5], (rows[3][0], "zzz")]
 
 
 def by_id(rows: list[tuple]) -> dict[int, str]:

@@ -16,7 +16,8 @@ SCHEMA = "id bigint, code binary"
 def by_all_distances(corpus: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, asked in sorted(queries):
-        distances = (((int.from_bytes(asked) ^ int.from_bytes(c)).bit_count(), no) for no, c in corpus)
+        bits = int.from_bytes(asked)
+        distances = (((bits ^ int.from_bytes(code)).bit_count(), no) for no, code in corpus)
         ranked = enumerate(sorted(distances)[:k], start=1)
         found += [(query_id, rank, no, distance) for rank, (distance, no) in ranked]
     return found

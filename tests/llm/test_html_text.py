@@ -33,11 +33,13 @@ def page(body: str) -> str:
 LAYOUTS = {
     "semantic": f"""<header><h1>The Daily</h1><nav><ul>{LINKS}</ul></nav></header>
         <main><article>{STORY}<footer>Filed under weather</footer></article>
-        <section id="comments"><h2>Comments</h2>{f"<article><p>{REMARK}</p></article>" * 9}</section>
+        <section id="comments"><h2>Comments</h2>
+        {f"<article><p>{REMARK}</p></article>" * 9}</section>
         </main><aside><p>{REMARK}</p></aside><footer>{NOTICE}</footer>""",
     "named": f"""<div class="cookie-notice"><p>{NOTICE}</p></div><div id="topMenu">{LINKS}</div>
         <div class="page with-sidebar"><div class="post">{STORY}</div>
-        <div class="sidebar"><p>{REMARK}</p></div></div><div class="comment"><p>{REMARK}</p></div>""",
+        <div class="sidebar"><p>{REMARK}</p></div></div>
+        <div class="comment"><p>{REMARK}</p></div>""",
     "nameless": f"""<div><ul>{LINKS}</ul></div><div><div>{STORY}</div>
         <div>{f"<div><b>ann</b> <a href=#>reply</a><p>{REMARK}</p></div>" * 9}</div></div>
         <div><p>{NOTICE}</p></div>""",
@@ -55,6 +57,16 @@ LAYOUTS = {
         <div>{OPENING}{CLOSING}</div></article>""",
     "inside a form": f"<form><nav>{LINKS}</nav><div>{STORY}</div></form>",
     "unclosed": f"<ul>{LINKS.replace('</li>', '')}</ul><div>{STORY.replace('</p>', '<b>')}",
+    "nameless in main": f"""<main><div>{STORY}</div><div><p>{REMARK}</p><p>{REMARK}</p></div></main>
+        """,
+    "flat with notices": f"""<div>{NOTICE}</div>{STORY}<div><div><p>{REMARK}</p></div></div>
+        <div>{NOTICE}</div>""",
+    "blocks as paragraphs": f"""<div><div>{NOTICE}</div></div><ul>{LINKS}</ul>
+        <div>{STORY.replace("p>", "div>")}</div><ul>{LINKS}</ul><div>{NOTICE}</div>""",
+    "site title": f"<div><h1>The Daily</h1></div><ul>{LINKS}</ul><div>{STORY}</div>",
+    "comments within": f"""<article>{STORY}<div><h3>2 comments</h3><p>{REMARK}</p></div>
+        <article><p>{REMARK}</p></article></article>""",
+    "titled sections": f"<div>{TITLE}<section>{OPENING}</section><section>{CLOSING}</div>",
     "teasers": f"""<article>{STORY}</article>
         {f"<article><h3><a href=/>More</a></h3><p>{REMARK * 5}</p></article>" * 3}""",
 }
@@ -81,8 +93,8 @@ def test_smoothing_lifts_a_short_line_between_long_ones_over_the_threshold():
     assert np.flatnonzero(smoothed >= two_means_threshold(smoothed)).tolist() == [4, 5, 6, 7, 8]
 
 
-PIECES = "<p> </p> <div> </div> <article> </article> <li> <td> <h1> </h1> <a href=x> </a> <svg> <![ "
-PIECES += "<!-- --> <script> </script> <nav> </nav> <header> <p/> </body> &#0; &# < > word ]]>"
+PIECES = "<p> </p> <div> </div> <article> </article> <li> <td> <h1> </h1> <a href=x> </a> <svg> "
+PIECES += "<![ <!-- --> <script> </script> <nav> </nav> <header> <p/> </body> &#0; &# < > word ]]>"
 
 
 @settings(deadline=None, max_examples=400)

@@ -51,15 +51,15 @@ def test_scores_of_short_excerpts_tell_how_often_they_are_right(model, given_fol
 
 def test_scripts_that_were_never_learned_are_rejected(model):
     # Made-up sentences in other scripts.
-    texts = ["река поднялась за ночь и к утру дошла до улиц " * 40, "河水一夜之间上涨", "ο ποταμός ανέβηκε"]
+    texts = ["река поднялась за ночь " * 40, "河水一夜之间上涨", "ο ποταμός ανέβηκε"]
     for found in model.predict(pa.array(texts)).to_pylist():
         assert found["rejected"] and found["lang_pred"] in model.languages
 
 
 def test_the_end_of_a_long_text_counts_like_its_start(model, given_folder):
-    texts = {lang: text for text, lang in sorted(given_rows(given_folder, columns=["text", "lang"]))}
-    english, german = (texts[lang] * (n // len(texts[lang])) for lang, n in (("en", 10**6), ("de", 5 * 10**6)))
-    assert model.predict(pa.array([f"{english} {german}"]))[0]["lang_pred"].as_py() == "de"
+    texts = dict(given_rows(given_folder, columns=["lang", "text"]))
+    english, german = (texts[lang] * (10**6 // len(texts[lang])) for lang in ("en", "de"))
+    assert model.predict(pa.array([f"{english} {german * 5}"]))[0]["lang_pred"].as_py() == "de"
 
 
 def test_every_odd_row_gets_a_verdict(spark, model, as_on_a_cluster):

@@ -24,7 +24,7 @@ def expected_tokens(drawn, name: str):
     return (drawn.n_tokens * drawn.probability).groupby(drawn[name].fillna("null")).sum()
 
 
-def test_chances_equal_plain_raking_and_the_sample_follows_them(spark, as_on_a_cluster, monkeypatch):
+def test_chances_equal_plain_raking_and_govern_the_draw(spark, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(mixing, "CELLS_PER_TASK", 5)
     sizes = np.random.default_rng(0).integers(20, 60, (3, 2, 2))
     fitted = sizes * 0.3
@@ -81,11 +81,13 @@ def test_the_standard_mixture_meets_all_three_marginals(spark, given_folder):
 
 def test_the_first_rule_that_matches_gives_the_topic(spark):
     texts = frame(spark, [(1, "Licensed, see http://example.org"), (2, "x = 1"), (3, None)])
-    assert rows(texts.select("doc_id", topic_by_rules())) == [(1, "legal"), (2, "technical"), (3, "general")]
+    topics = rows(texts.select("doc_id", topic_by_rules()))
+    assert topics == [(1, "legal"), (2, "technical"), (3, "general")]
 
 
 @pytest.mark.parametrize(
-    "options", [{"targets": {}}, {"targets": {"lang": {}}}, {"targets": {"lang": -1}}, {"fraction": 2}]
+    "options",
+    [{"targets": {}}, {"targets": {"lang": {}}}, {"targets": {"lang": -1}}, {"fraction": 2}],
 )
 def test_bad_mixtures_are_refused(options):
     with pytest.raises(SettingsError):

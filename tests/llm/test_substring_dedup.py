@@ -21,7 +21,8 @@ def by_set_of_windows(texts: dict[int, str], window: int) -> list[tuple]:
     for doc_id, text in texts.items():
         words = words_of(text)
         passages = [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
-        gone = {at + n for at, passage in enumerate(passages) if passage in seen for n in range(window)}
+        repeats = [at for at, passage in enumerate(passages) if passage in seen]
+        gone = {at + step for at in repeats for step in range(window)}
         seen.update(passages)
         kept = " ".join(word for at, word in enumerate(words) if at not in gone)
         results.append((doc_id, kept, len(words), len(gone)))

@@ -55,8 +55,8 @@ def test_odd_pages_survive_the_round_trip_although_every_writing_task_fails_once
             raise RuntimeError("lost for the test")
 
     monkeypatch.setattr(warc, "chunks", failing_once)
-    given = [*PAGES, PAGES[0], (5, "u", "y"), (None, "u", "no id")]
-    written = write_archives(frame(spark, given, SCHEMA), str(folder), date=datetime(2024, 1, 2, tzinfo=UTC))
+    given = frame(spark, [*PAGES, PAGES[0], (5, "u", "y"), (None, "u", "no id")], SCHEMA)
+    written = write_archives(given, str(folder), date=datetime(2024, 1, 2, tzinfo=UTC))
     assert sum(row.n_records for row in written.collect()) == len(PAGES)
 
     expected = []
@@ -89,7 +89,7 @@ def foreign_record(kind: str, digest: str, block: bytes = b"") -> bytes:
 
 def test_revisits_of_another_writer_are_resolved_across_files_or_left_open(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(foreign_record("response", "sha1:A", b"abc"))
-    later = [foreign_record(*r) for r in [("revisit", "sha1:A"), ("revisit", "sha1:B"), ("request", "")]]
+    later = map(foreign_record, ["revisit", "revisit", "request"], ["sha1:A", "sha1:B", ""])
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(later)))
     resolved = resolve_revisits(read_archives(spark, str(tmp_path)))
     assert rows(resolved.select("record_type", "stated_digest", "payload_bytes")) == [
