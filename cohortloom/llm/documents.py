@@ -1,24 +1,26 @@
 """What all operators share: one row per id, texts in bounded portions, and their words."""
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.batches import Batches
 from cohortloom.functions.runs import offsets_of, portions, ranges
 from cohortloom.operators.broadcasting import sized_for_join
-from cohortloom.session import stored
+from cohortloom.session import changed_settings, stored
 
 # A word is a run of anything but the ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
 CHUNK_BYTES = 4 << 20
+_BATCH_BYTES = 3 << 20
 
 # The two multipliers of the SplitMix64 finaliser, and 2^64 divided by the golden ratio.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -64,6 +66,14 @@ def _in_order_of(model: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.select(*(f"`{name.replace('`', '``')}`" for name in model.columns))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, tasks get their rows a chunk at a time.
+
+    A batch is held several times over outside the heap, where a task's own arrays need the room.
+    """
+    return changed_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
+
+
 def text_portions(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive whole texts of about ``size`` bytes, which bounds a task's working memory."""
     row_cost = 256

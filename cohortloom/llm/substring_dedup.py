@@ -31,7 +31,7 @@ from cohortloom.functions.runs import (
     sums,
     to_binary,
 )
-from cohortloom.llm.documents import Words, chunks, id_and_text, mix, split_words
+from cohortloom.llm.documents import Words, chunks, id_and_text, mix, small_batches, split_words
 from cohortloom.llm.suffix_trees import (
     PATH_WORDS,
     SYMBOL_BITS,
@@ -49,6 +49,7 @@ GROUP_SUFFIXES = 1 << 20
 MAX_PREFIXES = 1 << 25
 
 _FIRST_PREFIX_WORDS = 3
+_GROUPS_PER_TASK = 8
 
 
 def repeated_spans(
@@ -158,14 +159,15 @@ def _repeated_spans(texts: DataFrame, window: int, group_suffixes: int) -> DataF
     """Leaves go to their group, and the starts of repeats from there to a bucket of documents.
 
     Both travel packed, many to a row. Starts that a block has found itself ride along to some
-    group, which passes them on.
+    task, which passes them on.
     """
     if window < 1 or group_suffixes < 1:
         raise SettingsError("window and group_suffixes must be positive")
     spark = texts.sparkSession
-    borders = spark.sparkContext.broadcast(group_borders(texts, window, group_suffixes))
-    n_groups = len(borders.value)
-    n_tasks = max(compute_partitions(spark), n_groups // 8)
+    with small_batches(spark):
+        borders = spark.sparkContext.broadcast(group_borders(texts, window, group_suffixes))
+    n_tasks = max(compute_partitions(spark), len(borders.value) // _GROUPS_PER_TASK)
+    n_buckets = n_tasks * _GROUPS_PER_TASK // 2
 
     def deal(batches: Batches) -> Iterator[Columns]:
         for leaves in _block_leaves(batches, window):
@@ -174,7 +176,7 @@ def _repeated_spans(texts: DataFrame, window: int, group_suffixes: int) -> DataF
             offsets = run_offsets(groups)
             packed = [rest.take(slice(*rows)).pack() for rows in pairwise(offsets)]
             yield {"target": groups[offsets[:-1]], "settled": False, "packed": packed}
-            yield from _by_bucket([repeats], n_tasks)
+            yield from _by_bucket([repeats], n_buckets)
 
     def build(batches: Batches) -> Iterator[Columns]:
         found: list[Leaves] = []
@@ -189,13 +191,13 @@ def _repeated_spans(texts: DataFrame, window: int, group_suffixes: int) -> DataF
                 if (n_new := n_new + len(held[-1].path)) > group_suffixes:
                     rest, repeats = Leaves.joined(held).prune()
                     held, n_new = [rest], 0
-                    yield from _by_bucket([repeats], n_tasks)
+                    yield from _by_bucket([repeats], n_buckets)
             if held:
                 found.append(Leaves.joined(held).prune()[1])
             if sum(len(repeats.path) for repeats in found) > group_suffixes:
-                yield from _by_bucket(found, n_tasks)
+                yield from _by_bucket(found, n_buckets)
                 found = []
-        yield from _by_bucket(found, n_tasks)
+        yield from _by_bucket(found, n_buckets)
 
     def chain(batches: Batches) -> Iterator[Columns]:
         for _, rows in groups_of(batches, "target"):
@@ -214,7 +216,8 @@ def _repeated_spans(texts: DataFrame, window: int, group_suffixes: int) -> DataF
     parcels = "target bigint, settled boolean, packed binary"
     starts = map_partitions(by_target(map_partitions(texts, deal, parcels)), build, parcels)
     schema = "doc_id bigint, starts array<int>, stops array<int>"
-    return stored(map_partitions(by_target(starts), chain, schema), "repeated-spans")
+    with small_batches(spark):
+        return stored(map_partitions(by_target(starts), chain, schema), "repeated-spans")
 
 
 def _by_bucket(found: list[Leaves], n_buckets: int) -> Iterator[Columns]:
@@ -242,7 +245,7 @@ def _merged(
 
 
 def _with_own_spacing(texts: pa.Array, kept: np.ndarray) -> pa.Array:
-    """The texts without the words that are not ``kept``, and without the white space after those."""
+    """The texts without the words that are not ``kept``, nor the white space after those."""
     content, offsets = from_binary(texts)
     in_word = np.append((content != 0x20) & ((content < 0x09) | (content > 0x0D)), False)
     opens = run_starts(in_word) & in_word
