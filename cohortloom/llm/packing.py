@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cohortloom.errors import InputError, SettingsError
 from cohortloom.functions.batches import Batches, Columns, map_partitions
 from cohortloom.functions.runs import ranges, to_binary
-from cohortloom.llm.documents import chunks
+from cohortloom.llm.documents import chunks, small_batches
 from cohortloom.operators.broadcasting import sized_for_join
 from cohortloom.operators.numbering import number_by_bucket
 from cohortloom.session import shuffle_partitions, stored
@@ -80,7 +80,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     length are placed by a hash of the id. Other columns are carried along, unless they have one of
     the two new names. No pieces give no rows.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    with small_batches(pieces.sparkSession):
+        pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(pieces.groupBy(fitting).count().collect())
     if None in counts:
@@ -109,7 +110,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` for attention masks."""
+    """One row per sequence: its ``ids``, with ``doc_ids`` and ``lengths`` for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         placed.groupBy("sequence_id")

@@ -23,7 +23,7 @@ from cohortloom.errors import InputError, NotPublishedError
 from cohortloom.functions.batches import Batches, Columns, map_groups, map_partitions, rows_of
 from cohortloom.functions.runs import offsets_of, portions, to_binary
 from cohortloom.llm import perfect_hash
-from cohortloom.llm.documents import GOLDEN, chunks, id_and_text, mix
+from cohortloom.llm.documents import GOLDEN, chunks, id_and_text, mix, small_batches
 from cohortloom.llm.tokens import ID_TYPE
 from cohortloom.session import compute_partitions
 from cohortloom.sources import files
@@ -70,7 +70,7 @@ class TokenStore:
         if not (n_keys := self.part_sizes[part]):
             return None
         with files.open_input(_index_path(self.folder, part)) as index:
-            pilot = _read(index, perfect_hash.PILOT_TYPE, perfect_hash.buckets_of(key, n_keys)[0], 1)
+            pilot = _read(index, perfect_hash.PILOT_TYPE, *perfect_hash.buckets_of(key, n_keys), 1)
             place = perfect_hash.slots_of(key, pilot, n_keys)[0]
             slot = _read(index, _SLOT, place, 1, skip=_pilot_bytes(n_keys))[0]
         if slot["fingerprint"] != key[0]:
@@ -122,13 +122,13 @@ class TokenStore:
         places = pa.Table.from_batches(batches).sort_by("offset")
         with files.open_input(f"{self.folder}/{shard.name}.ids") as stream:
             for rows in portions(places["n_tokens"].to_numpy(), _TOKENS_PER_READ):
-                offsets, lengths = (places[name][rows].to_numpy() for name in ("offset", "n_tokens"))
+                doc_ids, _, offsets, lengths = (column.to_numpy() for column in places[rows])
                 stops = offsets + lengths
                 apart = offsets[1:] != stops[:-1]
                 spans = zip(offsets[np.r_[True, apart]], stops[np.r_[apart, True]], strict=True)
                 ids = [_read(stream, id_type, start, stop - start) for start, stop in spans]
                 yield {
-                    "doc_id": places["doc_id"][rows].to_numpy(),
+                    "doc_id": doc_ids,
                     "start": shard.start + offsets,
                     "n_tokens": lengths,
                     "ids": to_binary(np.concatenate(ids, dtype=ID_TYPE), offsets_of(lengths)),
@@ -156,7 +156,8 @@ def write_token_store(
     ranged = id_and_text(documents).repartitionByRange(
         n_shards or compute_partitions(spark), "doc_id"
     )
-    shards = _write_shards(ranged.sortWithinPartitions("doc_id"), folder, encoder, id_type)
+    with small_batches(spark):
+        shards = _write_shards(ranged.sortWithinPartitions("doc_id"), folder, encoder, id_type)
     n_keys = sum(shard.n_documents for shard in shards)
     n_parts = max(n_keys // keys_per_part + 1, len(shards))
     sizes = _write_index(_with_part(_listed(spark, folder, shards), n_parts), folder)
@@ -264,7 +265,9 @@ def _pilot_bytes(n_keys: int) -> int:
     return perfect_hash.n_buckets(n_keys) * perfect_hash.PILOT_TYPE.itemsize
 
 
-def _read(stream: pa.NativeFile, kind: np.dtype, first: int, count: int, skip: int = 0) -> np.ndarray:
+def _read(
+    stream: pa.NativeFile, kind: np.dtype, first: int, count: int, skip: int = 0
+) -> np.ndarray:
     """``count`` values from number ``first`` on, of an array that starts at the byte ``skip``."""
     content = stream.read_at(int(count) * kind.itemsize, skip + int(first) * kind.itemsize)
     if len(content) != int(count) * kind.itemsize:

@@ -1,26 +1,29 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word merged only once per process."""
+"""Token ids from a ``tokenizers`` file, with the ids of recent words kept for their next use."""
 
 import json
 import os
 import re
+from array import array
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from cohortloom.errors import SettingsError
-from cohortloom.functions.runs import from_binary, offsets_of, portions, to_binary
+from cohortloom.functions.runs import from_binary, offsets_of, portions, ranges, to_binary
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Token ids travel between operators as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 1 << 19
-_LONGEST_CACHED = 64
+_CACHE_SLOTS, _CACHE_IDS = 1 << 21, 1 << 23
+_CACHE_SLOT = np.dtype([("key", "<u8"), ("start", "<i4"), ("length", "<i4")])
 _BYTES_PER_CALL = 64 << 10
 
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
@@ -40,8 +43,6 @@ class Encoder:
         self.definition, self.end_id, self.specials_as_text = definition, end_id, specials_as_text
         self.by_word = _keeps_words_apart(json.loads(definition))
         self.greatest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by the end id, and their offsets."""
@@ -50,34 +51,69 @@ class Encoder:
         cuts[text_offsets] = True
         borders = np.flatnonzero(cuts)
         words = to_binary(content, borders).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = self._look_up(words.dictionary)
         ids, word_offsets = from_binary(distinct.take(words.indices), ID_TYPE)
         offsets = word_offsets[np.searchsorted(borders, text_offsets)]
         return np.insert(ids, offsets[1:], self.end_id), offsets_of(np.diff(offsets) + 1)
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for part in portions(np.array([len(words[place]) for place in new]), _BYTES_PER_CALL):
-            texts = [words[place].decode(errors="replace") for place in new[part]]
-            encodings = self._library().encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(new[part], encodings, strict=True):
-                found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[place]) <= _LONGEST_CACHED:
-                    self._known[words[place]] = found[place]
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        return pa.array(found, pa.large_binary())
-
-    def _library(self) -> Tokenizer:
-        if self._tokenizer is None:
-            # Spark gives a task one core, so the library must not start a thread for each.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-            self._tokenizer.encode_special_tokens = self.specials_as_text
-        return self._tokenizer
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False)
+        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), "<u8").reshape(-1, 2)
+        known, ids, lengths = self._cache.find(digests)
+        new_ids, new_lengths = self._merge(words[~known])
+        self._cache.add(digests[~known], new_ids, new_lengths)
+        found = to_binary(np.append(ids, new_ids), offsets_of(np.append(lengths, new_lengths)))
+        return found.take(np.where(known, np.cumsum(known), len(lengths) + np.cumsum(~known)) - 1)
+
+    def _merge(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = array("I"), array("q")
+        for part in portions(np.fromiter(map(len, words), np.int64), _BYTES_PER_CALL):
+            texts = [word.decode(errors="replace") for word in words[part]]
+            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                lengths.append(len(encoding))
+        return np.array(ids, ID_TYPE), np.array(lengths)
+
+    @cached_property
+    def _cache(self) -> "_WordCache":
+        return _WordCache()
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core, so the library must not start a thread for each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self.specials_as_text
+        return tokenizer
+
+
+class _WordCache:
+    """The ids of words by their 128-bit digest, in 64 MB. A word displaces the one in its slot."""
+
+    def __init__(self) -> None:
+        self._slots, self._ids = np.zeros(_CACHE_SLOTS, _CACHE_SLOT), np.empty(_CACHE_IDS, ID_TYPE)
+        self._n_ids = 0
+
+    def find(self, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which words are known, the ids of those, and how many each has."""
+        slots = self._slots.take(self._places(digests))
+        known = slots["key"] == digests[:, 1]
+        starts, lengths = slots["start"][known], slots["length"][known]
+        return known, self._ids[ranges(starts, lengths)], lengths
+
+    def add(self, digests: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        if self._n_ids + len(ids) > len(self._ids):
+            self._slots["key"], self._n_ids = 0, 0
+        if len(ids) <= len(self._ids):
+            offsets = self._n_ids + offsets_of(lengths)
+            entries = np.rec.fromarrays([digests[:, 1], offsets[:-1], lengths], _CACHE_SLOT)
+            self._slots[self._places(digests)] = entries
+            self._ids[offsets[0] : offsets[-1]], self._n_ids = ids, offsets[-1]
+
+    def _places(self, digests: np.ndarray) -> np.ndarray:
+        return (digests[:, 0] % np.uint64(len(self._slots))).view(np.int64)
 
 
 def shared_encoder(

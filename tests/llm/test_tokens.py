@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from cohortloom.errors import InputError, NotPublishedError
-from cohortloom.llm import perfect_hash, queries, token_store
+from cohortloom.llm import perfect_hash, queries, token_store, tokens
 from cohortloom.llm.documents import mix
 from cohortloom.llm.packing import assemble_sequences, cut_documents, place_pieces, plan_packing
 from cohortloom.llm.token_store import TokenStore, write_token_store
@@ -31,6 +31,7 @@ from tests.llm.corpora import (
 )
 
 SPACES = " \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u202f\u205f\u3000\u200b"
+PIECES = [*SPACES, *"   ab1.'sà€😀", "'ll", "<|endoftext|>"]
 
 
 def as_bytes(ids) -> bytes:
@@ -49,7 +50,7 @@ def encoder_and_library():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*SPACES, *"   ab1.'sà€😀", "'ll", "<|endoftext|>"]), max_size=14))
+@given(st.lists(st.sampled_from(PIECES), max_size=14))
 def test_cutting_at_words_changes_no_id(encoder_and_library, pieces):
     encoder, library = encoder_and_library
     text = "".join(pieces)
@@ -57,6 +58,14 @@ def test_cutting_at_words_changes_no_id(encoder_and_library, pieces):
     assert encoded(encoder, [text, None, text]) == [ids, [2], ids]
 
 
+def test_an_overflowing_cache_changes_no_id(encoder_and_library, given_folder, monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHE_SLOTS", 64)
+    monkeypatch.setattr(tokens, "_CACHE_IDS", 1500)
+    encoder = Encoder(encoder_and_library[0].definition, 2)
+    texts = [text for _, text in given_rows(given_folder)]
+    assert [encoded(encoder, [text])[0] for text in texts[:200]] == library_ids(texts[:200], 2)
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     name = "word_bpe_49k.json"
     encoder = Encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"), end_id=0)
@@ -138,7 +147,7 @@ def test_the_given_documents_fill_their_sequences_without_gaps(spark, given_fold
     pieces = expected_pieces(given_rows(given_folder), 1024)
     assert sorted(row[:5] for row in packed) == [(*p[:4], zlib.crc32(p[4])) for p in pieces]
     loads = []
-    for _, members in groupby(sorted(packed, key=lambda row: row[-2:]), lambda row: row.sequence_id):
+    for _, members in groupby(sorted(packed, key=lambda row: row[-2:]), lambda row: row[-2]):
         offsets, lengths = zip(*((row.offset, row.length) for row in members), strict=True)
         assert list(offsets) == list(accumulate(lengths[:-1], initial=0))
         loads.append(sum(lengths))
@@ -174,7 +183,7 @@ def test_a_store_holds_raw_ids_in_order_although_every_writing_task_fails_once(
     assert all(store.get(doc_id) is None for doc_id in range(1000, 1200))
     starts = dict(zip(texts, accumulate(map(len, expected.values()), initial=0)))
     some = [*list(texts)[::3], list(texts)[1]]
-    fetched = store.fetch(frame(spark, [(no,) for no in [*some, *some, None, 999]], "doc_id bigint"))
+    fetched = store.fetch(frame(spark, list(zip([*some, *some, None, 999])), "doc_id bigint"))
     wanted = [(no, starts[no], len(expected[no]), as_bytes(expected[no])) for no in some]
     assert rows(fetched) == sorted(wanted)
     with pytest.raises(FileExistsError):
