@@ -12,7 +12,7 @@ Where the markup itself calls something a menu, advert, form or comment, its tex
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -321,7 +321,7 @@ def _content_lines(page: _Page) -> list[_Line]:
         if line.dense or line.block.article in titled:
             votes[line.block.container] += line.weight
     winner = max(votes, key=lambda it: votes[it] * _FAVOUR ** ((it in titled) + it.in_marked))
-    region = {winner} if winner.article in titled else _with_sections(winner, votes)
+    region = {winner} if winner.article in titled else _with_sections(winner, votes, titled)
 
     own = [(no, line) for no, line in enumerate(page.lines) if line.block.container in region]
     usual = max((line for _, line in own), key=lambda line: line.weight).block
@@ -334,15 +334,18 @@ def _content_lines(page: _Page) -> list[_Line]:
     return [line for line in page.lines[start : firm[-1] + 1 if firm else 0] if _is_prose(line)]
 
 
-def _with_sections(winner: _Element, votes: Counter[_Element]) -> set[_Element]:
-    """The winner and, if voted for, its sections, siblings of its kind and a titled parent."""
-    region = {winner, *(it for it in votes if it.parent is winner and it.tag == "section")}
-    if winner.kind or winner.tag == "section":
-        place = winner.parent, winner.tag, winner.kind
-        region |= {other for other in votes if (other.parent, other.tag, other.kind) == place}
-    if winner.parent in votes and winner.parent.has_title and not winner.has_title:
-        region.add(winner.parent)
-    return region
+def _with_sections(winner: _Element, voted: Collection[_Element], titled: set[_Element]) -> set:
+    """The winner and, if voted for, its sections, its siblings of one kind and a titled parent.
+
+    Nameless siblings could as well be comments, unless a title stands right above them all.
+    """
+    parent = winner.parent
+    region = {winner, *(it for it in voted if it.parent is winner and it.tag == "section")}
+    below_title = parent in titled and winner not in titled
+    if winner.kind or winner.tag == "section" or (below_title and parent.tag not in _WHOLE_PAGE):
+        place = parent, winner.tag, winner.kind
+        region |= {other for other in voted if (other.parent, other.tag, other.kind) == place}
+    return region | {parent} if below_title and parent in voted else region
 
 
 def _is_prose(line: _Line) -> bool:

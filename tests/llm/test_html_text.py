@@ -67,6 +67,7 @@ LAYOUTS = {
     "comments within": f"""<article>{STORY}<div><h3>2 comments</h3><p>{REMARK}</p></div>
         <article><p>{REMARK}</p></article></article>""",
     "titled sections": f"<div>{TITLE}<section>{OPENING}</section><section>{CLOSING}</div>",
+    "wrapped parts": f"<div>{TITLE}<div>{OPENING}</div><div>{CLOSING}</div></div><p>{NOTICE}",
     "teasers": f"""<article>{STORY}</article>
         {f"<article><h3><a href=/>More</a></h3><p>{REMARK * 5}</p></article>" * 3}""",
 }

@@ -63,7 +63,8 @@ def test_odd_pages_survive_the_round_trip_although_every_writing_task_fails_once
     for page_id, _, html in PAGES:
         payload, first = (html or "").encode(), min(no for no, _, other in PAGES if other == html)
         link = ("revisit", first) if first < page_id and len(payload) >= 100 else ("response", None)
-        expected.append((page_id, *link, len(payload), hashlib.sha256(payload).hexdigest(), payload))
+        digest = hashlib.sha256(payload).hexdigest()
+        expected.append((page_id, *link, len(payload), digest, payload))
     resolved = resolve_revisits(read_archives(spark, str(folder), payloads=True))
     columns = "page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"
     assert rows(resolved.select(*columns)) == in_order(expected)
