@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from cohortloom.session import checkpoint, scratch_folder, stored
+from cohortloom.session import checkpoint, remove_at_exit, scratch_folder, stored
 from cohortloom.sources import files
 
 BROADCAST_BYTES = 128 << 20
@@ -39,32 +39,39 @@ def sized_for_join(frame: DataFrame) -> DataFrame:
 
 
 def _total_bytes(frame: DataFrame) -> Column:
-    values = sum(_value_bytes(F.col(field.name), field.dataType) for field in frame.schema)
-    return F.coalesce(F.sum(values + _ROW_OVERHEAD), F.lit(0))
+    return F.coalesce(F.sum(_row_bytes(frame) + _ROW_OVERHEAD), F.lit(0))
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
+def _row_bytes(frame: DataFrame) -> Column:
+    return F.expr(" + ".join(_value_bytes(f"`{f.name}`", f.dataType) for f in frame.schema))
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
     match kind:
         case StringType() | BinaryType():
-            content = F.octet_length(value)
+            content = f"octet_length({value})"
         case ArrayType():
-            sizes = F.transform(value, lambda item: _value_bytes(item, kind.elementType))
-            content = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b)
+            item = _value_bytes("item", kind.elementType)
+            content = f"aggregate({value}, 0L, (total, item) -> total + {item})"
         case StructType():
-            content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+            content = " + ".join(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)
         case _:
-            content = F.lit(0)
-    return F.coalesce(content, F.lit(0)).cast("bigint") + 8
+            return "8L"
+    return f"8L + coalesce({content}, 0)"
 
 
 def collect_if_small(frame: DataFrame, row_bytes: int = 64) -> pa.Table | None:
     """All rows of ``frame`` for a caller that needs them itself, or None if they are too large.
 
-    ``row_bytes`` is the expected size of a row; it limits how many are fetched to find that out.
+    ``row_bytes`` is the expected size of a row, and limits how many are fetched to find that out. A
+    row of over twice that size comes as null, so the bytes fetched are bounded beforehand.
     """
     max_rows = BROADCAST_BYTES // row_bytes
-    head = frame.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES else None
+    guarded = F.when(_row_bytes(frame) <= 2 * row_bytes, F.struct("*"))
+    head = frame.select(guarded.alias("row")).limit(max_rows + 1).toArrow()
+    if head["row"].null_count or head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
+        return None
+    return head.flatten().rename_columns(frame.columns)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -90,7 +97,8 @@ def as_frame(rows: pa.Table, like: DataFrame) -> DataFrame:
     spark = like.sparkSession
     if rows.num_rows <= INLINE_ROWS:
         return spark.createDataFrame(rows, like.schema)
-    path = f"{scratch_folder(spark, 'measured')}/rows.parquet"
-    with files.publishing(path) as stream:
+    folder = scratch_folder(spark, "measured")
+    with files.publishing(f"{folder}/rows.parquet") as stream:
         pq.write_table(rows, stream)
-    return spark.read.schema(like.schema).parquet(path)
+    remove_at_exit(spark, folder)
+    return spark.read.schema(like.schema).parquet(folder)

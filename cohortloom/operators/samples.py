@@ -15,7 +15,7 @@ from cohortloom.errors import InputError
 from cohortloom.functions.expressions import stack_frames
 from cohortloom.operators.broadcasting import as_frame, collect_if_small
 from cohortloom.operators.numbering import number_by_bucket
-from cohortloom.session import scratch_folder
+from cohortloom.session import remove_at_exit, scratch_folder
 from cohortloom.sources import files
 from cohortloom.sources.parquet import write_table
 
@@ -130,6 +130,7 @@ def _broadcast(entries: DataFrame, table: pa.Table) -> _Shipped:
 def _stored(entries: DataFrame) -> _Shipped:
     path = scratch_folder(entries.sparkSession, "samples")
     stored = write_table(entries, path)
+    remove_at_exit(entries.sparkSession, path)
     places = stored.selectExpr("count(DISTINCT sample_idx)", "min(sample_idx)", "max(sample_idx)")
     return _Shipped(
         load=lambda: Samples(partial(read_in_task, path)),

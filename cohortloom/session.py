@@ -90,15 +90,19 @@ def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str | int]) -
         spark.conf.set(name, value)
 
 
+def _is_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
 
-    It comes from ``spark.checkpoint.dir``. Only a single-machine session may leave that unset.
+    It comes from ``spark.checkpoint.dir``. Only a session without executors may leave that unset.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and not _is_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cohortloom-"))
     return context.getCheckpointDir()
@@ -118,20 +122,35 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder, and read on from there.
 
-    Unlike a checkpoint the table is compressed, can be read by column and has a known size.
+    Unlike a checkpoint the table is compressed, can be read by column and has a known size. It is
+    removed when the application ends.
     """
-    return write_table(frame, scratch_folder(frame.sparkSession, purpose))
+    folder = scratch_folder(frame.sparkSession, purpose)
+    table = write_table(frame, folder)
+    remove_at_exit(frame.sparkSession, folder)
+    return table
 
 
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """A function like ``stored`` whose tables are removed again at the end of the block."""
+    """A function like ``stored`` whose tables are removed already at the end of the block."""
     folder = scratch_folder(spark, purpose)
     try:
         yield lambda frame: write_table(frame, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        file_system, path = _in_hadoop(spark, folder)
+        file_system.delete(path, True)
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """For a ``scratch_folder`` that has been filled, and that later plans may still read."""
+    file_system, path = _in_hadoop(spark, folder)
+    file_system.deleteOnExit(path)
+
+
+def _in_hadoop(spark: SparkSession, folder: str) -> tuple[Any, Any]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -145,7 +164,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def compute_partitions(spark: SparkSession) -> int:
     """Partitions for a step that is heavy for its bytes, which Spark would merge into too few."""
-    if spark.sparkContext.master.startswith("local"):
+    if _is_one_process(spark):
         return task_slots(spark)
     return max(task_slots(spark), shuffle_partitions(spark))
 

@@ -128,6 +128,14 @@ def test_a_large_lookup_fetches_no_row_and_spreads_hot_and_null_keys(
     assert broadcasting.broadcast_if_small(table).count() == 300
 
 
+def test_a_row_far_wider_than_expected_is_not_fetched(spark):
+    def with_text(n_bytes: int):
+        return spark.range(3).selectExpr("id", f"array(struct(repeat('x', {n_bytes}))) AS texts")
+
+    assert broadcasting.collect_if_small(with_text(10)).column_names == ["id", "texts"]
+    assert broadcasting.collect_if_small(with_text(1000)) is None
+
+
 def test_rows_are_numbered_without_gaps_across_partitions(spark, many_partitions):
     keys = spark.range(200).selectExpr("id * id * id - 50 AS key", "id % 2 AS side").repartition(5)
     overall = sort_and_number(keys, "number", ["key"])
