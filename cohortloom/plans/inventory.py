@@ -111,7 +111,7 @@ def _sheet_measures(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         spark.read.text(list(paths))
         .where("NOT startswith(value, '#')")
         .selectExpr(
-            "substring_index(_metadata.file_name, '.', 2) AS output",
+            "regexp_replace(_metadata.file_name, '[.][a-z]+$', '') AS output",
             r"split_part(value, '\t', 2) AS sheet_id",
         )
         .distinct()

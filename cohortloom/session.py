@@ -1,5 +1,6 @@
 """Session set-up, shared scratch space and lineage cuts."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.sources.parquet import write_table
@@ -153,6 +154,19 @@ def _in_hadoop(spark: SparkSession, folder: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def broadcast_object(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an instance of a library class with its code, which executors may not have."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: Any) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -1,6 +1,8 @@
 """The shape of the plans, and the paths that only large or skewed data would take."""
 
 import re
+import subprocess
+import sys
 from threading import Barrier
 from types import SimpleNamespace
 
@@ -29,7 +31,8 @@ from cohortloom.queries import (
     structure,
     structure_sql,
 )
-from cohortloom.session import concurrently, shared_folder
+from cohortloom.session import broadcast_object, concurrently, shared_folder
+from cohortloom.settings import QcThresholds
 from cohortloom.sources import assembly
 from tests.comparing import assert_same_table, rows, run_sql
 
@@ -171,6 +174,12 @@ def test_concurrent_actions_do_not_share_their_job_properties(spark):
     assert concurrently(spark, lambda: set_and_read("a"), lambda: set_and_read("b")) == ["a", "b"]
 
 
+def test_a_broadcast_object_loads_where_the_package_is_not_installed(spark, tmp_path):
+    shared = broadcast_object(spark, QcThresholds(min_maf=0.25))
+    script = f"import pickle; print(pickle.load(open({shared._path!r}, 'rb')).min_maf)"
+    assert subprocess.check_output([sys.executable, "-I", "-c", script], cwd=tmp_path) == b"0.25\n"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
