@@ -19,9 +19,9 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortloom.functions.batches import Batches, Columns, map_partitions
+from cohortloom.functions.expressions import named
 from cohortloom.functions.runs import (
     from_binary,
     offsets_of,
@@ -32,16 +32,16 @@ from cohortloom.functions.runs import (
     sums,
     to_binary,
 )
-from cohortloom.llm.documents import chunks, id_and_text, without
+from cohortloom.llm.documents import chunks, id_and_text, small_batches, without
 from cohortloom.llm.minhash import SIGNATURE_TYPE, ShingleSets, Similarity
 from cohortloom.operators.broadcasting import sized_for_join
 from cohortloom.operators.graphs import connected_components
-from cohortloom.operators.salting import with_group_totals
+from cohortloom.operators.salting import Lookup, with_group_totals
 from cohortloom.session import Store, compute_partitions, stored, workspace
 
 # The shingles that one side of a tile holds, about. Each document counts a few more than it has,
 # which also bounds the number of documents and so of pairs.
-BLOCK_SHINGLES = 1 << 19
+BLOCK_SHINGLES = 1 << 18
 _WEIGHT = "sum(n_shingles + 512)"
 
 _PAIRS_AT_ONCE = 1 << 17
@@ -61,27 +61,24 @@ def find_near_duplicates(
     are left out, rows that share one count once with their least text, and other columns are
     ignored. No documents give no rows. ``block`` bounds a task's memory and never changes results.
     """
-    texts = id_and_text(documents)
-    with workspace(documents.sparkSession, "near-dedup") as store:
+    spark, texts = documents.sparkSession, id_and_text(documents)
+    with small_batches(spark), workspace(spark, "near-dedup") as store:
         sketches = store(_sketch(texts, similarity))
-        sets = sketches.where("n_shingles > 0").select("doc_id", "digest")
-        twins = with_group_totals(sets, ["digest"], "doc_id", "n > 1", n="count(*)", b="min(doc_id)")
-        twins = store(twins.where("doc_id > b").selectExpr("doc_id AS a", "b"))
+        filled = sketches.where("n_shingles > 0")
+        twins = store(_equal_sets(filled))
         folded = sized_for_join(twins.selectExpr("a AS doc_id"))
-        distinct = sketches.where("n_shingles > 0").join(folded, "doc_id", "left_anti")
-        members = store(_bucket_members(distinct))
+        members = store(_bucket_members(filled.join(folded, "doc_id", "left_anti")))
         confirmed = partial(_confirmed_links, sketches, texts, similarity, block, store)
 
         stars = store(connected_components(confirmed(_star_tiles(members, block))))
-        further = confirmed(_remaining_tiles(members, stars, block, store))
-        roots = connected_components(further.union(stars).union(twins))
-        named = with_group_totals(roots, ["root"], "node", component_id="min(node)")
-        least = F.coalesce("component_id", "doc_id")
-        verdicts = sketches.join(named.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        further = confirmed(_remaining_tiles(members, stars, block))
+        roots = connected_components(further.union(stars).union(twins)).toDF("doc_id", "root")
+        groups = with_group_totals(roots, ["root"], "doc_id", least="min(doc_id)")
+        verdicts = sketches.join(groups, "doc_id", "left").selectExpr(
             "doc_id",
             "n_shingles",
-            least.alias("component_id"),
-            (least == F.col("doc_id")).alias("kept"),
+            "coalesce(least, doc_id) AS component_id",
+            "component_id = doc_id AS kept",
         )
         return stored(verdicts, "near-duplicates")
 
@@ -109,6 +106,13 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_partitions(texts, sketch, f"{schema}, buckets array<bigint>")
 
 
+def _equal_sets(sketches: DataFrame) -> DataFrame:
+    """Links from documents ``a`` to the least id ``b`` with the same set."""
+    rows, totals = sketches.select("doc_id", "digest"), {"n": "count(*)", "b": "min(doc_id)"}
+    grouped = with_group_totals(rows, ["digest"], "doc_id", "n > 1", **totals)
+    return grouped.where("doc_id > b").selectExpr("doc_id AS a", "b")
+
+
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """A row per document and shared bucket, with the bucket's ``leader`` and ``weight``."""
     rows = sketches.selectExpr("doc_id", "n_shingles", "posexplode(buckets) AS (band, bucket)")
@@ -131,25 +135,26 @@ def _star_tiles(members: DataFrame, block: int) -> DataFrame:
     return rows.selectExpr("tile", "role", f"{_ANY_BAND} AS band", "doc_id", "doc_id AS component")
 
 
-def _remaining_tiles(members: DataFrame, known: DataFrame, block: int, store: Store) -> DataFrame:
+def _remaining_tiles(members: DataFrame, known: DataFrame, block: int) -> DataFrame:
     """Tiles that cover every pair of a bucket whose documents are not yet in one component.
 
     The members of a bucket's largest component need not meet each other. They are guests of each
     block of the others, and those blocks also meet themselves and one another.
     """
-    labelled = members.join(sized_for_join(known.toDF("doc_id", "root")), "doc_id", "left")
+    labelled = members.join(known.toDF("doc_id", "root").hint("merge"), "doc_id", "left")
     labelled = labelled.selectExpr(
         "bucket", "band", "doc_id", "n_shingles", "coalesce(root, doc_id) AS component"
     )
-    totals = {"main": "mode(component, true)", "mixed": "min(component) < max(component)"}
-    mixed = store(with_group_totals(labelled, ["bucket"], "doc_id", "mixed", **totals))
-    sized = with_group_totals(
-        mixed.withColumn("inside", F.expr("component = main")),
-        ["bucket"],
-        "doc_id",
-        n_inside=f"ceil({_WEIGHT} FILTER (WHERE inside) / {block})",
-        n_outside=f"ceil({_WEIGHT} FILTER (WHERE NOT inside) / {block})",
+    parts = labelled.groupBy("bucket", "component").agg(*named(weight=_WEIGHT))
+    mixed = parts.groupBy("bucket").agg(
+        *named(
+            main="max(struct(weight, component)).component",
+            n_inside=f"ceil(max(weight) / {block})",
+            n_outside=f"ceil((sum(weight) - max(weight)) / {block})",
+        )
     )
+    sized = Lookup(mixed.where("n_outside > 0"), "bucket").join(labelled)
+    sized = sized.selectExpr("*", "component = main AS inside")
     draw = "xxhash64(doc_id, bucket)"
     own = f"IF(inside, n_outside + pmod({draw}, n_inside), pmod({draw}, n_outside)) AS own"
     others = "explode(sequence(0, n_outside - 1 + IF(inside, 0, n_inside))) AS other"
@@ -189,7 +194,8 @@ def _confirmed_links(
         dealt = rows.repartition(compute_partitions(rows.sparkSession), "tile")
         return dealt.sortWithinPartitions("tile", "role", "doc_id")
 
-    signed = tiles.join(sketches.select("doc_id", "n_shingles", "signature").hint("merge"), "doc_id")
+    signatures = sketches.select("doc_id", "n_shingles", "signature")
+    signed = tiles.join(signatures.hint("merge"), "doc_id")
     schema = f"{_TILE}, n_shingles bigint, signature binary"
     needed = store(map_partitions(by_tile(signed), screen, schema))
     wanted = texts.join(sized_for_join(needed.select("doc_id")), "doc_id", "left_semi")
