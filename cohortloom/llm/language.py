@@ -20,7 +20,7 @@ from cohortloom.errors import SettingsError
 from cohortloom.functions.runs import from_binary, offsets_of, owners_of, ranges, sums
 from cohortloom.llm.documents import Words, text_portions
 from cohortloom.operators.broadcasting import sized_for_join
-from cohortloom.session import workspace
+from cohortloom.session import broadcast_object, workspace
 
 UNDETERMINED = "und"
 
@@ -124,7 +124,7 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: str = "tex
     learned language, on a tie the first by name. It is rejected if its score is too low, or if too
     few of its subwords were seen in training, as with a language that was not learned.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast_object(spark, model)
 
     @F.arrow_udf(_PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:
