@@ -13,8 +13,11 @@ from cohortloom.llm.exact_dedup import drop_exact_duplicates
 from cohortloom.llm.language import fit_languages, predict_language
 from cohortloom.llm.mixing import calibrate, topic_by_rules
 from cohortloom.llm.near_dedup import drop_near_duplicates
-from cohortloom.llm.queries import packing_report, read_table
-from cohortloom.session import stored, workspace
+from cohortloom.llm.packing import cut_documents, place_pieces
+from cohortloom.llm.queries import read_table
+from cohortloom.llm.tokens import shared_encoder
+from cohortloom.session import scratch_folder, workspace
+from cohortloom.sources.parquet import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +48,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 1,024 tokens."""
-    return packing_report(docs)
+    """Each piece of each document with its ids, their checksum and its place in a sequence.
+
+    Documents end in id 2 and sequences have 1,024 tokens; ``assemble_sequences`` joins them up.
+    """
+    pieces = cut_documents(docs, shared_encoder(spark, end_id=2))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
@@ -59,10 +66,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``. Only the last stage's table is left."""
+    """Apply all stages to the documents in ``sf_dir``. The shared folder keeps the result."""
     *filters, (last_name, last_stage) = STAGES
     with workspace(spark, "pipeline") as store:
         docs = read_table(spark, sf_dir, "documents")
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
-        return stored(last_stage(spark, docs, sf_dir), last_name)
+        return write_table(last_stage(spark, docs, sf_dir), scratch_folder(spark, last_name))
