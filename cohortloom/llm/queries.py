@@ -33,12 +33,7 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    return packing_report(read_table(spark, folder, "documents"))
-
-
-def packing_report(documents: DataFrame) -> DataFrame:
-    """The placed pieces of documents that end in id 2, with a checksum in place of their ids."""
-    pieces = cut_documents(documents, shared_encoder(documents.sparkSession, end_id=2))
+    pieces = cut_documents(read_table(spark, folder, "documents"), shared_encoder(spark, end_id=2))
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

@@ -4,8 +4,10 @@ from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from cohortloom.llm.mixing import calibrate, topic_by_rules
 from cohortloom.sources.parquet import write_table
 from tests.comparing import assert_same_table
 from tests.llm.corpora import CLASHING, by_id, lowered, near_groups
@@ -45,7 +47,10 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, given_folder, tm
     groups = near_groups(kept["exact_dedup"], 5)
     assert list(kept["near_dedup"]) == [no for no, *_, stays in groups if stays]
     assert set(kept["mixing"]) < set(kept["near_dedup"]) < set(kept["exact_dedup"])
-    assert 0.5 < len(kept["mixing"]) / len(kept["near_dedup"]) < 0.7
+    unmixed = spark.read.parquet(f"{tmp_path}/near_dedup")
+    drawn = calibrate(unmixed.withColumn("topic", topic_by_rules())).toPandas()
+    assert set(kept["mixing"]) == set(drawn.doc_id[drawn.selected])
+    assert drawn.n_tokens @ drawn.probability == pytest.approx(0.6 * drawn.n_tokens.sum(), rel=1e-3)
     assert docs.count() == len(kept["mixing"])
 
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
