@@ -11,6 +11,7 @@ per block, even if a third of all documents contain it.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -40,7 +41,7 @@ from cohortloom.llm.suffix_trees import (
     unpack_columns,
 )
 from cohortloom.operators.broadcasting import sized_for_join
-from cohortloom.session import compute_partitions, stored
+from cohortloom.session import changed_settings, compute_partitions, stored
 
 WINDOW = 13
 GROUP_SUFFIXES = 1 << 20
@@ -50,6 +51,9 @@ MAX_PREFIXES = 1 << 25
 
 _FIRST_PREFIX_WORDS = 3
 _GROUPS_PER_TASK = 8
+_PARCELS = "target int, settled boolean, packed binary"
+# The shuffled leaves are twice the size of the corpus, so they should not outlive their job.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def repeated_spans(
@@ -178,46 +182,53 @@ def _repeated_spans(texts: DataFrame, window: int, group_suffixes: int) -> DataF
             yield {"target": groups[offsets[:-1]], "settled": False, "packed": packed}
             yield from _by_bucket([repeats], n_buckets)
 
-    def build(batches: Batches) -> Iterator[Columns]:
-        found: list[Leaves] = []
-        for _, rows in groups_of(batches, "target"):
-            held: list[Leaves] = []
-            n_new = 0
-            for row in rows_of(rows):
-                if row["settled"]:
-                    yield row
-                    continue
-                held.append(Leaves.unpack(row["packed"]))
-                if (n_new := n_new + len(held[-1].path)) > group_suffixes:
-                    rest, repeats = Leaves.joined(held).prune()
-                    held, n_new = [rest], 0
-                    yield from _by_bucket([repeats], n_buckets)
-            if held:
-                found.append(Leaves.joined(held).prune()[1])
-            if sum(len(repeats.path) for repeats in found) > group_suffixes:
-                yield from _by_bucket(found, n_buckets)
-                found = []
-        yield from _by_bucket(found, n_buckets)
-
-    def chain(batches: Batches) -> Iterator[Columns]:
-        for _, rows in groups_of(batches, "target"):
-            parts = zip(*(unpack_columns(row["packed"]) for row in rows_of(rows)), strict=True)
-            doc_ids, starts, lengths = _merged(*map(np.concatenate, parts), reach=window - 1)
-            offsets = run_offsets(doc_ids)
-            yield {
-                "doc_id": doc_ids[offsets[:-1]],
-                "starts": pa.LargeListArray.from_arrays(offsets, starts),
-                "stops": pa.LargeListArray.from_arrays(offsets, starts + lengths + window - 1),
-            }
-
     def by_target(rows: DataFrame) -> DataFrame:
-        return rows.repartition(n_tasks, "target").sortWithinPartitions("target")
+        return rows.repartitionById(n_tasks, "target").sortWithinPartitions("target")
 
-    parcels = "target bigint, settled boolean, packed binary"
-    starts = map_partitions(by_target(map_partitions(texts, deal, parcels)), build, parcels)
+    leaves = by_target(map_partitions(texts, deal, _PARCELS))
+    starts = map_partitions(leaves, partial(_search_subtrees, group_suffixes, n_buckets), _PARCELS)
     schema = "doc_id bigint, starts array<int>, stops array<int>"
-    with small_batches(spark):
-        return stored(map_partitions(by_target(starts), chain, schema), "repeated-spans")
+    spans = map_partitions(by_target(starts), partial(_chain, window), schema)
+    with small_batches(spark), changed_settings(spark, _FREE_SHUFFLES):
+        return stored(spans, "repeated-spans")
+
+
+def _search_subtrees(group_suffixes: int, n_buckets: int, batches: Batches) -> Iterator[Columns]:
+    """Build each group's subtrees from its parcels, and send on where their repeats start.
+
+    A group is overfull only through one path that is very common, and is then pruned as it arrives.
+    """
+    found: list[Leaves] = []
+    for _, parcels in groups_of(batches, "target"):
+        held, n_new = [], 0
+        for parcel in rows_of(parcels):
+            if parcel["settled"]:
+                yield parcel
+                continue
+            held.append(Leaves.unpack(parcel["packed"]))
+            if (n_new := n_new + len(held[-1].path)) > group_suffixes:
+                rest, repeats = Leaves.joined(held).prune()
+                held, n_new = [rest], 0
+                yield from _by_bucket([repeats], n_buckets)
+        if held:
+            found.append(Leaves.joined(held).prune()[1])
+        if sum(len(repeats.path) for repeats in found) > group_suffixes:
+            yield from _by_bucket(found, n_buckets)
+            found = []
+    yield from _by_bucket(found, n_buckets)
+
+
+def _chain(window: int, batches: Batches) -> Iterator[Columns]:
+    """Join the repeats of each document that overlap or touch."""
+    for _, parcels in groups_of(batches, "target"):
+        parts = zip(*(unpack_columns(row["packed"]) for row in rows_of(parcels)), strict=True)
+        doc_ids, starts, lengths = _merged(*map(np.concatenate, parts), reach=window - 1)
+        offsets = run_offsets(doc_ids)
+        yield {
+            "doc_id": doc_ids[offsets[:-1]],
+            "starts": pa.LargeListArray.from_arrays(offsets, starts),
+            "stops": pa.LargeListArray.from_arrays(offsets, starts + lengths + window - 1),
+        }
 
 
 def _by_bucket(found: list[Leaves], n_buckets: int) -> Iterator[Columns]:
