@@ -70,7 +70,8 @@ def cut_documents(documents: DataFrame, encoder: Broadcast, capacity: int = CAPA
                 "ids": to_binary(ids, np.append(offsets[owner] + start, len(ids))),
             }
 
-    return map_partitions(documents.select("doc_id", "text"), cut, _PIECES)
+    texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return map_partitions(texts, cut, _PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

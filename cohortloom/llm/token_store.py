@@ -25,7 +25,7 @@ from cohortloom.functions.runs import offsets_of, portions, to_binary
 from cohortloom.llm import perfect_hash
 from cohortloom.llm.documents import GOLDEN, chunks, id_and_text, mix, small_batches
 from cohortloom.llm.tokens import ID_TYPE
-from cohortloom.session import compute_partitions
+from cohortloom.session import broadcast_object, compute_partitions
 from cohortloom.sources import files
 
 KEYS_PER_PART = 1 << 20
@@ -88,7 +88,7 @@ class TokenStore:
         ``start`` counts the ids of all documents before. Keys go to the task that has their part of
         the index, and then to the one that has their shard.
         """
-        shared = keys.sparkSession.sparkContext.broadcast(self)
+        shared = broadcast_object(keys.sparkSession, self)
 
         def locate(part: tuple[int], batches: Batches) -> Iterator[Columns]:
             return shared.value._locate(*part, batches)
@@ -153,9 +153,8 @@ def write_token_store(
     """
     spark, folder = documents.sparkSession, files.unused_folder(folder)
     id_type = "<u2" if encoder.value.greatest_id < 1 << 16 else "<u4"
-    ranged = id_and_text(documents).repartitionByRange(
-        n_shards or compute_partitions(spark), "doc_id"
-    )
+    texts = id_and_text(documents).selectExpr("doc_id", "make_valid_utf8(text) AS text")
+    ranged = texts.repartitionByRange(n_shards or compute_partitions(spark), "doc_id")
     with small_batches(spark):
         shards = _write_shards(ranged.sortWithinPartitions("doc_id"), folder, encoder, id_type)
     n_keys = sum(shard.n_documents for shard in shards)

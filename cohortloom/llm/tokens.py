@@ -13,9 +13,12 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortloom.errors import SettingsError
-from cohortloom.functions.runs import from_binary, offsets_of, portions, ranges, to_binary
+from cohortloom.functions.runs import from_binary, offsets_of, ranges, to_binary
+from cohortloom.llm.documents import text_portions
+from cohortloom.session import broadcast_object
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -25,6 +28,7 @@ ID_TYPE = np.dtype("<u4")
 _CACHE_SLOTS, _CACHE_IDS = 1 << 21, 1 << 23
 _CACHE_SLOT = np.dtype([("key", "<u8"), ("start", "<i4"), ("length", "<i4")])
 _BYTES_PER_CALL = 64 << 10
+_WORDS_PER_LINE = 100
 
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -60,20 +64,41 @@ class Encoder:
         words = distinct.to_numpy(zero_copy_only=False)
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), "<u8").reshape(-1, 2)
         known, ids, lengths = self._cache.find(digests)
-        new_ids, new_lengths = self._merge(words[~known])
+        new_ids, new_lengths = self._encode_words(distinct.filter(~known))
         self._cache.add(digests[~known], new_ids, new_lengths)
         found = to_binary(np.append(ids, new_ids), offsets_of(np.append(lengths, new_lengths)))
         return found.take(np.where(known, np.cumsum(known), len(lengths) + np.cumsum(~known)) - 1)
 
-    def _merge(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library is twice as fast on lines as on words, so words that stay apart are joined.
+
+        Each token stands for a known number of bytes, which tells the words' ids apart again.
+        """
+        if not self.by_word:
+            return self._encode_each(words)
+        content, offsets = from_binary(words)
+        breaks = ~_word_starts(content)[offsets]
+        breaks[::_WORDS_PER_LINE] = True
+        ids, _ = self._encode_each(to_binary(content, offsets[breaks]))
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = array("I"), array("q")
-        for part in portions(np.fromiter(map(len, words), np.int64), _BYTES_PER_CALL):
-            texts = [word.decode(errors="replace") for word in words[part]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+        for part in text_portions(texts, _BYTES_PER_CALL):
+            given = texts[part].cast(pa.large_string()).to_pylist()
+            for encoding in self._tokenizer.encode_batch_fast(given, add_special_tokens=False):
                 ids.fromlist(encoding.ids)
                 lengths.append(len(encoding))
         return np.array(ids, ID_TYPE), np.array(lengths)
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        sizes, vocabulary = np.zeros(self.greatest_id + 1, np.int64), self._tokenizer.get_vocab()
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[token_id] = len(added.content.encode())
+        return sizes
+
     @cached_property
     def _cache(self) -> "_WordCache":
         return _WordCache()
@@ -127,17 +152,19 @@ def shared_encoder(
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = Path(path).read_text(encoding="utf-8")
-    return spark.sparkContext.broadcast(Encoder(definition, end_id, specials_as_text))
+    return broadcast_object(spark, Encoder(definition, end_id, specials_as_text))
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and model.get("type", "BPE") == "BPE"
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"])
             for token in definition.get("added_tokens", [])
