@@ -64,14 +64,14 @@ def collect_if_small(frame: DataFrame, row_bytes: int = 64) -> pa.Table | None:
     """All rows of ``frame`` for a caller that needs them itself, or None if they are too large.
 
     ``row_bytes`` is the expected size of a row, and limits how many are fetched to find that out. A
-    row of over twice that size comes as null, so the bytes fetched are bounded beforehand.
+    row of over twice that size comes as nulls, so the bytes fetched are bounded beforehand.
     """
-    max_rows = BROADCAST_BYTES // row_bytes
-    guarded = F.when(_row_bytes(frame) <= 2 * row_bytes, F.struct("*"))
-    head = frame.select(guarded.alias("row")).limit(max_rows + 1).toArrow()
-    if head["row"].null_count or head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
+    max_rows, fits = BROADCAST_BYTES // row_bytes, _row_bytes(frame) <= 2 * row_bytes
+    guarded = (F.when(fits, F.col(name)).alias(name) for name in frame.columns)
+    head = frame.select(*guarded, F.when(fits, True).alias("_fits")).limit(max_rows + 1).toArrow()
+    if head["_fits"].null_count or head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
         return None
-    return head.flatten().rename_columns(frame.columns)
+    return head.drop_columns("_fits")
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
