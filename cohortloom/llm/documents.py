@@ -19,7 +19,7 @@ from cohortloom.session import changed_settings, stored
 # A word is a run of anything but the ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 _BATCH_BYTES = 3 << 20
 
 # The two multipliers of the SplitMix64 finaliser, and 2^64 divided by the golden ratio.
@@ -67,7 +67,7 @@ def _in_order_of(model: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, tasks get their rows a chunk at a time.
+    """Within this block, tasks get their rows a few chunks at a time.
 
     A batch is held several times over outside the heap, where a task's own arrays need the room.
     """
@@ -81,8 +81,17 @@ def text_portions(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def chunks(batches: Batches, column: str = "text", size: int = CHUNK_BYTES) -> Batches:
+    """A task's rows in ``text_portions``."""
+    release_memory()
     for batch in batches:
         yield from (batch[rows] for rows in text_portions(batch[column], size))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system, since a Python worker lives on from job to job."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

@@ -18,9 +18,15 @@ from pyspark.sql import functions as F
 
 from cohortloom.errors import SettingsError
 from cohortloom.functions.runs import from_binary, offsets_of, owners_of, ranges, sums
-from cohortloom.llm.documents import Words, text_portions
+from cohortloom.llm.documents import (
+    Words,
+    one_row_per_id,
+    release_memory,
+    small_batches,
+    text_portions,
+)
 from cohortloom.operators.broadcasting import sized_for_join
-from cohortloom.session import broadcast_object, workspace
+from cohortloom.session import broadcast_object, stored, workspace
 
 UNDETERMINED = "und"
 
@@ -128,6 +134,7 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: str = "tex
 
     @F.arrow_udf(_PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:
+        release_memory()
         parts = list(text_portions(texts)) or [slice(0)]
         return pa.concat_arrays([shared.value.predict(texts[rows]) for rows in parts])
 
@@ -143,6 +150,21 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return both.select("row.*", "found.*")
 
 
+def drop_rejected(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents that the model accepts, with all their columns and any null ``lang`` filled in.
+
+    Rows without an id are left out, and rows that share one count once with their least text.
+    """
+    spark, distinct = documents.sparkSession, one_row_per_id(documents, "doc_id", "text")
+    judged = distinct.select("doc_id", "lang", predict_language(spark, model).alias("found"))
+    with small_batches(spark):
+        changes = stored(judged.where("found.rejected OR lang IS NULL").drop("lang"), "languages")
+    rows = distinct.select("doc_id", F.struct("*").alias("row"))
+    kept = rows.join(sized_for_join(changes), "doc_id", "left").where("found.rejected IS NOT TRUE")
+    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred"))
+    return kept.select(labelled.alias("row")).select("row.*")
+
+
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     """Per language, the distinct texts of least hash that fit in its share of the bytes.
 

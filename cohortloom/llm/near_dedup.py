@@ -32,7 +32,7 @@ from cohortloom.functions.runs import (
     sums,
     to_binary,
 )
-from cohortloom.llm.documents import chunks, id_and_text, small_batches, without
+from cohortloom.llm.documents import chunks, id_and_text, release_memory, small_batches, without
 from cohortloom.llm.minhash import SIGNATURE_TYPE, ShingleSets, Similarity
 from cohortloom.operators.broadcasting import sized_for_join
 from cohortloom.operators.graphs import connected_components
@@ -44,7 +44,7 @@ from cohortloom.session import Store, compute_partitions, stored, workspace
 BLOCK_SHINGLES = 1 << 18
 _WEIGHT = "sum(n_shingles + 512)"
 
-_PAIRS_AT_ONCE = 1 << 17
+_PAIRS_AT_ONCE = 1 << 14
 
 # Within a tile, a peer meets the later peers, and a host meets the guests.
 _PEER, _HOST, _GUEST = range(3)
@@ -213,6 +213,7 @@ def _whole_tiles(batches: Batches, n_shingles: int) -> Batches:
             yield rows[offsets[part.start] : offsets[part.stop]]
         waiting = [rows[offsets[-2] :]]
     yield from waiting
+    release_memory()
 
 
 def _surviving_pairs(

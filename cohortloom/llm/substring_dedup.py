@@ -49,6 +49,7 @@ GROUP_SUFFIXES = 1 << 20
 # The prefix table is broadcast, at 8 bytes a prefix. A larger corpus needs larger groups.
 MAX_PREFIXES = 1 << 25
 
+_BLOCK_BYTES = 4 << 20
 _FIRST_PREFIX_WORDS = 3
 _GROUPS_PER_TASK = 8
 _PARCELS = "target int, settled boolean, packed binary"
@@ -135,7 +136,7 @@ def group_borders(texts: DataFrame, window: int, group_suffixes: int) -> np.ndar
 
 
 def _block_leaves(batches: Batches, window: int) -> Iterator[Leaves]:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, size=_BLOCK_BYTES):
         yield Leaves.of(chunk["doc_id"].to_numpy(), Words.of(chunk["text"]), window)
 
 
