@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.documents import without
 from cohortloom.llm.exact_dedup import drop_exact_duplicates
-from cohortloom.llm.language import fit_languages, predict_language
+from cohortloom.llm.language import drop_rejected, fit_languages
 from cohortloom.llm.mixing import calibrate, topic_by_rules
 from cohortloom.llm.near_dedup import drop_near_duplicates
 from cohortloom.llm.packing import cut_documents, place_pieces
@@ -25,10 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without a letter go. So do all, if no document has a language to learn from.
     """
-    found = predict_language(spark, fit_languages(docs))
-    judged = docs.select(F.struct("*").alias("doc"), found.alias("found"))
-    labelled = F.col("doc").withField("lang", F.coalesce("doc.lang", "found.lang_pred"))
-    return judged.where("NOT found.rejected").select(labelled.alias("doc")).select("doc.*")
+    return drop_rejected(docs, fit_languages(docs))
 
 
 def keep_one_per_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
