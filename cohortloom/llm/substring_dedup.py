@@ -12,7 +12,6 @@ per block, even if a third of all documents contain it.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.errors import SettingsError
-from cohortloom.functions.batches import Batches, Columns, groups_of, map_partitions, rows_of
+from cohortloom.functions.batches import Batches, Columns, groups_of, map_partitions
 from cohortloom.functions.runs import (
     from_binary,
     offsets_of,
@@ -33,13 +32,8 @@ from cohortloom.functions.runs import (
     to_binary,
 )
 from cohortloom.llm.documents import Words, chunks, id_and_text, mix, small_batches, split_words
-from cohortloom.llm.suffix_trees import (
-    PATH_WORDS,
-    SYMBOL_BITS,
-    Leaves,
-    pack_columns,
-    unpack_columns,
-)
+from cohortloom.llm.parcels import pack_parcels, unpack_parcels
+from cohortloom.llm.suffix_trees import PATH_WORDS, SYMBOL_BITS, Leaves
 from cohortloom.operators.broadcasting import sized_for_join
 from cohortloom.session import changed_settings, compute_partitions, stored
 
@@ -179,8 +173,7 @@ def _repeated_spans(texts: DataFrame, window: int, group_suffixes: int) -> DataF
             rest, repeats = leaves.prune()
             groups = np.searchsorted(borders.value, rest.path, "right") - 1
             offsets = run_offsets(groups)
-            packed = [rest.take(slice(*rows)).pack() for rows in pairwise(offsets)]
-            yield {"target": groups[offsets[:-1]], "settled": False, "packed": packed}
+            yield {"target": groups[offsets[:-1]], "settled": False, "packed": rest.pack(offsets)}
             yield from _by_bucket([repeats], n_buckets)
 
     def by_target(rows: DataFrame) -> DataFrame:
@@ -200,18 +193,17 @@ def _search_subtrees(group_suffixes: int, n_buckets: int, batches: Batches) -> I
     A group is overfull only through one path that is very common, and is then pruned as it arrives.
     """
     found: list[Leaves] = []
-    for _, parcels in groups_of(batches, "target"):
+    for target, parcels in groups_of(batches, "target"):
         held, n_new = [], 0
-        for parcel in rows_of(parcels):
-            if parcel["settled"]:
-                yield parcel
-                continue
-            held.append(Leaves.unpack(parcel["packed"]))
+        for batch in parcels:
+            if len(passing := batch["packed"].filter(batch["settled"])):
+                yield {"target": target, "settled": True, "packed": passing}
+            held.append(Leaves.unpack(batch["packed"].filter(pc.invert(batch["settled"]))))
             if (n_new := n_new + len(held[-1].path)) > group_suffixes:
                 rest, repeats = Leaves.joined(held).prune()
                 held, n_new = [rest], 0
                 yield from _by_bucket([repeats], n_buckets)
-        if held:
+        if n_new:
             found.append(Leaves.joined(held).prune()[1])
         if sum(len(repeats.path) for repeats in found) > group_suffixes:
             yield from _by_bucket(found, n_buckets)
@@ -222,7 +214,7 @@ def _search_subtrees(group_suffixes: int, n_buckets: int, batches: Batches) -> I
 def _chain(window: int, batches: Batches) -> Iterator[Columns]:
     """Join the repeats of each document that overlap or touch."""
     for _, parcels in groups_of(batches, "target"):
-        parts = zip(*(unpack_columns(row["packed"]) for row in rows_of(parcels)), strict=True)
+        parts = zip(*(unpack_parcels(batch["packed"], 3) for batch in parcels), strict=True)
         doc_ids, starts, lengths = _merged(*map(np.concatenate, parts), reach=window - 1)
         offsets = run_offsets(doc_ids)
         yield {
@@ -241,7 +233,7 @@ def _by_bucket(found: list[Leaves], n_buckets: int) -> Iterator[Columns]:
     buckets = (mix(runs[0].view(np.uint64)) % np.uint64(n_buckets)).astype(np.int32)
     order = np.argsort(buckets, kind="stable")
     offsets = run_offsets(buckets[order])
-    packed = [pack_columns(*(run[order[a:b]] for run in runs)) for a, b in pairwise(offsets)]
+    packed = pack_parcels(offsets, *(column[order] for column in runs))
     yield {"target": buckets[order[offsets[:-1]]], "settled": True, "packed": packed}
 
 

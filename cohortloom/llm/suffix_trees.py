@@ -8,13 +8,14 @@ last edge also carries a 44-bit fingerprint of the words themselves. Two differe
 words thus share a node with a chance of about 2^-94, or 2^-48 if they differ in a single word.
 """
 
-import io
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from cohortloom.functions.runs import owners_of, run_offsets
 from cohortloom.llm.documents import Words, window_hashes
+from cohortloom.llm.parcels import pack_parcels, unpack_parcels
 
 SYMBOL_BITS = 4
 PATH_WORDS = 13
@@ -69,39 +70,11 @@ class Leaves(NamedTuple):
         repeats = leaves.doc_id > least[owners_of(nodes)]
         return leaves.take(~repeats), leaves.take(repeats)
 
-    def pack(self) -> bytes:
+    def pack(self, offsets: np.ndarray) -> pa.Array:
         """Leaves in order take about 14 bytes each, since neighbours have similar paths."""
-        steps = np.diff(self.path)
-        return pack_columns(self.path[:1], steps, self.label, self.doc_id, self.position)
+        return pack_parcels(offsets, *self)
 
     @classmethod
-    def unpack(cls, packed: bytes) -> "Leaves":
-        first, steps, label, doc_id, position = unpack_columns(packed)
-        path = np.cumsum(np.append(first, steps)).view(np.uint64)
-        return cls(path, label.astype(np.uint32), doc_id, position.astype(np.int32))
-
-
-def pack_columns(*columns: np.ndarray) -> bytes:
-    """Integer arrays as distances from their least value, in as many bytes as the greatest needs.
-
-    Bytes of equal significance lie together, where the shuffle's compression finds the zeros.
-    """
-    stream = io.BytesIO()
-    for column in columns:
-        least = np.array([column.min() if len(column) else 0]).astype("<u8")
-        distances = column.astype("<u8") - least
-        width = -(-int(distances.max(initial=0)).bit_length() // 8)
-        stream.write(len(column).to_bytes(4) + bytes([width]) + least.tobytes())
-        stream.write(distances.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
-    return stream.getvalue()
-
-
-def unpack_columns(packed: bytes) -> list[np.ndarray]:
-    stream, columns = io.BytesIO(packed), []
-    while head := stream.read(5):
-        length, width = int.from_bytes(head[:4]), head[4]
-        least, octets = np.frombuffer(stream.read(8), "<i8"), np.zeros((length, 8), np.uint8)
-        planes = np.frombuffer(stream.read(width * length), np.uint8)
-        octets[:, :width] = planes.reshape(width, length).T
-        columns.append(octets.view("<i8")[:, 0] + least)
-    return columns
+    def unpack(cls, parcels: pa.Array) -> "Leaves":
+        path, label, doc_id, position = unpack_parcels(parcels, len(cls._fields))
+        return cls(path.view(np.uint64), label.astype(np.uint32), doc_id, position.astype(np.int32))

@@ -8,10 +8,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from cohortloom.functions.runs import offsets_of
 from cohortloom.llm import substring_dedup
 from cohortloom.llm.documents import Words
+from cohortloom.llm.parcels import pack_parcels, unpack_parcels
 from cohortloom.llm.substring_dedup import group_borders, remove_repeats, repeated_spans
-from cohortloom.llm.suffix_trees import Leaves, pack_columns, unpack_columns
+from cohortloom.llm.suffix_trees import Leaves
 from tests.comparing import rows
 from tests.llm.corpora import by_id, frame, odd_rows, prose, words_of
 
@@ -72,7 +74,17 @@ def test_leaves_with_one_path_but_other_words_share_no_node():
     assert sorted(leaves.prune()[0].doc_id) == [0, 1]
 
 
-@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1), max_size=5), max_size=3))
-def test_packed_columns_come_back_unchanged(columns):
-    packed = pack_columns(*(np.array(column, np.int64) for column in columns))
-    assert [column.tolist() for column in unpack_columns(packed)] == columns
+ROW = st.tuples(*[st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300)] * 3)
+PARCELS = st.lists(st.lists(ROW, min_size=1, max_size=5), max_size=4)
+
+
+@given(st.lists(PARCELS, min_size=1, max_size=3), st.randoms())
+def test_parcels_of_several_senders_come_back_unchanged_in_any_order(senders, random):
+    def packed(parcels: list[list[tuple]]) -> pa.Array:
+        columns = np.array(sum(parcels, []), np.int64).reshape(-1, 3).T
+        return pack_parcels(offsets_of(list(map(len, parcels))), *columns)
+
+    sent = sum(senders, [])
+    order = random.sample(range(len(sent)), len(sent))
+    arrived = pa.concat_arrays(list(map(packed, senders))).take(pa.array(order, pa.int64()))
+    assert list(zip(*unpack_parcels(arrived, 3))) == [row for no in order for row in sent[no]]
