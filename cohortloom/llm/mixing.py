@@ -8,6 +8,7 @@ capped at one, is then the chance of each of its documents. Everything is a Data
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from cohortloom.errors import SettingsError
 from cohortloom.llm.documents import WORD, one_row_per_id, or_empty, without
 from cohortloom.operators.broadcasting import fits_broadcast
-from cohortloom.operators.salting import salt
-from cohortloom.session import checkpoint, stored
+from cohortloom.operators.salting import salt, with_group_totals
+from cohortloom.session import Store, checkpoint, stored, workspace
 
 # Patterns that give a text its topic; the first that matches counts.
 TOPIC_RULES = {
@@ -28,7 +29,7 @@ TOPIC_RULES = {
 OTHER_TOPIC = "general"
 
 CELLS_PER_TASK = 1 << 20
-_SWEEPS_PER_JOB = 8
+_SWEEPS_PER_CHECK = 8
 _GREATEST_WEIGHT = 1e12
 
 _log = logging.getLogger(__name__)
@@ -102,38 +103,59 @@ def sample_mixture(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFr
 
 def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """Add ``probability`` to distinct rows of ``cell``, a struct of the targets, and ``tokens``."""
-    cells = checkpoint(cells)
-    n_cells, n_tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
-    n_tasks, budget = n_cells // CELLS_PER_TASK + 1, mixture.fraction * (n_tokens or 0)
-    cells = cells.coalesce(n_tasks)
-
-    margins = {}
-    for no, (name, target) in enumerate(mixture.targets.items()):
-        value = F.col("cell")[name]
-        margins[f"wanted_{no}"] = Window.partitionBy(value)
-        cells = cells.withColumn(f"wanted_{no}", _wanted_tokens(cells, value, target, budget))
-    cells = cells.withColumn("weight", F.lit(mixture.fraction))
-
-    probability = F.least("weight", F.lit(1.0))
-    expected = {name: F.sum(probability * F.col("tokens")).over(by) for name, by in margins.items()}
-    misses = [F.abs(tokens - F.col(name)) for name, tokens in expected.items()]
-    for done in range(0, mixture.max_sweeps, _SWEEPS_PER_JOB):
-        for _ in range(min(_SWEEPS_PER_JOB, mixture.max_sweeps - done)):
-            for name, tokens in expected.items():
-                factor = F.coalesce(F.try_divide(name, tokens), F.lit(1.0))
+    counted = cells = checkpoint(cells)
+    n_cells, n_tokens = counted.agg(F.count("*"), F.sum("tokens")).first()
+    budget = mixture.fraction * (n_tokens or 0)
+    wanted = {name: f"wanted_{no}" for no, name in enumerate(mixture.targets)}
+    probability, margin = F.least("weight", F.lit(1.0)), F.col("margin")
+    expected = probability * F.col("tokens")
+
+    with workspace(cells.sparkSession, "raking") as store:
+        with_margin = partial(_dealt_margin, store) if n_cells > CELLS_PER_TASK else _margin_in_task
+        for name, target in mixture.targets.items():
+            quota = _wanted_tokens(counted, F.col("cell")[name], target, budget, margin)
+            cells = with_margin(cells, name, F.col("tokens")).withColumn(wanted[name], quota)
+        cells = cells.withColumn("weight", F.lit(mixture.fraction))
+
+        for done in range(0, mixture.max_sweeps, _SWEEPS_PER_CHECK):
+            for name in list(wanted) * min(_SWEEPS_PER_CHECK, mixture.max_sweeps - done):
+                factor = F.coalesce(F.try_divide(wanted[name], margin), F.lit(1.0))
                 weight = F.least(F.col("weight") * factor, F.lit(_GREATEST_WEIGHT))
-                cells = cells.withColumn("weight", F.nvl2(name, weight, F.lit(0.0)))
-        cells = checkpoint(cells.withColumn("miss", F.greatest(*misses, F.lit(0.0))))
-        cells = cells.coalesce(n_tasks)
-        if (miss := cells.agg(F.max("miss")).first()[0] or 0) <= mixture.tolerance * budget:
-            break
-    else:
-        _log.warning("a target is still missed by %.2f%% of the tokens", 100 * miss / budget)
+                weight = F.nvl2(wanted[name], weight, F.lit(0.0))
+                cells = with_margin(cells, name, expected).withColumn("weight", weight)
+            cells = cells.withColumn("miss", F.lit(0.0))
+            for name in wanted:
+                worst = F.greatest("miss", F.abs(margin - F.col(wanted[name])))
+                cells = with_margin(cells, name, expected).withColumn("miss", worst)
+            cells = checkpoint(cells)
+            if (miss := cells.agg(F.max("miss")).first()[0] or 0) <= mixture.tolerance * budget:
+                break
+        else:
+            _log.warning("a target is still missed by %.2f%% of the tokens", 100 * miss / budget)
     return cells.select("cell", "tokens", probability.alias("probability"))
 
 
-def _wanted_tokens(cells: DataFrame, value: Column, target: Target, budget: float) -> Column:
-    """The tokens that a cell's value should have in the sample; null if it is to be left out.
+def _margin_in_task(cells: DataFrame, name: str, amount: Column) -> DataFrame:
+    """Set ``margin`` to the sum of ``amount`` over the cells with the same value of ``name``.
+
+    For at most ``CELLS_PER_TASK`` cells, which go through many sweeps without a shuffle.
+    """
+    by_value = Window.partitionBy(F.col("cell")[name])
+    return cells.coalesce(1).withColumn("margin", F.sum(amount).over(by_value))
+
+
+def _dealt_margin(store: Store, cells: DataFrame, name: str, amount: Column) -> DataFrame:
+    """The same for any number of cells, as when sources are hosts and most share one language."""
+    # Within a struct, null joins like any other value.
+    value = F.struct(F.col("cell")[name].alias("value"))
+    rows = store(cells.drop("margin").withColumns({"value": value, "amount": amount}))
+    return with_group_totals(rows, ["value"], "cell", margin="sum(amount)").drop("value", "amount")
+
+
+def _wanted_tokens(
+    cells: DataFrame, value: Column, target: Target, budget: float, available: Column
+) -> Column:
+    """How many of a value's ``available`` tokens the sample should have; null to leave it out.
 
     What a value lacks of its share is divided among the others, until none of them lacks more.
     """
@@ -155,7 +177,6 @@ def _wanted_tokens(cells: DataFrame, value: Column, target: Target, budget: floa
         if needed <= scale * (1 + 1e-9):
             break
         scale = needed
-    available = F.sum("tokens").over(Window.partitionBy(value))
     wanted = share_of(value, available) * scale
     return F.when(wanted > available, available).otherwise(wanted)
 

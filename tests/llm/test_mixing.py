@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortloom.errors import SettingsError
 from cohortloom.llm import mixing, queries
 from cohortloom.llm.mixing import Mixture, calibrate, sample_mixture, topic_by_rules
-from tests.comparing import rows
+from tests.comparing import assert_same_table, rows
 from tests.llm.corpora import by_id, frame, odd_rows, words_of
 
 SHARES = {
@@ -42,6 +42,18 @@ def test_chances_equal_plain_raking_and_govern_the_draw(spark, as_on_a_cluster,
     np.testing.assert_allclose(by_cell.selected.mean(), (fitted / sizes).ravel(), atol=0.04)
 
 
+def test_cells_too_many_for_a_task_are_raked_alike_without_a_window(spark, monkeypatch):
+    cells = spark.range(3000).selectExpr(
+        "struct(string(id DIV 2) AS source, IF(id % 2 = 0, NULL, string(id % 7)) AS lang) AS cell",
+        "id % 11 AS tokens",
+    )
+    mixture = Mixture({"source": 0.5, "lang": 0.7}, max_sweeps=2)
+    in_one_task = mixing.rake(cells, mixture).selectExpr("cell.*", "probability").toArrow()
+    monkeypatch.setattr(mixing, "CELLS_PER_TASK", 500)
+    monkeypatch.delattr(mixing, "Window")
+    assert_same_table(mixing.rake(cells, mixture).selectExpr("cell.*", "probability"), in_one_task)
+
+
 def test_others_make_up_for_a_scarce_value_and_an_unlisted_one_is_left_out(spark):
     sizes = [("a", 100), ("b", 900), ("c", 500), ("d", 400), (None, 100)]
     documents = frame(spark, [(no, s, "x", "p", n, "") for no, (s, n) in enumerate(sizes)], SCHEMA)
