@@ -28,6 +28,8 @@ from cohortloom.llm.tokens import ID_TYPE
 from cohortloom.session import broadcast_object, compute_partitions
 from cohortloom.sources import files
 
+# A task holds the places of one shard's documents, or the slots of one part's keys.
+DOCUMENTS_PER_SHARD = 1 << 18
 KEYS_PER_PART = 1 << 20
 
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8")])
@@ -144,8 +146,9 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every whole text into the new ``folder``, with 16-bit ids if the vocabulary allows.
 
-    Shards are ranges of ``doc_id``, by default one per shuffle partition. Every file appears whole
-    and under the same name on each attempt of its task, and the manifest is written last.
+    Shards are ranges of ``doc_id``. By default they have about ``DOCUMENTS_PER_SHARD``, or fewer if
+    tasks would otherwise be idle. Every file appears whole and under the same name on each attempt
+    of its task, and the manifest is written last.
 
     A null or empty text is the end id alone. Rows without an id are left out, rows that share one
     count once with their least text, and other columns are ignored. No documents give an empty
@@ -154,7 +157,8 @@ def write_token_store(
     spark, folder = documents.sparkSession, files.unused_folder(folder)
     id_type = "<u2" if encoder.value.greatest_id < 1 << 16 else "<u4"
     texts = id_and_text(documents).selectExpr("doc_id", "make_valid_utf8(text) AS text")
-    ranged = texts.repartitionByRange(n_shards or compute_partitions(spark), "doc_id")
+    n_shards = n_shards or max(texts.count() // DOCUMENTS_PER_SHARD + 1, compute_partitions(spark))
+    ranged = texts.repartitionByRange(n_shards, "doc_id")
     with small_batches(spark):
         shards = _write_shards(ranged.sortWithinPartitions("doc_id"), folder, encoder, id_type)
     n_keys = sum(shard.n_documents for shard in shards)

@@ -190,6 +190,15 @@ def test_a_store_holds_raw_ids_in_order_although_every_writing_task_fails_once(
         write_token_store(frame(spark, []), str(tmp_path), encoder)
 
 
+def test_shards_grow_in_number_and_not_in_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "DOCUMENTS_PER_SHARD", 10)
+    documents = spark.range(200).selectExpr("id * id AS doc_id", "string(id) AS text")
+    store = write_token_store(documents, str(tmp_path), shared_encoder(spark, 0))
+    sizes = [shard.n_documents for shard in store.shards]
+    assert sum(sizes) == 200 and max(sizes) <= 10
+    assert store.get(199 * 199).tolist() == library_ids(["199"], 0)[0]
+
+
 def test_wide_ids_are_stored_whole_and_damage_is_noticed(spark, tmp_path):
     with pytest.raises(NotPublishedError):
         TokenStore.open(str(tmp_path))
