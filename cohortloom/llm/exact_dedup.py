@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError, SettingsError
-from cohortloom.functions.expressions import named
+from cohortloom.functions.expressions import named, stack_frames
 from cohortloom.llm.documents import id_and_text, without
 from cohortloom.operators.broadcasting import sized_for_join
 from cohortloom.operators.salting import salt, with_group_totals
@@ -25,6 +25,8 @@ from cohortloom.sources.parquet import write_table
 BUCKET_KEYS = 4096
 KEY_BITS = 60
 
+_BUCKET = ["depth", "prefix"]
+
 
 @dataclass(frozen=True)
 class HashIndex:
@@ -33,6 +35,9 @@ class HashIndex:
     ``directory`` has a row per slot with its bucket's ``depth`` and ``prefix``. ``entries`` has a
     row per distinct text, sorted by key within each file; ``link`` is its place in the chain of its
     key. ``verdicts`` has the documents that this generation added.
+
+    A generation writes only the buckets that got new keys. For the others its directory points to
+    an earlier folder, which must be kept as long as ``buckets`` names it.
     """
 
     spark: SparkSession
@@ -40,11 +45,27 @@ class HashIndex:
 
     @property
     def directory(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/directory")
+        return self.spark.read.parquet(f"{self.folder}/directory").drop("home")
+
+    @property
+    def buckets(self) -> DataFrame:
+        """(depth, prefix, home): each bucket with the folder that has its entries."""
+        slots = self.spark.read.parquet(f"{self.folder}/directory")
+        return slots.drop("slot").distinct().fillna(self.folder, "home")
 
     @property
     def entries(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/entries")
+        return self.entries_of(self.buckets)
+
+    def entries_of(self, buckets: DataFrame) -> DataFrame:
+        """The entries of some ``buckets``. Earlier generations without any of them are not read."""
+        homes = {self.folder, *(row.home for row in buckets.select("home").distinct().collect())}
+        tables = (
+            self.spark.read.parquet(f"{home}/entries").withColumn("home", F.lit(home))
+            for home in sorted(homes)
+        )
+        wanted = sized_for_join(buckets)
+        return stack_frames(*tables).join(wanted, [*_BUCKET, "home"], "left_semi").drop("home")
 
     @property
     def verdicts(self) -> DataFrame:
@@ -77,7 +98,7 @@ def index_documents(
 
     ``earlier`` is an index to extend, with the same ``key_bits``, and a table that still has the
     documents which it kept. The new ids must be others. An earlier document that meets a new one of
-    its key gets a new verdict too.
+    its key gets a new verdict too. Buckets without a new key are neither shuffled nor rewritten.
     """
     if bucket_keys < 1 or not 1 <= key_bits <= KEY_BITS:
         raise SettingsError(f"bucket_keys must be positive, and key_bits from 1 to {KEY_BITS}")
@@ -90,18 +111,22 @@ def index_documents(
         "1L AS weight",
         "true AS is_new",
     )
-    buckets = spark.range(0, 1, 1, 1).selectExpr("0 AS depth", "0L AS prefix")
-    if earlier:
-        index, kept = earlier
-        texts = texts.union(id_and_text(kept))
-        known = index.entries.selectExpr("keep_id", "key", "text_sha256", "group_size", "false")
-        rows, buckets = rows.union(known), index.directory.select("depth", "prefix").distinct()
-
     with workspace(spark, "exact-dedup") as store:
-        rows = store(with_group_totals(store(rows), ["key"], "doc_id", n_rows="count(*)"))
+        rows = store(rows)
+        buckets = spark.sql("SELECT 0 AS depth, 0L AS prefix, string(NULL) AS home")
+        if earlier:
+            buckets, known = _reopen_buckets(earlier[0], rows, key_bits, store)
+            known = known.selectExpr("keep_id", "key", "text_sha256", "group_size", "false")
+            rows = rows.union(known)
+
+        rows = store(with_group_totals(rows, ["key"], "doc_id", n_rows="count(*)"))
         directory = _Directory.grown(store(buckets), rows, bucket_keys, key_bits, store)
-        members = store(_compare_in_slices(rows.where("n_rows > 1"), texts))
-        if earlier and members.count() != rows.where("n_rows > 1").count():
+        contested = rows.where("n_rows > 1")
+        if earlier:
+            met = earlier[1].join(sized_for_join(contested.select("doc_id")), "doc_id", "left_semi")
+            texts = texts.union(id_and_text(met))
+        members = store(_compare_in_slices(contested, texts))
+        if earlier and members.count() != contested.count():
             raise InputError("the earlier documents must be all that were kept, with other ids")
         alone = rows.where("n_rows = 1").drop("n_rows")
         leaders = members.where("doc_id = leader").drop("leader")
@@ -110,12 +135,23 @@ def index_documents(
 
         write_table(directory.slots, f"{folder}/directory")
         entries = chained.where("doc_id = keep_id").sortWithinPartitions("key", "link")
-        columns = "depth", "prefix", "key", "link", "keep_id", "group_size", "text_sha256"
+        columns = *_BUCKET, "key", "link", "keep_id", "group_size", "text_sha256"
         write_table(entries.select(*columns), f"{folder}/entries")
         write_table(_verdicts(chained, members), f"{folder}/verdicts")
     return HashIndex(spark, folder)
 
 
+def _reopen_buckets(
+    index: HashIndex, rows: DataFrame, key_bits: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """All buckets, and the entries of those that ``rows`` hit, which lose their ``home``."""
+    buckets = store(index.buckets)
+    hit = _Directory.of(buckets, key_bits).route(rows).select(*_BUCKET).distinct()
+    marked = store(buckets.join(hit.withColumn("hit", F.lit(True)), _BUCKET, "left"))
+    entries = store(index.entries_of(marked.where("hit").drop("hit")))
+    return marked.selectExpr(*_BUCKET, "IF(hit, NULL, home) AS home"), entries
+
+
 def _normalised(name: str) -> Column:
     """``lower`` is far faster than ``translate``, but equals it only on ASCII text."""
     is_ascii = F.octet_length(name) == F.length(name)
@@ -136,7 +172,7 @@ class _Directory:
         """A bucket of less than the global depth is shared by the slots that extend its prefix."""
         global_depth = buckets.agg(F.max("depth")).first()[0]
         slots = _extensions(f"{global_depth} - depth").alias("slot")
-        return cls(buckets.select(slots, "depth", "prefix"), global_depth, key_bits)
+        return cls(buckets.select(slots, *_BUCKET, "home"), global_depth, key_bits)
 
     @classmethod
     def grown(
@@ -149,20 +185,21 @@ class _Directory:
         while True:
             directory = cls.of(buckets, key_bits)
             routed = directory.route(rows.select("key", "n_rows"))
-            loads = routed.groupBy("depth", "prefix").agg(*named(n_keys="round(sum(1 / n_rows))"))
+            loads = routed.groupBy(*_BUCKET).agg(*named(n_keys="round(sum(1 / n_rows))"))
             splits = f"int(least(ceil(log2(n_keys / {bucket_keys})), {key_bits} - depth)) AS splits"
             overfull = loads.where(f"n_keys > {bucket_keys}")
-            overfull = store(overfull.selectExpr("depth", "prefix", splits))
+            overfull = store(overfull.selectExpr(*_BUCKET, splits))
             if overfull.isEmpty():
                 return directory
-            marked = buckets.join(sized_for_join(overfull), ["depth", "prefix"], "left").fillna(0)
+            marked = buckets.join(sized_for_join(overfull), _BUCKET, "left").fillna(0)
             depth = F.expr("depth + splits AS depth")
-            buckets = store(marked.select(depth, _extensions("splits").alias("prefix")))
+            buckets = store(marked.select(depth, _extensions("splits").alias("prefix"), "home"))
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Add the ``depth`` and ``prefix`` of each key's bucket."""
         slot = F.shiftright("key", self.key_bits - self.global_depth)
-        return rows.withColumn("slot", slot).join(sized_for_join(self.slots), "slot").drop("slot")
+        slots = sized_for_join(self.slots.drop("home"))
+        return rows.withColumn("slot", slot).join(slots, "slot").drop("slot")
 
 
 def _extensions(n_bits: str) -> Column:
@@ -188,7 +225,7 @@ def _compare_in_slices(contested: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _chain(routed: DataFrame) -> DataFrame:
     """The owner's work: walk a bucket by key and bytes, and merge the leaders of equal text."""
-    chain = Window.partitionBy("depth", "prefix", "key").orderBy("text")
+    chain = Window.partitionBy(*_BUCKET, "key").orderBy("text")
     equal = chain.rangeBetween(Window.currentRow, Window.currentRow)
     found = {
         "link": F.dense_rank().over(chain) - 1,
@@ -196,7 +233,7 @@ def _chain(routed: DataFrame) -> DataFrame:
         "group_size": F.sum("weight").over(equal),
         "compared": F.col("text").isNotNull(),
     }
-    return routed.repartition("depth", "prefix").withColumns(found).drop("text", "weight")
+    return routed.repartition(*_BUCKET).withColumns(found).drop("text", "weight")
 
 
 def _verdicts(chained: DataFrame, members: DataFrame) -> DataFrame:

@@ -52,6 +52,21 @@ def test_a_later_batch_splits_buckets_and_meets_the_earlier_texts(spark, tmp_pat
         index_documents(late, f"{tmp_path}/3", earlier=(first, early.limit(0)))
 
 
+def test_small_batches_write_only_the_buckets_that_they_hit(spark, tmp_path):
+    seen = [(no, f"Text {no}") for no in range(300)]
+    index = index_documents(frame(spark, seen), f"{tmp_path}/0", bucket_keys=10)
+    batches = [[(1000, "TEXT 7"), (1001, "new")], [], [(1002, "text 7"), (-1, "text 8")]]
+    for no, batch in enumerate(batches, start=1):
+        earlier = index, frame(spark, seen)
+        index = index_documents(frame(spark, batch), f"{tmp_path}/{no}", earlier, bucket_keys=10)
+        assert spark.read.parquet(f"{index.folder}/entries").count() <= 11 * len(batch)
+        seen = seen + batch
+    kept = [(keep_id, size) for _, keep_id, size, is_kept in verdicts(seen) if is_kept]
+    assert rows(index.entries.select("keep_id", "group_size")) == kept
+    changed = [(-1, 8, 2, False), (8, 8, 2, True), (1000, 1002, 3, False), (1002, 1002, 3, True)]
+    assert rows(index.verdicts.drop("text_sha256")) == changed
+
+
 def test_dropping_keeps_one_whole_row_per_text(spark):
     documents = frame(spark, DOCUMENTS).selectExpr("1 AS `a.b`", "*")
     kept = drop_exact_duplicates(documents)
