@@ -33,6 +33,7 @@ _UNSEEN = set(
     "video".split()
 )
 _FURNITURE = set("aside dialog footer form header menu nav".split())
+_INLINE_SLOTS = {"a", "ins", "small", "span"}
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set(
     "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary ul".split()
@@ -54,13 +55,16 @@ _ENDS = {
 
 # Words in a class, id or role that name the surroundings of an article.
 _COMMENT_WORDS = set("comment comments commentlist discussion replies reply responses".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr header "
-    "masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo recommended related search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+_ADVERT_WORDS = set(
+    "ad ads advert advertisement advertising adverts promo sponsor sponsored".split()
 )
+_FRAME_WORDS = set(
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "copyright dialog foot footer gdpr header masthead menu menubar modal nav navbar navigation "
+    "newsletter notice pager pagination popup recommended related search share sharing side "
+    "sidebar signup social subscribe toolbar topbar widget".split()
+)
+_FURNITURE_WORDS = _COMMENT_WORDS | _ADVERT_WORDS | _FRAME_WORDS
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _COMMENTS_HEADING = re.compile(r"(\d+ |reader )?(comments?|replies)( \(\d+\))?", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -243,6 +247,8 @@ class _Page(HTMLParser):
             element.is_link = tag == "a" and "href" in attributes
             hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
             element.unseen |= bool(hidden) and tag not in ("html", "body")
+            # An advert within a line cannot be dropped with a block of its own.
+            element.unseen |= tag in _INLINE_SLOTS and not element.words.isdisjoint(_ADVERT_WORDS)
         self._open.append(element)
         self._open_tags[tag] += 1
         self._in_unseen += element.unseen

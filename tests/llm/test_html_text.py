@@ -49,6 +49,9 @@ LAYOUTS = {
     "interrupted": f"""<article>{TITLE}{OPENING}<div class="ad">{NOTICE}</div><ul>{LINKS}</ul>
         <form><label>Your address</label><input><button>Send</button></form>
         <p hidden>{NOTICE}</p><noscript><p>{NOTICE}</p></noscript>{CLOSING}</article>""",
+    "inline adverts": f"""<article>{TITLE}<p>{FIRST}<span class="inline-ad">Buy boots</span></p>
+        <ins class="ad-slot">Advertisement</ins><p>Short <span class="side-note">one.</span></p>
+        <p><a class="sponsored" href="/x">Cheap pumps</a></p>{CLOSING}</article>""",
     "sections": f"""<ul>{LINKS}</ul><div><div class="part">{TITLE}{OPENING}</div>
         <div class="part">{CLOSING}</div></div><div><a href=/>Home</a></div>""",
     "title apart": f"""<ul>{LINKS}</ul><div><div>{TITLE}</div><div>{OPENING}{CLOSING}</div>
