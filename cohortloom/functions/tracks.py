@@ -10,8 +10,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from cohortloom.functions.calls import Packing, binary_column, binary_matrix, block_variants
 from cohortloom.functions.runs import offsets_of
@@ -47,6 +45,7 @@ class Track(NamedTuple):
         return values
 
     def text(self, values: np.ndarray) -> pa.Array:
+        """The samples that have a value, as in ``0:1|0,5:0|1`` or ``3:16384``; else empty."""
         present = values != self.absent
         samples = pa.array(np.nonzero(present)[1]).cast(pa.string())
         entries = pc.binary_join_element_wise(samples, self.show(values[present]), ":")
@@ -73,13 +72,7 @@ def track_columns(columns: Collection[str]) -> list[str]:
     return [name for name in TRACKS if name in columns]
 
 
-def track_text(name: str, n_samples: int) -> Column:
-    """The samples that have a value, as in ``0:1|0,5:0|1`` or ``3:16384``; empty if none has."""
-    track, step = TRACKS[name], block_variants(n_samples)
-
-    @F.arrow_udf("string")
-    def as_text(column: pa.Array) -> pa.Array:
-        blocks = (column.slice(start, step) for start in range(0, max(len(column), 1), step))
-        return pa.concat_arrays([track.text(track.matrix(block, n_samples)) for block in blocks])
-
-    return as_text(name)
+def variants_at_once(columns: Collection[str], n_samples: int) -> int:
+    """``block_variants``, with room for any tracks among ``columns`` beside the calls."""
+    call_bytes = 1 + sum(TRACKS[name].absent.itemsize for name in track_columns(columns))
+    return block_variants(call_bytes * n_samples)

@@ -21,13 +21,12 @@ from cohortloom.functions.batches import Batches, Columns, map_partitions
 from cohortloom.functions.calls import (
     BED,
     binary_column,
-    block_variants,
     call_matrix,
     count_calls,
     genotype_column,
 )
 from cohortloom.functions.expressions import IS_AUTOSOME, named
-from cohortloom.functions.tracks import TRACKS, track_columns
+from cohortloom.functions.tracks import TRACKS, track_columns, variants_at_once
 from cohortloom.operators.samples import SampleAxis, Samples
 from cohortloom.session import compute_partitions, task_slots
 
@@ -193,8 +192,8 @@ class Genotypes:
 
 def _decoded(batches: Batches, column: str, width: int) -> Iterator[Block]:
     """Blocks with the calls of all ``width`` samples."""
-    size = block_variants(width)
     for batch in batches:
+        size = variants_at_once(batch.column_names, width)
         for start in range(0, batch.num_rows, size):
             rows = batch.slice(start, size)
             yield Block(rows.drop_columns([column]), call_matrix(rows[column], width))

@@ -8,7 +8,7 @@ from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.cohort import ancestry_lines, repeated_ids
 from cohortloom.operators.record_reports import ACCEPTED, birth_dates, verdict_counts, with_verdicts
 from cohortloom.operators.records import stack_records
-from cohortloom.session import concurrently, workspace
+from cohortloom.session import concurrently, small_variant_batches, workspace
 from cohortloom.settings import in_genome_order
 from cohortloom.sources import bed
 from cohortloom.sources.ancestry import read_ancestry_file
@@ -56,7 +56,7 @@ def merge_deliveries(tables: Tables, folder: str, accept_loss: bool = False) ->
     Variants keep the order of delivery, and their phase and dosage.
     """
     samples = tables["wgs_samples"]
-    with workspace(tables.spark, "deliveries") as store:
+    with small_variant_batches(tables.spark), workspace(tables.spark, "deliveries") as store:
         variants = store(read_deliveries(tables["wgs_deliveries"], samples.count(), accept_loss))
         names = in_genome_order(row.chr for row in variants.select("chr").distinct().collect())
         return write_shards(GenotypeTables(variants, samples), names, folder)

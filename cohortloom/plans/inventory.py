@@ -1,13 +1,15 @@
 """Reading a run's published folders back, to show what they really hold."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.call_columns import call_totals, calls_text
+from cohortloom.functions.batches import Batches, Columns, map_partitions, slices_of
+from cohortloom.functions.call_columns import call_totals
+from cohortloom.functions.calls import call_matrix, text_column
 from cohortloom.functions.expressions import named, stack_frames, text_list
-from cohortloom.functions.tracks import track_columns, track_text
+from cohortloom.functions.tracks import TRACKS, track_columns, variants_at_once
 from cohortloom.plans.covariates import covariates_output, read_covariates
 from cohortloom.plans.genotype_sets import (
     ARRAY_FOLDER,
@@ -24,6 +26,7 @@ from cohortloom.settings import AUTOSOMES, PHENOTYPES
 from cohortloom.sources import bed
 from cohortloom.sources.publication import Output
 from cohortloom.sources.records_by_line import GenotypeTables
+from cohortloom.sources.schemas import ddl
 from cohortloom.sources.shards import ENDINGS, LINE_NO, Shard, ShardSet
 
 _MEASURES = ("n_rows", "n_samples", "n_missing", "value_sum")
@@ -79,10 +82,23 @@ def published_variants(run: StudyRun) -> DataFrame:
 
 
 def as_text(tables: GenotypeTables) -> DataFrame:
-    """Packed variants with their ``calls`` as text, and likewise any ``phases`` and ``dosages``."""
+    """Packed variants with their ``calls`` as text, and likewise any ``phases`` and ``dosages``.
+
+    Text is many times the size of the records, so each block of it is sent on once it is made.
+    """
     variants, n_samples = tables.variants, tables.samples.count()
-    tracks = {f"{name}s": track_text(name, n_samples) for name in track_columns(variants.columns)}
-    return variants.withColumns({"calls": calls_text("bed_record", n_samples), **tracks})
+    tracks = {name: TRACKS[name] for name in track_columns(variants.columns)}
+    step = variants_at_once(tracks, n_samples)
+
+    def show(batches: Batches) -> Iterator[Columns]:
+        for rows in slices_of(batches, step):
+            texts = {"calls": text_column(call_matrix(rows["bed_record"], n_samples))}
+            for name, track in tracks.items():
+                texts[f"{name}s"] = track.text(track.matrix(rows[name], n_samples))
+            yield dict(zip(rows.column_names, rows.columns, strict=True)) | texts
+
+    added = dict.fromkeys(["calls", *(f"{name}s" for name in tracks)], "string")
+    return map_partitions(variants, show, ddl(dict(variants.dtypes) | added))
 
 
 def _covariate_measures(covariates: DataFrame, output: str, phenotypes: Sequence[str]) -> DataFrame:

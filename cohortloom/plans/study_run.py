@@ -27,7 +27,7 @@ from cohortloom.plans.genotype_sets import (
     wgs_output,
 )
 from cohortloom.plans.handoff import write_handoff
-from cohortloom.session import concurrently
+from cohortloom.session import concurrently, small_variant_batches
 from cohortloom.settings import AUTOSOMES, AnalysisSettings, CaseRule, QcThresholds, in_genome_order
 from cohortloom.sources import bed, files
 from cohortloom.sources.publication import Output
@@ -178,7 +178,8 @@ class StudyRun:
             publish_wgs(tables, ids, root, names, plink_files, prints)
 
         writes = batched(pending, self.config.shards_per_write)
-        concurrently(self.spark, *(partial(publish, names) for names in writes))
+        with small_variant_batches(self.spark):
+            concurrently(self.spark, *(partial(publish, names) for names in writes))
 
     def write_handoff(self) -> str:
         config = self.config

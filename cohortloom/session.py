@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
@@ -22,6 +22,7 @@ GENOTYPE_SCAN_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": 32,
 }
 
+_VARIANT_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20}
 _MAX_CONCURRENT_ACTIONS = 16
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -86,6 +87,14 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
                 spark.conf.set(name, value)
 
 
+def small_variant_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, tasks get wide rows a few at a time, unless the user has chosen a size.
+
+    A row with dosages, or with a whole file, is so wide that a usual batch is most of a partition.
+    """
+    return changed_settings(spark, unchosen(spark, _VARIANT_BATCH_SETTINGS))
+
+
 def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
     for name, value in unchosen(spark, settings).items():
         spark.conf.set(name, value)

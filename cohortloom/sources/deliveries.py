@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cohortloom.errors import InputError
 from cohortloom.functions.batches import Batches, Columns, map_partitions
-from cohortloom.functions.calls import block_variants
+from cohortloom.functions.tracks import variants_at_once
 from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.numbering import sort_and_number
 from cohortloom.session import compute_partitions
@@ -22,7 +22,7 @@ def read_deliveries(deliveries: DataFrame, n_samples: int, accept_loss: bool = F
 
     The first five fields of a .pvar line must be the usual ones. ``accept_loss`` is ``PgenFile``'s.
     """
-    step = block_variants(n_samples)
+    step = variants_at_once(RECORD_COLUMNS, n_samples)
 
     def decode(batches: Batches) -> Iterator[Columns]:
         for batch in batches:

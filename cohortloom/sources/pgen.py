@@ -16,7 +16,6 @@ from cohortloom.functions.batches import Batches, Columns, map_partitions, slice
 from cohortloom.functions.calls import (
     BED,
     binary_column,
-    block_variants,
     call_matrix,
     genotype_column,
     record_size,
@@ -24,7 +23,7 @@ from cohortloom.functions.calls import (
 from cohortloom.functions.expressions import named, text_list
 from cohortloom.functions.pgen_records import Variants
 from cohortloom.functions.runs import offsets_of
-from cohortloom.functions.tracks import DOSAGE, PHASE, TRACKS, track_columns
+from cohortloom.functions.tracks import DOSAGE, PHASE, TRACKS, track_columns, variants_at_once
 from cohortloom.operators.numbering import number_in_order
 from cohortloom.session import compute_partitions
 from cohortloom.sources import files
@@ -154,7 +153,7 @@ def write_variants(variants: DataFrame, n_samples: int, prefixes: Mapping[str, s
 def _compressed(variants: DataFrame, n_samples: int, chromosomes: Sequence[str]) -> DataFrame:
     """In file order, each variant's file, .pvar line, record and two index entries."""
     column, tracks = genotype_column(variants.columns), track_columns(variants.columns)
-    step = block_variants(n_samples)
+    step = variants_at_once(tracks, n_samples)
 
     def compress(batches: Batches) -> Iterator[Columns]:
         for rows in slices_of(batches, step):

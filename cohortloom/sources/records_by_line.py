@@ -8,8 +8,9 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortloom.functions.batches import Batches, Columns, map_partitions
+from cohortloom.functions.batches import Batches, Columns, map_partitions, slices_of
 from cohortloom.functions.calls import block_variants, record_size
+from cohortloom.functions.tracks import variants_at_once
 from cohortloom.session import task_slots
 from cohortloom.sources.schemas import ddl
 
@@ -37,14 +38,16 @@ def attach_records(
 
     ``read_records(file_no, line_numbers)`` runs in the tasks. Only the short text lines are
     shuffled, into runs of neighbours; calls go straight from the file to the task that needs them.
+    A run is read one block at a time, so a longer file takes no more memory.
     """
     size = max(record_size(n_samples), 1)
     n_tasks = max(math.ceil(n_variants * size / TASK_BYTES), task_slots(lines.sparkSession))
     run_lines = min(4 * block_variants(n_samples), n_variants // (_RUNS_PER_TASK * n_tasks) + 1)
     kept = {name: kind for name, kind in lines.dtypes if name not in ("file_no", "line_no")}
+    step = variants_at_once(columns, n_samples)
 
     def fetch(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
+        for batch in slices_of(batches, step):
             file_no, run, line = (batch[name].to_numpy() for name in ("file_no", "run", "line_no"))
             borders = np.flatnonzero((np.diff(file_no) != 0) | (np.diff(run) != 0)) + 1
             for start, stop in pairwise([0, *borders.tolist(), batch.num_rows]):

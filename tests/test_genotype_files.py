@@ -5,21 +5,26 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
+from cohortloom.functions.batches import map_partitions
 from cohortloom.functions.call_columns import calls_text
+from cohortloom.functions.calls import BLOCK_CALLS
 from cohortloom.functions.tracks import TRACKS
 from cohortloom.operators.array_qc import filter_array, non_autosomal_qc, variant_stats
 from cohortloom.operators.genotypes import Genotypes
 from cohortloom.operators.long_form import from_long, to_long
 from cohortloom.plans.imports import import_array, import_shards
+from cohortloom.plans.inventory import as_text
 from cohortloom.queries.publishing import delivered_shard_merge
+from cohortloom.session import small_variant_batches
 from cohortloom.settings import QcThresholds
 from cohortloom.sources import bed, pgen, shards
-from cohortloom.sources.records_by_line import GenotypeTables
+from cohortloom.sources.records_by_line import GenotypeTables, attach_records
 from cohortloom.sources.tables import Tables
 from tests.comparing import assert_same_table, in_order, rows
 from tests.made_up import NO_CALL, array_of, bed_record
@@ -251,3 +256,48 @@ def test_a_manifest_with_a_repeated_chromosome_or_a_missing_file_is_refused(spar
         shards.write_manifest(manifest, lines)
         with pytest.raises(InputError, match=complaint):
             shards.read_manifest(manifest)
+
+
+def test_a_long_file_is_decoded_one_block_at_a_time(spark):
+    n_variants, n_samples = 40_000, 1 << 14
+    lines = spark.range(n_variants).selectExpr("id", "0 AS file_no", "id AS line_no")
+
+    def read_records(file_no, numbers):
+        return {"number": numbers, "at_once": len(numbers), "phase": None, "dosage": None}
+
+    columns = {"number": "bigint", "at_once": "int", "phase": "binary", "dosage": "binary"}
+    read = attach_records(lines, read_records, columns, n_variants, n_samples)
+    n_paired, at_once = read.selectExpr("count_if(id = number)", "max(at_once)").first()
+    assert n_paired == n_variants
+    assert 4 * at_once * n_samples <= BLOCK_CALLS
+
+
+def test_text_is_sent_on_block_by_block(spark, monkeypatch):
+    n_variants, n_samples = 400, 1 << 13
+
+    class MeasuredTrack(type(TRACKS["dosage"])):
+        def text(self, values):
+            return pa.array([f"{pa.total_allocated_bytes():>100000}"] * len(values))
+
+    monkeypatch.setitem(TRACKS, "dosage", MeasuredTrack(*TRACKS["dosage"]))
+    variants = spark.range(n_variants, numPartitions=1).selectExpr(
+        f"unhex(repeat('ff', {n_samples // 4})) AS bed_record", "binary(NULL) AS dosage"
+    )
+    shown = as_text(GenotypeTables(variants, spark.range(n_samples)))
+    calls, held = zip(*shown.selectExpr("calls", "bigint(trim(dosages))").collect(), strict=True)
+    assert calls == ("0" * n_samples,) * n_variants
+    assert max(held) - min(held) < n_variants * 100_000 / 2
+
+
+def test_wide_rows_reach_a_task_a_few_at_a_time_unless_a_size_is_chosen(spark, with_setting):
+    def batch_sizes():
+        wide = spark.range(10, numPartitions=1).selectExpr(f"repeat(string(id), {1 << 20}) AS data")
+        sizes = map_partitions(wide, lambda batches: ({"n": len(b)} for b in batches), "n int")
+        return [row.n for row in sizes.collect()]
+
+    with small_variant_batches(spark):
+        assert batch_sizes() == [2] * 5
+    assert batch_sizes() == [10]
+    with_setting("spark.sql.execution.arrow.maxBytesPerBatch", "32m")
+    with small_variant_batches(spark):
+        assert batch_sizes() == [10]
