@@ -5,6 +5,7 @@ decided by a test of its own, on rows scaled to equal length, so that one absurd
 out the others. A maximum that exists but is too flat to be located is reported as just that.
 """
 
+from collections.abc import Callable
 from enum import IntEnum
 from functools import cached_property
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from cohortloom.functions.calls import MISSING
 
 _MAX_STEPS = 1000
 _BATCH_STEPS = 40
+_CHEAP_STEPS = 24
+_STEPS_REMEMBERED = 4
 _BATCH_VARIANCE = 1e12
 _CELLS_AT_ONCE = 1 << 16
 _PRODUCTS_AT_ONCE = 1 << 23
@@ -118,9 +121,10 @@ def _overlap(rows: np.ndarray) -> bool:
 class VariantModel:
     """The model of a design plus one variant's calls, fitted over the samples that have a call.
 
-    Variants are fitted many at a time, from the fit of the design alone. That ends for a variant
-    when it converges, or when its step is a direction that separates the outcomes. The few that do
-    neither are given to ``fit_model`` one by one.
+    Variants are fitted many at a time. Steps that need only gradients lead from the fit of the
+    design alone towards each maximum, and Newton's method takes over there. That ends for a variant
+    when it converges, mostly at once, or when its step is a direction that separates the outcomes.
+    The few that do neither are given to ``fit_model`` one by one.
     """
 
     def __init__(self, design: np.ndarray, is_case: np.ndarray) -> None:
@@ -173,7 +177,7 @@ class VariantModel:
 
         beta, variance = np.full((2, len(calls)), np.nan)
         status, rows = np.full(len(calls), Status.NOT_CONVERGED), np.arange(len(calls))
-        theta = np.zeros((len(calls), self._basis.shape[1] + 1))
+        theta = self._approach(dose, called)
         step, best = np.zeros_like(theta), np.full(len(calls), np.inf)
         for _ in range(_BATCH_STEPS):
             misfit, weight, losses = _losses(self._margin + self._shift(theta, dose))
@@ -204,8 +208,33 @@ class VariantModel:
                 dose, called = dose[going], called[going]
         return beta / scale, np.sqrt(variance) / scale, status
 
+    def _approach(self, dose: np.ndarray, called: np.ndarray) -> np.ndarray:
+        """Where Newton's method starts, found without forming an information matrix.
+
+        The search uses the part of the dose that the design does not explain, scaled so that the
+        information of the whole model starts close to the identity.
+        """
+        weight = _losses(self._margin)[1]
+        explained = (weight * dose) @ self._basis
+        rest = dose - explained @ self._basis.T
+        size = np.maximum(np.sqrt((rest * rest) @ weight), 1e-3)[:, None]
+        start = np.zeros((len(dose), self._basis.shape[1] + 1))
+        theta = _climb(self._gradient, start, rest / size, called)
+        theta[:, -1:] /= size
+        theta[:, :-1] -= explained * theta[:, -1:]
+        return theta
+
+    def _gradient(self, theta: np.ndarray, dose: np.ndarray, called: np.ndarray) -> np.ndarray:
+        odds = self._shift(theta, dose)
+        odds += self._margin
+        np.exp(odds.clip(-_GREATEST_MARGIN, _GREATEST_MARGIN, out=odds), out=odds)
+        odds += 1
+        return self._project(np.divide(called, odds, out=odds), dose)
+
     def _shift(self, theta: np.ndarray, dose: np.ndarray) -> np.ndarray:
-        return theta[:, :-1] @ self._basis.T + theta[:, -1:] * dose
+        shift = theta[:, :-1] @ self._basis.T
+        shift += theta[:, -1:] * dose
+        return shift
 
     def _separates(self, step: np.ndarray, dose: np.ndarray, called: np.ndarray) -> np.ndarray:
         """Whether a step raises the odds of some true outcomes, and lowers those of none."""
@@ -225,18 +254,68 @@ class VariantModel:
         """The products of every two terms, for all samples or as many as may be kept in memory."""
         return self._products(slice(2 * _PRODUCTS_AT_ONCE // self._basis.shape[1] ** 2))
 
+    @cached_property
+    def _product_places(self) -> np.ndarray:
+        """Which product each cell of an information matrix holds, the last row and column aside."""
+        n_shared = self._basis.shape[1]
+        first, second = np.tril_indices(n_shared)
+        places = np.zeros((n_shared + 1, n_shared + 1), int)
+        places[first, second] = places[second, first] = np.arange(len(first))
+        return places
+
     def _information(self, weight: np.ndarray, dose: np.ndarray) -> np.ndarray:
-        size, n_terms = len(self._first_products), self._basis.shape[1] + 1
+        size = len(self._first_products)
         shared = weight[:, :size] @ self._first_products
         for part in (slice(at, at + size) for at in range(size, len(self._basis), size)):
             shared += weight[:, part] @ self._products(part)
-        first, second = np.tril_indices(n_terms - 1)
-        information = np.empty((len(weight), n_terms, n_terms))
-        information[:, first, second] = information[:, second, first] = shared
+        information = np.take(shared, self._product_places, axis=1)
         information[:, -1] = information[:, :, -1] = self._project(weight * dose, dose)
         # Just enough to make a singular matrix invertible, and so recognisable by its inverse.
-        ridge = np.maximum(np.einsum("vii->vi", information), 1) * (0.01 / _BATCH_VARIANCE)
-        return information + np.eye(n_terms) * ridge[:, None]
+        diagonal = np.einsum("vii->vi", information)
+        diagonal += np.maximum(diagonal, 1) * (0.01 / _BATCH_VARIANCE)
+        return information
+
+
+def _climb(gradient_at: Callable, start: np.ndarray, *data: np.ndarray) -> np.ndarray:
+    """Limited-memory BFGS on a concave function per row, whose curvature is roughly the identity.
+
+    ``data`` has a row per function too. A row that gets near no maximum stays at its ``start``.
+    """
+    found, theta, rows, history = start.copy(), start, np.arange(len(start)), []
+    gradient = gradient_at(theta, *data)
+    for _ in range(_CHEAP_STEPS):
+        step = _quasi_newton_step(gradient, history)
+        length = np.sqrt(_dots(step, step))
+        step /= np.maximum(length / 2, 1)
+        theta = theta + step
+        near, going = length[:, 0] < 1e-2, length[:, 0] > 1e-8
+        found[rows[near]] = theta[near]
+        if not going.any():
+            break
+        if going.mean() < 0.75:
+            rows, theta, step, gradient = (m[going] for m in (rows, theta, step, gradient))
+            data, *history = ([m[going] for m in matrices] for matrices in (data, *history))
+        before, gradient = gradient, gradient_at(theta, *data)
+        change = before - gradient
+        curvature = _dots(step, change)
+        history.append([step, change, 1 / np.where(curvature > 1e-24, curvature, np.inf)])
+        del history[:-_STEPS_REMEMBERED]
+    return found
+
+
+def _quasi_newton_step(gradient: np.ndarray, history: list[list[np.ndarray]]) -> np.ndarray:
+    """The gradient, corrected for how earlier steps changed it."""
+    step, shares = gradient.copy(), []
+    for earlier, change, factor in reversed(history):
+        shares.append(factor * _dots(earlier, step))
+        step -= shares[-1] * change
+    for earlier, change, factor in history:
+        step += (shares.pop() - factor * _dots(change, step)) * earlier
+    return step
+
+
+def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.vecdot(left, right)[:, None]
 
 
 def _losses(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -8,8 +8,10 @@ K is never formed. The variants are filtered once and stored packed by group. Ea
 Spark job: tasks multiply their variants with the search directions of many problems at once, and
 one task per problem adds up the products and advances its ``Subspace``. A subspace is a fixed
 number of values per sample. It lies in the shared folder, and only that of the last step is kept.
+A task takes its product in the cheaper order, which depends on the number of samples in the group.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
@@ -135,7 +137,8 @@ def _packed_by_group(genotypes: Genotypes, groups: Sequence[str], names: str) ->
     # A task sends on as much as it holds, so it should first multiply a good many variants.
     n_tasks = genotypes.variants.count() // _LEAST_VARIANTS_PER_TASK + 1
     n_tasks = min(n_tasks, compute_partitions(packed.sparkSession))
-    return packed.repartition(n_tasks, "variant_no").sortWithinPartitions("group_no", "variant_no")
+    dealt = packed.repartition(n_tasks, "variant_no")
+    return dealt.sortWithinPartitions("group_no", "left_out", "variant_no")
 
 
 def _step(
@@ -170,18 +173,45 @@ def _multiply(
         parts = [problem.directions(n_components) for problem in own.values()]
         widths, directions = [part.shape[1] for part in parts], np.hstack(parts)
         left_out = np.array([problem.left_out for problem in own.values()])
-        products, n_variants = np.zeros_like(directions), 0
-        step = max(_CALLS_AT_ONCE // max(directions.shape), 32)
-        for block in slices_of(rows, step):
-            values = standardise(call_matrix(block["calls"], len(directions)))[0]
-            used = block["left_out"].to_numpy()[:, None] != left_out
-            products += values.T @ ((values @ directions) * np.repeat(used, widths, axis=1))
-            n_variants += used.sum(axis=0)
+        blocks = slices_of(rows, max(_CALLS_AT_ONCE // max(directions.shape), 32))
+        multiply = _calls_first if len(directions) <= 2 * sum(widths) else _directions_first
+        products, counts = multiply(blocks, directions, np.repeat(left_out, widths))
         pieces = np.hsplit(products, np.cumsum(widths)[:-1])
-        for no, count, piece in zip(own, n_variants.tolist(), pieces, strict=True):
+        for (no, problem), piece in zip(own.items(), pieces, strict=True):
+            count = counts.total() - counts[problem.left_out]
             yield {"problem": no, "n_variants": count, "product": piece.tobytes()}
 
 
+def _directions_first(
+    blocks: Batches, directions: np.ndarray, left_out: np.ndarray
+) -> tuple[np.ndarray, Counter]:
+    """X'(X d) for each direction d and the calls X that it keeps, and variants per ``left_out``."""
+    products, counts = np.zeros_like(directions), Counter()
+    for block in blocks:
+        values = standardise(call_matrix(block["calls"], len(directions)))[0]
+        chromosomes = block["left_out"].to_numpy()
+        products += values.T @ ((values @ directions) * (chromosomes[:, None] != left_out))
+        counts.update(chromosomes.tolist())
+    return products, counts
+
+
+def _calls_first(
+    blocks: Batches, directions: np.ndarray, left_out: np.ndarray
+) -> tuple[np.ndarray, Counter]:
+    """The same as (X'X) d, for few samples: a variant's cost is then shared by all directions."""
+    n_samples, counts = len(directions), Counter()
+    whole, omitted = np.zeros((n_samples, n_samples)), np.zeros_like(directions)
+    for chromosome, run in groups_of(blocks, "left_out"):
+        part, omitting = np.zeros_like(whole), left_out == chromosome
+        for block in run:
+            values = standardise(call_matrix(block["calls"], n_samples))[0]
+            part += values.T @ values
+            counts[chromosome] += len(values)
+        whole += part
+        omitted[:, omitting] += part @ directions[:, omitting]
+    return whole @ directions - omitted, counts
+
+
 def _advance(
     problems: Mapping[int, _Problem],
     n_components: int,

@@ -8,6 +8,7 @@ from cohortloom.operators.array_qc import filter_array
 from cohortloom.operators.broadcasting import broadcast_if_small
 from cohortloom.operators.components import NOTHING_LEFT_OUT, principal_components
 from cohortloom.operators.design import in_pooled_groups
+from cohortloom.operators.genotypes import Genotypes
 from cohortloom.operators.wgs_qc import filter_wgs
 from cohortloom.session import checkpoint, compute_partitions, concurrently, stored
 from cohortloom.settings import AUTOSOMES
@@ -103,19 +104,24 @@ def group_effects(study: Study, use_components: bool = False) -> DataFrame:
     analysis = study.analysis
     samples = association.regression_samples(study.sequenced.design, analysis)
     if not use_components:
-        return association.logistic_scan(filter_wgs(study.wgs(samples, _SAMPLE_BYTES)), analysis)
+        return association.logistic_scan(_to_regress(study, samples, _SAMPLE_BYTES), analysis)
 
     samples, components = concurrently(
         study.spark, lambda: checkpoint(samples), lambda: group_components(study)
     )
     row_bytes = _SAMPLE_BYTES + 8 * len(AUTOSOMES) * analysis.n_components
-    genotypes = filter_wgs(study.wgs(association.with_components(samples, components), row_bytes))
+    genotypes = _to_regress(study, association.with_components(samples, components), row_bytes)
     dropped = samples.join(components, ["iid", "group"], "left_anti").groupBy("group").count()
     dropped = broadcast_if_small(dropped.toDF("superpopulation", "n_without_components"))
     effects = association.logistic_scan(genotypes, analysis, use_components=True)
     return effects.join(dropped, "superpopulation", "left").fillna({"n_without_components": 0})
 
 
+def _to_regress(study: Study, samples: DataFrame, row_bytes: int) -> Genotypes:
+    axis = study.wgs(samples, row_bytes).axis
+    return filter_wgs(Genotypes(study.tables.in_short_splits("wgs_variants"), axis))
+
+
 def write_group_effects(study: Study, folder: str, use_components: bool = False) -> DataFrame:
     """Write ``group_effects`` as summary statistics per group and chromosome.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.errors import InputError
-from cohortloom.session import GENOTYPE_SCAN_SETTINGS, scan_with
+from cohortloom.session import GENOTYPE_SCAN_SETTINGS, scan_with, task_slots
 from cohortloom.sources import files
 from cohortloom.sources.ancestry import AncestryFile, read_ancestry_file
 from cohortloom.sources.concept_sets import default_concept_sets
@@ -19,6 +19,7 @@ from cohortloom.sources.schemas import SCHEMAS, arrow_schema, conform, ddl
 CATALOG_PREFIX = "table:"
 
 _TEXT_ENDINGS = (".tsv", ".tsv.gz", ".txt")
+_SPLITS_PER_SLOT = 4
 _VARIANT_TABLES = ("array_variants", "wgs_variants", "wgs_deliveries")
 
 
@@ -99,7 +100,12 @@ class Tables:
         watched = f"{folder}/{{{file_name}}}" if files.is_file(path) else path
         return conform(reader.parquet(watched), name)
 
-    def _open(self, name: str) -> DataFrame:
+    def in_short_splits(self, name: str) -> DataFrame:
+        """A variant table for a costly scan, in which a last long task would leave slots idle."""
+        splits = {"spark.sql.files.minPartitionNum": _SPLITS_PER_SLOT * task_slots(self.spark)}
+        return self._open(name, GENOTYPE_SCAN_SETTINGS | splits)
+
+    def _open(self, name: str, settings: Mapping[str, int] = GENOTYPE_SCAN_SETTINGS) -> DataFrame:
         location = self.locations.get(name)
         if location is None:
             return self._stand_in(name)
@@ -110,7 +116,7 @@ class Tables:
         if name == "ancestry_predictions" and self.ancestry_file:
             return self.ancestry_file.predictions
         if name in _VARIANT_TABLES:
-            return scan_with(self.spark, GENOTYPE_SCAN_SETTINGS, partial(_read, name, location))
+            return scan_with(self.spark, settings, partial(_read, name, location))
         return _read(name, location, self.spark)
 
     def _stand_in(self, name: str) -> DataFrame:

@@ -142,6 +142,21 @@ def test_batched_fits_match_single_ones_and_an_exact_separation_check(n, absurd_
             assert fit[1][-1] > 1e7 and np.exp(-terms[0] @ fit[0]) == 0
 
 
+def test_a_model_of_many_terms_inverts_about_one_matrix_per_variant(monkeypatch):
+    rng = np.random.default_rng(0)
+    design = np.column_stack([np.ones(250), rng.standard_normal((250, 24))])
+    is_case, calls = rng.random(250) < 0.3, rng.binomial(2, 0.2, (60, 250)).astype(np.uint8)
+    calls[rng.random(calls.shape) < 0.02] = NO_CALL
+    model, invert, inverted = VariantModel(design, is_case), np.linalg.inv, []
+    with monkeypatch.context() as patch:
+        patch.setattr(np.linalg, "inv", lambda stack: inverted.append(len(stack)) or invert(stack))
+        effects = model.effects(calls)
+    assert sum(inverted) < 1.5 * len(calls)
+    for row, *effect, _ in zip(calls, *effects, strict=True):
+        fit = plain_fit(np.column_stack([design, row])[row != NO_CALL], is_case[row != NO_CALL])
+        np.testing.assert_allclose(effect, [values[-1] for values in fit], rtol=1e-6)
+
+
 @settings(deadline=None)
 @given(st.sampled_from([0, 1, 9, 255, 256, 700, 70_000]), st.integers(0, 3), st.floats(0, 0.3))
 def test_compressed_records_decode_to_the_same_calls_and_tracks(n_samples, usual, share):

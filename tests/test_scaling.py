@@ -31,7 +31,7 @@ from cohortloom.queries import (
     structure,
     structure_sql,
 )
-from cohortloom.session import broadcast_object, concurrently, shared_folder
+from cohortloom.session import broadcast_object, concurrently, shared_folder, task_slots
 from cohortloom.settings import QcThresholds
 from cohortloom.sources import assembly
 from tests.comparing import assert_same_table, rows, run_sql
@@ -70,6 +70,11 @@ def test_filtering_and_testing_variants_needs_no_shuffle(study, plan_of, with_se
         assert re.search(r"PushedFilters: .*In\(chr", plan)
 
 
+def test_a_regression_scan_has_several_tasks_for_each_slot(spark, study, with_setting):
+    with_setting("spark.sql.files.openCostInBytes", "1")
+    assert group_effects(study).rdd.getNumPartitions() >= 3 * task_slots(spark)
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

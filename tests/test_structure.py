@@ -1,12 +1,14 @@
 """Linkage, kinship, graph passes and principal components."""
 
 import re
+import tracemalloc
 from itertools import combinations
 from pathlib import Path
 from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from cohortloom.operators import components, graphs, kinship, linkage
@@ -19,7 +21,7 @@ from cohortloom.settings import AUTOSOMES
 from cohortloom.sources.files import mounted_path
 from tests.brute_force import filtered_calls, relationship_matrix, squared_correlation
 from tests.comparing import assert_same_table, rows, run_sql
-from tests.made_up import NO_CALL, array_of
+from tests.made_up import NO_CALL, array_of, bed_record
 
 
 def assert_maximal_independent(selection: list[tuple], links: pd.DataFrame, nodes) -> None:
@@ -175,3 +177,24 @@ def test_iteration_omits_components_that_few_or_no_variants_cannot_give(spark):
     result = by_component(solved, "left_out_chr").toPandas()
     assert set(result.left_out_chr) == {"2"}
     assert_leading_eigenvectors(result, pd.DataFrame(calls.astype(float)), 0.005)
+
+
+def test_a_small_group_does_not_multiply_every_variant_with_every_direction():
+    rng = np.random.default_rng(0)
+    calls, chromosomes = rng.integers(0, 4, (3000, 40)), np.sort(rng.integers(-1, 21, 3000))
+    records = [bed_record(row) for row in calls.tolist()]
+    batch = pa.record_batch({"group_no": [0] * 3000, "left_out": chromosomes, "calls": records})
+    problems = {no: components._Problem(0, no, 40) for no in range(22)}
+    tracemalloc.start()
+    try:
+        products = list(components._multiply(problems, 20, iter([batch[500:], batch[:500]])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    directions = problems[0].directions(20)
+    for no, found in zip(problems, products, strict=True):
+        kept = np.where(calls == NO_CALL, np.nan, calls)[chromosomes != no]
+        expected = len(kept) * relationship_matrix(kept) @ directions
+        assert (found["problem"], found["n_variants"]) == (no, len(kept))
+        np.testing.assert_allclose(np.frombuffer(found["product"]), expected.ravel(), atol=1e-8)
+    assert peak < 8 * len(calls) * len(problems) * directions.shape[1] / 4
